@@ -57,12 +57,9 @@ def along_order(rows: DataFrame, keys: Names, order: Names, value: ColumnLike =
     """
     keys, order = as_names(keys), as_names(order)
     rows = rows.withColumn("_value", as_column(value))
-    estimate = hot_keys(rows, keys, order).select(*keys)
-    found = estimate.collect()
-    if not found:
+    hot = hot_keys(rows, keys, order)
+    if hot is None:
         return _walk(rows, keys, order).drop("_value")
-
-    hot = F.broadcast(small_table(rows.sparkSession, found, estimate.schema))
     ordinary = _walk(join_null_safe(rows, hot, keys, "left_anti"), keys, order)
     stitched = _walk_in_ranges(join_null_safe(rows, hot, keys, "left_semi"), keys, order)
     return ordinary.unionByName(stitched).drop("_value")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import Names, all_of, as_names, named
+from dealhouse.operators.frames import small_table
 
 # Hot keys are estimated from one row in this many, and need this many sightings. The estimate only decides how
 # finely a key is split: every row takes part in the result whatever it says.
@@ -11,6 +12,12 @@ ROWS_PER_SIGHTING = 100
 MIN_SIGHTINGS = 10
 SPLITS_PER_TASK = 4
 
+_LOOKUP_JOINS = ("left", "inner", "left_semi", "left_anti")
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer expects, but no more than that of the inputs. Runs no job.
@@ -23,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(int(plan.stats().sizeInBytes()), input_bytes)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -34,23 +41,25 @@ def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = 2**21) -> Dat
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
-def hot_keys(rows: DataFrame, keys: Names, identity: Names) -> DataFrame:
-    """The keys that hold more than one task's fair share of ``rows``, each with a number of ``_splits``.
+def hot_keys(rows: DataFrame, keys: Names, identity: Names) -> DataFrame | None:
+    """The keys with more than one task's fair share of ``rows``, each with a number of ``_splits``; None if none.
 
-    Fewer keys than there are shuffle partitions can exceed that share, so the result is always safe to
-    broadcast. ``identity`` names columns that tell the rows of a key apart. Rows are sighted by its hash, which
-    gives the same answer on every evaluation.
+    ``identity`` names columns that tell the rows of a key apart. This scans the key columns now. Fewer keys than
+    there are shuffle partitions can exceed a fair share, which bounds what is collected and broadcast.
     """
+    if is_small(rows):
+        return None
     keys = as_names(keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sighted = F.xxhash64(*keys, *as_names(identity)).between(0, 2**64 // ROWS_PER_SIGHTING)
     counts = rows.where(sighted).groupBy(*keys).agg(*named(_sightings="count(*)"))
-    load = F.col("_sightings") * tasks / counts.selectExpr("sum(_sightings)").scalar()
-    return (
+    load = F.col("_sightings") * shuffle_tasks(rows) / counts.selectExpr("sum(_sightings)").scalar()
+    hot = (
         counts.withColumn("_load", load)
         .where(f"_load > 1 AND _sightings >= {MIN_SIGHTINGS}")
         .select(*keys, *named(_splits=f"ceil(_load * {SPLITS_PER_TASK})"))
     )
+    found = hot.collect()
+    return F.broadcast(small_table(rows.sparkSession, found, hot.schema)) if found else None
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Names, how: str) -> DataFrame:
@@ -63,23 +72,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Names, how: str) ->
 def lookup(facts: DataFrame, dimension: DataFrame, on: Names, identity: Names, how: str = "left") -> DataFrame:
     """Join many facts to a dimension without sending all facts of a hot key, null included, to one task.
 
-    A dimension within the session's broadcast limit is joined as it is, which leaves the broadcast to Spark's own
-    size check. With a larger one, the facts of each hot key are salted by their ``identity``, and only the
-    dimension rows of those keys are copied, once per salt. ``how`` is ``left``, ``inner``, ``left_semi`` or
-    ``left_anti``.
+    A small dimension is joined as it is, which leaves the broadcast to Spark's own size check. With a larger one,
+    the facts of each hot key are salted by their ``identity``, and only the dimension rows of those keys are
+    copied, once per salt.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"a lookup is one of the joins {', '.join(_LOOKUP_JOINS)}, not {how!r}")
     keys = as_names(on)
-    if fits_broadcast(dimension):
+    hot = None if is_small(dimension) else hot_keys(facts, keys, identity)
+    if hot is None:
         return facts.join(dimension, keys, how)
 
-    hot = F.broadcast(hot_keys(facts, keys, identity))
     splits = F.expr("coalesce(_splits, 1)")
-    salted = join_null_safe(facts, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*as_names(identity)), splits)
-    )
-    copies = join_null_safe(dimension, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
-    )
-    return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    own_salt, every_salt = F.pmod(F.xxhash64(*as_names(identity)), splits), F.explode(F.sequence(F.lit(0), splits - 1))
+    salted = join_null_safe(facts, hot, keys, "left").withColumn("_salt", own_salt).drop("_splits")
+    copies = join_null_safe(dimension, hot, keys, "left").withColumn("_salt", every_salt).drop("_splits")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
