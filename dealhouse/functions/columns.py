@@ -1,5 +1,6 @@
 """Small conveniences for passing columns around."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -40,6 +41,6 @@ def sql_names(names: Iterable[str]) -> str:
 
 
 def sql_texts(texts: Iterable[str]) -> str:
-    """Texts as a comma-separated list of SQL literals."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    """Texts as a comma-separated list of SQL literals. Braces are escaped too, lest ``${name}`` be substituted."""
+    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", text) for text in texts)
     return ", ".join(f"'{text}'" for text in escaped)

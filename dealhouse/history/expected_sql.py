@@ -88,7 +88,8 @@ SELECT d.id AS opportunity_id, account_id, close_date, amount, is_won, industry
        (a.last_modified_date::DATE > close_date) IS TRUE AS is_backdated
 FROM opportunities_current d LEFT JOIN accounts_dated a ON a.id = account_id AND close_date IS NOT NULL
 WHERE is_closed
-QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY if(is_backdated, NULL, state_time) DESC NULLS LAST, state_time) = 1
+QUALIFY row_number() OVER (PARTITION BY d.id
+                           ORDER BY if(is_backdated, NULL, state_time) DESC NULLS LAST, state_time) = 1
 """
 
 # Each deal's state at the end of every day of the first half of 2025.
@@ -102,7 +103,8 @@ deal_days AS (
 
 FCT_OPPORTUNITY_HISTORY = f"""
 {_DEAL_DAYS}
-SELECT id AS opportunity_id, day AS snapshot_date, stage_name, amount, {WEIGHTED} AS expected_revenue, close_date, is_closed
+SELECT id AS opportunity_id, day AS snapshot_date, stage_name, amount, {WEIGHTED} AS expected_revenue, close_date,
+       is_closed
 FROM deal_days WHERE NOT is_closed OR last_modified_date::DATE = day
 """
 

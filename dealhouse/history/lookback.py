@@ -16,6 +16,7 @@ from dealhouse.functions.numbers import MONEY_TOTAL, WEIGHTED_TOTAL, percent, to
 from dealhouse.loading.states import dated_states
 from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.series import date_range
+from dealhouse.operators.skew import shuffle_tasks
 from dealhouse.operators.timelines import as_of_join, collapse_runs
 from dealhouse.sources.scratch import checkpoint
 
@@ -48,7 +49,8 @@ def daily_deal_states(deal_states: DataFrame, first: date, last: date) -> DataFr
     """One row per deal and day with its state at the end of that day: daily while open, else only when it changes."""
     held = _held_on_days(deal_states, first, last, step=1)
     shown = held.where(f"NOT is_closed OR date({_TIME}) = held_from")
-    return shown.select(
+    # Spark would size the tasks by these few rows, not by the many days that each of them becomes.
+    return shown.repartition(shuffle_tasks(shown), "id", "held_from").select(
         *named(
             opportunity_id="id",
             snapshot_date="explode(sequence(held_from, IF(NOT is_closed, held_until, held_from)))",

@@ -8,15 +8,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import Names, as_names, sql_names
+from dealhouse.functions.columns import Names, as_names, named
 from dealhouse.functions.dates import utc_now, wall_time
 from dealhouse.functions.hashing import row_checksum
 from dealhouse.operators.merging import require_unique_keys
-from dealhouse.operators.schemas import conform, reconcile_schemas
 from dealhouse.sources.tables import Table
 
 HARD_DELETES = ("ignore", "invalidate", "new_record")
-METADATA = ("valid_from", "valid_to", "updated_at", "scd_id", "is_tombstone", "is_current")
+METADATA = ("valid_from", "valid_to", "scd_updated_at", "scd_id", "is_tombstone", "is_current")
 
 
 @dataclass(frozen=True)
@@ -43,33 +42,39 @@ class Snapshot:
         if self.hard_deletes not in HARD_DELETES:
             raise ValueError(f"hard_deletes must be one of {', '.join(HARD_DELETES)}")
 
-    def take(self, table: Table, source: DataFrame, now: datetime | None = None) -> DataFrame:
-        """Bring the stored history up to date with ``source``, creating it on the first run, and return it.
+    def take(self, table: Table, source: DataFrame, now: datetime | None = None) -> None:
+        """Bring the stored history up to date with ``source``, creating it on the first run.
 
-        Closed versions never change, so they lie in a partition that is only added to: a run reads and rewrites
-        just the open versions. A run that is not later than the last one changes nothing. Raises ``KeyViolation``
-        for a source with null or repeated keys.
+        Closed versions never change, so they lie in a partition that is only added to: a run rewrites just the
+        open versions. A run that is not later than the last one changes nothing. Raises ``KeyViolation`` for a
+        source with null or repeated keys.
         """
         now = now or utc_now()
         require_unique_keys(source, self.keys)
         progress = {"taken_at": now.isoformat()}
         if not table.exists():
-            return table.replace(self.first_versions(source, now), "is_current", progress)
-        if now > datetime.fromisoformat(table.version().bookmarks["taken_at"]):
-            written = self.advance(table.read().where("is_current"), source, now)
-            table.append(written, replacing="is_current", bookmarks=progress)
-        return table.read()
+            table.replace(self.first_versions(source, now), "is_current", progress)
+        elif now > datetime.fromisoformat(table.version().bookmarks["taken_at"]):
+            table.append(self.next_versions(table.read(), source, now), replacing="is_current", bookmarks=progress)
 
     def first_versions(self, source: DataFrame, now: datetime) -> DataFrame:
         """The history after a first run: one open version per source row."""
-        opened = source.select(
-            F.struct(*self._data_columns(source)).alias("row"),
-            self._source_time(now).alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(False).alias("is_tombstone"),
-            F.lit(True).alias("is_current"),
-        )
-        return self._as_history(opened)
+        opened = source.select(*named(new=_packed(source, _source_types(source)), changed_at=self._source_time(now)))
+        return self._as_history(opened, [_version("true", "new")])
+
+    def next_versions(self, history: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
+        """What takes the place of the open versions after a run: each of them, open or closed, and the new ones.
+
+        New source columns are added, null in the earlier versions.
+        """
+        versions = [
+            _version("outcome = 'same'", "old", start="valid_from", is_tombstone="is_tombstone"),
+            _version("outcome IN ('changed', 'vanished')", "old", "valid_from", "changed_at", "is_tombstone"),
+            _version("outcome IN ('new', 'changed')", "new"),
+        ]
+        if self.hard_deletes == "new_record":
+            versions.append(_version("outcome = 'vanished'", "old", is_tombstone="true"))
+        return self._as_history(self._compare(history, source, now), versions)
 
     def changes(self, history: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
         """What a run would do: the source's columns with ``change_type`` and ``changed_at``.
@@ -82,81 +87,75 @@ class Snapshot:
         return self._compare(history, source, now).selectExpr(
             *(f"`{key}`" for key in keys),
             f"explode({steps}[outcome]) AS change_type",
-            *(f"new.`{name}`" for name in self._data_columns(source) if name not in keys),
+            *(f"new.`{name}`" for name in source.columns if name not in keys),
             "changed_at",
         )
 
-    def advance(self, history: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
-        """The history after a run. New source columns are added, null in the earlier versions."""
-
-        def version(when: str, row: str, start: str, end: str, is_tombstone: str, is_current: bool) -> str:
-            return f"""IF({when}, struct({row} AS row, {start} AS valid_from, CAST({end} AS timestamp_ntz) AS valid_to,
-                                         {is_tombstone} AS is_tombstone, {is_current} AS is_current), NULL)"""
-
-        versions = [
-            version("outcome = 'same'", "old", "valid_from", "NULL", "is_tombstone", is_current=True),
-            version("outcome IN ('changed', 'vanished')", "old", "valid_from", "changed_at", "is_tombstone", False),
-            version("outcome IN ('new', 'changed')", "new", "changed_at", "NULL", "false", is_current=True),
-        ]
-        if self.hard_deletes == "new_record":
-            versions.append(version("outcome = 'vanished'", "old", "changed_at", "NULL", "true", is_current=True))
-        written = self._compare(history, source, now).selectExpr(f"inline(array({', '.join(versions)}))")
-        return self._as_history(written.where("row IS NOT NULL")).unionByName(
-            history.where("NOT is_current"), allowMissingColumns=True
-        )
-
     def _compare(self, history: DataFrame, source: DataFrame, now: datetime) -> DataFrame:
         """One row per key with its ``old`` and ``new`` values, the ``outcome``, and when that takes effect."""
         keys = as_names(self.keys)
-        stored, incoming = history.select(*self._data_columns(history)), source.select(*self._data_columns(source))
-        schema = reconcile_schemas(stored.schema, incoming.schema, "append_new_columns")
-        row = f"struct({sql_names(schema.names)})"
-        open_versions = conform(
-            history.where("is_current"), reconcile_schemas(history.schema, schema, "append_new_columns")
-        ).selectExpr(*keys, f"{row} AS old", "valid_from", "is_tombstone")
-        timed = source.withColumn("_source_time", self._source_time(now))
-        current = conform(timed, reconcile_schemas(schema, timed.schema, "append_new_columns")).selectExpr(
-            *keys, f"{row} AS new", "_source_time"
-        )
-
-        vanished = "false" if self.hard_deletes == "ignore" else "NOT is_tombstone"
+        stored = history.drop(*METADATA)
+        added = {name: kind for name, kind in _source_types(source).items() if name not in stored.columns}
+        types, open_versions = dict(stored.dtypes) | added, history.where("is_current")
+        old = open_versions.select(*keys, *named(old=_packed(stored, types)), "valid_from", "is_tombstone")
+        new = source.select(*keys, *named(new=_packed(source, types), source_time=self._source_time(now)))
+        pairs, starts_afresh = old.join(new, keys, "full"), "old IS NULL"
+        if self.updated_at and self.hard_deletes == "invalidate":
+            # Without tombstones, only the closed versions show that a key has been here before.
+            departures = history.where("NOT is_current").groupBy(*keys).agg(*named(left_at="max(valid_to)"))
+            pairs = pairs.join(departures, keys, "left")
+            starts_afresh = "old IS NULL AND (left_at IS NULL OR source_time > left_at)"
+
+        vanishes = "false" if self.hard_deletes == "ignore" else "NOT is_tombstone"
         outcome = f"""CASE WHEN old IS NULL THEN 'new'
-                           WHEN new IS NULL THEN IF({vanished}, 'vanished', 'same')
-                           WHEN is_tombstone OR {self._differs(stored, incoming)} THEN 'changed' ELSE 'same' END"""
-        # A source time is used only where it moves the key forward, so no version ends before it starts.
-        changed_at = F.when(
-            F.expr("old IS NULL OR _source_time > valid_from"), F.col("_source_time")
-        ).otherwise(wall_time(now))
-        return open_versions.join(current, keys, "full").withColumns(
-            {"outcome": F.expr(outcome), "changed_at": changed_at}
-        )
-
-    def _differs(self, stored: DataFrame, incoming: DataFrame) -> str:
+                           WHEN new IS NULL THEN IF({vanishes}, 'vanished', 'same')
+                           WHEN is_tombstone OR {self._differs(stored, source)} THEN 'changed' ELSE 'same' END"""
+        # A source time is used only where it moves the key forward, so that versions never overlap.
+        moves_forward = F.expr(f"{starts_afresh} OR source_time > valid_from")
+        changed_at = F.when(moves_forward, F.col("source_time")).otherwise(wall_time(now))
+        return pairs.select("*", *named(outcome=outcome, changed_at=changed_at))
+
+    def _differs(self, stored: DataFrame, source: DataFrame) -> str:
         if not self.check:
-            return "_source_time > valid_from"
-        checked = incoming.columns if self.check == "all" else as_names(self.check)
-        if not set(checked) <= set(incoming.columns):
-            raise ValueError(f"the source has no columns {sorted(set(checked) - set(incoming.columns))}")
-        if not set(checked) <= set(stored.columns):
+            return "source_time > valid_from"
+        checked = source.columns if self.check == "all" else as_names(self.check)
+        if unknown := set(checked) - set(source.columns):
+            raise ValueError(f"the source has no columns {sorted(unknown)}")
+        if set(checked) - set(stored.columns):
             return "true"
         return " OR ".join(f"NOT (old.`{name}` <=> new.`{name}`)" for name in checked)
 
     def _source_time(self, now: datetime) -> Column:
         return F.col(self.updated_at).cast("timestamp_ntz") if self.updated_at else wall_time(now)
 
-    def _as_history(self, versions: DataFrame) -> DataFrame:
+    def _as_history(self, rows: DataFrame, versions: list[str]) -> DataFrame:
         open_end = wall_time(self.open_end) if self.open_end else F.lit(None)
         keys = (f"row.`{key}`" for key in as_names(self.keys))
-        return versions.select(
-            "row.*",
-            "valid_from",
-            F.when(F.col("is_current"), open_end).otherwise(F.col("valid_to")).alias("valid_to"),
-            F.col("valid_from").alias("updated_at"),
-            row_checksum(*keys, "left(string(valid_from), 19)").alias("scd_id"),
-            "is_tombstone",
-            "is_current",
+        derived = named(
+            valid_to=F.coalesce("valid_to", open_end),
+            scd_updated_at="valid_from",
+            scd_id=row_checksum(*keys, "left(string(valid_from), 19)"),
         )
+        return (
+            rows.selectExpr(f"inline(array({', '.join(versions)}))")
+            .where("row IS NOT NULL")
+            .select("row.*", "valid_from", *derived, "is_tombstone", "is_current")
+        )
+
+
+def _source_types(source: DataFrame) -> dict[str, str]:
+    if taken := set(source.columns) & set(METADATA):
+        raise ValueError(f"rename the source columns {sorted(taken)}, which the history needs for itself")
+    return dict(source.dtypes)
+
+
+def _packed(rows: DataFrame, types: dict[str, str]) -> str:
+    """SQL for a row as one struct with these columns and types, null where ``rows`` lacks a column."""
+    values = {name: f"`{name}`" if name in rows.columns else "NULL" for name in types}
+    return f"struct({', '.join(f'CAST({values[name]} AS {kind}) AS `{name}`' for name, kind in types.items())})"
+
 
-    @staticmethod
-    def _data_columns(rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name not in METADATA]
+def _version(when: str, row: str, start: str = "changed_at", end: str = "NULL", is_tombstone: str = "false") -> str:
+    """SQL for one version, or for null unless ``when`` holds. Without an ``end`` it is open."""
+    return f"""IF({when}, struct({row} AS row, {start} AS valid_from, CAST({end} AS timestamp_ntz) AS valid_to,
+                                 {is_tombstone} AS is_tombstone, {end} IS NULL AS is_current), NULL)"""

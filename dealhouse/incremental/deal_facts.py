@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from dealhouse.loading.loader import load_files
 from dealhouse.models.catalog import Catalog
 from dealhouse.models.intermediate import enhance_opportunities
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.prefilter import mark_possible_matches
 from dealhouse.sources.objects import ACCOUNTS, OPPORTUNITIES, USERS
+from dealhouse.sources.scratch import materialize
 from dealhouse.sources.tables import Table
 from dealhouse.sources.warehouse import MARTS, Warehouse
 
@@ -50,7 +51,7 @@ def update_deal_facts(warehouse: Warehouse) -> DataFrame:
     tables = Catalog.of_warehouse(warehouse)
     deals = tables["stg_opportunities"]
     if reflected:
-        deals = _touched(deals, warehouse, reflected)
+        deals = materialize(_touched(deals, tables, reflected), "touched")
     enriched = enhance_opportunities(deals, tables["stg_accounts"], tables["stg_users"], tables.as_of).select(*COLUMNS)
     if not reflected:
         return table.replace(enriched, bookmarks=versions)
@@ -64,11 +65,10 @@ def load_and_update(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return update_deal_facts(warehouse)
 
 
-def _touched(deals: DataFrame, warehouse: Warehouse, since: Mapping[str, int]) -> DataFrame:
+def _touched(deals: DataFrame, tables: Catalog, since: Mapping[str, int]) -> DataFrame:
+    """The deals that a change reaches, found in one scan. The odd deal that is picked needlessly comes out the same."""
     for source in SOURCES:
-        raw, link = warehouse.raw(source), _LINKS[source.name]
-        # Comparing load order instead of load time also catches a file that was delivered early but loaded late.
-        loaded = raw.read().where("load_order IS NOT NULL").select("id", "load_order")
-        changed = loaded.join(raw.read(since[source.name]), ["id", "load_order"], "left_anti")
-        deals = lookup(deals, changed.selectExpr(f"id AS {link}", f"true AS _{source.name}"), link, "opportunity_id")
+        link = _LINKS[source.name]
+        changed = tables[source.table_name].where(f"load_number > {since[source.name]}").selectExpr(f"id AS {link}")
+        deals = mark_possible_matches(deals, changed, link, f"_{source.name}")
     return deals.where(" OR ".join(f"_{source.name}" for source in SOURCES))

@@ -54,7 +54,8 @@ _CONTACT_CHECKSUM = "md5({})".format(
 CHANGED_CONTACTS = f"""
 {with_states(objects.CONTACTS)}
 SELECT id AS contact_id, old_checksum, new_checksum,
-       CASE old_checksum = new_checksum WHEN true THEN 'unchanged' WHEN false THEN 'changed' ELSE 'new' END AS change_type
+       CASE old_checksum = new_checksum WHEN true THEN 'unchanged' WHEN false THEN 'changed' ELSE 'new' END
+           AS change_type
 FROM (SELECT id, {_CONTACT_CHECKSUM} AS new_checksum FROM contacts_current WHERE load_rank > 0)
 LEFT JOIN (SELECT id, {_CONTACT_CHECKSUM} AS old_checksum FROM raw_contacts) USING (id)
 """

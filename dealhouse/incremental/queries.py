@@ -52,7 +52,8 @@ def overwrite_activity_months(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, restated_from: date = RESTATED_FROM
 ) -> DataFrame:
     """Restate the months from ``restated_from`` on in a table stored by month, leaving older months' files alone."""
-    columns = ["who_id", "status", "type", "activity_date", "trunc(activity_date, 'month') AS activity_month", "loaded_at"]
+    month = "trunc(activity_date, 'month') AS activity_month"
+    columns = ["who_id", "status", "type", "activity_date", month, "loaded_at"]
     table = Warehouse.open(spark, warehouse_dir).table(MARTS, "activity_by_month")
     if not table.exists():
         table.replace(read_raw(spark, data_dir, TASKS).selectExpr("id", *columns), partition_by="activity_month")

@@ -1,9 +1,12 @@
 """Applying a batch to a stored table: the strategy, the first run, schema changes and time slices."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,10 @@ from dealhouse.functions.columns import Names, as_names
 from dealhouse.functions.dates import wall_time
 from dealhouse.operators import merging
 from dealhouse.operators.ordering import latest_per_key
+from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.schemas import compare_schemas, conform, reconcile_schemas
+from dealhouse.operators.skew import is_small
+from dealhouse.sources.parquet import write_parquet
 from dealhouse.sources.scratch import temporary_folder
 from dealhouse.sources.tables import Table
 
@@ -28,6 +34,10 @@ class Strategy(ABC):
         """Apply the batch without rewriting the stored rows if this strategy can. Returns whether it did."""
         return False
 
+    def without(self, columns: Sequence[str]) -> Strategy:
+        """This strategy for a batch that lacks some of the table's columns, and shows nulls in their place."""
+        return self
+
 
 @dataclass(frozen=True)
 class Append(Strategy):
@@ -49,7 +59,8 @@ class DeleteInsert(Strategy):
     condition: str = "true"
 
     def combine(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        return merging.delete_insert(target, batch, self.keys, self.condition)
+        change = partial(merging.delete_insert, batch=batch, **asdict(self))
+        return _change_concerned_rows(change, target, batch, self.keys)
 
 
 @dataclass(frozen=True)
@@ -62,7 +73,13 @@ class Merge(Strategy):
     condition: str = "true"
 
     def combine(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        return merging.merge(target, batch, self.keys, self.update, self.exclude, self.condition)
+        change = partial(merging.merge, batch=batch, **asdict(self))
+        return _change_concerned_rows(change, target, batch, self.keys)
+
+    def without(self, columns: Sequence[str]) -> Strategy:
+        if self.update is None:
+            return replace(self, exclude=[*(self.exclude or ()), *columns])
+        return replace(self, update=[name for name in self.update if name not in columns])
 
 
 @dataclass(frozen=True)
@@ -106,6 +123,7 @@ def apply_batch(
         return table.replace(batch, partition_by)
     target = table.read()
     schema = reconcile_schemas(target.schema, batch.schema, on_schema_change)
+    strategy = strategy.without(compare_schemas(schema, batch.schema).removed)
     difference, batch = compare_schemas(target.schema, schema), conform(batch, schema)
     stored_rows_still_fit = not (difference.removed or difference.retyped)
     if stored_rows_still_fit and strategy.apply_in_place(table, batch):
@@ -147,9 +165,19 @@ def merge_slices(
     winners = conform(latest_per_key(chosen, [slice_by, *keys], order), table.read().schema)
     with temporary_folder(table.spark, "slices") as folder:
         # Cutting all slices in one pass lets each merge read just its own.
-        winners.write.partitionBy(slice_by).parquet(f"{folder}/rows")
+        write_parquet(winners, f"{folder}/rows", slice_by)
         slices = table.spark.read.schema(winners.schema).parquet(f"{folder}/rows")
         for (day,) in sorted(slices.select(slice_by).distinct().collect()):
             rows = slices.where(F.col(slice_by) == day)
             table.upsert(rows, keys, order=slice_by, bookmarks={"merged_slice": day.isoformat()})
     return table.read()
+
+
+def _change_concerned_rows(
+    change: Callable[[DataFrame], DataFrame], target: DataFrame, batch: DataFrame, keys: Names
+) -> DataFrame:
+    """Apply a keyed change. If the batch is too large to broadcast, the rows that it cannot concern skip the join."""
+    if not keys or is_small(batch):
+        return change(target)
+    untouched, concerned = split_by_batch(target, batch, keys)
+    return untouched.unionByName(change(concerned))

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from dealhouse.functions.columns import named, sql_texts
-from dealhouse.sources.extracts import FILE_COLUMNS, IS_REJECTED, field_text, inspect_files, parse_files, unpack_records
+from dealhouse.sources.extracts import (
+    FILE_COLUMNS,
+    IS_REJECTED,
+    files_of,
+    inspect_files,
+    readable_records,
+    source_field,
+    with_source_json,
+)
 from dealhouse.sources.objects import OBJECTS
 from dealhouse.sources.scratch import materialize
 from dealhouse.sources.tables import Table
@@ -12,8 +20,10 @@ from dealhouse.sources.warehouse import AUDIT, Warehouse
 # What is kept of an inspected file. Only a rejected file keeps its body, for whoever has to repair it.
 VERDICT_COLUMNS = (*FILE_COLUMNS, "status", "record_count", "bad_records", f"IF({IS_REJECTED}, body, NULL) AS body")
 
+_FIELD_NAMES = f"transform({readable_records('map<string,string>')}, record -> array_distinct(map_keys(record)))"
 
-def judge_files(files: DataFrame) -> DataFrame:
+
+def file_verdicts(files: DataFrame) -> DataFrame:
     """One verdict per file, computed now so that the files are parsed once however often it is read."""
     return materialize(inspect_files(files).selectExpr(*VERDICT_COLUMNS), "verdicts")
 
@@ -23,7 +33,7 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 
 def quarantine(warehouse: Warehouse, verdicts: DataFrame) -> None:
-    """Set the rejected files aside with their reason. A delivery that is judged twice is kept once."""
+    """Set the rejected files aside with their reason. A delivery that is rejected twice is kept once."""
     table = quarantine_table(warehouse)
     table.create(verdicts.schema)
     table.upsert(verdicts.where(IS_REJECTED), ["file_id", "delivered_at"])
@@ -31,34 +41,36 @@ def quarantine(warehouse: Warehouse, verdicts: DataFrame) -> None:
 
 def source_records(files: DataFrame) -> DataFrame:
     """Every record of every readable file as it was delivered, valid or not."""
-    return unpack_records(parse_files(files)).selectExpr(
-        "file_id",
-        "position AS record_position",
-        "object_name",
-        "delivered_at",
-        f"{field_text('Id')} AS record_id",
-        "size(fields) AS field_count",
-        "to_json(raw_data) AS record_json",
+    return (
+        with_source_json(files)
+        .selectExpr(*FILE_COLUMNS, "raw_data", f"{_FIELD_NAMES} AS field_names")
+        .selectExpr(*FILE_COLUMNS, "posexplode(arrays_zip(field_names, raw_data)) AS (record_position, record)")
+        .selectExpr("*", "record.*")
+        .select(
+            "file_id",
+            "record_position",
+            "object_name",
+            "delivered_at",
+            *named(record_id=source_field("Id"), field_count="size(field_names)", record_json="to_json(raw_data)"),
+        )
     )
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """The fields that no column knows and the expected fields that records lack, with when they were seen."""
     expected = ", ".join(f"'{crm_object.name}', array({sql_texts(crm_object.fields)})" for crm_object in OBJECTS)
-    known_files = files.where(files.object_name.isin([crm_object.name for crm_object in OBJECTS]))
-    records = unpack_records(parse_files(known_files)).selectExpr(
-        *FILE_COLUMNS, "map_keys(fields) AS present", f"map({expected})[object_name] AS expected"
+    drifts = "map('unknown', array_except(present, expected), 'missing', array_except(expected, present))"
+    sightings = named(
+        record_count="count(*)",
+        file_count="count(DISTINCT file_id)",
+        first_seen="min(delivered_at)",
+        last_seen="max(delivered_at)",
     )
-    drifting = records.selectExpr(
-        *FILE_COLUMNS,
-        """explode(map('unknown', array_except(present, expected),
-                       'missing', array_except(expected, present))) AS (drift, names)""",
-    ).selectExpr(*FILE_COLUMNS, "drift", "explode(names) AS field_name")
-    return drifting.groupBy("object_name", "field_name", "drift").agg(
-        *named(
-            record_count="count(*)",
-            file_count="count(DISTINCT file_id)",
-            first_seen="min(delivered_at)",
-            last_seen="max(delivered_at)",
-        )
+    return (
+        files_of(files, OBJECTS)
+        .selectExpr(*FILE_COLUMNS, f"map({expected})[object_name] AS expected", f"explode({_FIELD_NAMES}) AS present")
+        .selectExpr(*FILE_COLUMNS, f"explode({drifts}) AS (drift, names)")
+        .selectExpr(*FILE_COLUMNS, "drift", "explode(names) AS field_name")
+        .groupBy("object_name", "field_name", "drift")
+        .agg(*sightings)
     )

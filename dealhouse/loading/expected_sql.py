@@ -52,11 +52,13 @@ record_faults AS (
                WHEN '{TEXT}' THEN kind NOT IN ('OBJECT', 'ARRAY')
                WHEN '{BOOLEAN}' THEN text IN ('true', 'false')
                WHEN '{INT}' THEN text SIMILAR TO '-?[0-9]+' AND try_cast(text AS INT) IS NOT NULL
-               WHEN '{MONEY}' THEN text SIMILAR TO '-?[0-9]{{1,13}}([.][0-9]+)?' AND try_cast(text AS {MONEY}) IS NOT NULL
+               WHEN '{MONEY}' THEN text SIMILAR TO '-?[0-9]{{1,13}}([.][0-9]+)?'
+                                   AND try_cast(text AS {MONEY}) IS NOT NULL
                WHEN '{DATE}' THEN strftime(try_cast(text AS DATE), '%Y-%m-%d') IS NOT DISTINCT FROM text
                ELSE strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') IS NOT DISTINCT FROM text
            END) AS bad_value,
-           object_name = 'campaign_members' AND count(text) FILTER (field IN ('LeadId', 'ContactId')) != 1 AS member_rule
+           object_name = 'campaign_members'
+               AND count(text) FILTER (field IN ('LeadId', 'ContactId')) != 1 AS member_rule
     FROM cells GROUP BY file_id, object_name, position
 ),
 verdicts AS MATERIALIZED (
@@ -97,7 +99,8 @@ def with_states(*objects: CrmObject) -> str:
                                      FROM accepted WHERE object_name = '{name}')""",
             f"""{name}_states AS (SELECT *, 0 AS load_rank FROM raw_{name}
                                   UNION ALL BY NAME SELECT * EXCLUDE (record) FROM {name}_delivered)""",
-            f"{name}_current AS (SELECT * FROM {name}_states QUALIFY load_rank = max(load_rank) OVER (PARTITION BY id))",
+            f"""{name}_current AS (SELECT * FROM {name}_states
+                                   QUALIFY load_rank = max(load_rank) OVER (PARTITION BY id))""",
         ]
         if "last_modified_date" in crm_object.columns:
             parts.append(
@@ -168,7 +171,9 @@ present AS (
     SELECT object_name, file_id, delivered_at, position, unnest(json_keys(record)) AS field
     FROM records WHERE object_name IN (SELECT object_name FROM expected_fields)
 ),
-wanted AS (SELECT object_name, file_id, delivered_at, position, field FROM records JOIN expected_fields USING (object_name))
+wanted AS (
+    SELECT object_name, file_id, delivered_at, position, field FROM records JOIN expected_fields USING (object_name)
+)
 SELECT object_name, field AS field_name, drift, count(*) AS record_count, count(DISTINCT file_id) AS file_count,
        min(delivered_at) AS first_seen, max(delivered_at) AS last_seen
 FROM (SELECT *, 'unknown' AS drift FROM (FROM present EXCEPT FROM wanted)

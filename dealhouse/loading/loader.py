@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
 from dealhouse.functions.dates import wall_time
-from dealhouse.loading.audit import VERDICT_COLUMNS, judge_files, quarantine
+from dealhouse.loading.audit import VERDICT_COLUMNS, file_verdicts, quarantine
 from dealhouse.operators.frames import union_all
-from dealhouse.operators.merging import upsert_newest
+from dealhouse.operators.merging import upsert
+from dealhouse.operators.skew import is_small
 from dealhouse.session import run_concurrently
-from dealhouse.sources.extracts import FILE_ORDER, IS_REJECTED, inspect_files, typed_rows
+from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, files_of, inspect_files, typed_rows
 from dealhouse.sources.files import Files
-from dealhouse.sources.objects import OBJECTS, CrmObject
+from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME, CrmObject
+from dealhouse.sources.parquet import write_parquet
 from dealhouse.sources.scratch import temporary_folder
 from dealhouse.sources.warehouse import Warehouse
 
@@ -37,6 +39,10 @@ class RejectedFile:
     object_name: str
     status: str
 
+    def __str__(self) -> str:
+        name = f" ({self.file_name})" if self.file_name else ""
+        return f"{self.object_name} file {self.file_id}{name}, delivered {self.delivered_at.isoformat()}: {self.status}"
+
 
 @dataclass(frozen=True)
 class StrictLoad:
@@ -46,37 +52,28 @@ class StrictLoad:
     failure: RejectedFile | None
 
 
-def load_files(
-    warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject] | None = None, small_batch: bool = False
-) -> None:
+def load_files(warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject] | None = None) -> None:
     """Upsert the records of the accepted files into the raw tables and quarantine the rejected files.
 
     Files are parsed once for all objects. Each table then changes all at once, and one without records is not
-    touched. With ``only``, files of other objects are left alone. A ``small_batch`` is stored beside its table and
-    merged on reading, which suits frequent loads; otherwise the table is rewritten, which suits the reads after
-    a nightly one.
+    touched. With ``only``, files of other objects are left alone.
     """
     spark, objects = warehouse.spark, only or OBJECTS
     warehouse.create_raw_layer(objects=objects)
-    by_name = {crm_object.name: crm_object for crm_object in objects}
-    routed = _route(_of_objects(files, only) if only else files, objects)
+    routed = _route(files_of(files, only) if only else files, objects)
 
     with temporary_folder(spark, "extracts") as folder:
         staging = f"{folder}/routed"
-        routed.write.partitionBy("destination").parquet(staging)
+        write_parquet(routed, staging, partition_by="destination")
         schema = routed.drop("destination").schema
 
         def store(partition: str) -> None:
             staged = spark.read.schema(schema).parquet(f"{staging}/{partition}")
             destination = partition.removeprefix("destination=")
             if destination == _NOT_LOADED:
-                quarantine(warehouse, staged.drop("position", "fields", "raw_data"))
-                return
-            table, rows = warehouse.raw(by_name[destination]), typed_rows(staged, by_name[destination])
-            if small_batch:
-                table.upsert(rows, "id", "load_order")
+                quarantine(warehouse, staged.drop("position", "texts", "raw_data"))
             else:
-                table.replace(upsert_newest(table.read(), rows, "id", "load_order"))
+                _upsert_records(warehouse, OBJECTS_BY_NAME[destination], staged)
 
         run_concurrently(spark, store, Files(spark, staging).names_in(staging))
 
@@ -89,11 +86,11 @@ def load_strictly(
     Files of unknown objects are ignored. To go on, run again once the file is repaired or with its id in
     ``set_aside``; passing its delivery time as ``resume_from`` saves reading the earlier files again.
     """
-    files = _of_objects(files, OBJECTS).where(~F.col("file_id").isin(list(set_aside)))
+    files = files_of(files, OBJECTS).where(~F.col("file_id").isin(list(set_aside)))
     if resume_from:
         files = files.where(F.col("delivered_at") >= wall_time(resume_from))
 
-    verdicts = judge_files(files)
+    verdicts = file_verdicts(files)
     failure = _first_rejected(verdicts)
     if failure:
         files, verdicts = _before(files, failure), _before(verdicts, failure)
@@ -117,8 +114,9 @@ def load_strictly(
 
 def raw_row_origins(warehouse: Warehouse) -> DataFrame:
     """Every row of the raw layer as it stands now, with the load that wrote it."""
+    columns = ["id", "loaded_at", "load_order"]
     return union_all(
-        warehouse.raw(crm_object).read().selectExpr(f"'{crm_object.name}' AS object_name", "id", "loaded_at", "load_order")
+        warehouse.raw(crm_object).read().selectExpr(f"'{crm_object.name}' AS object_name", *columns)
         for crm_object in OBJECTS
     )
 
@@ -126,28 +124,32 @@ def raw_row_origins(warehouse: Warehouse) -> DataFrame:
 def load_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Whether each row was ``inserted``, ``updated`` or ``kept`` between two :func:`raw_row_origins`."""
     earlier = before.selectExpr("object_name", "id", "load_order AS earlier_order", "true AS existed")
-    return after.join(earlier, ["object_name", "id"], "left").selectExpr(
-        "object_name",
-        "id",
-        "loaded_at",
-        "load_order.file_id AS source_file_id",
-        """CASE WHEN existed IS NULL THEN 'inserted'
-                WHEN load_order <=> earlier_order THEN 'kept' ELSE 'updated' END AS outcome""",
-    )
+    columns = ["object_name", "id", "loaded_at", "load_order.file_id AS source_file_id"]
+    outcome = "CASE WHEN existed IS NULL THEN 'inserted' WHEN load_order = earlier_order THEN 'kept' ELSE 'updated' END"
+    never_loaded = after.where("load_order.file_id IS NULL").selectExpr(*columns, "'kept' AS outcome")
+    loaded = after.where("load_order.file_id IS NOT NULL").join(earlier, ["object_name", "id"], "left")
+    return never_loaded.union(loaded.selectExpr(*columns, outcome))
 
 
-def _of_objects(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
-    return files.where(F.col("object_name").isin([crm_object.name for crm_object in objects]))
+def _upsert_records(warehouse: Warehouse, crm_object: CrmObject, records: DataFrame) -> None:
+    table = warehouse.raw(crm_object)
+    stored, rows = table.read(), typed_rows(records, crm_object, load_number=table.version().number + 1)
+    # A record that is loaded again ties with its own stored row, which then stays.
+    order = ["load_order", "-load_number"]
+    if is_small(stored):
+        table.replace(upsert(stored, rows, "id", order))
+    else:
+        table.upsert(rows, "id", order)
 
 
 def _route(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
     """One row per record of an accepted file, bound for its object, and one row for each other file."""
     return (
-        inspect_files(files, objects)
-        .selectExpr(*VERDICT_COLUMNS, "IF(status = 'accepted', records, NULL) AS records")
+        inspect_files(files, objects, keep_source=True)
+        .selectExpr(*VERDICT_COLUMNS, f"IF({IS_ACCEPTED}, records, NULL) AS records")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
         .selectExpr(
-            "* EXCEPT (record)", "record.*", f"IF(status = 'accepted', object_name, '{_NOT_LOADED}') AS destination"
+            "* EXCEPT (record)", "record.*", f"IF({IS_ACCEPTED}, object_name, '{_NOT_LOADED}') AS destination"
         )
     )
 

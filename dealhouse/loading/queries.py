@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.loading import audit, loader
 from dealhouse.sources.exports import write_extracts
-from dealhouse.sources.extracts import parse_files, typed_rows, unpack_records
+from dealhouse.sources.extracts import inspect_files, typed_rows, unpack_records
 from dealhouse.sources.jdbc import Database
 from dealhouse.sources.objects import LEADS, OPPORTUNITIES
 from dealhouse.sources.readers import read_deliveries, read_extracts, read_raw
@@ -51,7 +51,7 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_file_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate every delivered file without loading it, and quarantine those that fail."""
-    verdicts = audit.judge_files(read_deliveries(spark, data_dir))
+    verdicts = audit.file_verdicts(read_deliveries(spark, data_dir))
     audit.quarantine(Warehouse.open(spark, warehouse_dir), verdicts)
     return verdicts.select("file_id", "object_name", "status", "record_count", "bad_records")
 
@@ -65,8 +65,8 @@ def export_extract_files(spark: SparkSession, data_dir: str, export_dir: str | N
     """Export all leads as JSON extracts, and return what reading the files back gives."""
     folder = export_dir or scratch_folder(spark, "export")
     write_extracts(read_raw(spark, data_dir, LEADS), LEADS, folder)
-    records = unpack_records(parse_files(read_extracts(spark, f"{folder}/{LEADS.name}")))
-    return typed_rows(records, LEADS).selectExpr(*LEADS.columns)
+    files = inspect_files(read_extracts(spark, f"{folder}/{LEADS.name}"), [LEADS])
+    return typed_rows(unpack_records(files, of_files="records IS NOT NULL"), LEADS).selectExpr(*LEADS.columns)
 
 
 def warehouse_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

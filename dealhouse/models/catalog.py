@@ -15,6 +15,7 @@ from dealhouse.session import run_concurrently
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import RAW_TABLES
 from dealhouse.sources.readers import read_raw
+from dealhouse.sources.tables import TableNotFound
 from dealhouse.sources.warehouse import INTERMEDIATE, MARTS, RAW, STAGING, Warehouse
 
 LAYERS = (STAGING, INTERMEDIATE, MARTS)
@@ -81,7 +82,11 @@ class Catalog(dict[str, DataFrame]):
         """The catalog of a warehouse's root folder, or of a folder of Parquet tables such as ``raw_users.parquet``."""
         if Files(spark, location).exists(f"{location}/{RAW}"):
             return cls.of_warehouse(Warehouse(spark, location), as_of)
-        return cls(spark, lambda name: read_raw(spark, location, RAW_TABLES[name]) if name in RAW_TABLES else None, as_of)
+
+        def stored(name: str) -> DataFrame | None:
+            return read_raw(spark, location, RAW_TABLES[name]) if name in RAW_TABLES else None
+
+        return cls(spark, stored, as_of)
 
     @classmethod
     def of_warehouse(cls, warehouse: Warehouse, as_of: date = AS_OF) -> Catalog:
@@ -95,6 +100,8 @@ class Catalog(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         rows = self._stored(name)
+        if rows is None and name not in MODELS_BY_NAME:
+            raise TableNotFound(f"there is no table or model called {name}")
         self[name] = MODELS_BY_NAME[name].build(self) if rows is None else rows
         return self[name]
 

@@ -11,13 +11,15 @@ FROM raw_accounts
 
 STG_CONTACTS = """
 SELECT id AS contact_id, account_id, owner_id AS owner_user_id, first_name, last_name,
-       first_name || ' ' || last_name AS full_name, email, phone, title, department, lead_source, created_date, loaded_at
+       first_name || ' ' || last_name AS full_name, email, phone, title, department, lead_source, created_date,
+       loaded_at
 FROM raw_contacts
 """
 
 STG_LEADS = """
 SELECT id AS lead_id, owner_id AS owner_user_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
-       * EXCLUDE (id, owner_id, first_name, last_name, description) RENAME (status AS lead_status, rating AS lead_rating)
+       * EXCLUDE (id, owner_id, first_name, last_name, description)
+           RENAME (status AS lead_status, rating AS lead_rating)
 FROM raw_leads
 """
 
@@ -102,7 +104,8 @@ SELECT id AS campaign_id, name AS campaign_name, type AS campaign_type, status A
        {ratio("actual_cost", "total_members", "0")} AS cost_per_member,
        {ratio("actual_cost", "responded_members", "0")} AS cost_per_response,
        {percent("expected_revenue - actual_cost", "actual_cost", "0")} AS expected_roi_percent,
-       (end_date - start_date)::INT AS campaign_duration_days, (DATE '2025-07-01' - start_date)::INT AS days_since_start,
+       (end_date - start_date)::INT AS campaign_duration_days,
+       (DATE '2025-07-01' - start_date)::INT AS days_since_start,
        if(responded_members = 0, 'No Response',
           if(response_rate < 10, 'Low', if(response_rate < 20, 'Medium', 'High')) || ' Performance') AS performance_category
 FROM raw_campaigns c,

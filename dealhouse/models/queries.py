@@ -138,8 +138,10 @@ def custom_code_model(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def model_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """A few enhanced deals, to look at the model without building it."""
-    preview = Catalog.open(spark, data_dir).preview("opportunities_enhanced", limit)
-    return preview.select("opportunity_id", "stage_name", "amount", "account_name")
+    tables = Catalog.open(spark, data_dir)
+    # The model has one row per deal, so choosing the deals first spares the joins all the others.
+    tables["stg_opportunities"] = tables.preview("stg_opportunities", limit)
+    return tables["opportunities_enhanced"].select("opportunity_id", "stage_name", "amount", "account_name")
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

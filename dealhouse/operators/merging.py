@@ -8,37 +8,36 @@ from pyspark.sql import functions as F
 from dealhouse.functions.columns import ColumnLike, Names, all_of, as_column, as_names, named
 from dealhouse.functions.hashing import row_checksum
 from dealhouse.operators.ordering import latest_per_key
-from dealhouse.operators.skew import join_null_safe, lookup
+from dealhouse.operators.prefilter import split_by_batch
+from dealhouse.operators.skew import lookup
 
 
 class KeyViolation(ValueError):
     """Rows that a key should identify have a null or repeated key."""
 
 
-def require_unique_keys(rows: DataFrame, keys: Names) -> None:
-    """Raise :class:`KeyViolation`, naming a few offenders, if any key is null or occurs twice."""
+def require_unique_keys(rows: DataFrame, keys: Names, allow_null: bool = False) -> None:
+    """Raise :class:`KeyViolation`, naming a few offenders, if any key occurs twice or has a null in it."""
     keys = as_names(keys)
-    complete = all_of(F.col(key).isNotNull() for key in keys)
-    counted = rows.groupBy(*keys).agg(*named(_rows="count(*)"))
-    offenders = counted.where(~complete | F.expr("_rows > 1")).select(*keys).take(3)
+    faults = ["_rows > 1", *(f"`{key}` IS NULL" for key in keys if not allow_null)]
+    offenders = rows.groupBy(*keys).agg(*named(_rows="count(*)")).where(" OR ".join(faults)).drop("_rows").take(3)
     if offenders:
         raise KeyViolation(f"null or repeated keys, such as {[row.asDict() for row in offenders]}")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Names) -> DataFrame:
-    """Replace whole rows by key and insert new keys. ``batch`` has one row per key; null is a key like any other."""
-    return join_null_safe(target, batch.select(*as_names(keys)), keys, "left_anti").unionByName(batch)
+def upsert(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ()) -> DataFrame:
+    """Replace whole rows by key and insert new keys. ``target`` has one row per key; null is a key like any other.
 
-
-def upsert_newest(target: DataFrame, batch: DataFrame, keys: Names, order: Names) -> DataFrame:
-    """Like :func:`upsert`, but each key keeps its row with the greatest ``order``, on whichever side that is.
-
-    The batch may repeat keys, and batches may come twice or out of order without changing the outcome. Only the
-    target rows that the batch mentions are compared; the rest pass through an anti join.
+    With an ``order``, each key keeps its row with the greatest order, on whichever side that is, so batches may
+    repeat keys and may come twice or out of turn. Without one, a batch that repeats a key is refused. Only the
+    target rows that the batch may concern are shuffled.
     """
-    mentioned = batch.select(*as_names(keys)).distinct()
-    contested = join_null_safe(target, mentioned, keys, "left_semi").unionByName(batch)
-    return join_null_safe(target, mentioned, keys, "left_anti").unionByName(latest_per_key(contested, keys, order))
+    order = as_names(order)
+    if not order:
+        require_unique_keys(batch, keys, allow_null=True)
+    untouched, concerned = split_by_batch(target, batch, keys)
+    rivals = concerned.selectExpr("*", "false AS _is_new").unionByName(batch.selectExpr("*", "true AS _is_new"))
+    return untouched.unionByName(latest_per_key(rivals, keys, [*order, "_is_new"]).drop("_is_new"))
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Names, condition: ColumnLike = "true") -> DataFrame:

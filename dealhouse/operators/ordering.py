@@ -13,13 +13,13 @@ from dealhouse.sources.scratch import checkpoint
 
 
 def latest_per_key(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
-    """The row with the greatest ``order`` for each key, null being least.
+    """The row with the greatest ``order`` for each key. The order is columns or SQL expressions, null being least.
 
     This is an aggregate, so each task keeps one row per key before anything is shuffled.
     """
     keys = as_names(keys)
     others = [name for name in rows.columns if name not in keys]
-    latest = f"max_by(struct({sql_names(others)}), struct({sql_names(as_names(order))}))"
+    latest = f"max_by(struct({sql_names(others)}), struct({', '.join(as_names(order))}))"
     columns = (f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns)
     return rows.groupBy(*keys).agg(*named(_latest=latest)).selectExpr(*columns)
 
@@ -38,9 +38,8 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> tupl
 
     The rows are sorted across the cluster. Only one count per partition is collected, to offset its numbers.
     """
-    ranked = checkpoint(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
-    )
+    places = named(_part="spark_partition_id()", _serial="monotonically_increasing_id()")
+    ranked = checkpoint(rows.orderBy(*order).select("*", *places))
     parts = sorted(ranked.groupBy("_part").agg(*named(first="min(_serial)", size="count(*)")).collect())
     starts = list(accumulate((part.size for part in parts), initial=1))
     shifts = [(part["_part"], start - part.first) for part, start in zip(parts, starts)]

@@ -1,0 +1,30 @@
+"""Finding the rows of a large table that a batch may concern, without shuffling the table.
+
+The batch's keys are hashed into a bitmap, which is a Bloom filter with one hash function. However large the batch,
+the bitmap has at most :data:`WORDS` rows of two numbers, so it can always be broadcast. A row whose bit is clear
+has no partner for certain. A row whose bit is set probably has one: with a million keys, one in 130 of the others
+is let through as well. Key columns must have the same names and types on both sides.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealhouse.functions.columns import Names, as_names, named, sql_names
+
+WORDS = 2**21
+
+
+def mark_possible_matches(rows: DataFrame, batch: DataFrame, keys: Names, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``, which is true at least for every row whose key is in ``batch``."""
+    digest = f"xxhash64({sql_names(as_names(keys))})"
+    word, bit = f"pmod(shiftright({digest}, 6), {WORDS})", f"shiftleft(1L, int(pmod({digest}, 64)))"
+    bitmap = batch.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word}"), "left").selectExpr(
+        "* EXCEPT (_word, _bits)", f"coalesce(_bits, 0) & {bit} != 0 AS {flag}"
+    )
+
+
+def split_by_batch(rows: DataFrame, batch: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not in ``batch``, and all the others."""
+    marked = mark_possible_matches(rows, batch, keys, "_may_match")
+    return marked.where("NOT _may_match").drop("_may_match"), marked.where("_may_match").drop("_may_match")

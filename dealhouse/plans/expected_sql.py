@@ -6,7 +6,8 @@ from dealhouse.sources.objects import OBJECTS
 
 # Inside the subquery the loaded tables take over the names of the raw ones.
 _LOADED_TABLES = ", ".join(
-    f"{crm_object.table_name} AS (SELECT * EXCLUDE (load_rank) FROM {crm_object.name}_current)" for crm_object in OBJECTS
+    f"{crm_object.table_name} AS (SELECT * EXCLUDE (load_rank) FROM {crm_object.name}_current)"
+    for crm_object in OBJECTS
 )
 DAILY_REFRESH = f"{with_states(*OBJECTS)} SELECT * FROM (WITH {_LOADED_TABLES} SELECT * FROM ({RUN_QUALITY_CHECKS}))"
 
@@ -30,8 +31,10 @@ FROM (
     UNION ALL SELECT 'dim_products', 'marts', count(*), NULL FROM raw_products
     UNION ALL SELECT 'dim_date', 'marts', count(*), NULL FROM dim_date
     UNION ALL SELECT 'dim_contacts', 'marts', count(*), coalesce(sum(total_tasks), 0)::BIGINT FROM dim_contacts
-    UNION ALL SELECT 'dim_campaigns', 'marts', count(*), coalesce(sum(response_rate), 0)::DECIMAL(29,4) FROM dim_campaigns
+    UNION ALL SELECT 'dim_campaigns', 'marts', count(*), coalesce(sum(response_rate), 0)::DECIMAL(29,4)
+              FROM dim_campaigns
     UNION ALL SELECT 'fct_opportunities', 'marts', count(*), coalesce(sum(expected_revenue), 0) FROM fct_opportunities
-    UNION ALL SELECT 'fct_campaign_members', 'marts', count(*), count(*) FILTER (has_responded) FROM raw_campaign_members
+    UNION ALL SELECT 'fct_campaign_members', 'marts', count(*), count(*) FILTER (has_responded)
+              FROM raw_campaign_members
 ) models(model_name, layer, row_count, control_total)
 """

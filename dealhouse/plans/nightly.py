@@ -27,7 +27,7 @@ CONTROL_COLUMNS = {
 
 
 def refresh(warehouse: Warehouse, extract_source: str, as_of: date) -> DataFrame:
-    """Run the whole night and return the check report, which is also kept as the audit table ``check_report``.
+    """Run the whole night and return the check report.
 
     A step that raises stops the later ones. Every step can be repeated without effect, so after a stop simply run
     the job again. Failed checks are reported and leave the published marts in place.
@@ -40,6 +40,11 @@ def refresh(warehouse: Warehouse, extract_source: str, as_of: date) -> DataFrame
     tables.publish_layers(warehouse)
 
     log.info("running %d checks", len(CHECKS))
+    return check(tables, warehouse)
+
+
+def check(tables: Catalog, warehouse: Warehouse) -> DataFrame:
+    """Run every declared check, and return the report, which is kept as the audit table ``check_report``."""
     return warehouse.table(AUDIT, "check_report").replace(run_checks(CHECKS, tables))
 
 

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named, sql_texts
 from dealhouse.operators.frames import small_table, union_all

@@ -89,8 +89,10 @@ FROM (
     SELECT 'raw_opportunities', 'stage_name', stage_name,
            ['Prospecting', 'Qualification', 'Needs Analysis', 'Value Proposition', 'Proposal/Price Quote',
             'Negotiation/Review', 'Closed Won', 'Closed Lost'] FROM raw_opportunities
-    UNION ALL SELECT 'raw_tasks', 'type', type, ['Call', 'Email', 'Meeting', 'Demo', 'Follow-up', 'Other'] FROM raw_tasks
-    UNION ALL SELECT 'raw_tasks', 'status', status, ['Not Started', 'In Progress', 'Completed', 'Deferred'] FROM raw_tasks
+    UNION ALL SELECT 'raw_tasks', 'type', type, ['Call', 'Email', 'Meeting', 'Demo', 'Follow-up', 'Other']
+              FROM raw_tasks
+    UNION ALL SELECT 'raw_tasks', 'status', status, ['Not Started', 'In Progress', 'Completed', 'Deferred']
+              FROM raw_tasks
     UNION ALL SELECT 'raw_campaign_members', 'status', status, ['Sent', 'Responded', 'Attended', 'No Show']
               FROM raw_campaign_members
 ) picks(table_name, column_name, value_field, allowed)
@@ -103,17 +105,21 @@ SELECT 'valid_account' AS rule_name, d.id AS record_id, amount::DECIMAL(20,2) AS
 FROM raw_opportunities d ANTI JOIN raw_accounts a ON a.id = d.account_id
 UNION ALL SELECT 'negative_amount', id, amount FROM raw_opportunities WHERE sign(amount) = -1
 UNION ALL SELECT 'won_amount', id, amount FROM raw_opportunities WHERE is_won AND (amount > 0) IS NOT TRUE
-UNION ALL SELECT 'rate_range', campaign_id, response_rate FROM ({models.DIM_CAMPAIGNS}) WHERE abs(response_rate - 50) > 50
+UNION ALL SELECT 'rate_range', campaign_id, response_rate
+          FROM ({models.DIM_CAMPAIGNS}) WHERE abs(response_rate - 50) > 50
 """
 
 CHECK_THRESHOLDS = """
-SELECT check_name, failures::BIGINT AS failures, failures >= warn_from AS should_warn, failures >= error_from AS should_error
+SELECT check_name, failures::BIGINT AS failures, failures >= warn_from AS should_warn,
+       failures >= error_from AS should_error
 FROM (
     SELECT 'closed_amount_missing', count(*) - count(amount), 1, 1 FROM raw_opportunities WHERE is_closed
     UNION ALL SELECT 'email_repeated', count(*), 11, 1001
               FROM (FROM raw_contacts QUALIFY count(email) OVER (PARTITION BY email) > 1)
-    UNION ALL SELECT 'call_contact_missing', least(count(*) - count(who_id), 500), 101, 500 FROM raw_tasks WHERE type = 'Call'
-    UNION ALL SELECT 'member_person', count(*), 1, 1 FROM raw_campaign_members WHERE list_count([lead_id, contact_id]) != 1
+    UNION ALL SELECT 'call_contact_missing', least(count(*) - count(who_id), 500), 101, 500
+              FROM raw_tasks WHERE type = 'Call'
+    UNION ALL SELECT 'member_person', count(*), 1, 1
+              FROM raw_campaign_members WHERE list_count([lead_id, contact_id]) != 1
 ) verdicts(check_name, failures, warn_from, error_from)
 """
 
@@ -128,7 +134,8 @@ FROM (
 """
 
 SOURCE_FRESHNESS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, max(loaded_at) AS max_loaded_at, TIMESTAMP '2025-01-01 12:00:00' AS snapshotted_at,
+    f"""SELECT '{table}' AS table_name, max(loaded_at) AS max_loaded_at,
+               TIMESTAMP '2025-01-01 12:00:00' AS snapshotted_at,
                epoch(snapshotted_at - date_trunc('second', max_loaded_at))::BIGINT AS age_seconds,
                (age_seconds <= 86400) IS NOT TRUE AS is_stale
         FROM {table}"""
@@ -177,7 +184,8 @@ WITH quarters AS (
     FROM raw_opportunities WHERE amount IS NOT NULL AND created_date IS NOT NULL GROUP BY quarter_start
 ),
 shares AS (
-    SELECT quarter_start, deal_count, unnest(range(4)) AS band, (unnest(bands) + 1) / (deal_count + 4) AS p FROM quarters
+    SELECT quarter_start, deal_count, unnest(range(4)) AS band, (unnest(bands) + 1) / (deal_count + 4) AS p
+    FROM quarters
 ),
 paired AS (
     SELECT *, lag(quarter_start) OVER series AS baseline_quarter, lag(p) OVER series AS q

@@ -1,11 +1,13 @@
 """Model contracts: the columns, types and constraints that a table promises to its readers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dealhouse.functions.columns import named
+from dealhouse.functions.numbers import total
 from dealhouse.operators.schemas import SchemaDifference, compare_schemas
 from dealhouse.sources.tables import Table
 
@@ -37,20 +39,29 @@ class ContractBroken(ValueError):
 
 @dataclass(frozen=True)
 class ModelContract:
-    """``columns`` in DDL, in any order, and named SQL ``constraints``. As in SQL, a null outcome passes."""
+    """``columns`` in DDL, in any order, named SQL ``constraints``, and a ``key`` that is unique and never null.
+
+    As in SQL, a row passes a constraint whose outcome is null.
+    """
 
     columns: str
     constraints: Mapping[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
 
     def verify(self, rows: DataFrame) -> Verdict:
         """Compare the schema, then test all constraints in one scan."""
         mismatches = compare_schemas(StructType.fromDDL(self.columns), rows.schema)
         if mismatches.columns:
             return Verdict(mismatches)
-        breaches = [f"NOT ({condition})" for condition in self.constraints.values()]
-        any_breach = " OR ".join(breaches) or "false"
-        violating, *counts = rows.selectExpr(*(f"count_if({breach})" for breach in (any_breach, *breaches))).first()
-        return Verdict(mismatches, violating, {name: count for name, count in zip(self.constraints, counts) if count})
+        breaches = {name: f"NOT ({condition})" for name, condition in self.constraints.items()}
+        any_breach = " OR ".join(breaches.values()) or "false"
+        counters = {name: f"count_if({breach})" for name, breach in breaches.items()}
+        # Without a key this is a single group of all rows.
+        per_key = rows.groupBy(*self.key).agg(*named(_rows="count(*)", _any=f"count_if({any_breach})", **counters))
+        is_bad = " OR ".join(["_rows > 1", *(f"`{name}` IS NULL" for name in self.key)]) if self.key else "false"
+        totals = {"_any": f"IF({is_bad}, _rows, _any)", "key": f"IF({is_bad}, _rows, 0)", **{n: n for n in breaches}}
+        counts = per_key.select(*(total(sql, "bigint").alias(name) for name, sql in totals.items())).first().asDict()
+        return Verdict(mismatches, counts.pop("_any"), {name: count for name, count in counts.items() if count})
 
     def publish(self, rows: DataFrame, table: Table) -> Verdict:
         """Replace the table with ``rows``, or raise :class:`ContractBroken` and leave it as it is."""

@@ -56,7 +56,8 @@ def volume_anomalies(tables: Mapping[str, DataFrame], baseline_days: int = 28, d
         .selectExpr("table_name", "load_date", "IF(load_date = day, loaded, 0) AS row_count")
         .selectExpr("*", "CAST(row_count AS decimal(15,0)) AS exact")
     )
-    baseline = f"OVER (PARTITION BY table_name ORDER BY load_date ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"
+    baseline = f"""OVER (PARTITION BY table_name ORDER BY load_date
+                         ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
     # The comparison uses whole numbers, so that a count exactly on the limit is never tipped over by rounding.
     return (
         daily.selectExpr(

@@ -83,9 +83,9 @@ def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_thresholds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Judge the checks that tolerate some dirt, and keep each one's offending rows in an audit table."""
+    """Evaluate the checks that tolerate some dirt, and keep each one's offending rows in an audit table."""
     tables, warehouse = Catalog.open(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    return union_all(run_concurrently(spark, lambda threshold: threshold.judge(tables, warehouse), suite.THRESHOLDS))
+    return union_all(run_concurrently(spark, lambda check: check.evaluate(tables, warehouse), suite.THRESHOLDS))
 
 
 def enforce_model_contract(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging a check by how badly it fails, for dirt that is tolerated up to a point."""
+"""Rating a check by how badly it fails, for dirt that is tolerated up to a point."""
 
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ class Threshold:
     warn_if: str = "!= 0"
     error_if: str = "!= 0"
 
-    def judge(self, tables: Tables, store_in: Warehouse | None = None) -> DataFrame:
+    def evaluate(self, tables: Tables, store_in: Warehouse | None = None) -> DataFrame:
         """One row with the verdict. With a warehouse, the violations replace the audit table of this name."""
         violations = self.check.violations(tables, self.scope)
         if self.limit is not None:

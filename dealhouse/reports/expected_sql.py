@@ -81,9 +81,11 @@ GROUP BY p.id, p.name, family
 """
 
 ACCOUNT_DEAL_DIGEST = """
-SELECT account_id, count(DISTINCT stage_name) AS stage_count, bool_or(is_won) AS any_won, min(owner_id) AS sample_owner_id,
+SELECT account_id, count(DISTINCT stage_name) AS stage_count, bool_or(is_won) AS any_won,
+       min(owner_id) AS sample_owner_id,
        string_agg(DISTINCT stage_name, ',' ORDER BY stage_name) AS stage_list,
-       coalesce(list_aggregate(list(name ORDER BY amount DESC NULLS LAST, id)[:5], 'string_agg', ','), '') AS top_deal_names,
+       coalesce(list_aggregate(list(name ORDER BY amount DESC NULLS LAST, id)[:5], 'string_agg', ','), '')
+           AS top_deal_names,
        list_sort(list_distinct(list(type))) || list_sort(list_distinct(list(lead_source)))
            || if(bool_or(is_won), ['won'], []) AS tags
 FROM raw_opportunities WHERE account_id IS NOT NULL GROUP BY account_id
@@ -163,7 +165,8 @@ SELECT campaign_id, campaign_name, campaign_type, campaign_status, start_date, e
        expected_revenue - actual_cost AS expected_profit, {percent("expected_profit", "actual_cost")} AS roi_percent,
        {ratio("actual_cost", "total_members")} AS cost_per_member,
        {ratio("actual_cost", "responded_members")} AS cost_per_response, performance_category,
-       actual_cost - budgeted_cost AS budget_variance, {percent("budget_variance", "budgeted_cost")} AS budget_variance_pct
+       actual_cost - budgeted_cost AS budget_variance,
+       {percent("budget_variance", "budgeted_cost")} AS budget_variance_pct
 FROM ({DIM_CAMPAIGNS}) WHERE actual_cost > 0 ORDER BY roi_percent DESC NULLS LAST, campaign_id
 """
 
@@ -220,7 +223,8 @@ SELECT id AS opportunity_id, year(close_date) - year(created_date) AS years_cros
        12 * years_crossed + month(close_date) - month(created_date) AS months_crossed,
        (close_date - created_date::DATE - dayofweek(close_date) + dayofweek(created_date)) // 7 AS weeks_crossed,
        close_date - created_date::DATE AS days_crossed, 24 * days_crossed - hour(created_date) AS hours_crossed,
-       date_trunc('week', created_date)::DATE AS created_week, date_trunc('quarter', close_date)::DATE AS close_quarter_start,
+       date_trunc('week', created_date)::DATE AS created_week,
+       date_trunc('quarter', close_date)::DATE AS close_quarter_start,
        last_day(close_date) AS close_month_end, last_day(close_quarter_start + INTERVAL 2 MONTH) AS close_quarter_end,
        created_date + INTERVAL 1 MONTH AS follow_up_at, (close_date + INTERVAL 1 YEAR)::DATE AS renewal_date,
        make_date(year(close_date) - (month(close_date) = 1)::INT, 2, 1) AS fiscal_year_start

@@ -139,4 +139,5 @@ def engagement_overlap(members: DataFrame, tasks: DataFrame) -> DataFrame:
     sales = tasks.where(IS_COMPLETED).selectExpr("contact_id", "false AS by_marketing")
     segment = """CASE WHEN bool_and(by_marketing) THEN 'marketing_only'
                       WHEN bool_or(by_marketing) THEN 'both' ELSE 'sales_only' END"""
-    return marketing.unionByName(sales).where("contact_id IS NOT NULL").groupBy("contact_id").agg(*named(segment=segment))
+    engaged = marketing.unionByName(sales).where("contact_id IS NOT NULL")
+    return engaged.groupBy("contact_id").agg(*named(segment=segment))

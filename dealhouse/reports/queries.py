@@ -95,7 +95,8 @@ def campaign_last_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lead_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lead cohorts per source, followed through response and conversion to won deals."""
-    return marketing.lead_funnel(*read_tables(spark, data_dir, "stg_leads", "stg_campaign_members", "stg_opportunities"))
+    names = ("stg_leads", "stg_campaign_members", "stg_opportunities")
+    return marketing.lead_funnel(*read_tables(spark, data_dir, *names))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:

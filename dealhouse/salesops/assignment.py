@@ -45,7 +45,8 @@ def draw_activity_links(
     )
     choices = zero_filled(accounts.select("account_id").join(counts, "account_id", "left"), counts.columns)
 
-    linked = lookup(tasks.selectExpr("task_id", "related_to_id AS account_id"), choices, "account_id", "task_id", "inner")
+    activities = tasks.selectExpr("task_id", "related_to_id AS account_id")
+    linked = lookup(activities, choices, "account_id", "task_id", "inner")
     for kind, column in (("contact", "contact_id"), ("deal", "opportunity_id")):
         options = numbered.where(F.col("kind") == kind).selectExpr("account_id", "position", f"candidate AS {column}")
         drawn = linked.withColumn("position", draw(f"{kind}_choices", seed, kind, "task_id") + 1)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.hashing import draw
 from dealhouse.operators.frames import union_all
 from dealhouse.operators.ordering import number_rows
+from dealhouse.operators.skew import shuffle_tasks
 from dealhouse.salesops.assignment import DEFAULT_SEED
 from dealhouse.session import run_concurrently
 
@@ -70,10 +71,9 @@ def _fill_slots(quotas: DataFrame, wanted: Column, pool: DataFrame, pool_size: i
         }
     ).where("slots > 0")
     # Slots are dealt out in blocks over all tasks, so one vast campaign is not left to a single task.
-    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (
         walks.selectExpr("*", f"explode(sequence(1, slots, {_SLOTS_PER_BLOCK})) AS block")
-        .repartition(tasks, "campaign_id", "block")
+        .repartition(shuffle_tasks(walks), "campaign_id", "block")
         .selectExpr("*", f"explode(sequence(block, least(block + {_SLOTS_PER_BLOCK - 1}, slots))) AS slot")
         .selectExpr("campaign_id", "slot", "quota", f"try_mod(start + slot * stride, {pool_size}) + 1 AS pick")
     )

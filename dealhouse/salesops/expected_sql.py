@@ -15,7 +15,8 @@ walk(opportunity_id, number, last_number, rest) AS (
 priced AS (
     SELECT id AS line_item_id, opportunity_id, product2_id AS product_id, number::INT AS line_number,
            if(number = last_number, rest, round(rest::DECIMAL(19,2) * 0.35, 2))::DECIMAL(15,2) AS allocated_amount,
-           coalesce((SELECT unit_price FROM raw_pricebook_entries e WHERE e.product2_id = lines.product2_id AND unit_price > 0
+           coalesce((SELECT unit_price FROM raw_pricebook_entries e
+                     WHERE e.product2_id = lines.product2_id AND unit_price > 0
                      ORDER BY loaded_at DESC, e.id DESC LIMIT 1), 10000) AS unit_price
     FROM lines NATURAL JOIN walk
 )
@@ -26,7 +27,8 @@ FROM priced
 
 DUPLICATE_PEOPLE = """
 WITH RECURSIVE people AS (
-    SELECT 'contact' AS kind, id, email, phone FROM raw_contacts UNION ALL SELECT 'lead', id, email, phone FROM raw_leads
+    SELECT 'contact' AS kind, id, email, phone FROM raw_contacts
+    UNION ALL SELECT 'lead', id, email, phone FROM raw_leads
 ),
 keys AS MATERIALIZED (
     SELECT * FROM (
@@ -54,10 +56,12 @@ WITH pools AS (
 ),
 quotas AS (
     SELECT id, contacts, leads, greatest(number_sent, 0)::BIGINT // if(status = 'Completed', 1, 2) AS base,
-           least(base * CASE type WHEN 'Email' THEN 10 WHEN 'Webinar' THEN 5 ELSE 3 END // 10, contacts + leads) AS quota
+           least(base * CASE type WHEN 'Email' THEN 10 WHEN 'Webinar' THEN 5 ELSE 3 END // 10,
+                 contacts + leads) AS quota
     FROM raw_campaigns, pools
 )
-SELECT id AS campaign_id, 'contact' AS member_kind, unnest(generate_series(1, least(quota * 7 // 10, contacts))) AS slot,
+SELECT id AS campaign_id, 'contact' AS member_kind,
+       unnest(generate_series(1, least(quota * 7 // 10, contacts))) AS slot,
        quota
 FROM quotas
 UNION ALL SELECT id, 'lead', unnest(generate_series(1, least(quota - quota * 7 // 10, leads))), quota FROM quotas

@@ -1,30 +1,51 @@
 """How likely an outcome is: a logistic regression with a learned offset per entity, such as a rep or a person.
 
 The regression covers the features that have few values. Training rows are first counted per combination of those,
-so its many passes run over a small table however large the input is. Entities are too many for a coefficient
-vector; their offsets come from one aggregate over the regression's residuals and are stored as a table.
+so its passes run over a small table however large the input is. Entities are too many for a coefficient vector;
+their offsets come from one aggregate over the regression's residuals.
+
+A model is stored as a table that can be read like a scorecard: each row adds its ``weight`` to the log-odds.
 """
 
-import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import named
+from dealhouse.functions.columns import named, sql_texts
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.skew import lookup
 from dealhouse.sources.scratch import checkpoint
 from dealhouse.sources.tables import Table
 
-# Coefficients are drawn towards zero as if, before seeing data, they had this standard deviation in log-odds.
-PRIOR_DEVIATION = 0.4
+# Weights are drawn towards zero as if each feature had been seen on this many more rows without any effect.
+PRIOR_ROWS = 30
+
+# Only the most frequent category values get a weight of their own; rarer ones count as typical.
+MAX_CATEGORY_VALUES = 200
+
+_MODEL_SCHEMA = "kind string, feature string, value string, centre double, weight double"
+
+
+class Term(NamedTuple):
+    """One row of a model. ``kind`` is ``intercept``, ``category``, ``magnitude`` or ``entity``."""
+
+    kind: str
+    feature: str | None = None
+    value: str | None = None
+    centre: float | None = None
+    weight: float = 0.0
 
-_HASH_BUCKETS = 2**14
+    def input_sql(self) -> str:
+        """What the weight is multiplied by."""
+        if self.kind == "category":
+            return f"IF({self.feature} = {sql_texts([self.value])}, 1D, 0D)"
+        if self.kind == "magnitude":
+            return f"coalesce(_log_{self.feature} - {self.centre!r}D, 0D)"
+        return "1D"
 
 
 @dataclass(frozen=True)
@@ -42,72 +63,82 @@ class Propensity:
     entity: str | None = None
 
     def train(self, rows: DataFrame, model: Table) -> None:
-        """Fit on ``rows``, whose outcomes are known, and publish both parts of the model as one change."""
-        rows = self._with_features(rows)
-        folder = f"regressions/{uuid.uuid4().hex}"
-        self._fit_regression(rows).save(f"{model.path}/{folder}")
-        # A freshly fitted model drags its training summary into every task; the stored one does not.
-        regression = PipelineModel.load(f"{model.path}/{folder}")
-        model.replace(self._entity_offsets(_with_log_odds(rows, regression)), bookmarks={"regression": folder})
+        """Fit on ``rows``, whose outcomes are known, and replace the stored model."""
+        rows = self._with_logarithms(rows)
+        terms = self._fit_regression(rows)
+        scorecard = small_table(rows.sparkSession, terms, _MODEL_SCHEMA)
+        if self.entity:
+            scorecard = scorecard.unionByName(self._entity_offsets(rows, terms), allowMissingColumns=True)
+        model.replace(scorecard)
 
     def score(self, rows: DataFrame, model: Table, name: str) -> DataFrame:
         """Add the probability ``name`` from the stored model."""
-        version = model.version()
-        regression = PipelineModel.load(f"{model.path}/{version.bookmarks['regression']}")
-        with_offsets = lookup(self._with_features(rows), model.read(version.number), "_entity", self.key)
+        scorecard = model.read()
+        terms = [Term(*row) for row in scorecard.where("kind != 'entity'").collect()]
+        scored, log_odds = self._with_logarithms(rows), _log_odds_sql(terms)
+        if self.entity:
+            offsets = scorecard.where("kind = 'entity'").selectExpr(f"value AS {self.entity}", "weight AS _offset")
+            scored, log_odds = lookup(scored, offsets, self.entity, self.key), f"{log_odds} + coalesce(_offset, 0)"
         # Rounding hides the last bits, which depend on the order in which tasks were summed.
-        probability = "round(1 / (1 + exp(-_log_odds - coalesce(_offset, 0))), 6)"
-        return _with_log_odds(with_offsets, regression).select(*rows.columns, *named(**{name: probability}))
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            *(f"round(log1p(IF({name} < 0, 0, {name})), 1) AS _log_{name}" for name in self.magnitudes),
-            f"string({self.entity or 'NULL'}) AS _entity",
-        )
-
-    def _fit_regression(self, rows: DataFrame) -> PipelineModel:
-        logs = [f"_log_{name}" for name in self.magnitudes]
-        counted = rows.groupBy(*self.categories, *logs, *named(_label=f"double({self.outcome})"))
-        # One imagined row of each outcome keeps the fit defined when there are no rows, or all are alike.
-        imagined = small_table(rows.sparkSession, [(0.0, 1), (1.0, 1)], "_label double, _rows bigint")
-        cells = checkpoint(counted.agg(*named(_rows="count(*)")).unionByName(imagined, allowMissingColumns=True))
-
-        means = (f"coalesce(sum({name} * _rows) / sum(IF({name} IS NULL, NULL, _rows)), 0)" for name in logs)
-        row_count, *centres = cells.selectExpr("sum(_rows)", *means).first()
-        centred = [f"coalesce({name} - {centre:.4f}D, 0) AS {name}_centred" for name, centre in zip(logs, centres)]
-        stages = [
-            SQLTransformer(statement=f"SELECT {', '.join(['*', *centred])} FROM __THIS__"),
-            FeatureHasher(
-                inputCols=[*self.categories, *(f"{name}_centred" for name in logs)],
-                outputCol="_features",
-                numFeatures=_HASH_BUCKETS,
-            ),
-            LogisticRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                weightCol="_rows",
-                rawPredictionCol="_margins",
-                probabilityCol="",
-                predictionCol="",
-                regParam=1 / (PRIOR_DEVIATION**2 * row_count),
-                standardization=False,
-            ),
+        return scored.selectExpr(*rows.columns, f"round({_chance_sql(log_odds)}, 6) AS {name}")
+
+    def _with_logarithms(self, rows: DataFrame) -> DataFrame:
+        logarithms = (f"round(log1p(IF({name} < 0, 0, {name})), 1) AS _log_{name}" for name in self.magnitudes)
+        return rows.selectExpr("*", *logarithms)
+
+    def _fit_regression(self, rows: DataFrame) -> list[Term]:
+        logarithms = [f"_log_{name}" for name in self.magnitudes]
+        features = [*self.categories, *logarithms]
+        # One imagined row with even chances keeps the fit defined when there are no rows, or all are alike.
+        imagined = rows.sparkSession.sql("SELECT 0.5D AS outcome")
+        known = rows.selectExpr(*features, f"double({self.outcome}) AS outcome")
+        examples = known.unionByName(imagined, allowMissingColumns=True)
+        cells = checkpoint(examples.groupBy(*features).agg(*named(rows="count(*)", label="avg(outcome)")))
+
+        means = (f"coalesce(sum({name} * rows) / sum(nvl2({name}, rows, NULL)), 0)" for name in logarithms)
+        row_count, *centres = cells.selectExpr("sum(rows)", *means).first()
+        terms = [
+            *(Term("category", feature, value) for feature, value in self._frequent_values(cells)),
+            *(Term("magnitude", name, centre=round(centre, 4)) for name, centre in zip(self.magnitudes, centres)),
         ]
-        return Pipeline(stages=stages).fit(cells)
-
-    def _entity_offsets(self, rows: DataFrame) -> DataFrame:
+        inputs = F.expr(f"CAST(array({', '.join(term.input_sql() for term in terms)}) AS array<double>)")
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="rows", regParam=PRIOR_ROWS / row_count, tol=1e-3
+        ).fit(cells.select(array_to_vector(inputs).alias("features"), "label", "rows"))
+        weighted = (term._replace(weight=float(weight)) for term, weight in zip(terms, regression.coefficients))
+        return [Term("intercept", weight=regression.intercept), *weighted]
+
+    def _frequent_values(self, cells: DataFrame) -> list[tuple[str, str]]:
+        values = cells.unpivot("rows", list(self.categories), "feature", "value").where("value IS NOT NULL")
+        counted = values.groupBy("feature", "value").agg(*named(rows="sum(rows)"))
+        return counted.orderBy(F.desc("rows"), "feature", "value").limit(MAX_CATEGORY_VALUES).drop("rows").collect()
+
+    def _entity_offsets(self, rows: DataFrame, terms: list[Term]) -> DataFrame:
         """One Newton step per entity, shrunk by how much entities are seen to differ beyond chance."""
-        chance = "1 / (1 + exp(-_log_odds))"
         entities = (
-            rows.where("_entity IS NOT NULL")
-            .selectExpr("_entity", f"double({self.outcome}) AS actual", f"{chance} AS chance")
-            .groupBy("_entity")
-            .agg(*named(surprise="sum(actual - chance)", evidence="sum(chance * (1 - chance))"))
+            rows.where(f"{self.entity} IS NOT NULL")
+            .selectExpr("*", f"{_chance_sql(_log_odds_sql(terms))} AS _chance")
+            .groupBy(*named(value=self.entity))
+            .agg(*named(surprise=f"sum(double({self.outcome}) - _chance)", evidence="sum(_chance * (1 - _chance))"))
         )
-        variance = entities.selectExpr("greatest(sum(surprise * surprise / evidence - 1) / sum(evidence), 0)").scalar()
-        return entities.select("_entity", (variance * F.col("surprise") / (1 + variance * F.col("evidence"))).alias("_offset"))
+        variance = entities.selectExpr("greatest(sum(surprise * surprise / evidence - 1) / sum(evidence), 0)")
+        return entities.withColumn("variance", variance.scalar()).selectExpr(
+            "'entity' AS kind",
+            f"'{self.entity}' AS feature",
+            "value",
+            "variance * surprise / (1 + variance * evidence) AS weight",
+        )
+
+
+def _log_odds_sql(terms: list[Term]) -> str:
+    """The sum of the regression's terms, with one lookup per category instead of one test per value."""
+    parts = [f"{term.weight!r}D * {term.input_sql()}" for term in terms if term.kind != "category"]
+    for feature in {term.feature for term in terms if term.kind == "category"}:
+        weights = (f"{sql_texts([term.value])}, {term.weight!r}D" for term in terms if term.feature == feature)
+        parts.append(f"coalesce(map({', '.join(weights)})[{feature}], 0)")
+    return " + ".join(sorted(parts))
 
 
-def _with_log_odds(rows: DataFrame, regression: PipelineModel) -> DataFrame:
-    return regression.transform(rows).withColumn("_log_odds", vector_to_array("_margins")[1])
+def _chance_sql(log_odds: str) -> str:
+    """The probability, kept just inside 0 and 1 so that every row carries some evidence."""
+    return f"1 / (1 + exp(-greatest(-30, least(30, {log_odds}))))"

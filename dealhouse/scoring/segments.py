@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,16 +30,17 @@ def fit_segments(rows: DataFrame, measures: Sequence[str], model: Table, count:
     distinct = rows.groupBy(*named(point=_point(measures, means, scales))).agg(*named(weight="count(*)"))
     points = checkpoint(distinct.select(array_to_vector("point").alias("features"), "weight"))
 
-    centres = [[0.0] * len(measures)]
-    if not points.isEmpty():
+    # With no more points than segments, each point is its own centre.
+    centres = [row.features.toArray() for row in points.take(count + 1)] or [numpy.zeros(len(measures))]
+    if len(centres) > count:
         fits = run_concurrently(
             spark,
             lambda seed: KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(points),
             range(starts),
         )
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    stored = [(segment, centre, list(measures), means, scales) for segment, centre in enumerate(centres)]
+        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    in_order = sorted(centre.tolist() for centre in centres)
+    stored = [(segment, centre, list(measures), means, scales) for segment, centre in enumerate(in_order)]
     model.replace(small_table(spark, stored, _MODEL_SCHEMA))
 
 

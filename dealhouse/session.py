@@ -13,9 +13,14 @@ Result = TypeVar("Result")
 # No result depends on these settings; they only make jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark keeps the plans of past queries in memory even without a page to show them on.
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.adaptive.enabled": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A night's tables share most of their generated code, which is then compiled and warmed up only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,7 +35,7 @@ def create_session(
 
 
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 12
 ) -> list[Result]:
     """Run ``job`` for every item, several at a time, so that small tables don't leave the cluster idle.
 

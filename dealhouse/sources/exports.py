@@ -20,11 +20,10 @@ def write_extracts(rows: DataFrame, crm_object: CrmObject, folder: str, page_siz
     fields = ", ".join(
         f"{_spelled(column, data_type)} AS {field_name(column)}" for column, data_type in crm_object.columns.items()
     )
-    pages = rows.selectExpr("id", f"pmod(xxhash64(id), {groups}) AS page_group", f"struct({fields}) AS record").selectExpr(
-        "*", f"(row_number() OVER (PARTITION BY page_group ORDER BY id) - 1) DIV {page_size} AS page"
-    )
     documents = (
-        pages.groupBy("page_group", "page")
+        rows.selectExpr("id", f"pmod(xxhash64(id), {groups}) AS page_group", f"struct({fields}) AS record")
+        .selectExpr("*", f"(row_number() OVER (PARTITION BY page_group ORDER BY id) - 1) DIV {page_size} AS page")
+        .groupBy("page_group", "page")
         .agg(*named(records="collect_list(record)"))
         .selectExpr("array_size(records) AS totalSize", "true AS done", "records")
     )

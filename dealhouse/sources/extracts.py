@@ -1,25 +1,26 @@
 """Parsing and validating JSON extracts.
 
 An extract is one document, ``{"totalSize": n, "done": true, "records": [...]}``, and one bad record spoils it.
-Each file is a row, and is parsed and judged inside that row, so none of this needs a shuffle and the same code
-serves batches and streams. Documents are parsed as variants, which keep numbers exact.
+Each file is a row, and is parsed and validated inside that row, so none of this needs a shuffle and the same code
+serves batches and streams. ``totalSize`` and ``done`` are unreliable and ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import sql_texts
 from dealhouse.functions.numbers import MONEY
-from dealhouse.sources.objects import BOOLEAN, DATE, INT, OBJECTS, TEXT, TIMESTAMP, CrmObject, field_name
+from dealhouse.sources.objects import BOOLEAN, DATE, INT, OBJECTS, TEXT, TIMESTAMP, CrmObject
 
 FILE_COLUMNS = ("file_id", "file_name", "object_name", "delivered_at")
 FILE_ORDER = "struct(delivered_at, file_name, file_id)"
+IS_ACCEPTED = "status = 'accepted'"
 IS_REJECTED = "status NOT IN ('accepted', 'empty')"
 
 # The texts that stand for "no value" in an extract. They match exactly: 'NULL' and ' ' are values.
-NULL_TEXTS = "('', 'null')"
+NULL_TEXTS = ("", "null")
 
 # How a value of each type must be spelled, quoted or not. Spark's casts alone would also take ' 1 ' or 'yes'.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -31,130 +32,133 @@ VALUE_PATTERNS = {
     TIMESTAMP: _DAY + r"T\d\d:\d\d:\d\d",
 }
 
-# What can be wrong with a record. A file is named after the first of these that any of its records has.
+# What can be wrong with a record. A file's status is the first of these that any of its records has.
 FAULTS = ("missing_id", "bad_value", "member_rule")
 
-_END_MARK = "end of the delivered document"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'damage')"""
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``records``: per record its ``fields`` as text and its ``raw_data``. Null for an unreadable file.
+def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep_source: bool = False) -> DataFrame:
+    """Parse and validate every file, adding ``status``, ``record_count``, ``bad_records`` and ``records``.
 
-    A file is readable if it is one JSON object whose ``records`` is an array of objects, null or absent.
-    ``totalSize`` and ``done`` are unreliable and ignored.
+    The status is ``unknown_object``, ``unreadable``, ``empty``, one of :data:`FAULTS`, or ``accepted``. Each of the
+    records has ``texts``, its values in column order, and with ``keep_source`` also ``raw_data``, its JSON.
     """
-    # JSON allows a field to be repeated, the last value counting. Spark offers this only as a session setting.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops parsing after the first value. With a mark behind it, trailing text cannot go unnoticed.
-    document = f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]'))"""
-    records = f"""
-        CASE WHEN try_variant_get(document, '$[0]', 'struct<done:string>') IS NOT NULL
-              AND try_variant_get(document, '$[1]', 'string') = '{_END_MARK}'
-        THEN CASE WHEN NOT exists(fields, record -> record IS NULL) THEN arrays_zip(fields, raw_data)
-                  WHEN try_variant_get(document, '$[0].records', 'string') IS NULL THEN array() END
-        END"""
-    return (
-        files.selectExpr("*", f"{document} AS document")
-        .selectExpr(
-            "*",
-            "try_variant_get(document, '$[0].records', 'array<map<string,string>>') AS fields",
-            "try_variant_get(document, '$[0].records', 'array<variant>') AS raw_data",
-        )
-        .selectExpr("* EXCEPT (document, fields, raw_data)", f"{records} AS records")
-    )
 
+    def per_object(sql: Callable[[CrmObject], str]) -> str:
+        return f"CASE object_name {' '.join(f'WHEN {sql_texts([each.name])} THEN {sql(each)}' for each in objects)} END"
 
-def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS) -> DataFrame:
-    """Parse and validate every file, adding ``records``, ``status``, ``record_count`` and ``bad_records``.
-
-    The status is ``unknown_object``, ``unreadable``, ``empty``, one of :data:`FAULTS`, or ``accepted``.
-    """
-    faults = " ".join(
-        f"WHEN '{crm_object.name}' THEN transform(records, record -> {_fault_number(crm_object)})"
-        for crm_object in objects
-    )
     status = f"""
-        CASE WHEN object_name NOT IN ({sql_texts(crm_object.name for crm_object in objects)}) THEN 'unknown_object'
+        CASE WHEN object_name NOT IN ({sql_texts(each.name for each in objects)}) THEN 'unknown_object'
              WHEN faults IS NULL THEN 'unreadable'
              WHEN array_size(faults) = 0 THEN 'empty'
              ELSE coalesce(get(array({sql_texts(FAULTS)}), array_min(faults)), 'accepted') END"""
+    parsed = files.selectExpr("*", f"{per_object(_record_texts)} AS texts").selectExpr(
+        "*", "exists(flatten(texts), text -> startswith(text, '{') OR startswith(text, '[')) IS TRUE AS may_nest"
+    )
     return (
-        parse_files(files)
-        .selectExpr("*", f"CASE object_name {faults} END AS faults")
+        # Only the source JSON can tell a nested object from a text that looks like one.
+        with_source_json(parsed, "true" if keep_source else "may_nest")
+        .selectExpr("*", f"{per_object(_record_faults)} AS faults")
         .selectExpr(
-            "* EXCEPT (faults)",
+            *files.columns,
             f"{status} AS status",
             "bigint(array_size(faults)) AS record_count",
             "bigint(array_size(array_compact(faults))) AS bad_records",
+            f"transform(texts, (texts, n) -> struct(texts AS texts, IF({keep_source}, raw_data[n], NULL) AS raw_data))"
+            " AS records",
         )
     )
 
 
-def unpack_records(parsed: DataFrame, of_files: str = "true") -> DataFrame:
-    """One row per record of the parsed files that meet ``of_files``, with ``position``, ``fields``, ``raw_data``.
+def unpack_records(inspected: DataFrame, of_files: str = IS_ACCEPTED) -> DataFrame:
+    """One row per record of the inspected files that meet ``of_files``, with its ``position`` in the file.
 
     Choose files here, not with ``where``: Spark would push that filter below the parsing and parse again for it.
     """
-    return parsed.selectExpr(
-        *FILE_COLUMNS, f"posexplode(IF({of_files}, coalesce(records, array()), NULL)) AS (position, record)"
+    return inspected.selectExpr(
+        *FILE_COLUMNS, f"posexplode(IF({of_files}, records, NULL)) AS (position, record)"
     ).selectExpr(*FILE_COLUMNS, "position", "record.*")
 
 
-def typed_rows(records: DataFrame, crm_object: CrmObject) -> DataFrame:
+def typed_rows(records: DataFrame, crm_object: CrmObject, load_number: int | None = None) -> DataFrame:
     """Turn unpacked records of one object into rows of its raw table."""
     return records.selectExpr(
         *(
-            f"try_cast({field_text(field_name(column))} AS {data_type}) AS {column}"
-            for column, data_type in crm_object.columns.items()
+            f"try_cast({_unless_null_text(f'texts[{index}]')} AS {data_type}) AS {column}"
+            for index, (column, data_type) in enumerate(crm_object.columns.items())
         ),
         "delivered_at AS loaded_at",
         "struct(delivered_at, file_name, file_id, position) AS load_order",
+        f"int({load_number or 'NULL'}) AS load_number",
         "raw_data",
     )
 
 
-def accepted_rows(files: DataFrame, crm_object: CrmObject) -> DataFrame:
+def accepted_rows(files: DataFrame, crm_object: CrmObject, keep_source: bool = False) -> DataFrame:
     """Every record of the object's accepted files as a row of its raw table, repeats included."""
-    inspected = inspect_files(files.where(F.col("object_name") == crm_object.name), [crm_object])
-    return typed_rows(unpack_records(inspected, "status = 'accepted'"), crm_object)
+    inspected = inspect_files(files_of(files, [crm_object]), [crm_object], keep_source)
+    return typed_rows(unpack_records(inspected), crm_object)
+
+
+def files_of(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
+    return files.where(f"object_name IN ({sql_texts(crm_object.name for crm_object in objects)})")
 
 
-def extra_field(field: str) -> Column:
-    """The text of a field that no column knows, from a loaded row's ``raw_data``."""
-    text = f"try_variant_get(raw_data, '$.{field}', 'string')"
-    return F.expr(f"IF({text} IN {NULL_TEXTS}, NULL, {text})")
+def with_source_json(files: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add ``raw_data`` to the ``wanted`` files: their records as variants, with every field and exact numbers."""
+    # JSON allows a field to be repeated, the last value counting. For variants that is a session setting.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return files.selectExpr("*", f"IF({wanted}, from_json(body, 'records array<variant>').records, NULL) AS raw_data")
+
+
+def source_field(field: str) -> Column:
+    """The text of any field of ``raw_data``, also of one that no column knows."""
+    return F.expr(_unless_null_text(f"try_variant_get(raw_data, '$.{field}', 'string')"))
+
+
+def readable_records(record_type: str) -> str:
+    """SQL for the records of ``body`` as an array of a struct or map type; null if the file is not readable.
+
+    A file is readable if it is one JSON object whose ``records`` is an array of objects, null or absent.
+    """
+    # Spark stops parsing after the first value. With a field behind it, trailing text cannot go unnoticed.
+    wrapped = """concat('{"document":', body, ',"is_whole":true}')"""
+    schema = f"document struct<records array<{record_type}>>, is_whole boolean, damage string"
+    readable = """file.is_whole AND file.damage IS NULL AND file.document IS NOT NULL
+                  AND exists(file.document.records, record -> record IS NULL) IS NOT TRUE"""
+    return f"""transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})),
+                         file -> IF({readable}, coalesce(file.document.records, array()), NULL))[0]"""
+
 
+def _unless_null_text(text: str) -> str:
+    return f"IF({text} IN ({sql_texts(NULL_TEXTS)}), NULL, {text})"
 
-def field_text(field: str, fields: str = "fields") -> str:
-    """SQL for the text of a field, null if it is absent, JSON null or one of :data:`NULL_TEXTS`."""
-    return f"IF({fields}['{field}'] IN {NULL_TEXTS}, NULL, {fields}['{field}'])"
 
+def _record_texts(crm_object: CrmObject) -> str:
+    # Read as text, a number passes through floating point. Read as a variant, money keeps every digit.
+    fields = ", ".join(f"{name} {'variant' if kind == MONEY else 'string'}" for name, kind in crm_object.fields.items())
+    texts = ", ".join(f"string(record.{name})" for name in crm_object.fields)
+    return f"transform({readable_records(f'struct<{fields}>')}, record -> array({texts}))"
 
-def _fault_number(crm_object: CrmObject) -> str:
-    """SQL for the index in :data:`FAULTS` of the first fault of ``record``, null if it has none."""
-    filled = [f"int({field_text(field_name(name), 'record.fields')} IS NOT NULL)" for name in crm_object.exactly_one_of]
+
+def _record_faults(crm_object: CrmObject) -> str:
+    """SQL for each record's first fault as an index into :data:`FAULTS`, null if it has none."""
+    text = {column: f"record[{index}]" for index, column in enumerate(crm_object.columns)}
+    misfits = [_misfit(text[column], kind) for column, kind in crm_object.columns.items() if kind != TEXT]
+    paths = sql_texts(f"$.{field}" for field in crm_object.fields)
+    nests = f"exists(array({paths}), path -> schema_of_variant(variant_get(raw_data[n], path)) RLIKE '^(OBJECT|ARRAY)')"
+    filled = [f"int({_unless_null_text(text[column])} IS NOT NULL)" for column in crm_object.exactly_one_of]
     conditions = {
-        "missing_id": f"{field_text('Id', 'record.fields')} IS NULL",
-        "bad_value": _has_bad_value(crm_object),
+        "missing_id": f"{_unless_null_text(text['id'])} IS NULL",
+        "bad_value": " OR ".join([*misfits, f"(may_nest AND {nests})"]),
         "member_rule": f"{' + '.join(filled)} != 1" if filled else "false",
     }
-    return f"CASE {' '.join(f'WHEN {conditions[fault]} THEN {number}' for number, fault in enumerate(FAULTS))} END"
-
-
-def _has_bad_value(crm_object: CrmObject) -> str:
-    text_fields = [field for field, data_type in crm_object.fields.items() if data_type == TEXT]
-    # Any scalar fits a text column. Only text that looks like an object or array needs the costly type test.
-    nested_text = f"""
-        exists(array({sql_texts(text_fields)}), field -> left(record.fields[field], 1) IN ('{{', '[')
-               AND schema_of_variant(variant_get(record.raw_data, '$.' || field)) != 'STRING')"""
-    misfits = [
-        _misfit(f"record.fields['{field}']", data_type)
-        for field, data_type in crm_object.fields.items()
-        if data_type != TEXT
-    ]
-    return " OR ".join([*misfits, nested_text])
+    branches = " ".join(f"WHEN {conditions[fault]} THEN {index}" for index, fault in enumerate(FAULTS))
+    return f"transform(texts, (record, n) -> CASE {branches} END)"
 
 
 def _misfit(text: str, data_type: str) -> str:
     fits = rf"{text} RLIKE r'\A({VALUE_PATTERNS[data_type]})\z' AND try_cast({text} AS {data_type}) IS NOT NULL"
-    return f"({text} NOT IN {NULL_TEXTS} AND NOT ({fits}))"
+    return f"({text} NOT IN ({sql_texts(NULL_TEXTS)}) AND NOT ({fits}))"

@@ -40,9 +40,12 @@ class CrmObject:
 
     @property
     def schema(self) -> str:
-        """The stored raw table. ``load_order`` and ``raw_data`` are null in rows that came from no extract."""
+        """The stored raw table. Its last three columns are null in rows that came from no extract.
+
+        ``load_number`` is the version of the table that brought the row, and ``raw_data`` its source JSON.
+        """
         typed = ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
-        return f"{typed}, loaded_at {TIMESTAMP}, load_order {LOAD_ORDER}, raw_data variant"
+        return f"{typed}, loaded_at {TIMESTAMP}, load_order {LOAD_ORDER}, load_number int, raw_data variant"
 
 
 USERS = CrmObject(
@@ -255,4 +258,5 @@ OBJECTS = (
     OPPORTUNITY_LINE_ITEMS,
     TASKS,
 )
+OBJECTS_BY_NAME = {crm_object.name: crm_object for crm_object in OBJECTS}
 RAW_TABLES = {crm_object.table_name: crm_object for crm_object in OBJECTS}

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.sources.files import Files
+from dealhouse.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,5 +50,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, as Parquet: later steps can skip columns and Spark knows the true size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,12 +21,15 @@ from pyspark.sql.types import StructType
 from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names
 from dealhouse.operators import merging
 from dealhouse.operators.frames import small_table
-from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.schemas import conform, reconcile_schemas
 from dealhouse.sources.files import Files
+from dealhouse.sources.parquet import write_parquet
 
-# Upserted batches wait beside the table and are merged when it is read. At this many, the table is rewritten.
+# Upserted batches wait beside the table and are merged when it is read. The table is rewritten once there are this
+# many of them, or once they are larger than both this share of the table and this many bytes.
 MAX_PENDING_BATCHES = 24
+MAX_PENDING_SHARE = 0.2
+MIN_PENDING_BYTES = 2**27
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,6 +54,10 @@ class Version:
     view_of: str | None = None
     bookmarks: Bookmarks = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """The table stored under ``path``."""
@@ -75,7 +82,7 @@ class Table:
         version = self.version(number)
         if version.view_of:
             return Table(self.spark, version.view_of).read()
-        schema = StructType.fromJson(version.schema)
+        schema = version.columns
         reader = self.spark.read.schema(schema)
         if version.partition_by and version.folders:
             stored = reader.option("basePath", f"{self.path}/data").parquet(*version.folders).select(*schema.names)
@@ -90,7 +97,9 @@ class Table:
             folders = [Files(self.spark, existing_files).absolute(existing_files)] if existing_files else []
             self._commit(Version(schema=struct.jsonValue(), folders=folders))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, bookmarks: Bookmarks | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, bookmarks: Bookmarks | None = None
+    ) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content. Returns the stored rows."""
         number = self._latest_number()
         folders = self._write(rows, partition_by)
@@ -99,8 +108,11 @@ class Table:
 
     def replace_with_view(self, source: Table) -> None:
         """Make this name show whatever ``source`` holds when it is read, copying no rows."""
-        if source.path == self.path:
-            raise ValueError(f"{self.path} cannot be a view of itself")
+        shown = source.path
+        while shown:
+            if shown == self.path:
+                raise ValueError(f"{self.path} cannot be a view of itself")
+            shown = Table(self.spark, shown).version().view_of
         self._commit(Version(self._latest_number(), source.version().schema, view_of=source.path))
 
     def append(self, rows: DataFrame, replacing: ColumnLike | None = None, bookmarks: Bookmarks | None = None) -> None:
@@ -111,14 +123,14 @@ class Table:
         """
         self.compact()
         version = self.version()
-        schema = reconcile_schemas(StructType.fromJson(version.schema), rows.schema, "append_new_columns")
+        schema = reconcile_schemas(version.columns, rows.schema, "append_new_columns")
         kept = version.folders if replacing is None else self._partitions_not_meeting(replacing, version)
         added = self._write(conform(rows, schema), version.partition_by)
         bookmarks = {**version.bookmarks, **(bookmarks or {})}
         self._commit(replace(version, schema=schema.jsonValue(), folders=[*kept, *added], bookmarks=bookmarks))
 
     def upsert(self, batch: DataFrame, keys: Names, order: Names = (), bookmarks: Bookmarks | None = None) -> None:
-        """Replace or insert one row per key, writing only the batch. Meant for small, frequent batches.
+        """Replace or insert one row per key, writing only the batch, not the table.
 
         With an ``order``, a stored row with a greater order than the batch's stays.
         """
@@ -127,11 +139,12 @@ class Table:
         if version.view_of or (version.pending and (version.keys, version.order) != (keys, order)):
             self.compact()
             version = self.version()
-        stamped = conform(batch, StructType.fromJson(version.schema)).selectExpr("*", f"{version.number}L AS _batch")
+        stamped = conform(batch, version.columns).selectExpr("*", f"{version.number}L AS _batch")
         pending = [*version.pending, *self._write(stamped)]
         bookmarks = {**version.bookmarks, **(bookmarks or {})}
-        self._commit(replace(version, pending=pending, keys=keys, order=order, bookmarks=bookmarks))
-        if len(pending) >= MAX_PENDING_BATCHES:
+        version = replace(version, pending=pending, keys=keys, order=order, bookmarks=bookmarks)
+        self._commit(version)
+        if self._is_due_for_rewrite(version):
             self.compact()
 
     def compact(self) -> None:
@@ -153,28 +166,26 @@ class Table:
     def _with_pending(self, stored: DataFrame, version: Version) -> DataFrame:
         stored = stored.selectExpr("*", "0L AS _batch")
         batches = self.spark.read.schema(stored.schema).parquet(*version.pending)
-        if version.order:
-            return merging.upsert_newest(stored, batches, version.keys, [*version.order, "_batch"]).drop("_batch")
-        return merging.upsert(stored, latest_per_key(batches, version.keys, "_batch"), version.keys).drop("_batch")
+        return merging.upsert(stored, batches, version.keys, [*version.order, "_batch"]).drop("_batch")
+
+    def _is_due_for_rewrite(self, version: Version) -> bool:
+        allowance = max(MIN_PENDING_BYTES, MAX_PENDING_SHARE * sum(map(self._files.size, version.folders)))
+        return len(version.pending) >= MAX_PENDING_BATCHES or sum(map(self._files.size, version.pending)) > allowance
 
     def _partitions_not_meeting(self, condition: ColumnLike, version: Version) -> list[str]:
         column = version.partition_by
         if not column:
             raise ValueError(f"{self.path} is not partitioned")
         texts = [(folder, unquote(folder.rpartition("=")[2])) for folder in version.folders]
-        value = F.nullif(F.col(column), F.lit(_NULL_PARTITION)).cast(StructType.fromJson(version.schema)[column].dataType)
+        value = F.nullif(F.col(column), F.lit(_NULL_PARTITION)).cast(version.columns[column].dataType)
         partitions = small_table(self.spark, texts, f"_folder string, `{column}` string").withColumn(column, value)
         return [row["_folder"] for row in partitions.where(~as_column(condition).eqNullSafe(True)).collect()]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         # Named like a partition, so that one scan can read the partitions of many writes.
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
-        if not partition_by:
-            rows.write.parquet(folder)
-            return [folder]
-        # Rebalancing gives a small partition one file and a large one many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-        return [f"{folder}/{name}" for name in self._files.names_in(folder)]
+        write_parquet(rows, folder, partition_by)
+        return [f"{folder}/{name}" for name in self._files.names_in(folder)] if partition_by else [folder]
 
     def _commit(self, based_on: Version) -> None:
         """Publish the next version. Fails if another writer got there first."""

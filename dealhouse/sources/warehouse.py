@@ -37,6 +37,12 @@ class Warehouse:
     def raw(self, crm_object: CrmObject) -> Table:
         return self.table(RAW, crm_object.table_name)
 
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every published table."""
+        names_in = Files(self.spark, self.root).names_in
+        places = ((layer, name) for layer in names_in(self.root) for name in names_in(f"{self.root}/{layer}"))
+        return [place for place in places if self.table(*place).exists()]
+
     def create_raw_layer(self, data_dir: str | None = None, objects: Iterable[CrmObject] = OBJECTS) -> Warehouse:
         """Create the raw tables that are missing: empty, or on their Parquet files in ``data_dir`` if it has any.
 

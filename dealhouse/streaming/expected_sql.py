@@ -23,7 +23,8 @@ FROM raw_tasks WHERE created_date IS NOT NULL GROUP BY ALL
 
 STREAM_OPEN_DEAL_TOTALS = f"""
 {with_states(OPPORTUNITIES)}
-SELECT owner_id AS owner_user_id, stage_name, count(*) AS open_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS open_value
+SELECT owner_id AS owner_user_id, stage_name, count(*) AS open_deals,
+       coalesce(sum(amount), 0)::DECIMAL(25,2) AS open_value
 FROM (FROM opportunities_states
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_modified_date DESC NULLS LAST, load_rank DESC) = 1)
 WHERE NOT is_closed GROUP BY ALL

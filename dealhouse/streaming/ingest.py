@@ -14,12 +14,12 @@ def ingest(warehouse: Warehouse, files: DataFrame, crm_object: CrmObject, every:
     """Upsert a stream of one object's extracts into its raw table, quarantining rejected files on the way.
 
     Each batch goes through the same loader as the nightly job, so batching, order and replays make no difference.
-    A batch costs as much as its own records, not as much as the table.
+    On a large table a batch writes only its own records.
     """
     warehouse.create_raw_layer(objects=[crm_object])
     return start_stream(
         files.where(F.col("object_name") == crm_object.name),
         warehouse.raw(crm_object),
-        lambda batch, _: load_files(warehouse, batch, only=[crm_object], small_batch=True),
+        lambda batch, _: load_files(warehouse, batch, only=[crm_object]),
         every,
     )

@@ -79,7 +79,8 @@ def write_raw_file(path: Path, crm_object: CrmObject, rows: Iterable[Mapping]) -
 
 
 def write_delivery_file(path: Path, files: Iterable[tuple[int, str, datetime, str | None]]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL("file_id bigint, object_name string, delivered_at timestamp_ntz, body string"))
+    columns = "file_id bigint, object_name string, delivered_at timestamp_ntz, body string"
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     path.parent.mkdir(parents=True, exist_ok=True)
     parquet.write_table(pyarrow.Table.from_pylist([dict(zip(schema.names, file)) for file in files], schema), path)
 
@@ -117,10 +118,10 @@ def _raw_table(crm_object: CrmObject, rows: Iterable[Mapping]) -> pyarrow.Table:
 
 
 def _comparable(rows: Iterable[Sequence], columns: Sequence[str], ordered: bool) -> list[list]:
-    parsed = [
-        [json.loads(value, parse_float=Decimal) if name.endswith("_json") else value for name, value in zip(columns, row)]
-        for row in rows
-    ]
+    def parse(name: str, value: object) -> object:
+        return json.loads(value, parse_float=Decimal) if name.endswith("_json") else value
+
+    parsed = [list(map(parse, columns, row)) for row in rows]
     if ordered:
         return parsed
     return sorted(parsed, key=lambda row: repr([value for value in row if not isinstance(value, float | dict)]))
