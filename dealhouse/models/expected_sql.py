@@ -107,7 +107,8 @@ SELECT id AS campaign_id, name AS campaign_name, type AS campaign_type, status A
        (end_date - start_date)::INT AS campaign_duration_days,
        (DATE '2025-07-01' - start_date)::INT AS days_since_start,
        if(responded_members = 0, 'No Response',
-          if(response_rate < 10, 'Low', if(response_rate < 20, 'Medium', 'High')) || ' Performance') AS performance_category
+          if(response_rate < 10, 'Low', if(response_rate < 20, 'Medium', 'High')) || ' Performance')
+           AS performance_category
 FROM raw_campaigns c,
 LATERAL (
     SELECT count(*) AS total_members, count(*) FILTER (has_responded) AS responded_members,

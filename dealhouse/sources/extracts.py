@@ -35,6 +35,7 @@ VALUE_PATTERNS = {
 # What can be wrong with a record. A file's status is the first of these that any of its records has.
 FAULTS = ("missing_id", "bad_value", "member_rule")
 
+_LOOKS_NESTED = "(startswith(text, '{') OR startswith(text, '['))"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'damage')"""
 
@@ -43,7 +44,8 @@ def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep
     """Parse and validate every file, adding ``status``, ``record_count``, ``bad_records`` and ``records``.
 
     The status is ``unknown_object``, ``unreadable``, ``empty``, one of :data:`FAULTS`, or ``accepted``. Each of the
-    records has ``texts``, its values in column order, and with ``keep_source`` also ``raw_data``, its JSON.
+    records has ``texts``, its values in column order, and ``raw_data``, its JSON, which may be null unless
+    ``keep_source`` is set.
     """
 
     def per_object(sql: Callable[[CrmObject], str]) -> str:
@@ -54,20 +56,18 @@ def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep
              WHEN faults IS NULL THEN 'unreadable'
              WHEN array_size(faults) = 0 THEN 'empty'
              ELSE coalesce(get(array({sql_texts(FAULTS)}), array_min(faults)), 'accepted') END"""
-    parsed = files.selectExpr("*", f"{per_object(_record_texts)} AS texts").selectExpr(
-        "*", "exists(flatten(texts), text -> startswith(text, '{') OR startswith(text, '[')) IS TRUE AS may_nest"
-    )
+    # Only the source JSON can tell a nested object from a text that looks like one.
+    needs_source = "true" if keep_source else f"exists(flatten(texts), text -> {_LOOKS_NESTED})"
     return (
-        # Only the source JSON can tell a nested object from a text that looks like one.
-        with_source_json(parsed, "true" if keep_source else "may_nest")
+        with_source_json(files.selectExpr("*", f"{per_object(_record_texts)} AS texts"), needs_source)
+        # Zipping first matters: Spark would inline a column that a lambda uses, and parse the file for each record.
+        .selectExpr(*files.columns, "arrays_zip(texts, raw_data) AS records")
         .selectExpr("*", f"{per_object(_record_faults)} AS faults")
         .selectExpr(
-            *files.columns,
+            "* EXCEPT (faults)",
             f"{status} AS status",
             "bigint(array_size(faults)) AS record_count",
             "bigint(array_size(array_compact(faults))) AS bad_records",
-            f"transform(texts, (texts, n) -> struct(texts AS texts, IF({keep_source}, raw_data[n], NULL) AS raw_data))"
-            " AS records",
         )
     )
 
@@ -107,10 +107,11 @@ def files_of(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
 
 
 def with_source_json(files: DataFrame, wanted: str = "true") -> DataFrame:
-    """Add ``raw_data`` to the ``wanted`` files: their records as variants, with every field and exact numbers."""
+    """Add ``raw_data``: a ``wanted`` file's records as variants, with every field and exact numbers; else empty."""
     # JSON allows a field to be repeated, the last value counting. For variants that is a session setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return files.selectExpr("*", f"IF({wanted}, from_json(body, 'records array<variant>').records, NULL) AS raw_data")
+    records = "from_json(body, 'records array<variant>').records"
+    return files.selectExpr("*", f"coalesce(IF({wanted}, {records}, NULL), array()) AS raw_data")
 
 
 def source_field(field: str) -> Column:
@@ -145,18 +146,19 @@ def _record_texts(crm_object: CrmObject) -> str:
 
 def _record_faults(crm_object: CrmObject) -> str:
     """SQL for each record's first fault as an index into :data:`FAULTS`, null if it has none."""
-    text = {column: f"record[{index}]" for index, column in enumerate(crm_object.columns)}
+    text = {column: f"record.texts[{index}]" for index, column in enumerate(crm_object.columns)}
     misfits = [_misfit(text[column], kind) for column, kind in crm_object.columns.items() if kind != TEXT]
     paths = sql_texts(f"$.{field}" for field in crm_object.fields)
-    nests = f"exists(array({paths}), path -> schema_of_variant(variant_get(raw_data[n], path)) RLIKE '^(OBJECT|ARRAY)')"
+    is_nested = f"{_LOOKS_NESTED} AND schema_of_variant(variant_get(record.raw_data, path)) != 'STRING'"
+    nests = f"array_contains(zip_with(record.texts, array({paths}), (text, path) -> {is_nested}), true)"
     filled = [f"int({_unless_null_text(text[column])} IS NOT NULL)" for column in crm_object.exactly_one_of]
     conditions = {
         "missing_id": f"{_unless_null_text(text['id'])} IS NULL",
-        "bad_value": " OR ".join([*misfits, f"(may_nest AND {nests})"]),
+        "bad_value": " OR ".join([*misfits, f"(record.raw_data IS NOT NULL AND {nests})"]),
         "member_rule": f"{' + '.join(filled)} != 1" if filled else "false",
     }
     branches = " ".join(f"WHEN {conditions[fault]} THEN {index}" for index, fault in enumerate(FAULTS))
-    return f"transform(texts, (record, n) -> CASE {branches} END)"
+    return f"transform(records, record -> CASE {branches} END)"
 
 
 def _misfit(text: str, data_type: str) -> str:

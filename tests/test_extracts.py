@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -75,4 +76,12 @@ def test_a_file_is_parsed_once_whatever_is_filtered_afterwards(spark, awkward_ta
     plan = capsys.readouterr().out
     # The second call fetches the source JSON, and only for files in which some text looks like an object or array.
     assert plan.count("from_json(") == 2
-    assert len(re.findall(r"if \(may_nest#\d+\) from_json\(", plan)) == 1
+    assert len(re.findall(r"if \(exists\(flatten\(texts.*?\) from_json\(", plan)) == 1
+
+
+def test_checking_bracketed_texts_does_not_parse_the_file_again_for_each_record(spark):
+    body = extract(*({"Id": str(number), "Name": "[draft]"} for number in range(20_000)))
+    start = time.monotonic()
+    rows = accepted_rows(files_frame(spark, [(1, "opportunities", NOON, body)]).repartition(2), OPPORTUNITIES)
+    assert rows.count() == 20_000
+    assert time.monotonic() - start < 60

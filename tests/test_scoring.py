@@ -32,7 +32,8 @@ def area_under_curve(outcomes: pandas.Series, scores: pandas.Series) -> float:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job", EXAMPLES, ids=lambda job: job.__name__)
 def test_scores_beat_the_rate_of_the_best_single_feature(spark, job, scale):
-    examples = pandas.DataFrame(run_sql(sample_data(scale), EXAMPLES[job])[1], columns=["id", "outcome", "group", "early"])
+    _, rows = run_sql(sample_data(scale), EXAMPLES[job])
+    examples = pandas.DataFrame(rows, columns=["id", "outcome", "group", "early"])
     examples = examples.set_index("id").fillna({"group": "none"})
     for_training = examples.outcome.notna() & examples.early.eq(True)
     rates = examples[for_training].astype({"outcome": float}).groupby("group").outcome.mean()
