@@ -69,17 +69,17 @@ def _init(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load the extracts, rebuild the models and run the checks."""
-    require_passed(nightly.refresh(_warehouse(options), options.extracts, options.as_of))
+    require_passed(nightly.refresh(_warehouse(options), options.extracts, options.as_of, options.since))
 
 
 def _load(options: argparse.Namespace) -> int:
     """Load extracts into the raw tables."""
     warehouse = _warehouse(options)
-    files = read_extracts(warehouse.spark, options.extracts)
+    files = read_extracts(warehouse.spark, options.extracts, options.since)
     if not options.strict:
         load_files(warehouse, files)
         return 0
-    outcome = load_strictly(warehouse, files, options.set_aside, options.resume_from)
+    outcome = load_strictly(warehouse, files, options.set_aside)
     _show(outcome.summary)
     if outcome.failure:
         log.error("the load stopped at %s", outcome.failure)
@@ -165,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         "extracts": {"help": "a folder of JSON files, or a table of them whose name ends in .parquet"},
         "object": {"choices": OBJECTS_BY_NAME, "metavar": "object", "help": "a CRM object, such as accounts"},
         "--as-of": {"type": date.fromisoformat, "default": utc_now().date(), "help": "count ages up to this day"},
+        "--since": {"type": datetime.fromisoformat, "help": "skip the files delivered before this UTC time"},
     }
 
     def command(name: str, run: Callable, *arguments: str) -> Callable:
@@ -177,12 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     add = command("init", _init, "warehouse")
     add("--tables", help="a folder of Parquet tables, such as raw_accounts.parquet, to start from")
 
-    command("refresh", _refresh, "warehouse", "extracts", "--as-of")
+    command("refresh", _refresh, "warehouse", "extracts", "--as-of", "--since")
 
-    add = command("load", _load, "warehouse", "extracts")
+    add = command("load", _load, "warehouse", "extracts", "--since")
     add("--strict", action="store_true", help="stop at the first bad file instead of quarantining it")
     add("--set-aside", type=int, action="append", default=[], metavar="FILE_ID", help="with --strict: skip this file")
-    add("--resume-from", type=datetime.fromisoformat, metavar="TIME", help="with --strict: skip earlier deliveries")
 
     add = command("follow", _follow, "warehouse", "extracts", "object")
     add("--every", help="keep running at this interval, such as '5 minutes', instead of stopping when caught up")

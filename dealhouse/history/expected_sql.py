@@ -133,3 +133,21 @@ SELECT id AS opportunity_id, (row_number() OVER deal)::INT AS stay_number, stage
        (coalesce(left_at::DATE, DATE '2025-07-01') - entered_at::DATE)::INT AS days_in_stage
 FROM entered WINDOW deal AS (PARTITION BY id ORDER BY last_modified_date)
 """
+
+STAGE_CONVERSION_RATES = f"""
+SELECT stage_name, next_stage, count(*) AS moves, avg(days_in_stage) AS avg_days_in_stage,
+       {percent("moves", "exits")} AS share_of_exits_pct
+FROM (SELECT *, count(*) OVER (PARTITION BY stage_name) AS exits
+      FROM ({DEAL_STAGE_DURATIONS}) WHERE left_at IS NOT NULL)
+GROUP BY stage_name, next_stage, exits
+"""
+
+CLOSE_DATE_SLIPPAGE = f"""
+{with_states(OPPORTUNITIES)}
+SELECT id AS opportunity_id, plans[1] AS first_close_date, plans[-1] AS last_close_date,
+       len([n FOR n IN range(1, len(plans)) IF plans[n + 1] > plans[n]]) AS times_pushed,
+       len([n FOR n IN range(1, len(plans)) IF plans[n + 1] < plans[n]]) AS times_pulled,
+       plans[-1] - plans[1] AS days_slipped
+FROM (SELECT id, list(close_date ORDER BY last_modified_date) AS plans
+      FROM opportunities_dated WHERE close_date IS NOT NULL GROUP BY id HAVING count(DISTINCT close_date) > 1)
+"""

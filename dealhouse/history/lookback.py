@@ -14,7 +14,7 @@ from dealhouse.functions.columns import named
 from dealhouse.functions.dates import days_between
 from dealhouse.functions.numbers import MONEY_TOTAL, WEIGHTED_TOTAL, percent, total, weighted_revenue
 from dealhouse.loading.states import dated_states
-from dealhouse.operators.ordering import latest_per_key
+from dealhouse.operators.ordering import along_order, latest_per_key
 from dealhouse.operators.series import date_range
 from dealhouse.operators.skew import shuffle_tasks
 from dealhouse.operators.timelines import as_of_join, collapse_runs
@@ -45,6 +45,30 @@ def stage_stays(deal_states: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def stage_transitions(stays: DataFrame) -> DataFrame:
+    """From :func:`stage_stays`: per stage and next stage, how often deals made that move, and after how many days."""
+    moves = (
+        stays.where("left_at IS NOT NULL")
+        .groupBy("stage_name", "next_stage")
+        .agg(*named(moves="count(*)", avg_days_in_stage="avg(days_in_stage)"))
+    )
+    return moves.withColumn("share_of_exits_pct", percent("moves", "sum(moves) OVER (PARTITION BY stage_name)"))
+
+
+def close_date_moves(deal_states: DataFrame) -> DataFrame:
+    """The deals whose close date has changed, with how often it was pushed out or pulled in, and how far in all."""
+    planned = checkpoint(dated_states(deal_states).where("close_date IS NOT NULL"))
+    moves = named(
+        first_close_date="min_by(close_date, position)",
+        last_close_date="max_by(following, position)",
+        times_pushed="count_if(following > close_date)",
+        times_pulled="count_if(following < close_date)",
+        days_slipped="sum(datediff(following, close_date))",
+    )
+    changes = along_order(planned, "id", _TIME, "close_date").where("following != close_date")
+    return changes.groupBy(*named(opportunity_id="id")).agg(*moves)
+
+
 def daily_deal_states(deal_states: DataFrame, first: date, last: date) -> DataFrame:
     """One row per deal and day with its state at the end of that day: daily while open, else only when it changes."""
     held = _held_on_days(deal_states, first, last, step=1)

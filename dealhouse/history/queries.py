@@ -119,6 +119,16 @@ def deal_stage_durations(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return lookback.stage_stays(known_states(spark, data_dir, OPPORTUNITIES, "stage_name", "last_modified_date"), as_of)
 
 
+def stage_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where deals go from each stage, how often and how fast, to show where the funnel leaks."""
+    return lookback.stage_transitions(deal_stage_durations(spark, data_dir))
+
+
+def close_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals whose planned close keeps moving, which make a forecast unreliable."""
+    return lookback.close_date_moves(known_states(spark, data_dir, OPPORTUNITIES, "close_date", "last_modified_date"))
+
+
 def _catch_up(snapshot: Snapshot, table: Table, states: DataFrame, scope: str = "true") -> DataFrame:
     for now, source in _sources_by_run(states):
         snapshot.take(table, source.where(scope), now)

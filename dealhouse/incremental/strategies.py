@@ -70,7 +70,7 @@ class Merge(Strategy):
     keys: Names
     update: Sequence[str] | None = None
     exclude: Sequence[str] | None = None
-    condition: str = "true"
+    condition: str | None = None
 
     def combine(self, target: DataFrame, batch: DataFrame) -> DataFrame:
         change = partial(merging.merge, batch=batch, **asdict(self))
@@ -121,14 +121,14 @@ def apply_batch(
     """
     if full_refresh or not table.exists():
         return table.replace(batch, partition_by)
-    target = table.read()
-    schema = reconcile_schemas(target.schema, batch.schema, on_schema_change)
+    version = table.version()
+    schema = reconcile_schemas(version.columns, batch.schema, on_schema_change)
     strategy = strategy.without(compare_schemas(schema, batch.schema).removed)
-    difference, batch = compare_schemas(target.schema, schema), conform(batch, schema)
+    difference, batch = compare_schemas(version.columns, schema), conform(batch, schema)
     stored_rows_still_fit = not (difference.removed or difference.retyped)
     if stored_rows_still_fit and strategy.apply_in_place(table, batch):
         return table.read()
-    return table.replace(strategy.combine(conform(target, schema), batch), table.version().partition_by)
+    return table.replace(strategy.combine(conform(table.read(), schema), batch), version.partition_by)
 
 
 def append_new_rows(table: Table, source: DataFrame, loaded_at: str, full_refresh: bool = False) -> DataFrame:
@@ -162,7 +162,7 @@ def merge_slices(
     if not keys:
         raise ValueError("merging by time slice needs a key")
     chosen = changes.where(f"`{slice_by}` BETWEEN DATE '{first}' AND DATE '{last}'")
-    winners = conform(latest_per_key(chosen, [slice_by, *keys], order), table.read().schema)
+    winners = conform(latest_per_key(chosen, [slice_by, *keys], order), table.version().columns)
     with temporary_folder(table.spark, "slices") as folder:
         # Cutting all slices in one pass lets each merge read just its own.
         write_parquet(winners, f"{folder}/rows", slice_by)

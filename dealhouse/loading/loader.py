@@ -17,13 +17,14 @@ from dealhouse.functions.dates import wall_time
 from dealhouse.loading.audit import VERDICT_COLUMNS, file_verdicts, quarantine
 from dealhouse.operators.frames import union_all
 from dealhouse.operators.merging import upsert
+from dealhouse.operators.prefilter import narrow_to_batch
 from dealhouse.operators.skew import is_small
 from dealhouse.session import run_concurrently
 from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, files_of, inspect_files, typed_rows
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME, CrmObject
 from dealhouse.sources.parquet import write_parquet
-from dealhouse.sources.scratch import temporary_folder
+from dealhouse.sources.scratch import materialize, temporary_folder
 from dealhouse.sources.warehouse import Warehouse
 
 _NOT_LOADED = "not_loaded"
@@ -61,6 +62,9 @@ def load_files(warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject]
     spark, objects = warehouse.spark, only or OBJECTS
     warehouse.create_raw_layer(objects=objects)
     routed = _route(files_of(files, only) if only else files, objects)
+    if is_small(files):
+        # Otherwise every task would write a tiny file for every destination.
+        routed = routed.hint("rebalance", "destination")
 
     with temporary_folder(spark, "extracts") as folder:
         staging = f"{folder}/routed"
@@ -78,18 +82,13 @@ def load_files(warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject]
         run_concurrently(spark, store, Files(spark, staging).names_in(staging))
 
 
-def load_strictly(
-    warehouse: Warehouse, files: DataFrame, set_aside: Collection[int] = (), resume_from: datetime | None = None
-) -> StrictLoad:
+def load_strictly(warehouse: Warehouse, files: DataFrame, set_aside: Collection[int] = ()) -> StrictLoad:
     """Load files in delivery order up to the first rejected one, and nothing from there on, for any object.
 
-    Files of unknown objects are ignored. To go on, run again once the file is repaired or with its id in
-    ``set_aside``; passing its delivery time as ``resume_from`` saves reading the earlier files again.
+    Files of unknown objects are ignored. To resume, run again once the file is repaired or with its id in
+    ``set_aside``. Files delivered before it may be left out then, but do no harm.
     """
     files = files_of(files, OBJECTS).where(~F.col("file_id").isin(list(set_aside)))
-    if resume_from:
-        files = files.where(F.col("delivered_at") >= wall_time(resume_from))
-
     verdicts = file_verdicts(files)
     failure = _first_rejected(verdicts)
     if failure:
@@ -123,12 +122,13 @@ def raw_row_origins(warehouse: Warehouse) -> DataFrame:
 
 def load_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Whether each row was ``inserted``, ``updated`` or ``kept`` between two :func:`raw_row_origins`."""
-    earlier = before.selectExpr("object_name", "id", "load_order AS earlier_order", "true AS existed")
-    columns = ["object_name", "id", "loaded_at", "load_order.file_id AS source_file_id"]
+    after = after if is_small(after) else materialize(after, "origins")
+    keys, loaded = ["object_name", "id"], after.where("load_order.file_id IS NOT NULL")
+    earlier = narrow_to_batch(before, loaded, keys).selectExpr(*keys, "load_order AS earlier_order", "true AS existed")
+    columns = [*keys, "loaded_at", "load_order.file_id AS source_file_id"]
     outcome = "CASE WHEN existed IS NULL THEN 'inserted' WHEN load_order = earlier_order THEN 'kept' ELSE 'updated' END"
     never_loaded = after.where("load_order.file_id IS NULL").selectExpr(*columns, "'kept' AS outcome")
-    loaded = after.where("load_order.file_id IS NOT NULL").join(earlier, ["object_name", "id"], "left")
-    return never_loaded.union(loaded.selectExpr(*columns, outcome))
+    return never_loaded.union(loaded.join(earlier, keys, "left").selectExpr(*columns, outcome))
 
 
 def _upsert_records(warehouse: Warehouse, crm_object: CrmObject, records: DataFrame) -> None:

@@ -5,6 +5,7 @@ Loads start from the raw tables of ``data_dir``, which they never change, and wr
 """
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +29,12 @@ def load_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return loader.load_outcomes(before, loader.raw_row_origins(warehouse))
 
 
-def load_until_failure(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load extracts up to the first bad one, and report per object how far the load got."""
+def load_until_failure(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, set_aside: Collection[int] = ()
+) -> DataFrame:
+    """Load extracts up to the first bad one that is not ``set_aside``, and report per object how far the load got."""
     warehouse = Warehouse.open(spark, warehouse_dir).create_raw_layer(data_dir)
-    outcome = loader.load_strictly(warehouse, read_deliveries(spark, data_dir))
+    outcome = loader.load_strictly(warehouse, read_deliveries(spark, data_dir), set_aside)
     if outcome.failure:
         log.warning("the load stopped at %s", outcome.failure)
     return outcome.summary

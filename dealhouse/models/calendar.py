@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
-from dealhouse.functions.dates import FISCAL_START_MONTH, fiscal_year, year_quarter
+from dealhouse.functions.dates import FISCAL_START_MONTH, date_key, fiscal_quarter, fiscal_year, year_quarter
 from dealhouse.operators.series import date_range
 
 CALENDAR_START = date(2022, 1, 1)
@@ -15,6 +15,24 @@ CALENDAR_END = date(2026, 12, 31)
 # The length of "September" and "Wednesday", to which relational warehouses pad month and day names.
 _NAME_WIDTH = 9
 
+# The US federal holidays: those on a fixed month and day, and those on the first Monday (0) or Thursday (3) from a
+# month and day on. A holiday that falls on a weekend is not moved.
+FIXED_HOLIDAYS = {
+    "New Year's Day": (1, 1),
+    "Juneteenth": (6, 19),
+    "Independence Day": (7, 4),
+    "Veterans Day": (11, 11),
+    "Christmas Day": (12, 25),
+}
+MOVING_HOLIDAYS = {
+    "Martin Luther King Jr. Day": (0, 1, 15),
+    "Washington's Birthday": (0, 2, 15),
+    "Memorial Day": (0, 5, 25),
+    "Labor Day": (0, 9, 1),
+    "Columbus Day": (0, 10, 8),
+    "Thanksgiving Day": (3, 11, 22),
+}
+
 
 def date_dimension(
     spark: SparkSession,
@@ -50,3 +68,21 @@ def date_dimension(
             is_month_end="date_day = last_day(date_day)",
         ),
     )
+
+
+def with_planning_columns(calendar: DataFrame, fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
+    """Add the integer ``date_key`` on which the keyed facts join, the ``fiscal_quarter``, and ``is_holiday``."""
+    day_in_year = "month(date_day) = {} AND day(date_day) BETWEEN {} AND {}".format
+    holidays = [day_in_year(month, day, day) for month, day in FIXED_HOLIDAYS.values()]
+    holidays += [
+        f"weekday(date_day) = {weekday} AND {day_in_year(month, day, day + 6)}"
+        for weekday, month, day in MOVING_HOLIDAYS.values()
+    ]
+    return calendar.select(
+        "*",
+        *named(
+            date_key=date_key("date_day"),
+            fiscal_quarter=fiscal_quarter("date_day", fiscal_start_month),
+            is_holiday=" OR ".join(holidays),
+        ),
+    )

@@ -63,7 +63,7 @@ def merge(
     keys: Names,
     update: Sequence[str] | None = None,
     exclude: Sequence[str] | None = None,
-    condition: ColumnLike = "true",
+    condition: ColumnLike | None = None,
 ) -> DataFrame:
     """Update the target rows that match a batch row, and insert the batch rows that match none.
 
@@ -76,8 +76,10 @@ def merge(
     if not keys:
         return target.unionByName(batch)
 
-    match = all_of(F.expr(f"target.`{key}` = batch.`{key}`") for key in keys) & as_column(condition)
-    _refuse_double_matches(target, batch, keys, match)
+    match = all_of(F.expr(f"target.`{key}` = batch.`{key}`") for key in keys)
+    if condition is not None:
+        match &= as_column(condition)
+    _refuse_double_matches(target, batch, keys, None if condition is None else match)
     stored, incoming = target.alias("target"), batch.withColumn("_matched", F.lit(True)).alias("batch")
     existing = stored.join(incoming, match, "left").selectExpr(
         *(
@@ -106,15 +108,17 @@ def _columns_to_update(columns: list[str], update: Sequence[str] | None, exclude
     return set(update) if update is not None else set(columns) - set(exclude or ())
 
 
-def _refuse_double_matches(target: DataFrame, batch: DataFrame, keys: list[str], match: Column) -> None:
+def _refuse_double_matches(target: DataFrame, batch: DataFrame, keys: list[str], match: Column | None) -> None:
+    """``match`` is the whole match condition, if that is more than equal keys."""
     repeated = batch.dropna(subset=keys).groupBy(*keys).agg(*named(_rows="count(*)")).where("_rows > 1")
     if repeated.isEmpty():
         return
-    rivals = batch.join(repeated, keys, "left_semi").alias("batch")
-    pairs = target.withColumn("_row", F.monotonically_increasing_id()).alias("target").join(rivals, match)
-    matches = pairs.groupBy("_row", *(f"target.`{key}`" for key in keys)).agg(*named(_rows="count(*)"))
-    offenders = matches.where("_rows > 1").select(*keys).take(3)
-    if offenders:
+    contested = target.join(repeated, keys, "left_semi")
+    if match is not None:
+        numbered = contested.withColumn("_row", F.monotonically_increasing_id()).alias("target")
+        matches = numbered.join(batch.alias("batch"), match).groupBy("_row", *(f"target.`{key}`" for key in keys))
+        contested = matches.agg(*named(_rows="count(*)")).where("_rows > 1")
+    if offenders := contested.select(*keys).take(3):
         raise KeyViolation(f"several batch rows match one target row, such as {[row.asDict() for row in offenders]}")
 
 

@@ -64,6 +64,15 @@ def along_order(rows: DataFrame, keys: Names, order: Names, value: ColumnLike =
     return ordinary.unionByName(stitched).drop("_value")
 
 
+def rank_per_key(rows: DataFrame, keys: Names, score: ColumnLike, identity: str, name: str) -> DataFrame:
+    """Add ``name``: 1 plus the number of the key's rows with a lower ``score``, so that ties share a rank."""
+    order, scored = ["_score", identity], rows.withColumn("_score", F.struct(as_column(score)))
+    leaders = along_order(scored, keys, order, "_score").selectExpr(
+        *scored.columns, "IF(previous <=> _score, NULL, position) AS _rank"
+    )
+    return along_order(leaders, keys, order, "_rank").selectExpr(*rows.columns, f"coalesce(_rank, previous) AS {name}")
+
+
 def _walk(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(

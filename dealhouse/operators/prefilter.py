@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import Names, as_names, named, sql_names
+from dealhouse.operators.skew import is_small
 
 WORDS = 2**21
 
@@ -28,3 +29,8 @@ def split_by_batch(rows: DataFrame, batch: DataFrame, keys: Names) -> tuple[Data
     """The rows whose key is certainly not in ``batch``, and all the others."""
     marked = mark_possible_matches(rows, batch, keys, "_may_match")
     return marked.where("NOT _may_match").drop("_may_match"), marked.where("_may_match").drop("_may_match")
+
+
+def narrow_to_batch(rows: DataFrame, batch: DataFrame, keys: Names) -> DataFrame:
+    """At least the rows whose key is in ``batch``, to join in place of a large table."""
+    return rows if is_small(rows) else split_by_batch(rows, batch, keys)[1]

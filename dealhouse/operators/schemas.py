@@ -65,6 +65,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(
         *(
             (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
+            for field in schema.toNullable()
         )
     )

@@ -1,5 +1,6 @@
 """Keeping tasks evenly loaded when one key holds a large share of the rows."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +25,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 
     The optimizer alone takes a join to be as large as the product of its sides.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return min(int(plan.stats().sizeInBytes()), input_bytes)
+    inputs = _optimized_plan(rows).collectLeaves()
+    input_bytes = sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    return min(_planned_bytes(_optimized_plan(rows)), input_bytes)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a single task could take all of ``rows``: they are within the session's broadcast limit."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check will broadcast ``rows`` in a join."""
+    return _planned_bytes(_optimized_plan(rows)) <= _broadcast_limit(rows)
 
 
 def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = 2**21) -> DataFrame:
@@ -72,14 +77,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Names, how: str) ->
 def lookup(facts: DataFrame, dimension: DataFrame, on: Names, identity: Names, how: str = "left") -> DataFrame:
     """Join many facts to a dimension without sending all facts of a hot key, null included, to one task.
 
-    A small dimension is joined as it is, which leaves the broadcast to Spark's own size check. With a larger one,
-    the facts of each hot key are salted by their ``identity``, and only the dimension rows of those keys are
-    copied, once per salt.
+    A dimension that Spark will broadcast is joined as it is. With a larger one, the facts of each hot key are salted
+    by their ``identity``, and only the dimension rows of those keys are copied, once per salt.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup is one of the joins {', '.join(_LOOKUP_JOINS)}, not {how!r}")
     keys = as_names(on)
-    hot = None if is_small(dimension) else hot_keys(facts, keys, identity)
+    hot = None if will_be_broadcast(dimension) else hot_keys(facts, keys, identity)
     if hot is None:
         return facts.join(dimension, keys, how)
 
@@ -88,3 +92,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Names, identity: Names, h
     salted = join_null_safe(facts, hot, keys, "left").withColumn("_salt", own_salt).drop("_splits")
     copies = join_null_safe(dimension, hot, keys, "left").withColumn("_salt", every_salt).drop("_splits")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _planned_bytes(plan: JavaObject) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

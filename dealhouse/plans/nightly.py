@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -26,14 +26,14 @@ CONTROL_COLUMNS = {
 }
 
 
-def refresh(warehouse: Warehouse, extract_source: str, as_of: date) -> DataFrame:
-    """Run the whole night and return the check report.
+def refresh(warehouse: Warehouse, extract_source: str, as_of: date, since: datetime | None = None) -> DataFrame:
+    """Run the whole night, on all extracts or those delivered ``since`` some time, and return the check report.
 
     A step that raises stops the later ones. Every step can be repeated without effect, so after a stop simply run
     the job again. Failed checks are reported and leave the published marts in place.
     """
     log.info("loading extracts from %s", extract_source)
-    load_files(warehouse, read_extracts(warehouse.spark, extract_source))
+    load_files(warehouse, read_extracts(warehouse.spark, extract_source, since))
 
     log.info("building the models as of %s", as_of)
     tables = Catalog.of_warehouse(warehouse, as_of)

@@ -114,9 +114,10 @@ def distribution_drift(
 
 
 def compare_tables(actual: DataFrame, expected: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows that one side has more often than the other, tagged ``actual_or_expected``. Null equals null.
+    """The rows that the side ``actual_or_expected`` has more often than the other, by ``extra_copies``.
 
-    Only ``columns`` are compared, by default those of ``expected``. Both directions come out of one aggregate.
+    Only ``columns`` are compared, by default those of ``expected``, and null equals null. Both directions come out
+    of one aggregate.
     """
     columns = list(columns or expected.columns)
     values = f"struct({sql_names(columns)}) AS compared"
@@ -125,6 +126,7 @@ def compare_tables(actual: DataFrame, expected: DataFrame, columns: Sequence[str
         signed.groupBy("compared")
         .agg(*named(surplus="sum(sign)"))
         .where("surplus != 0")
-        .selectExpr("*", "explode(sequence(1, abs(surplus)))")
-        .selectExpr("IF(surplus > 0, 'actual', 'expected') AS actual_or_expected", "compared.*")
+        .selectExpr(
+            "IF(surplus > 0, 'actual', 'expected') AS actual_or_expected", "compared.*", "abs(surplus) AS extra_copies"
+        )
     )

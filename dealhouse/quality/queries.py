@@ -154,7 +154,8 @@ def compare_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the delivered extracts would change in the deals' stage, amount, close date and outcome."""
     columns = ["stage_name", "amount", "close_date", "is_won"]
     loaded = current_rows(known_states(spark, data_dir, OPPORTUNITIES, *columns))
-    return monitoring.compare_tables(loaded, read_raw(spark, data_dir, OPPORTUNITIES), ["id", *columns])
+    stored = read_raw(spark, data_dir, OPPORTUNITIES)
+    return monitoring.compare_tables(loaded, stored, ["id", *columns]).drop("extra_copies")
 
 
 def _labels(check: Check) -> list[str]:

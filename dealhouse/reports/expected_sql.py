@@ -36,7 +36,12 @@ FROM (
 """
 
 BOOKINGS_CALENDAR = f"""
-SELECT calendar.*, count(id) AS won_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS bookings
+SELECT calendar.*, strftime(date_day, '%Y%m%d')::INT AS date_key, ((month + 10) % 12 // 3 + 1)::INT AS fiscal_quarter,
+       strftime(date_day, '%b %-d') IN ('Jan 1', 'Jun 19', 'Jul 4', 'Nov 11', 'Dec 25')
+           OR strftime(date_day, '%b %a ') || (day_of_month + 6) // 7
+              IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
+           OR (strftime(date_day, '%b %a') = 'May Mon' AND month(date_day + 7) = 6) AS is_holiday,
+       count(id) AS won_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS bookings
 FROM ({DIM_DATE}) calendar LEFT JOIN raw_opportunities ON close_date = date_day AND is_won
 GROUP BY ALL
 """
@@ -159,6 +164,18 @@ SELECT task_type, count(id) AS deal_count, count(*) FILTER (tasks > 0) AS deals_
 FROM counts GROUP BY task_type
 """
 
+STALLED_OPEN_DEALS = """
+SELECT * FROM (
+    SELECT d.id AS opportunity_id, d.owner_id AS owner_user_id, stage_name, amount, close_date,
+           max(activity_date) AS last_activity_date,
+           (DATE '2025-01-01' - coalesce(max(activity_date), d.created_date::DATE))::INT AS days_idle,
+           if(close_date < DATE '2025-01-01', DATE '2025-01-01' - close_date, 0)::INT AS days_overdue
+    FROM raw_opportunities d
+    LEFT JOIN raw_tasks t ON what_id = d.id AND status = 'Completed' AND activity_date <= DATE '2025-01-01'
+    WHERE NOT is_closed GROUP BY d.id, d.owner_id, stage_name, amount, close_date, d.created_date
+) WHERE days_overdue > 0 OR days_idle > 90
+"""
+
 CAMPAIGN_ROI = f"""
 SELECT campaign_id, campaign_name, campaign_type, campaign_status, start_date, end_date, campaign_duration_days,
        total_members, responded_members, response_rate, budgeted_cost, actual_cost, expected_revenue,

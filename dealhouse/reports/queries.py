@@ -1,8 +1,11 @@
 """Ready-made reports over ``data_dir``, which is a warehouse's root or a folder of raw Parquet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.models.catalog import read_tables
+from dealhouse.periods import FIRST_DAY
 from dealhouse.reports import derived_fields, marketing, sales, team
 
 
@@ -77,6 +80,11 @@ def activity_win_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return team.activity_and_wins(*read_tables(spark, data_dir, "stg_opportunities", "stg_tasks"))
 
 
+def stalled_open_deals(spark: SparkSession, data_dir: str, as_of: date = FIRST_DAY) -> DataFrame:
+    """The open deals that are overdue or that nobody has worked on lately, as a work list for their owners."""
+    return team.stalled_deals(*read_tables(spark, data_dir, "stg_opportunities", "stg_tasks"), as_of)
+
+
 def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns ranked by expected return, with cost efficiency and budget variance."""
     return marketing.campaign_returns(*read_tables(spark, data_dir, "dim_campaigns"))

@@ -1,19 +1,22 @@
 """Reports on sales reps and their activity. Inputs are staging models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named, sql_texts
-from dealhouse.models.rules import IS_COMPLETED, TASK_TYPES, WON_AMOUNT
+from dealhouse.functions.dates import days_between
+from dealhouse.models.rules import IS_COMPLETED, IS_OPEN, TASK_TYPES, WON_AMOUNT
 from dealhouse.operators.frames import zero_filled
 from dealhouse.operators.hierarchy import roll_up
+from dealhouse.operators.ordering import rank_per_key
 from dealhouse.operators.skew import lookup
+from dealhouse.sources.scratch import materialize
 
 
 def rep_scores(users: DataFrame, deals: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Every user with their manager, deals, won revenue, completed tasks and revenue rank in the department.
-
-    Deals and tasks are reduced to one row per owner first, so the ranking sorts people, not their records.
-    """
+    """Every user with their manager, deals, won revenue, completed tasks and revenue rank in the department."""
     managers = users.selectExpr("user_id AS manager_user_id", "user_name AS manager_name")
     selling = _deals_per_owner(deals)
     working = tasks.where(IS_COMPLETED).groupBy(*named(user_id="owner_user_id")).agg(*named(completed_tasks="count(*)"))
@@ -30,9 +33,9 @@ def rep_scores(users: DataFrame, deals: DataFrame, tasks: DataFrame) -> DataFram
         .join(selling, "user_id", "left")
         .join(working, "user_id", "left")
     )
-    return zero_filled(scores, [*selling.columns, *working.columns]).selectExpr(
-        "*", "rank() OVER (PARTITION BY department ORDER BY won_revenue DESC) AS department_rank"
-    )
+    scores = materialize(zero_filled(scores, [*selling.columns, *working.columns]), "scores")
+    ranked = rank_per_key(scores, "department", "-won_revenue", "user_id", "place")
+    return ranked.selectExpr(*scores.columns, "int(place) AS department_rank")
 
 
 def team_totals(users: DataFrame, deals: DataFrame) -> DataFrame:
@@ -92,6 +95,29 @@ def activity_and_wins(deals: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
+def stalled_deals(deals: DataFrame, tasks: DataFrame, as_of: date, idle_days: int = 90) -> DataFrame:
+    """The open deals that are past their close date, or that have seen no completed task for over ``idle_days``.
+
+    A deal that never had one has been idle since it was created.
+    """
+    last_activity = (
+        tasks.where(f"{IS_COMPLETED} AND activity_date <= DATE '{as_of}'")
+        .groupBy(*named(opportunity_id="related_to_id"))
+        .agg(*named(last_activity_date="max(activity_date)"))
+    )
+    delays = {
+        "days_idle": days_between("coalesce(last_activity_date, date(created_date))", as_of),
+        "days_overdue": F.greatest(days_between("close_date", as_of), F.lit(0)),
+    }
+    return (
+        deals.where(IS_OPEN)
+        .join(last_activity, "opportunity_id", "left")
+        .withColumns(delays)
+        .where(f"days_overdue > 0 OR days_idle > {idle_days}")
+        .select("opportunity_id", "owner_user_id", "stage_name", "amount", "close_date", "last_activity_date", *delays)
+    )
+
+
 def _deals_per_owner(deals: DataFrame) -> DataFrame:
     return deals.groupBy(*named(user_id="owner_user_id")).agg(
         *named(total_deals="count(*)", won_deals="count_if(is_won)", won_revenue=f"sum({WON_AMOUNT})")

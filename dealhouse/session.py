@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only make jobs faster.
+# No result depends on these settings; they only save time and space.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark keeps the plans of past queries in memory even without a page to show them on.
     "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A night's tables share most of their generated code, which is then compiled and warmed up only once.

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealhouse.sources.scratch import runs_on_one_machine
-
 SETTING_PREFIX = "spark.dealhouse.jdbc."
 
 # An extra column that spreads rows evenly over this many values, for reading the table back in parallel.
@@ -32,18 +29,19 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by the settings ``spark.dealhouse.jdbc.url``, ``.user`` and ``.password``.
+        """The database named by the settings ``spark.dealhouse.jdbc.url``, ``.user``, ``.password``, ``.connections``.
 
-        A local session without them gets a new in-memory Derby database for trying things out. It needs no
-        server, and only this process can see it.
+        A local session without them gets an in-memory Derby database for trying things out. It needs no server, and
+        only this process can see it.
         """
         settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")}
         url = settings.pop("url")
         if url:
-            return cls(url, {name: value for name, value in settings.items() if value is not None})
-        if not runs_on_one_machine(spark):
+            login = {name: value for name, value in settings.items() if value is not None}
+            return cls(url, login, int(spark.conf.get(f"{SETTING_PREFIX}connections", str(cls.connections))))
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true")
+        return cls("jdbc:derby:memory:dealhouse_trial;create=true")
 
     def write(self, rows: DataFrame, table: str, key: str, attempts: int = 3) -> None:
         """Replace the database table with ``rows``.

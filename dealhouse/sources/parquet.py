@@ -1,7 +1,6 @@
 """How the library writes Parquet."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType
 
 _OPTIONS = {
     # Source JSON is kept for tracing, not for scanning, so splitting it into columns would only slow the write.
@@ -13,7 +12,4 @@ _OPTIONS = {
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
-    if partition_by and not isinstance(rows.schema[partition_by].dataType, BooleanType):
-        # Rebalancing gives a small partition one file and a large one many tasks. Two partitions don't need it.
-        rows = rows.hint("rebalance", partition_by)
     rows.write.options(**_OPTIONS).parquet(folder, partitionBy=partition_by)

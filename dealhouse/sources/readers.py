@@ -1,14 +1,16 @@
 """Readers for raw tables and delivered extracts, as batches or streams, always with a declared schema."""
 
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
+from dealhouse.functions.dates import wall_time
 from dealhouse.operators.skew import use_all_cores
 from dealhouse.sources.files import Files
-from dealhouse.sources.objects import OBJECTS, CrmObject
+from dealhouse.sources.objects import OBJECTS_BY_NAME, CrmObject
 
 EXTRACT_TABLE = "extract_files"
 EXTRACT_TABLE_SCHEMA = "file_id bigint, file_name string, object_name string, delivered_at timestamp_ntz, body string"
@@ -31,16 +33,21 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extracts(spark, table_path(data_dir, EXTRACT_TABLE))
 
 
-def read_extracts(spark: SparkSession, source: str) -> DataFrame:
+def read_extracts(spark: SparkSession, source: str, since: datetime | None = None) -> DataFrame:
     """One row per delivered file, with the columns of :data:`EXTRACT_TABLE_SCHEMA`.
 
     A source whose name ends in ``.parquet`` is a table of that shape, where ``file_name`` is optional. Any other
     source is a folder of JSON files called ``accounts.json``, ``accounts-2.json`` or ``accounts/anything.json``,
-    each delivered at its modification time.
+    each delivered at its modification time. Files delivered before ``since`` are skipped unread.
     """
     if _is_table(source):
-        return use_all_cores(spark.read.schema(EXTRACT_TABLE_SCHEMA).parquet(source), "file_id")
-    return _describe_files(spark.read.text(source, **_WHOLE_JSON_FILES))
+        files = spark.read.schema(EXTRACT_TABLE_SCHEMA).parquet(source)
+        return use_all_cores(files.where(F.col("delivered_at") >= wall_time(since)) if since else files, "file_id")
+    texts = spark.read.text(source, **_WHOLE_JSON_FILES)
+    if since:
+        instant = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
+        texts = texts.where(F.col("_metadata.file_modification_time") >= instant)
+    return _describe_files(texts)
 
 
 def stream_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,7 +81,7 @@ def _describe_files(texts: DataFrame) -> DataFrame:
         *named(
             file_id="xxhash64(_metadata.file_path)",
             file_name="_metadata.file_path",
-            object_name=F.when(folder.isin([crm_object.name for crm_object in OBJECTS]), folder).otherwise(stem),
+            object_name=F.when(folder.isin(*OBJECTS_BY_NAME), folder).otherwise(stem),
             delivered_at=f"timestampadd(MICROSECOND, {modified}, TIMESTAMP_NTZ '1970-01-01 00:00:00')",
             body="value",
         )

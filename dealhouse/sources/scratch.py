@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,12 @@ from dealhouse.sources.parquet import write_parquet
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="dealhouse-")
     if not context.getCheckpointDir():
@@ -40,6 +37,15 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return Files(spark, parent).temporary_folder(parent, label)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for one ``with`` block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, for a result that is read again as a whole."""
     shared_folder(rows.sparkSession)

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names
 from dealhouse.operators import merging
@@ -25,11 +25,11 @@ from dealhouse.operators.schemas import conform, reconcile_schemas
 from dealhouse.sources.files import Files
 from dealhouse.sources.parquet import write_parquet
 
-# Upserted batches wait beside the table and are merged when it is read. The table is rewritten once there are this
-# many of them, or once they are larger than both this share of the table and this many bytes.
-MAX_PENDING_BATCHES = 24
+# Upserted batches wait beside the table and are merged when it is read. The table is rewritten once they are larger
+# than both this share of it and this many bytes. Until then they are gathered into one folder whenever they are many.
 MAX_PENDING_SHARE = 0.2
 MIN_PENDING_BYTES = 2**27
+MAX_PENDING_FOLDERS = 24
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -103,7 +103,7 @@ class Table:
         """Make ``rows``, which may be computed from this table, its whole content. Returns the stored rows."""
         number = self._latest_number()
         folders = self._write(rows, partition_by)
-        self._commit(Version(number, rows.schema.jsonValue(), folders, partition_by, bookmarks=bookmarks or {}))
+        self._commit(Version(number, rows.schema.jsonValue(), folders, partition_by), bookmarks)
         return self.read()
 
     def replace_with_view(self, source: Table) -> None:
@@ -126,13 +126,12 @@ class Table:
         schema = reconcile_schemas(version.columns, rows.schema, "append_new_columns")
         kept = version.folders if replacing is None else self._partitions_not_meeting(replacing, version)
         added = self._write(conform(rows, schema), version.partition_by)
-        bookmarks = {**version.bookmarks, **(bookmarks or {})}
-        self._commit(replace(version, schema=schema.jsonValue(), folders=[*kept, *added], bookmarks=bookmarks))
+        self._commit(replace(version, schema=schema.jsonValue(), folders=[*kept, *added]), bookmarks)
 
     def upsert(self, batch: DataFrame, keys: Names, order: Names = (), bookmarks: Bookmarks | None = None) -> None:
         """Replace or insert one row per key, writing only the batch, not the table.
 
-        With an ``order``, a stored row with a greater order than the batch's stays.
+        With an ``order``, each key keeps its row with the greatest one. Without, the batch must not repeat a key.
         """
         keys, order = as_names(keys), as_names(order)
         version = self.version()
@@ -141,10 +140,10 @@ class Table:
             version = self.version()
         stamped = conform(batch, version.columns).selectExpr("*", f"{version.number}L AS _batch")
         pending = [*version.pending, *self._write(stamped)]
-        bookmarks = {**version.bookmarks, **(bookmarks or {})}
-        version = replace(version, pending=pending, keys=keys, order=order, bookmarks=bookmarks)
-        self._commit(version)
-        if self._is_due_for_rewrite(version):
+        if len(pending) > MAX_PENDING_FOLDERS:
+            pending = self._write(self.spark.read.schema(stamped.schema).parquet(*pending).hint("rebalance"))
+        self._commit(replace(version, pending=pending, keys=keys, order=order), bookmarks)
+        if self._bytes(pending) > max(MIN_PENDING_BYTES, MAX_PENDING_SHARE * self._bytes(version.folders)):
             self.compact()
 
     def compact(self) -> None:
@@ -168,9 +167,8 @@ class Table:
         batches = self.spark.read.schema(stored.schema).parquet(*version.pending)
         return merging.upsert(stored, batches, version.keys, [*version.order, "_batch"]).drop("_batch")
 
-    def _is_due_for_rewrite(self, version: Version) -> bool:
-        allowance = max(MIN_PENDING_BYTES, MAX_PENDING_SHARE * sum(map(self._files.size, version.folders)))
-        return len(version.pending) >= MAX_PENDING_BATCHES or sum(map(self._files.size, version.pending)) > allowance
+    def _bytes(self, folders: Sequence[str]) -> int:
+        return sum(map(self._files.size, folders))
 
     def _partitions_not_meeting(self, condition: ColumnLike, version: Version) -> list[str]:
         column = version.partition_by
@@ -184,12 +182,15 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         # Named like a partition, so that one scan can read the partitions of many writes.
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
+        if partition_by and rows.schema[partition_by].dataType != BooleanType():
+            # Rebalancing gives a small partition one file and a large one many tasks. Two partitions don't need it.
+            rows = rows.hint("rebalance", partition_by)
         write_parquet(rows, folder, partition_by)
         return [f"{folder}/{name}" for name in self._files.names_in(folder)] if partition_by else [folder]
 
-    def _commit(self, based_on: Version) -> None:
+    def _commit(self, based_on: Version, bookmarks: Bookmarks | None = None) -> None:
         """Publish the next version. Fails if another writer got there first."""
-        version = replace(based_on, number=based_on.number + 1)
+        version = replace(based_on, number=based_on.number + 1, bookmarks={**based_on.bookmarks, **(bookmarks or {})})
         self._files.create_text(f"{self.path}/versions", f"{version.number}.json", json.dumps(asdict(version)))
 
     def _latest_number(self) -> int:

@@ -1,10 +1,11 @@
 """Loading extracts as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealhouse.loading.loader import load_files
+from dealhouse.operators.skew import use_all_cores
+from dealhouse.sources.extracts import files_of
 from dealhouse.sources.objects import CrmObject
 from dealhouse.sources.warehouse import Warehouse
 from dealhouse.streaming.sinks import start_stream
@@ -18,8 +19,8 @@ def ingest(warehouse: Warehouse, files: DataFrame, crm_object: CrmObject, every:
     """
     warehouse.create_raw_layer(objects=[crm_object])
     return start_stream(
-        files.where(F.col("object_name") == crm_object.name),
+        files_of(files, [crm_object]),
         warehouse.raw(crm_object),
-        lambda batch, _: load_files(warehouse, batch, only=[crm_object]),
+        lambda batch, _: load_files(warehouse, use_all_cores(batch, "file_id"), only=[crm_object]),
         every,
     )

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dealhouse.functions.columns import named
 from dealhouse.functions.numbers import total
 from dealhouse.operators.ordering import latest_per_key
+from dealhouse.operators.prefilter import narrow_to_batch
 from dealhouse.operators.skew import join_null_safe
+from dealhouse.sources.scratch import cached
 from dealhouse.sources.tables import Table
 from dealhouse.streaming.sinks import start_stream
 
@@ -44,26 +46,24 @@ class OpenDealTotals:
         The totals are written first, together with the batch number, and the states second. After a stop between
         the two, the repeated batch finds its number and writes only the states.
         """
-        stored = self.states.read().selectExpr("id", "state AS old_state", "recency AS old_recency")
-        moves = (
-            latest_per_key(_as_states(changes), "id", "recency")
-            .join(stored, "id", "left")
-            .where("old_recency IS NULL OR recency > old_recency")
-            .persist()
-        )
-        try:
+        latest = latest_per_key(_as_states(changes), "id", "recency")
+        with cached(latest), cached(self._moves(latest)) as moves:
             if self.totals.version().bookmarks["batch"] < batch_number:
                 difference = _sum_up(_contributions(moves, "state", 1).union(_contributions(moves, "old_state", -1)))
                 affected = join_null_safe(self.totals.read(), difference.select(*_GROUP), _GROUP, "left_semi")
                 self.totals.upsert(_sum_up(affected.union(difference)), _GROUP, bookmarks={"batch": batch_number})
             self.states.upsert(moves, "id")
-        finally:
-            moves.unpersist()
 
     def read(self) -> DataFrame:
         """The groups that have open deals."""
         return self.totals.read().where("open_deals > 0")
 
+    def _moves(self, latest: DataFrame) -> DataFrame:
+        """The states that are newer than the stored ones, each beside the ``old_state`` that it replaces."""
+        concerned = narrow_to_batch(self.states.read(), latest, "id")
+        stored = concerned.selectExpr("id", "state AS old_state", "recency AS old_recency")
+        return latest.join(stored, "id", "left").where("old_recency IS NULL OR recency > old_recency")
+
 
 def _as_states(deals: DataFrame) -> DataFrame:
     return deals.selectExpr(

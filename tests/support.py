@@ -45,9 +45,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, ordered: bool
     """Same columns, types and rows. Doubles may differ in their last digits, and JSON in its spelling."""
     columns, expected = run_sql(data_dir, sql)
     assert actual.dtypes == columns
-    found, expected = (_comparable(side, actual.columns, ordered) for side in (actual.collect(), expected))
+    found = zip(*(column.to_pylist() for column in actual.toArrow().columns))
+    found, expected = (_comparable(side, actual.columns, ordered) for side in (found, expected))
     for found_row, expected_row in zip(found, expected):
-        assert all(map(_same, found_row, expected_row)), f"found {found_row}, expected {expected_row}"
+        assert found_row == expected_row or all(map(_same, found_row, expected_row))
     assert len(found) == len(expected)
 
 

@@ -9,7 +9,7 @@ from dealhouse.loading.audit import quarantine_table
 from dealhouse.loading.loader import load_files, load_strictly
 from dealhouse.sources.objects import ACCOUNTS, USERS
 from dealhouse.sources.readers import read_extracts
-from tests.support import extract, files_frame, rows_of
+from tests.support import extract, files_frame, rows_of, write_delivery_file
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 2, day, 2) for day in (3, 4, 5))
 
@@ -63,7 +63,7 @@ def test_a_strict_load_stops_and_resumes(spark, warehouse):
     assert stored_accounts(warehouse) == LOADED[:2]
     assert rows_of(stopped.summary.where("files_loaded > 0")) == [("accounts", 2, 4, 2, 2)]
 
-    resumed = load_strictly(warehouse, files_frame(spark, FILES), [2], resume_from=stopped.failure.delivered_at)
+    resumed = load_strictly(warehouse, files_frame(spark, FILES), set_aside=[2])
     assert resumed.failure is None
     assert stored_accounts(warehouse) == LOADED
 
@@ -88,3 +88,10 @@ def test_a_folder_of_json_files_loads_by_time_then_name(spark, warehouse, tmp_pa
         ("b", "page 2", None, datetime(1970, 1, 1, 0, 1, 40)),
     ]
     assert rows_of(warehouse.raw(USERS).read(), "id") == [("u",)]
+    assert read_extracts(spark, str(inbox), since=datetime(1970, 1, 1, 0, 3, 20)).count() == 1
+
+
+def test_earlier_deliveries_can_be_skipped(spark, tmp_path):
+    write_delivery_file(tmp_path / "files.parquet", FILES)
+    recent = read_extracts(spark, str(tmp_path / "files.parquet"), since=TUESDAY)
+    assert rows_of(recent, "file_id") == [(1,), (2,), (3,), (4,)]

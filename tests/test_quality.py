@@ -105,5 +105,5 @@ def test_null_counts_of_a_whole_table(tables):
 
 def test_tables_are_compared_as_bags(tables):
     actual = tables["children"].selectExpr("parent AS id", "id AS ignored")
-    differences = [("actual", None), *[("actual", "A")] * 3, ("expected", "a")]
+    differences = [("actual", None, 1), ("actual", "A", 3), ("expected", "a", 1)]
     assert rows_of(monitoring.compare_tables(actual, tables["parents"])) == differences

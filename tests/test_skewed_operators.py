@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.lists import ordered_list
-from dealhouse.operators.ordering import along_order, latest_per_key, number_rows, top_per_key
+from dealhouse.operators.ordering import along_order, latest_per_key, number_rows, rank_per_key, top_per_key
 from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.skew import hot_keys, lookup
 from dealhouse.operators.timelines import as_of_join, collapse_runs
@@ -14,7 +14,11 @@ from tests.support import rows_of, settings
 
 ROWS = 12_000
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+
+@pytest.fixture(autouse=True)
+def many_partitions(spark, as_if_large):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture
@@ -59,6 +63,12 @@ def test_along_order_equals_a_plain_window(facts):
     assert rows_of(along_order(sparse, "key", "id", "value")) == rows_of(expected)
 
 
+def test_rank_equals_a_plain_window(facts):
+    tied = facts.selectExpr("*", "nullif(id % 7, 0) AS score")
+    expected = tied.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("score")))
+    assert rows_of(rank_per_key(tied, "key", "score", "id", "rank")) == rows_of(expected)
+
+
 def test_number_rows_counts_across_partitions(facts):
     numbered, count = number_rows(facts.repartition(5), [F.desc("id")], "number")
     assert count == ROWS

@@ -74,13 +74,15 @@ def test_replacing_partitions_leaves_the_others_files_alone(table, frame):
 
 
 def test_upserts_write_only_their_batch_until_a_rewrite_is_due(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_BATCHES", 3)
+    monkeypatch.setattr(tables, "MAX_PENDING_FOLDERS", 2)
     table.replace(frame(("a", 1), ("b", 1), (None, 1)))
     table.upsert(frame(("a", 2), (None, 2)), "key")
     table.upsert(frame(("a", None), ("c", 3)), "key", bookmarks={"batch": 2})
-    assert table.version().folders == table.version(1).folders
+    table.upsert(frame(), "key")
+    assert (table.version().folders, len(table.version().pending)) == (table.version(1).folders, 1)
     assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
 
+    monkeypatch.setattr(tables, "MIN_PENDING_BYTES", 0)
     table.upsert(frame(), "key")
     assert (table.version().pending, table.version().bookmarks) == ([], {"batch": 2})
     assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
