@@ -1,4 +1,4 @@
-"""The command line, for a scheduler to call. The exit status is 1 if a check fails or a strict load stops."""
+"""The command line, for a scheduler to call. The exit status is 3 if a check fails or a strict load stops."""
 
 import argparse
 import importlib
@@ -37,6 +37,9 @@ QUERY_PACKAGES = (
     "streaming",
 )
 
+# Exit statuses for which a scheduler need not retry. A crash exits with 1, and is safe to retry.
+BAD_USAGE, BAD_DATA = 2, 3
+
 _SHOWN_ROWS = 100
 
 
@@ -48,7 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.run(options) or 0
     except ChecksFailed as failure:
         log.error("%s", failure)
-        return 1
+        return BAD_DATA
+    except TableNotFound as failure:
+        log.error("%s", failure)
+        return BAD_USAGE
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -83,7 +89,7 @@ def _load(options: argparse.Namespace) -> int:
     _show(outcome.summary)
     if outcome.failure:
         log.error("the load stopped at %s", outcome.failure)
-    return 1 if outcome.failure else 0
+    return BAD_DATA if outcome.failure else 0
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -107,6 +113,20 @@ def _check(options: argparse.Namespace) -> None:
     require_passed(report)
 
 
+def _snapshot(options: argparse.Namespace) -> None:
+    """Bring the account and contact histories up to date."""
+    warehouse = _warehouse(options)
+    nightly.take_snapshots(Catalog.of_warehouse(warehouse), warehouse, utc_now())
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the data folders that no current table reads, for a retention job."""
+    warehouse = _warehouse(options)
+    for layer, name in warehouse.stored_tables():
+        for folder in warehouse.table(layer, name).unused_folders():
+            print(folder)
+
+
 def _preview(options: argparse.Namespace) -> None:
     """Show a few rows of a table or model."""
     Catalog.of_warehouse(_warehouse(options)).preview(options.table, options.limit).show(options.limit)
@@ -192,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--layer", choices=LAYERS, action="append", help="build only this layer")
 
     command("check", _check, "warehouse")
+    command("snapshot", _snapshot, "warehouse")
+    command("unused", _unused, "warehouse")
 
     add = command("preview", _preview, "warehouse", "table")
     add("--limit", type=int, default=20)

@@ -16,7 +16,7 @@ from dealhouse.functions.numbers import MONEY_TOTAL, WEIGHTED_TOTAL, percent, to
 from dealhouse.loading.states import dated_states
 from dealhouse.operators.ordering import along_order, latest_per_key
 from dealhouse.operators.series import date_range
-from dealhouse.operators.skew import shuffle_tasks
+from dealhouse.operators.skew import materialize_if_large, shuffle_tasks
 from dealhouse.operators.timelines import as_of_join, collapse_runs
 from dealhouse.sources.scratch import checkpoint
 
@@ -25,14 +25,14 @@ _TIME = "last_modified_date"
 
 def versions(states: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """A gap-free type 2 history per ``id``, with a new version whenever a tracked column changes."""
-    return collapse_runs(checkpoint(dated_states(states)), "id", _TIME, tracked).selectExpr(
+    return collapse_runs(dated_states(states), "id", _TIME, tracked).selectExpr(
         "id", "int(run_number) AS version_number", *tracked, "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
 
 
 def stage_stays(deal_states: DataFrame, as_of: date) -> DataFrame:
     """Each unbroken stay of a deal in a stage, with where it went next. The last stay is counted up to ``as_of``."""
-    return collapse_runs(checkpoint(dated_states(deal_states)), "id", _TIME, ["stage_name"]).select(
+    return collapse_runs(dated_states(deal_states), "id", _TIME, ["stage_name"]).select(
         *named(
             opportunity_id="id",
             stay_number="int(run_number)",
@@ -57,7 +57,7 @@ def stage_transitions(stays: DataFrame) -> DataFrame:
 
 def close_date_moves(deal_states: DataFrame) -> DataFrame:
     """The deals whose close date has changed, with how often it was pushed out or pulled in, and how far in all."""
-    planned = checkpoint(dated_states(deal_states).where("close_date IS NOT NULL"))
+    planned = materialize_if_large(dated_states(deal_states).where("close_date IS NOT NULL"), "states")
     moves = named(
         first_close_date="min_by(close_date, position)",
         last_close_date="max_by(following, position)",

@@ -94,7 +94,7 @@ def deals_with_account_at_close(spark: SparkSession, data_dir: str) -> DataFrame
         known_states(spark, data_dir, OPPORTUNITIES, "account_id", "close_date", "amount", "is_won", "is_closed")
     )
     accounts = known_states(spark, data_dir, ACCOUNTS, "industry", "type", "last_modified_date")
-    return lookback.accounts_at_close(checkpoint(deals.where("is_closed")), accounts)
+    return lookback.accounts_at_close(deals.where("is_closed"), accounts)
 
 
 def fct_opportunity_history(

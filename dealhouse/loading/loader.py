@@ -18,13 +18,13 @@ from dealhouse.loading.audit import VERDICT_COLUMNS, file_verdicts, quarantine
 from dealhouse.operators.frames import union_all
 from dealhouse.operators.merging import upsert
 from dealhouse.operators.prefilter import narrow_to_batch
-from dealhouse.operators.skew import is_small
+from dealhouse.operators.skew import is_small, materialize_if_large
 from dealhouse.session import run_concurrently
 from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, files_of, inspect_files, typed_rows
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME, CrmObject
 from dealhouse.sources.parquet import write_parquet
-from dealhouse.sources.scratch import materialize, temporary_folder
+from dealhouse.sources.scratch import temporary_folder
 from dealhouse.sources.warehouse import Warehouse
 
 _NOT_LOADED = "not_loaded"
@@ -122,7 +122,7 @@ def raw_row_origins(warehouse: Warehouse) -> DataFrame:
 
 def load_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Whether each row was ``inserted``, ``updated`` or ``kept`` between two :func:`raw_row_origins`."""
-    after = after if is_small(after) else materialize(after, "origins")
+    after = materialize_if_large(after, "origins")
     keys, loaded = ["object_name", "id"], after.where("load_order.file_id IS NOT NULL")
     earlier = narrow_to_batch(before, loaded, keys).selectExpr(*keys, "load_order AS earlier_order", "true AS existed")
     columns = [*keys, "loaded_at", "load_order.file_id AS source_file_id"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names, named, sql_names
 from dealhouse.operators.frames import small_table
-from dealhouse.operators.skew import hot_keys, join_null_safe
+from dealhouse.operators.skew import hot_keys, join_null_safe, materialize_if_large
 from dealhouse.sources.scratch import checkpoint
 
 
@@ -52,7 +52,7 @@ def along_order(rows: DataFrame, keys: Names, order: Names, value: ColumnLike =
 
     ``position`` counts from 1, ``previous`` is the last non-null ``value`` before the row, and ``following`` is
     the next row's ``value``. Ordinary keys take a plain window. Hot keys are cut into consecutive ranges that are
-    windowed separately and then stitched together.
+    windowed separately and then stitched together. A large input is read several times.
     """
     keys, order = as_names(keys), as_names(order)
     rows = rows.withColumn("_value", as_column(value))
@@ -66,11 +66,14 @@ def along_order(rows: DataFrame, keys: Names, order: Names, value: ColumnLike =
 
 def rank_per_key(rows: DataFrame, keys: Names, score: ColumnLike, identity: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the key's rows with a lower ``score``, so that ties share a rank."""
-    order, scored = ["_score", identity], rows.withColumn("_score", F.struct(as_column(score)))
+    scored = materialize_if_large(rows.withColumn("_score", F.struct(as_column(score))), "scores")
+    order = ["_score", identity]
+    # The first row of each score takes its position as its rank, and a second walk hands that on to its ties.
     leaders = along_order(scored, keys, order, "_score").selectExpr(
         *scored.columns, "IF(previous <=> _score, NULL, position) AS _rank"
     )
-    return along_order(leaders, keys, order, "_rank").selectExpr(*rows.columns, f"coalesce(_rank, previous) AS {name}")
+    ranked = along_order(materialize_if_large(leaders, "scores"), keys, order, "_rank")
+    return ranked.selectExpr(*rows.columns, f"coalesce(_rank, previous) AS {name}")
 
 
 def _walk(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

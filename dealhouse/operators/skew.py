@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import Names, all_of, as_names, named
 from dealhouse.operators.frames import small_table
+from dealhouse.sources.scratch import materialize
 
 # Hot keys are estimated from one row in this many, and need this many sightings. The estimate only decides how
 # finely a key is split: every row takes part in the result whatever it says.
@@ -46,6 +47,11 @@ def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = 2**21) -> Dat
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """For a costly input of a step that reads small inputs once but large ones repeatedly, as to find hot keys."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def hot_keys(rows: DataFrame, keys: Names, identity: Names) -> DataFrame | None:
     """The keys with more than one task's fair share of ``rows``, each with a number of ``_splits``; None if none.
 

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.operators.ordering import along_order
+from dealhouse.operators.skew import materialize_if_large
 
 
 def collapse_runs(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """Merge consecutive states of a key that agree on the ``tracked`` columns, null equalling null.
 
-    ``states`` has one row per key and time, and is read more than once. The result has one row per run: the key,
-    the tracked columns, ``run_number``, ``valid_from``, and, null for the last run, ``valid_to`` and ``next_run``,
-    a struct of the next run's tracked columns.
+    ``states`` has one row per key and time. The result has one row per run: the key, the tracked columns,
+    ``run_number``, ``valid_from``, and, null for the last run, ``valid_to`` and ``next_run``, a struct of the next
+    run's tracked columns.
     """
     values = F.struct(*tracked)
-    compared = along_order(states.select(key, time, *tracked), key, time, values)
+    compared = along_order(materialize_if_large(states.select(key, time, *tracked), "states"), key, time, values)
     openings = compared.where(~values.eqNullSafe(F.col("previous"))).select(key, time, *tracked)
-    return along_order(openings, key, time, F.struct(time, *tracked)).select(
+    return along_order(materialize_if_large(openings, "runs"), key, time, F.struct(time, *tracked)).select(
         key,
         *tracked,
         F.col("position").alias("run_number"),
@@ -39,5 +40,5 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, identi
     # A state has no identity, so it sorts ahead of the events that share its time.
     markers = states.dropna(subset=[key, time]).select(key, time, F.struct(*attributes).alias("_state"))
     timeline = events.withColumn("_event", F.struct(identity)).unionByName(markers, allowMissingColumns=True)
-    carried = along_order(timeline, key, [time, "_event"], "_state")
+    carried = along_order(materialize_if_large(timeline, "timeline"), key, [time, "_event"], "_state")
     return carried.where("_event IS NOT NULL").select(*events.columns, "previous.*")

@@ -1,4 +1,4 @@
-"""The nightly job: load the extracts, rebuild the models, check the result."""
+"""The nightly job, which loads the extracts, rebuilds the models and checks the result, and its single steps."""
 
 import logging
 from collections.abc import Sequence
@@ -7,13 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from dealhouse.functions.numbers import WEIGHTED_TOTAL
+from dealhouse.history.snapshots import Snapshot
 from dealhouse.loading.loader import load_files
 from dealhouse.models.catalog import LAYERS, Catalog
 from dealhouse.operators.frames import union_all
 from dealhouse.quality.checks import run_checks
 from dealhouse.quality.suite import CHECKS
+from dealhouse.session import run_concurrently
 from dealhouse.sources.readers import read_extracts
-from dealhouse.sources.warehouse import AUDIT, Warehouse
+from dealhouse.sources.warehouse import AUDIT, HISTORY, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,12 @@ CONTROL_COLUMNS = {
     "fct_campaign_members": "responded_count",
 }
 
+# The histories that are kept of the warehouse's own models, by name: the model and the rules.
+HISTORIES = {
+    "accounts": ("stg_accounts", Snapshot("account_id", updated_at="last_modified_date")),
+    "contacts": ("stg_contacts", Snapshot("contact_id", check=("account_id", "email", "title", "department"))),
+}
+
 
 def refresh(warehouse: Warehouse, extract_source: str, as_of: date, since: datetime | None = None) -> DataFrame:
     """Run the whole night, on all extracts or those delivered ``since`` some time, and return the check report.
@@ -63,3 +71,13 @@ def build(tables: Catalog, warehouse: Warehouse, layers: Sequence[str] = LAYERS)
         )
         for model in tables.publish_layers(warehouse, layers)
     )
+
+
+def take_snapshots(tables: Catalog, warehouse: Warehouse, now: datetime) -> None:
+    """Record in the :data:`HISTORIES` what has changed since they were last brought up to date."""
+
+    def take(name: str) -> None:
+        model, snapshot = HISTORIES[name]
+        snapshot.take(warehouse.table(HISTORY, name), tables[model], now)
+
+    run_concurrently(warehouse.spark, take, HISTORIES)

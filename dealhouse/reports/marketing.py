@@ -12,7 +12,6 @@ from dealhouse.operators.frames import zero_filled
 from dealhouse.operators.hierarchy import roll_up
 from dealhouse.operators.skew import lookup
 from dealhouse.operators.timelines import as_of_join
-from dealhouse.sources.scratch import checkpoint
 
 
 def campaign_returns(campaigns: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def last_touch_revenue(deals: DataFrame, contacts: DataFrame, members: DataFrame
     )
     won = deals.where("is_won").select("opportunity_id", "account_id", "created_date", "amount")
     return (
-        as_of_join(won, checkpoint(touches), "account_id", "created_date", "opportunity_id")
+        as_of_join(won, touches, "account_id", "created_date", "opportunity_id")
         .groupBy("campaign_id")
         .agg(*named(won_deals="count(*)", account_count="count(DISTINCT account_id)", won_revenue=total("amount")))
     )

@@ -12,7 +12,6 @@ from dealhouse.operators.frames import zero_filled
 from dealhouse.operators.hierarchy import roll_up
 from dealhouse.operators.ordering import rank_per_key
 from dealhouse.operators.skew import lookup
-from dealhouse.sources.scratch import materialize
 
 
 def rep_scores(users: DataFrame, deals: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def rep_scores(users: DataFrame, deals: DataFrame, tasks: DataFrame) -> DataFram
         .join(selling, "user_id", "left")
         .join(working, "user_id", "left")
     )
-    scores = materialize(zero_filled(scores, [*selling.columns, *working.columns]), "scores")
+    scores = zero_filled(scores, [*selling.columns, *working.columns])
     ranked = rank_per_key(scores, "department", "-won_revenue", "user_id", "place")
     return ranked.selectExpr(*scores.columns, "int(place) AS department_rank")
 

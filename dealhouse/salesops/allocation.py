@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from dealhouse.functions.numbers import MONEY, MONEY_TOTAL
 from dealhouse.models.marts import list_prices
 from dealhouse.operators.ordering import along_order
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import lookup, materialize_if_large
 
 LINE_SHARE = Decimal("0.35")
 DEFAULT_PRICE = 10_000
@@ -42,7 +42,7 @@ def allocate_amounts(
     remaining = f"""aggregate(array_repeat(0, int(least(position - 1, {steps_to_nothing}))), amount,
                               (rest, step) -> CAST(rest - round(rest * {share}BD, 2) AS {MONEY}))"""
     return (
-        along_order(lines, "opportunity_id", "line_item_id")
+        along_order(materialize_if_large(lines, "lines"), "opportunity_id", "line_item_id")
         .selectExpr("*", f"{remaining} AS remaining")
         .selectExpr(
             "line_item_id",

@@ -74,7 +74,7 @@ class Table:
         """The current version, or the earlier one with this number."""
         number = number or self._latest_number()
         if not number:
-            raise TableNotFound(self.path)
+            raise TableNotFound(f"there is no table at {self.path}")
         return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{number}.json")))
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -156,7 +156,10 @@ class Table:
         self.replace(self.read(), version.partition_by, version.bookmarks)
 
     def unused_folders(self) -> list[str]:
-        """The data folders of earlier versions and failed writes that the current version does not read."""
+        """The data folders of earlier versions and failed writes that the current version does not read.
+
+        A write that is still running looks like a failed one, so ask while nothing is writing.
+        """
         version = self.version()
         used = [f"{folder}/" for folder in (*version.folders, *version.pending)]
         written = (f"{self.path}/data/{name}" for name in self._files.names_in(f"{self.path}/data"))

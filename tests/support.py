@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -44,12 +45,16 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
     """Same columns, types and rows. Doubles may differ in their last digits, and JSON in its spelling."""
     columns, expected = run_sql(data_dir, sql)
-    assert actual.dtypes == columns
-    found = zip(*(column.to_pylist() for column in actual.toArrow().columns))
+    assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
+    found = list(zip(*(column.to_pylist() for column in actual.toArrow().columns)))
+    if not ordered and not any(data_type.startswith("array") for _, data_type in columns):
+        # Rows that are exactly equal cancel out, which leaves few to sort and compare closely.
+        found, expected = Counter(found), Counter(expected)
+        found, expected = (found - expected).elements(), (expected - found).elements()
     found, expected = (_comparable(side, actual.columns, ordered) for side in (found, expected))
     for found_row, expected_row in zip(found, expected):
-        assert found_row == expected_row or all(map(_same, found_row, expected_row))
-    assert len(found) == len(expected)
+        assert all(map(_same, found_row, expected_row)), f"found {found_row}, expected {expected_row}"
+    assert len(found) == len(expected), f"{len(found) - len(expected):+} rows"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -4,8 +4,8 @@ import pytest
 
 from dealhouse import cli
 from dealhouse.models import marts
-from dealhouse.sources.objects import OPPORTUNITIES
-from dealhouse.sources.warehouse import AUDIT, MARTS, Warehouse
+from dealhouse.sources.objects import ACCOUNTS, OPPORTUNITIES
+from dealhouse.sources.warehouse import AUDIT, HISTORY, MARTS, Warehouse
 from tests.support import extract, rows_of
 
 DEAL = {"Id": "d", "AccountId": "a", "Amount": 80, "Probability": 50, "CloseDate": "2025-05-05", "IsClosed": False}
@@ -37,14 +37,14 @@ def test_a_night_that_is_interrupted_repeated_and_then_finds_bad_data(spark, war
     assert rows_of(quarters, "year_quarter", "total_opportunities", "total_expected_revenue") == [("2025-2", 1, 40)]
 
     (inbox / "opportunities.json").write_text(extract(DEAL | {"Amount": -1}))
-    assert cli.main(night) == 1
+    assert cli.main(night) == cli.BAD_DATA
     assert rows_of(report.read().where("NOT passed"), "check_name") == [("negative_amount",)]
     assert rows_of(facts.read(), "amount") == [(-1,)]
 
 
 def test_a_strict_load_reports_its_stop(spark, warehouse, inbox, caplog):
     (inbox / "users.json").write_text("<html>made-up error page</html>")
-    assert cli.main(["load", warehouse.root, str(inbox), "--strict"]) == 1
+    assert cli.main(["load", warehouse.root, str(inbox), "--strict"]) == cli.BAD_DATA
     assert "users.json" in caplog.text and "unreadable" in caplog.text
 
 
@@ -60,12 +60,37 @@ def test_tables_move_between_warehouses(spark, warehouse, inbox, tmp_path):
     assert rows_of(Warehouse(spark, copy).raw(OPPORTUNITIES).read(), "id", "amount") == [("d", 80)]
 
 
+def test_histories_follow_the_loads(spark, warehouse, tmp_path, capsys):
+    inbox = tmp_path / "deliveries"
+    inbox.mkdir()
+    for month, industry in (("01", "Media"), ("02", "Energy")):
+        account = {"Id": "a", "Industry": industry, "LastModifiedDate": f"2025-{month}-01T00:00:00"}
+        (inbox / "accounts.json").write_text(extract(account))
+        assert cli.main(["load", warehouse.root, str(inbox)]) == cli.main(["snapshot", warehouse.root]) == 0
+    history = warehouse.table(HISTORY, "accounts").read()
+    assert rows_of(history, "month(valid_from)", "industry", "is_current") == [(1, "Media", False), (2, "Energy", True)]
+
+    cli.main(["unused", warehouse.root])
+    raw = warehouse.raw(ACCOUNTS)
+    listed = capsys.readouterr().out.splitlines()
+    assert [folder for folder in listed if folder.startswith(raw.path)] == raw.version(2).folders
+
+
 def test_building_views_stores_nothing(spark, warehouse):
     assert cli.main(["init", warehouse.root]) == cli.main(["build", warehouse.root, "--layer", "staging"]) == 0
     assert {layer for layer, _ in warehouse.stored_tables()} == {"raw"}
     assert spark.table("stg_leads").isEmpty()
 
 
+def test_a_lookup_list_can_be_previewed_once_it_is_loaded(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "regions.csv").write_text("code,name\n007,North\n")
+    preview = ["preview", warehouse.root, "regions"]
+    assert cli.main(preview) == cli.BAD_USAGE
+    assert cli.main(["load-csv", warehouse.root, "regions", str(tmp_path / "regions.csv"), "--type=code=string"]) == 0
+    assert cli.main(preview) == 0
+    assert "007|North" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     lines = capsys.readouterr().out.splitlines()

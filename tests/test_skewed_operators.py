@@ -43,6 +43,13 @@ def test_lookup_equals_a_plain_join(spark, facts, how):
     assert rows_of(lookup(facts, dimension, "key", "id", how)) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_lookup_on_a_composite_key_of_any_type(spark, facts):
+    keys = ["struct(key, 'x' AS kind) AS a", "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS b", "1.50BD AS c"]
+    facts, dimension = facts.selectExpr("id", *keys), spark.range(400).toDF("key").selectExpr("key AS label", *keys)
+    expected = facts.join(dimension, ["a", "b", "c"], "left")
+    assert rows_of(lookup(facts, dimension, ["a", "b", "c"], "id"), "id", "label") == rows_of(expected, "id", "label")
+
+
 def test_hot_keys_are_spread_over_many_tasks(spark, facts):
     dimension = spark.range(500).toDF("key")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
