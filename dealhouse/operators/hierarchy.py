@@ -1,31 +1,43 @@
 """Rolling values up a parent hierarchy of any depth, which may contain loops.
 
-Listing every ancestor of every node is quadratic on a long chain. This uses pointer doubling instead: after k
-passes a node knows its ancestor 2^k steps up (its ``jump``) and the totals of everything less than 2^k steps
-below it. There is never more than one row per node, and a depth of d takes about log2(d) passes.
+Listing every ancestor of every node is quadratic on a long chain. This uses pointer doubling instead, so there is
+never more than one row per node, and a depth of d takes about log2(d) passes. After k passes a node's row has:
+
+- ``jump``: its ancestor 2^k steps up, null if its chain ends sooner;
+- ``top`` and ``steps``: the farthest ancestor seen, and how far up that is;
+- ``least_seen``: the least node on the way there, which gives every loop a name;
+- the measures, summed over everything less than 2^k steps below it;
+- ``is_target``: whether any node jumped to it in the last pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 
 from dealhouse.functions.columns import named
 from dealhouse.operators.frames import union_all
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import lookup, materialize_if_large
 from dealhouse.sources.scratch import materialize
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> DataFrame:
     """Per node its ``root`` and ``depth``, and each measure summed over itself and all nodes below it.
 
-    ``key`` is unique and measures are not null. A node whose parent is null or unknown is a root. Root and depth
-    are null for a node whose chain runs into a loop. A node on a loop has every node that reaches the loop below it.
+    ``key`` is unique, and the measures are not null and wide enough for their totals. A node whose parent is null
+    or unknown is a root. Root and depth are null for a node whose chain runs into a loop. A node on a loop has every
+    node that reaches the loop below it.
     """
-    types = dict(nodes.dtypes)
-    sums = {name: f"try_cast(try_sum({name}) AS {types[name]})" for name in measures}
+    types = dict(nodes.select(*measures).dtypes)
     own = materialize(nodes.selectExpr(f"{key} AS node", f"{parent} AS jump", *measures), "hierarchy")
-    known = own.selectExpr("node AS jump", "true AS has_parent")
-    active = lookup(own, known, "jump", "node").selectExpr(
+    rooted, unrooted = _double_until_settled(_first_step(own, measures), types)
+    result = rooted.selectExpr("node", "top AS root", "int(steps) AS depth", *measures)
+    if unrooted is not None:
+        result = result.unionByName(_close_loops(unrooted, own, types), allowMissingColumns=True)
+    return result.withColumnRenamed("node", key)
+
+
+def _first_step(own: DataFrame, measures: Sequence[str]) -> DataFrame:
+    state = lookup(own, own.selectExpr("node AS jump", "true AS has_parent"), "jump", "node").selectExpr(
         "node",
         "IF(has_parent, jump, NULL) AS jump",
         "IF(has_parent, jump, node) AS top",
@@ -33,55 +45,56 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
         "node AS least_seen",
         *measures,
     )
+    return materialize_if_large(state, "hierarchy")
 
-    settled, targets = [], None
+
+def _double_until_settled(active: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, DataFrame | None]:
+    """The final rows of the nodes with a root, and of those without, if there are any."""
+    counters = named(targets="count_if(is_target)", renamed="count_if(saw_lesser)", jumping="count(jump)")
+    retired, earlier_targets = [], None
     while True:
-        progress = Observation()
-        counters = named(targets="count_if(is_target)", relabelled="count_if(is_relabelled)", jumping="count(jump)")
-        state = materialize(_double(active, sums).observe(progress, *counters), "hierarchy")
+        observation = Observation()
+        state = materialize(_double(active, types).observe(observation, *counters), "hierarchy")
+        counts = observation.get
+        # Once the targets stop dwindling, only loops are jumped to; each is known once all agree on its least node.
+        if not counts["jumping"] or (counts["targets"] == earlier_targets and not counts["renamed"]):
+            rooted = union_all([*retired, state.where("jump IS NULL")])
+            return rooted, state.where("jump IS NOT NULL") if counts["jumping"] else None
         # A node that has found its root and that nothing jumps to is never needed again.
-        settled.append(state.where("jump IS NULL AND NOT is_target"))
-        active = state.where("jump IS NOT NULL OR is_target")
-        # Once the targets stop dwindling, only loops are jumped to, and each loop settles on its least node.
-        only_loops_left = progress.get["targets"] == targets and not progress.get["relabelled"]
-        if only_loops_left or not progress.get["jumping"]:
-            break
-        targets = progress.get["targets"]
-
-    rooted = union_all([*settled, active.where("jump IS NULL")])
-    result = rooted.selectExpr("node", "top AS root", "int(steps) AS depth", *measures)
-    if progress.get["jumping"]:
-        result = result.unionByName(_close_loops(active.where("jump IS NOT NULL"), own, sums), allowMissingColumns=True)
-    return result.withColumnRenamed("node", key)
+        retired.append(state.where("jump IS NULL AND NOT is_target"))
+        active, earlier_targets = state.where("jump IS NOT NULL OR is_target").drop("is_target"), counts["targets"]
 
 
-def _double(state: DataFrame, sums: dict[str, str]) -> DataFrame:
+def _double(state: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Every node hands its totals to its jump, and takes over that node's jump."""
-    received = state.where("jump IS NOT NULL").groupBy(*named(node="jump"))
-    received = received.agg(*named(is_target="true", **{f"received_{name}": total for name, total in sums.items()}))
+    handed_up = state.where("jump IS NOT NULL").groupBy(*named(node="jump")).agg(*_sums(types, prefix="received_"))
     ahead = state.selectExpr("node AS jump", "struct(jump, top, steps, least_seen) AS ahead")
-    types = dict(state.dtypes)
+    # Totals that travel around a loop grow without meaning and are discarded, so they may overflow.
+    totals = (f"try_cast(try_add({name}, coalesce(received_{name}, 0)) AS {types[name]}) AS {name}" for name in types)
     return (
-        lookup(state.drop("is_target"), ahead, "jump", "node")
-        .join(received, "node", "left")
+        lookup(state, ahead, "jump", "node")
+        .join(handed_up.selectExpr("*", "true AS is_target"), "node", "left")
         .selectExpr(
             "node",
             "ahead.jump",
             "coalesce(ahead.top, top) AS top",
             "steps + coalesce(ahead.steps, 0) AS steps",
             "least(least_seen, ahead.least_seen) AS least_seen",
-            # Totals that travel around a loop grow without meaning and are discarded, so they may overflow.
-            *(f"try_cast(try_add({name}, coalesce(received_{name}, 0)) AS {types[name]}) AS {name}" for name in sums),
+            *totals,
             "coalesce(is_target, false) AS is_target",
-            "coalesce(ahead.least_seen < least_seen, false) AS is_relabelled",
+            "coalesce(ahead.least_seen < least_seen, false) AS saw_lesser",
         )
     )
 
 
-def _close_loops(unrooted: DataFrame, own: DataFrame, sums: dict[str, str]) -> DataFrame:
+def _close_loops(unrooted: DataFrame, own: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Totals of the nodes without a root. Those hanging off a loop have theirs; those on it get the loop's."""
     on_loop = unrooted.where("is_target").selectExpr("node", "least_seen AS loop")
     members = lookup(unrooted.select("node", "jump"), on_loop.withColumnRenamed("node", "jump"), "jump", "node")
-    totals = members.join(own.drop("jump"), "node").groupBy("loop").agg(*named(**sums))
-    hanging = unrooted.where("NOT is_target").select("node", *sums)
+    totals = members.join(own.drop("jump"), "node").groupBy("loop").agg(*_sums(types))
+    hanging = unrooted.where("NOT is_target").select("node", *types)
     return lookup(on_loop, totals, "loop", "node").drop("loop").unionByName(hanging)
+
+
+def _sums(types: Mapping[str, str], prefix: str = "") -> list[Column]:
+    return named(**{prefix + name: f"try_cast(try_sum({name}) AS {data_type})" for name, data_type in types.items()})

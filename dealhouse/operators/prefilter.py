@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import Names, as_names, named, sql_names
-from dealhouse.operators.skew import is_small
+from dealhouse.operators.skew import is_small, join_null_safe, will_be_broadcast
 
 WORDS = 2**21
 
@@ -26,7 +26,13 @@ def mark_possible_matches(rows: DataFrame, batch: DataFrame, keys: Names, flag:
 
 
 def split_by_batch(rows: DataFrame, batch: DataFrame, keys: Names) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is certainly not in ``batch``, and all the others."""
+    """The rows whose key is certainly not in ``batch``, and all the others.
+
+    A batch whose keys Spark will broadcast as they are needs no bitmap.
+    """
+    listed = batch.select(*as_names(keys))
+    if will_be_broadcast(listed):
+        return join_null_safe(rows, listed, keys, "left_anti"), join_null_safe(rows, listed, keys, "left_semi")
     marked = mark_possible_matches(rows, batch, keys, "_may_match")
     return marked.where("NOT _may_match").drop("_may_match"), marked.where("_may_match").drop("_may_match")
 
