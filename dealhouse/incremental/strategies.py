@@ -18,8 +18,7 @@ from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.schemas import compare_schemas, conform, reconcile_schemas
 from dealhouse.operators.skew import is_small
-from dealhouse.sources.parquet import write_parquet
-from dealhouse.sources.scratch import temporary_folder
+from dealhouse.sources.scratch import materialized
 from dealhouse.sources.tables import Table
 
 
@@ -163,10 +162,8 @@ def merge_slices(
         raise ValueError("merging by time slice needs a key")
     chosen = changes.where(f"`{slice_by}` BETWEEN DATE '{first}' AND DATE '{last}'")
     winners = conform(latest_per_key(chosen, [slice_by, *keys], order), table.version().columns)
-    with temporary_folder(table.spark, "slices") as folder:
-        # Cutting all slices in one pass lets each merge read just its own.
-        write_parquet(winners, f"{folder}/rows", slice_by)
-        slices = table.spark.read.schema(winners.schema).parquet(f"{folder}/rows")
+    # Cutting all slices in one pass lets each merge read just its own.
+    with materialized(winners, "slices", partition_by=slice_by) as slices:
         for (day,) in sorted(slices.select(slice_by).distinct().collect()):
             rows = slices.where(F.col(slice_by) == day)
             table.upsert(rows, keys, order=slice_by, bookmarks={"merged_slice": day.isoformat()})

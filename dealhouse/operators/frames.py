@@ -1,7 +1,6 @@
 """Building and combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,13 @@ from pyspark.sql.types import NumericType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more frames, matched by column name.
+
+    Spark analyses both sides of every union anew, so many frames are combined by halves, not one by one.
+    """
+    frames = list(frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if half else frames[0]
 
 
 def zero_filled(rows: DataFrame, names: Iterable[str]) -> DataFrame:

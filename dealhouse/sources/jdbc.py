@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.dealhouse.jdbc."
 
 # An extra column that spreads rows evenly over this many values, for reading the table back in parallel.
 _SLICE = "read_slice"
 _SLICES = 1024
 
+# JDBC passes timestamps through the JVM's time zone, which loses an hour a year to daylight saving.
+# Unless that zone is UTC, each timestamp also travels as text, in a column with this suffix.
+_AS_TEXT = "_as_text"
+
 
 class IncompleteTransfer(RuntimeError):
     """The database table does not hold as many rows as were sent."""
@@ -49,7 +56,7 @@ class Database:
         Each task commits by itself, so one that is lost just after its commit inserts its rows again when retried.
         The row count shows that, and the table is then written anew.
         """
-        sliced = rows.selectExpr("*", f"int(pmod(xxhash64(`{key}`), {_SLICES})) AS {_SLICE}")
+        sliced = rows.selectExpr("*", f"int(pmod(xxhash64(`{key}`), {_SLICES})) AS {_SLICE}", *_timestamp_texts(rows))
         writer = sliced.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         expected = rows.count()
         for _ in range(attempts):
@@ -71,8 +78,23 @@ class Database:
             fetchsize=self.batch_size,
             preferTimestampNTZ=True,
         )
-        return reader.jdbc(self.url, table, properties=dict(self.options)).drop(_SLICE)
+        rows = reader.jdbc(self.url, table, properties=dict(self.options))
+        texts = {name: name + _AS_TEXT for name in _timestamp_columns(rows) if name + _AS_TEXT in rows.columns}
+        exact = rows.withColumns({name: rows[text].cast("timestamp_ntz") for name, text in texts.items()})
+        return exact.drop(_SLICE, *texts.values())
 
     def _row_count(self, spark: SparkSession, table: str) -> int:
         query = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
         return spark.read.jdbc(self.url, query, properties=dict(self.options)).first()[0]
+
+
+def _timestamp_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type == "timestamp_ntz"]
+
+
+def _timestamp_texts(rows: DataFrame) -> list[str]:
+    zone, columns = rows.sparkSession._jvm.java.util.TimeZone.getDefault(), _timestamp_columns(rows)
+    if not columns or not (zone.getRawOffset() or zone.observesDaylightTime()):
+        return []
+    log.warning("other readers may see timestamps shifted to %s; run Spark with -Duser.timezone=UTC", zone.getID())
+    return [f"string(`{name}`) AS `{name}{_AS_TEXT}`" for name in columns]

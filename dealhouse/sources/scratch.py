@@ -37,15 +37,6 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return Files(spark, parent).temporary_folder(parent, label)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for one ``with`` block. What an executor loses is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, for a result that is read again as a whole."""
     shared_folder(rows.sparkSession)
@@ -54,7 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, as Parquet: later steps can skip columns and Spark knows the true size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """:func:`materialize` for one ``with`` block, so that a job which runs for weeks leaves nothing behind."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _write_and_read(rows, folder, partition_by)
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows", partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -15,7 +15,7 @@ from dealhouse.functions.numbers import total
 from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.prefilter import narrow_to_batch
 from dealhouse.operators.skew import join_null_safe
-from dealhouse.sources.scratch import cached
+from dealhouse.sources.scratch import materialized
 from dealhouse.sources.tables import Table
 from dealhouse.streaming.sinks import start_stream
 
@@ -46,8 +46,10 @@ class OpenDealTotals:
         The totals are written first, together with the batch number, and the states second. After a stop between
         the two, the repeated batch finds its number and writes only the states.
         """
-        latest = latest_per_key(_as_states(changes), "id", "recency")
-        with cached(latest), cached(self._moves(latest)) as moves:
+        with (
+            materialized(latest_per_key(_as_states(changes), "id", "recency"), "changes") as latest,
+            materialized(self._moves(latest), "moves") as moves,
+        ):
             if self.totals.version().bookmarks["batch"] < batch_number:
                 difference = _sum_up(_contributions(moves, "state", 1).union(_contributions(moves, "old_state", -1)))
                 affected = join_null_safe(self.totals.read(), difference.select(*_GROUP), _GROUP, "left_semi")

@@ -63,6 +63,18 @@ def test_writing_to_the_database_twice_leaves_each_row_once(spark):
     assert rows_of(database.read(spark, "things", split_by=("n", 10, 90))) == rows_of(rows)
 
 
+def test_every_hour_of_the_year_survives_a_jvm_with_daylight_saving(spark):
+    hours = spark.range(366 * 24).selectExpr("id", "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01 00:30:00.5') AS t")
+    zones, database = spark._jvm.java.util.TimeZone, Database.from_session(spark)
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.write(hours, "hours", key="id")
+        assert rows_of(database.read(spark, "hours")) == rows_of(hours)
+    finally:
+        zones.setDefault(own_zone)
+
+
 def test_a_transfer_with_doubled_rows_is_repeated_then_given_up(spark, monkeypatch):
     counts = iter([4, 3, 4, 4])
     monkeypatch.setattr(Database, "_row_count", lambda *_: next(counts))
