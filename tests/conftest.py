@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from dealhouse.session import create_session
+from dealhouse.session import create_session, settings
 from dealhouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
-from tests.support import sample_data, settings
+from tests.support import sample_data
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,7 @@ import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -99,19 +98,6 @@ def write_data_dir(folder: Path, tables: Mapping[str, Sequence[Mapping]], files:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for one block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _raw_schema(crm_object: CrmObject) -> StructType:
     stored = StructType.fromDDL(crm_object.schema)
     return StructType([stored[name] for name in crm_object.table_columns])

@@ -7,10 +7,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from dealhouse.loading.audit import source_records
+from dealhouse.session import settings
 from dealhouse.sources.extracts import accepted_rows, inspect_files, source_field
 from dealhouse.sources.objects import OPPORTUNITIES
 from dealhouse.sources.readers import read_deliveries
-from tests.support import extract, files_frame, rows_of, settings
+from tests.support import extract, files_frame, rows_of
 
 NOON = datetime(2025, 2, 1, 12)
 

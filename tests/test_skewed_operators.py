@@ -10,7 +10,8 @@ from dealhouse.operators.ordering import along_order, latest_per_key, number_row
 from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.skew import hot_keys, lookup
 from dealhouse.operators.timelines import as_of_join, collapse_runs
-from tests.support import rows_of, settings
+from dealhouse.session import settings
+from tests.support import rows_of
 
 ROWS = 12_000
 
