@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from dealhouse.loading.loader import load_files
 from dealhouse.models.catalog import Catalog
 from dealhouse.models.intermediate import enhance_opportunities
-from dealhouse.operators.prefilter import mark_possible_matches
+from dealhouse.operators.skew import lookup
 from dealhouse.sources.objects import ACCOUNTS, OPPORTUNITIES, USERS
-from dealhouse.sources.scratch import materialize
-from dealhouse.sources.tables import Table
+from dealhouse.sources.scratch import materialize, materialized
+from dealhouse.sources.tables import Table, key_buckets
 from dealhouse.sources.warehouse import MARTS, Warehouse
 
 SOURCES = (OPPORTUNITIES, ACCOUNTS, USERS)
@@ -40,7 +40,7 @@ def update_deal_facts(warehouse: Warehouse) -> DataFrame:
     """Bring the enriched deals in line with the raw tables, and return them.
 
     The table remembers which version of each raw table it reflects. Only deals that have changed since, or whose
-    account or owner has, are recomputed and written. A run that finds nothing new writes nothing.
+    account or owner has, are recomputed. A run that finds nothing new writes nothing.
     """
     table = deal_facts_table(warehouse)
     versions = {source.name: warehouse.raw(source).version().number for source in SOURCES}
@@ -54,8 +54,9 @@ def update_deal_facts(warehouse: Warehouse) -> DataFrame:
         deals = materialize(_touched(deals, tables, reflected), "touched")
     enriched = enhance_opportunities(deals, tables["stg_accounts"], tables["stg_users"], tables.as_of).select(*COLUMNS)
     if not reflected:
-        return table.replace(enriched, bookmarks=versions)
-    table.upsert(enriched, "opportunity_id", bookmarks=versions)
+        return table.replace(enriched, key_buckets("account_id"), versions)
+    with materialized(enriched, "enriched") as batch:
+        table.upsert(batch, "opportunity_id", bookmarks=versions)
     return table.read()
 
 
@@ -66,9 +67,12 @@ def load_and_update(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def _touched(deals: DataFrame, tables: Catalog, since: Mapping[str, int]) -> DataFrame:
-    """The deals that a change reaches, found in one scan. The odd deal that is picked needlessly comes out the same."""
+    """Exactly the deals that a change reaches. They are found on their three link columns alone."""
+    links = deals.select(*_LINKS.values())
     for source in SOURCES:
         link = _LINKS[source.name]
-        changed = tables[source.table_name].where(f"load_number > {since[source.name]}").selectExpr(f"id AS {link}")
-        deals = mark_possible_matches(deals, changed, link, f"_{source.name}")
-    return deals.where(" OR ".join(f"_{source.name}" for source in SOURCES))
+        changed = tables[source.table_name].where(f"load_number > {since[source.name]}")
+        ids = materialize(changed.selectExpr(f"id AS {link}", f"true AS by_{source.name}"), "changed")
+        links = lookup(links, ids, link, "opportunity_id")
+    reached = links.where(" OR ".join(f"by_{source.name}" for source in SOURCES))
+    return deals.join(reached, "opportunity_id", "left_semi")

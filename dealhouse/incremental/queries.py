@@ -11,13 +11,21 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealhouse.functions.dates import period_start, wall_time
+from dealhouse.functions.dates import wall_time
 from dealhouse.incremental import deal_facts
 from dealhouse.incremental.strategies import DeleteInsert, Merge, OverwritePartitions, apply_batch, merge_slices
 from dealhouse.loading.states import current_rows, delivered_rows, known_states
 from dealhouse.operators.merging import classify_changes
 from dealhouse.periods import QUARTER_CLOSES
-from dealhouse.sources.objects import CAMPAIGN_MEMBERS, CONTACTS, LEADS, OPPORTUNITY_LINE_ITEMS, TASKS, CrmObject
+from dealhouse.sources.objects import (
+    CAMPAIGN_MEMBERS,
+    CONTACTS,
+    LEADS,
+    LOAD_MONTH,
+    OPPORTUNITY_LINE_ITEMS,
+    TASKS,
+    CrmObject,
+)
 from dealhouse.sources.readers import read_deliveries, read_raw, table_path
 from dealhouse.sources.scratch import checkpoint
 from dealhouse.sources.tables import Table
@@ -67,10 +75,11 @@ def microbatch_memberships(
 ) -> DataFrame:
     """Merge membership changes month by month of their modification time. ``first_month`` resumes a failed run."""
     columns = ["id", "campaign_id", "lead_id", "contact_id", "status", "has_responded", "last_modified_date"]
-    changes = delivered_rows(spark, data_dir, CAMPAIGN_MEMBERS).select(
-        *columns, period_start("last_modified_date", "month").alias("slice_month"), "load_order"
-    )
-    table = _starting_from_raw(changes.drop("load_order"), data_dir, warehouse_dir, "memberships", CAMPAIGN_MEMBERS)
+    month = "trunc(last_modified_date, 'month')"
+    delivered = delivered_rows(spark, data_dir, CAMPAIGN_MEMBERS)
+    changes = delivered.selectExpr(*columns, f"{month} AS slice_month", "load_order")
+    stored = changes.drop("load_order")
+    table = _starting_from_raw(stored, data_dir, warehouse_dir, "memberships", CAMPAIGN_MEMBERS, month)
     return merge_slices(table, changes, "id", "slice_month", ["last_modified_date", "load_order"], first_month)
 
 
@@ -99,8 +108,8 @@ def changed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _starting_from_raw(
-    batch: DataFrame, data_dir: str, warehouse_dir: str | None, name: str, crm_object: CrmObject
+    batch: DataFrame, data_dir: str, warehouse_dir: str | None, name: str, source: CrmObject, month: str = LOAD_MONTH
 ) -> Table:
     table = Warehouse.open(batch.sparkSession, warehouse_dir).table(MARTS, name)
-    table.create(batch.schema, existing_files=table_path(data_dir, crm_object.table_name))
+    table.create(batch.schema, existing_files=table_path(data_dir, source.table_name), partition_by=month)
     return table

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
@@ -15,9 +15,7 @@ from dealhouse.functions.columns import Names, as_names
 from dealhouse.functions.dates import wall_time
 from dealhouse.operators import merging
 from dealhouse.operators.ordering import latest_per_key
-from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.schemas import compare_schemas, conform, reconcile_schemas
-from dealhouse.operators.skew import is_small
 from dealhouse.sources.scratch import materialized
 from dealhouse.sources.tables import Table
 
@@ -30,7 +28,7 @@ class Strategy(ABC):
         """The rows of the table after the batch."""
 
     def apply_in_place(self, table: Table, batch: DataFrame) -> bool:
-        """Apply the batch without rewriting the stored rows if this strategy can. Returns whether it did."""
+        """Apply the batch without rewriting the whole table if this strategy can. Returns whether it did."""
         return False
 
     def without(self, columns: Sequence[str]) -> Strategy:
@@ -58,8 +56,10 @@ class DeleteInsert(Strategy):
     condition: str = "true"
 
     def combine(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        change = partial(merging.delete_insert, batch=batch, **asdict(self))
-        return _change_concerned_rows(change, target, batch, self.keys)
+        return merging.delete_insert(target, batch, **asdict(self))
+
+    def apply_in_place(self, table: Table, batch: DataFrame) -> bool:
+        return _rewrite_by_key(self, table, batch, self.keys, self.condition)
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,10 @@ class Merge(Strategy):
     condition: str | None = None
 
     def combine(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        change = partial(merging.merge, batch=batch, **asdict(self))
-        return _change_concerned_rows(change, target, batch, self.keys)
+        return merging.merge(target, batch, **asdict(self))
+
+    def apply_in_place(self, table: Table, batch: DataFrame) -> bool:
+        return _rewrite_by_key(self, table, batch, self.keys)
 
     def without(self, columns: Sequence[str]) -> Strategy:
         if self.update is None:
@@ -108,7 +110,7 @@ def default_strategy(keys: Names = ()) -> Strategy:
 def apply_batch(
     table: Table,
     batch: DataFrame,
-    strategy: Strategy,
+    strategy: Strategy | Names = (),
     on_schema_change: str = "ignore",
     full_refresh: bool = False,
     partition_by: str | None = None,
@@ -116,11 +118,12 @@ def apply_batch(
     """Apply one batch as a single change, and return the stored rows.
 
     On the first run or a full refresh the batch becomes the table, partitioned by ``partition_by``.
-    ``on_schema_change`` is a policy of :func:`reconcile_schemas`.
+    ``on_schema_change`` is a policy of :func:`reconcile_schemas`. In place of a ``strategy``, the table's key columns
+    choose the :func:`default_strategy`.
     """
     if full_refresh or not table.exists():
         return table.replace(batch, partition_by)
-    version = table.version()
+    version, strategy = table.version(), strategy if isinstance(strategy, Strategy) else default_strategy(strategy)
     schema = reconcile_schemas(version.columns, batch.schema, on_schema_change)
     strategy = strategy.without(compare_schemas(schema, batch.schema).removed)
     difference, batch = compare_schemas(version.columns, schema), conform(batch, schema)
@@ -170,11 +173,9 @@ def merge_slices(
     return table.read()
 
 
-def _change_concerned_rows(
-    change: Callable[[DataFrame], DataFrame], target: DataFrame, batch: DataFrame, keys: Names
-) -> DataFrame:
-    """Apply a keyed change. If the batch is too large to broadcast, the rows that it cannot concern skip the join."""
-    if not keys or is_small(batch):
-        return change(target)
-    untouched, concerned = split_by_batch(target, batch, keys)
-    return untouched.unionByName(change(concerned))
+def _rewrite_by_key(strategy: Strategy, table: Table, batch: DataFrame, keys: Names, condition: str = "true") -> bool:
+    """Apply a keyed strategy to the partitions that hold the batch's keys, unless the batch brings new columns."""
+    if not keys or batch.columns != table.version().columns.names:
+        return False
+    table.rewrite(batch.select(*as_names(keys)).dropna(), partial(strategy.combine, batch=batch), condition)
+    return True

@@ -16,9 +16,7 @@ from dealhouse.functions.columns import named
 from dealhouse.functions.dates import wall_time
 from dealhouse.loading.audit import VERDICT_COLUMNS, file_verdicts, quarantine
 from dealhouse.operators.frames import union_all
-from dealhouse.operators.merging import upsert
-from dealhouse.operators.prefilter import narrow_to_batch
-from dealhouse.operators.skew import is_small, materialize_if_large
+from dealhouse.operators.skew import is_small
 from dealhouse.session import run_concurrently
 from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, files_of, inspect_files, typed_rows
 from dealhouse.sources.files import Files
@@ -122,9 +120,8 @@ def raw_row_origins(warehouse: Warehouse) -> DataFrame:
 
 def load_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Whether each row was ``inserted``, ``updated`` or ``kept`` between two :func:`raw_row_origins`."""
-    after = materialize_if_large(after, "origins")
     keys, loaded = ["object_name", "id"], after.where("load_order.file_id IS NOT NULL")
-    earlier = narrow_to_batch(before, loaded, keys).selectExpr(*keys, "load_order AS earlier_order", "true AS existed")
+    earlier = before.selectExpr(*keys, "load_order AS earlier_order", "true AS existed")
     columns = [*keys, "loaded_at", "load_order.file_id AS source_file_id"]
     outcome = "CASE WHEN existed IS NULL THEN 'inserted' WHEN load_order = earlier_order THEN 'kept' ELSE 'updated' END"
     never_loaded = after.where("load_order.file_id IS NULL").selectExpr(*columns, "'kept' AS outcome")
@@ -133,13 +130,9 @@ def load_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _upsert_records(warehouse: Warehouse, crm_object: CrmObject, records: DataFrame) -> None:
     table = warehouse.raw(crm_object)
-    stored, rows = table.read(), typed_rows(records, crm_object, load_number=table.version().number + 1)
+    rows = typed_rows(records, crm_object, load_number=table.version().number + 1)
     # A record that is loaded again ties with its own stored row, which then stays.
-    order = ["load_order", "-load_number"]
-    if is_small(stored):
-        table.replace(upsert(stored, rows, "id", order))
-    else:
-        table.upsert(rows, "id", order)
+    table.upsert(rows, "id", ["load_order", "-load_number"])
 
 
 def _route(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:

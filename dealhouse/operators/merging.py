@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.columns import ColumnLike, Names, all_of, as_column, as_names, named
 from dealhouse.functions.hashing import row_checksum
 from dealhouse.operators.ordering import latest_per_key
-from dealhouse.operators.prefilter import split_by_batch
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import join_null_safe, lookup
 
 
 class KeyViolation(ValueError):
@@ -29,13 +28,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ())
     """Replace whole rows by key and insert new keys. ``target`` has one row per key; null is a key like any other.
 
     With an ``order``, each key keeps its row with the greatest order, on whichever side that is, so batches may
-    repeat keys and may come twice or out of turn. Without one, a batch that repeats a key is refused. Only the
-    target rows that the batch may concern are shuffled.
+    repeat keys and may come twice or out of turn. Without one, a batch that repeats a key is refused.
     """
-    order = as_names(order)
+    order, mentioned = as_names(order), batch.select(*as_names(keys)).distinct()
+    untouched = join_null_safe(target, mentioned, keys, "left_anti")
     if not order:
         require_unique_keys(batch, keys, allow_null=True)
-    untouched, concerned = split_by_batch(target, batch, keys)
+        return untouched.unionByName(batch)
+    concerned = join_null_safe(target, mentioned, keys, "left_semi")
     rivals = concerned.selectExpr("*", "false AS _is_new").unionByName(batch.selectExpr("*", "true AS _is_new"))
     return untouched.unionByName(latest_per_key(rivals, keys, [*order, "_is_new"]).drop("_is_new"))
 

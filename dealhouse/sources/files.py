@@ -25,10 +25,6 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in everything below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
         if not self.exists(folder):

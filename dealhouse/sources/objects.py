@@ -10,6 +10,9 @@ TEXT, INT, BOOLEAN, DATE, TIMESTAMP = "string", "int", "boolean", "date", "times
 # Where a record stands among all deliveries. Structs compare field by field, so the greatest one is the latest.
 LOAD_ORDER = "struct<delivered_at:timestamp_ntz,file_name:string,file_id:bigint,position:int>"
 
+# How loaded tables are partitioned. Rows that have long been at rest then lie apart from those that still change.
+LOAD_MONTH = "trunc(loaded_at, 'month')"
+
 
 def field_name(column: str) -> str:
     """The extract field that feeds a column: ``product2_id`` comes from ``Product2Id``."""

@@ -4,53 +4,60 @@ Plain Parquet has no transactions, and Spark cannot overwrite a folder that it i
 a new folder, and only when it has succeeded does a small version file say which folders now make up the table.
 A failed job leaves the table as it was, and readers keep the version they started with. Nothing is ever deleted;
 :meth:`Table.unused_folders` tells a retention job what it may remove. A table has one writer at a time.
+
+Changes are merged when they are written, at every size, so reading a table is one plain Parquet scan.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names
+from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names, sql_names
 from dealhouse.operators import merging
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.schemas import conform, reconcile_schemas
+from dealhouse.operators.skew import join_null_safe
 from dealhouse.sources.files import Files
 from dealhouse.sources.parquet import write_parquet
 
-# Upserted batches wait beside the table and are merged when it is read. The table is rewritten once they are larger
-# than both this share of it and this many bytes. Until then they are gathered into one folder whenever they are many.
-MAX_PENDING_SHARE = 0.2
-MIN_PENDING_BYTES = 2**27
-MAX_PENDING_FOLDERS = 24
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What the folders are called when a table is partitioned by an expression.
+_DERIVED_PARTITION = "partition_value"
 
 Bookmarks = Mapping[str, str | int]
 
 
+def key_buckets(keys: Names, buckets: int = 8) -> str:
+    """A partitioning for tables without a time: a change to few keys then rewrites few of the ``buckets``."""
+    return f"pmod(xxhash64({sql_names(as_names(keys))}), {buckets})"
+
+
 class TableNotFound(LookupError):
     """Nothing has been published under this name."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``bookmarks`` lets a job record its progress together with the rows."""
+    """What a table consists of. ``bookmarks`` lets a job record its progress together with the rows.
+
+    ``partition_by`` is a column, or a SQL expression such as ``trunc(loaded_at, 'month')``.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: Sequence[str] = ()
     partition_by: str | None = None
-    pending: Sequence[str] = ()
-    keys: Sequence[str] = ()
-    order: Sequence[str] = ()
     view_of: str | None = None
     bookmarks: Bookmarks = field(default_factory=dict)
 
@@ -80,22 +87,21 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current or the numbered version. Later writes don't affect the returned DataFrame."""
         version = self.version(number)
-        if version.view_of:
-            return Table(self.spark, version.view_of).read()
-        schema = version.columns
-        reader = self.spark.read.schema(schema)
-        if version.partition_by and version.folders:
-            stored = reader.option("basePath", f"{self.path}/data").parquet(*version.folders).select(*schema.names)
-        else:
-            stored = reader.parquet(*version.folders)
-        return self._with_pending(stored, version) if version.pending else stored
-
-    def create(self, schema: str | StructType, existing_files: str | None = None) -> None:
-        """Start the table empty, or on Parquet files that stay where they are. Does nothing if it exists."""
+        return Table(self.spark, version.view_of).read() if version.view_of else self._scan(version, version.folders)
+
+    def create(
+        self, schema: str | StructType, existing_files: str | None = None, partition_by: str | None = None
+    ) -> None:
+        """Start the table empty, or on Parquet files that stay where they are. Does nothing if it exists.
+
+        Existing files count as one partition, whose rows are laid out by ``partition_by`` when one of them changes.
+        """
         if not self.exists():
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            if existing_files and partition_by in struct.names:
+                raise ValueError("a table on existing files can only be partitioned by an expression")
             folders = [Files(self.spark, existing_files).absolute(existing_files)] if existing_files else []
-            self._commit(Version(schema=struct.jsonValue(), folders=folders))
+            self._commit(Version(schema=struct.jsonValue(), folders=folders, partition_by=partition_by))
 
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, bookmarks: Bookmarks | None = None
@@ -121,62 +127,88 @@ class Table:
         ``replacing`` is a condition on the partition column; the partitions that meet it leave the table in the
         same change.
         """
-        self.compact()
-        version = self.version()
+        version = self._own_version()
         schema = reconcile_schemas(version.columns, rows.schema, "append_new_columns")
         kept = version.folders if replacing is None else self._partitions_not_meeting(replacing, version)
         added = self._write(conform(rows, schema), version.partition_by)
         self._commit(replace(version, schema=schema.jsonValue(), folders=[*kept, *added]), bookmarks)
 
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        condition: ColumnLike = "true",
+        bookmarks: Bookmarks | None = None,
+    ) -> None:
+        """Replace the partitions in which a row has one of the ``keys`` and meets ``condition``.
+
+        ``change`` takes the rows of those partitions and returns what is stored in their place. Other partitions keep
+        their files, and only their key columns are read.
+        """
+        version = self._own_version()
+        touched = self._partitions_holding(keys, condition, version)
+        added = self._write(conform(change(self._scan(version, sorted(touched))), version.columns), version.partition_by)
+        kept = [folder for folder in version.folders if folder not in touched]
+        self._commit(replace(version, folders=[*kept, *added]), bookmarks)
+
     def upsert(self, batch: DataFrame, keys: Names, order: Names = (), bookmarks: Bookmarks | None = None) -> None:
-        """Replace or insert one row per key, writing only the batch, not the table.
+        """Replace or insert one row per key, rewriting the partitions that hold those keys. The batch is read twice.
 
         With an ``order``, each key keeps its row with the greatest one. Without, the batch must not repeat a key.
         """
-        keys, order = as_names(keys), as_names(order)
-        version = self.version()
-        if version.view_of or (version.pending and (version.keys, version.order) != (keys, order)):
-            self.compact()
-            version = self.version()
-        stamped = conform(batch, version.columns).selectExpr("*", f"{version.number}L AS _batch")
-        pending = [*version.pending, *self._write(stamped)]
-        if len(pending) > MAX_PENDING_FOLDERS:
-            pending = self._write(self.spark.read.schema(stamped.schema).parquet(*pending).hint("rebalance"))
-        self._commit(replace(version, pending=pending, keys=keys, order=order), bookmarks)
-        if self._bytes(pending) > max(MIN_PENDING_BYTES, MAX_PENDING_SHARE * self._bytes(version.folders)):
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as plain files of its own, if it has pending batches or is a view."""
-        version = self.version()
-        if version.view_of:
-            version = Table(self.spark, version.view_of).version()
-        elif not version.pending:
-            return
-        self.replace(self.read(), version.partition_by, version.bookmarks)
+        batch = conform(batch, self.version().columns)
+        change = partial(merging.upsert, batch=batch, keys=keys, order=order)
+        self.rewrite(batch.select(*as_names(keys)), change, bookmarks=bookmarks)
+
+    def mark(self, bookmarks: Bookmarks) -> None:
+        """Record progress without changing any row."""
+        self._commit(self._own_version(), bookmarks)
 
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and failed writes that the current version does not read.
 
         A write that is still running looks like a failed one, so ask while nothing is writing.
         """
-        version = self.version()
-        used = [f"{folder}/" for folder in (*version.folders, *version.pending)]
-        written = (f"{self.path}/data/{name}" for name in self._files.names_in(f"{self.path}/data"))
-        return [folder for folder in written if not any(path.startswith(f"{folder}/") for path in used)]
-
-    def _with_pending(self, stored: DataFrame, version: Version) -> DataFrame:
-        stored = stored.selectExpr("*", "0L AS _batch")
-        batches = self.spark.read.schema(stored.schema).parquet(*version.pending)
-        return merging.upsert(stored, batches, version.keys, [*version.order, "_batch"]).drop("_batch")
+        used = set(self.version().folders)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = []
+        for name in self._files.names_in(f"{self.path}/data"):
+            folder = f"{self.path}/data/{name}"
+            written += self._partitions_in(folder) if folder in partly_used else [folder]
+        return [folder for folder in written if folder not in used]
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = version.columns
+        reader = self.spark.read.schema(schema)
+        if version.partition_by in schema.names and folders:
+            return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders)
 
-    def _bytes(self, folders: Sequence[str]) -> int:
-        return sum(map(self._files.size, folders))
+    def _own_version(self) -> Version:
+        """The current version, after a view has been turned into a copy of what it shows."""
+        version = self.version()
+        if not version.view_of:
+            return version
+        shown = Table(self.spark, version.view_of).version()
+        self.replace(self.read(), shown.partition_by, shown.bookmarks)
+        return self.version()
+
+    def _partitions_holding(self, keys: DataFrame, condition: ColumnLike, version: Version) -> set[str]:
+        """Found by a semi join of the key columns. One file name per partition is collected."""
+        if not version.folders:
+            return set()
+        stored = self._scan(version, version.folders).where(as_column(condition))
+        placed = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        holders = join_null_safe(placed, keys.distinct(), keys.columns, "left_semi")
+        samples = holders.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
+        folders = {_without_scheme(folder): folder for folder in version.folders}
+        files = (_without_scheme(unquote(file)) for _, file in samples)
+        return {next(folders[path] for path in (file, *file.parents) if path in folders) for file in files}
 
     def _partitions_not_meeting(self, condition: ColumnLike, version: Version) -> list[str]:
         column = version.partition_by
-        if not column:
-            raise ValueError(f"{self.path} is not partitioned")
+        if column not in version.columns.names:
+            raise ValueError(f"{self.path} is not partitioned by a column")
         texts = [(folder, unquote(folder.rpartition("=")[2])) for folder in version.folders]
         value = F.nullif(F.col(column), F.lit(_NULL_PARTITION)).cast(version.columns[column].dataType)
         partitions = small_table(self.spark, texts, f"_folder string, `{column}` string").withColumn(column, value)
@@ -185,11 +217,16 @@ class Table:
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         # Named like a partition, so that one scan can read the partitions of many writes.
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
+        if partition_by and partition_by not in rows.columns:
+            rows, partition_by = rows.withColumn(_DERIVED_PARTITION, F.expr(partition_by)), _DERIVED_PARTITION
         if partition_by and rows.schema[partition_by].dataType != BooleanType():
             # Rebalancing gives a small partition one file and a large one many tasks. Two partitions don't need it.
             rows = rows.hint("rebalance", partition_by)
         write_parquet(rows, folder, partition_by)
-        return [f"{folder}/{name}" for name in self._files.names_in(folder)] if partition_by else [folder]
+        return self._partitions_in(folder) if partition_by else [folder]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names_in(folder)]
 
     def _commit(self, based_on: Version, bookmarks: Bookmarks | None = None) -> None:
         """Publish the next version. Fails if another writer got there first."""
@@ -205,3 +242,7 @@ class Table:
             else:
                 step //= 2
         return number
+
+
+def _without_scheme(location: str) -> PurePosixPath:
+    return PurePosixPath(re.sub(r"^[^/]*:(//[^/]*)?", "", location))

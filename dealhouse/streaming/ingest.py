@@ -15,7 +15,7 @@ def ingest(warehouse: Warehouse, files: DataFrame, crm_object: CrmObject, every:
     """Upsert a stream of one object's extracts into its raw table, quarantining rejected files on the way.
 
     Each batch goes through the same loader as the nightly job, so batching, order and replays make no difference.
-    On a large table a batch writes only its own records.
+    A batch rewrites only the months in which its ids were last loaded.
     """
     warehouse.create_raw_layer(objects=[crm_object])
     return start_stream(

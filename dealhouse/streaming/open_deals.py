@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dealhouse.functions.columns import named
 from dealhouse.functions.numbers import total
 from dealhouse.operators.ordering import latest_per_key
-from dealhouse.operators.prefilter import narrow_to_batch
 from dealhouse.operators.skew import join_null_safe
 from dealhouse.sources.scratch import materialized
 from dealhouse.sources.tables import Table
@@ -32,7 +31,7 @@ class OpenDealTotals:
     def create(self, deals: DataFrame) -> None:
         """Start from the stored deals, unless that has been done."""
         if not self.states.exists():
-            self.states.replace(_as_states(deals))
+            self.states.replace(_as_states(deals), partition_by="trunc(recency.last_modified_date, 'month')")
         if not self.totals.exists():
             self.totals.replace(_sum_up(_contributions(self.states.read(), "state", 1)), bookmarks={"batch": -1})
 
@@ -53,7 +52,8 @@ class OpenDealTotals:
             if self.totals.version().bookmarks["batch"] < batch_number:
                 difference = _sum_up(_contributions(moves, "state", 1).union(_contributions(moves, "old_state", -1)))
                 affected = join_null_safe(self.totals.read(), difference.select(*_GROUP), _GROUP, "left_semi")
-                self.totals.upsert(_sum_up(affected.union(difference)), _GROUP, bookmarks={"batch": batch_number})
+                with materialized(_sum_up(affected.union(difference)), "totals") as changed:
+                    self.totals.upsert(changed, _GROUP, bookmarks={"batch": batch_number})
             self.states.upsert(moves, "id")
 
     def read(self) -> DataFrame:
@@ -62,8 +62,7 @@ class OpenDealTotals:
 
     def _moves(self, latest: DataFrame) -> DataFrame:
         """The states that are newer than the stored ones, each beside the ``old_state`` that it replaces."""
-        concerned = narrow_to_batch(self.states.read(), latest, "id")
-        stored = concerned.selectExpr("id", "state AS old_state", "recency AS old_recency")
+        stored = self.states.read().selectExpr("id", "state AS old_state", "recency AS old_recency")
         return latest.join(stored, "id", "left").where("old_recency IS NULL OR recency > old_recency")
 
 

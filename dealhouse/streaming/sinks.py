@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealhouse.functions.columns import Names
-from dealhouse.sources.tables import Table
+from dealhouse.functions.columns import Names, as_names
+from dealhouse.sources.scratch import materialized
+from dealhouse.sources.tables import Table, key_buckets
 
 
 def start_stream(
@@ -26,6 +27,12 @@ def start_stream(
 
 
 def keep_totals(totals: DataFrame, table: Table, keys: Names, every: str | None = None) -> StreamingQuery:
-    """Keep a streaming aggregate in a table. Each batch writes just the groups that it changed."""
-    table.create(totals.schema)
-    return start_stream(totals, table, lambda changed, _: table.upsert(changed, keys), every)
+    """Keep a streaming aggregate in a table. Each batch rewrites the partitions with the groups that it changed."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        # An upsert reads its batch more than once, which would run the stateful aggregate again.
+        with materialized(batch, "totals") as changed:
+            table.upsert(changed, keys)
+
+    table.create(totals.schema, partition_by=key_buckets(as_names(keys)[0]))
+    return start_stream(totals, table, store, every)

@@ -1,13 +1,17 @@
 """Comparing Spark results with DuckDB's, and building small inputs."""
 
+import io
 import json
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow
@@ -62,6 +66,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+class Scan(NamedTuple):
+    location: str
+    columns: list[str]
+    pushed_filters: str
+
+
+def scans_of(frame: DataFrame) -> list[Scan]:
+    """The Parquet scans in the frame's plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    scans = []
+    for block in re.findall(r"\(\d+\) Scan parquet.*?\n\n", plan.getvalue(), re.DOTALL):
+        lines = dict(re.findall(r"^(\w+).*?: (.*)", block, re.MULTILINE))
+        columns = re.findall(r"(\w+)#", lines["Output"])
+        scans.append(Scan(lines["Location"], columns, lines.get("PushedFilters", "")))
+    return scans
+
+
 def raw_frame(spark: SparkSession, crm_object: CrmObject, rows: Iterable[Mapping]) -> DataFrame:
     """A raw table with the given rows; columns that a row does not mention are null."""
     table = _raw_table(crm_object, rows)

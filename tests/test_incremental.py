@@ -11,7 +11,6 @@ from dealhouse.incremental.strategies import (
     OverwritePartitions,
     append_new_rows,
     apply_batch,
-    default_strategy,
     merge_slices,
 )
 from dealhouse.operators.frames import small_table
@@ -39,8 +38,8 @@ def table(warehouse, frame) -> Table:
 @pytest.mark.parametrize(
     ("strategy", "surviving"),
     [
-        (default_strategy(), STORED),
-        (default_strategy("key"), STORED[:1]),
+        ((), STORED),
+        ("key", STORED[:1]),
         (DeleteInsert("key", condition="n > 1"), STORED[:2]),
         (Merge(()), STORED),
         (InsertOverwrite(), []),
@@ -69,6 +68,14 @@ def test_merge(table, frame, strategy, expected):
     assert rows_of(merged) == [STORED[0], *expected, ("c", 3, "new")]
 
 
+@pytest.mark.parametrize(
+    ("strategy", "untouched"), [(Merge("key"), 1), (DeleteInsert("key"), 1), (DeleteInsert("key", "n > 1"), 2)], ids=repr
+)
+def test_keyed_strategies_leave_other_partitions_alone(table, frame, strategy, untouched):
+    apply_batch(table, frame((None, 7, "new"), ("a", 7, "new"), ("b", 7, "new")), strategy)
+    assert set(table.version(1).folders) & set(table.version().folders) == set(table.version(1).folders[:untouched])
+
+
 def test_merge_refuses_what_is_ambiguous(table, frame):
     with pytest.raises(ValueError, match="not both"):
         apply_batch(table, frame(), Merge("key", update=["n"], exclude=["note"]))
@@ -147,7 +154,7 @@ def test_a_failed_slice_can_be_resumed_and_an_old_one_rerun(spark, warehouse, mo
         merge_slices(table, changes, (), "month", "n")
 
 
-def test_only_touched_deals_are_recomputed(spark, warehouse, tmp_path):
+def test_only_touched_deals_are_recomputed(spark, warehouse, tmp_path, monkeypatch):
     deals = [
         {"id": "by account", "account_id": "arrives later"},
         {"id": "by owner", "owner_id": "rep"},
@@ -167,7 +174,13 @@ def test_only_touched_deals_are_recomputed(spark, warehouse, tmp_path):
             (3, "opportunities", long_ago, extract({"Id": "by itself", "StageName": "Prospecting"})),
         ],
     )
-    table = deal_facts.deal_facts_table(warehouse)
+    recomputed, enhance = [], deal_facts.enhance_opportunities
+
+    def enhance_and_tell(deals, *others):
+        recomputed.append(rows_of(deals, "opportunity_id"))
+        return enhance(deals, *others)
+
+    monkeypatch.setattr(deal_facts, "enhance_opportunities", enhance_and_tell)
     for _ in range(2):
         facts = deal_facts.load_and_update(warehouse, files)
         assert rows_of(facts, "opportunity_id", "coalesce(account_name, owner_department, stage_name)") == [
@@ -176,4 +189,4 @@ def test_only_touched_deals_are_recomputed(spark, warehouse, tmp_path):
             ("by owner", "Sales"),
             ("untouched", "Steady"),
         ]
-        assert spark.read.parquet(*table.version().pending).count() == 3
+    assert recomputed == [[("by account",), ("by itself",), ("by owner",)], []]

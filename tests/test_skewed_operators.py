@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.lists import ordered_list
 from dealhouse.operators.ordering import along_order, latest_per_key, number_rows, rank_per_key, top_per_key
-from dealhouse.operators.prefilter import split_by_batch
 from dealhouse.operators.skew import hot_keys, lookup
 from dealhouse.operators.timelines import as_of_join, collapse_runs
 from dealhouse.session import settings
@@ -102,14 +101,6 @@ def test_a_null_uses_up_a_place_in_a_list(spark):
     assert rows_of(ordered_list(rows, "key", "v", [F.col("n")], 2, "listed")) == [("a", "x"), ("b", "")]
 
 
-def test_prefilter_never_misses_a_key_and_rarely_adds_one(spark):
-    table, batch = spark.range(200_000), spark.range(0, 400_000, 20)
-    untouched, concerned = split_by_batch(table, batch, "id")
-    assert untouched.where("id % 20 = 0").isEmpty()
-    assert 10_000 <= concerned.count() < 10_100
-    assert untouched.count() + concerned.count() == 200_000
-
-
 def test_runs_of_a_hot_key(spark):
     states = spark.range(ROWS).selectExpr("'deal' AS key", "id AS time", "IF(id DIV 4 % 2 = 0, NULL, 'x') AS stage")
     runs = collapse_runs(states, "key", "time", ["stage"])

@@ -7,7 +7,7 @@ from dealhouse.operators.frames import small_table
 from dealhouse.sources import scratch, tables
 from dealhouse.sources.tables import Table, TableNotFound
 from dealhouse.sources.warehouse import MARTS, StoredQuery, Warehouse
-from tests.support import rows_of
+from tests.support import rows_of, scans_of
 
 
 @pytest.fixture
@@ -73,19 +73,26 @@ def test_replacing_partitions_leaves_the_others_files_alone(table, frame):
     assert len(before & set(table.version().folders)) == 2
 
 
-def test_upserts_write_only_their_batch_until_a_rewrite_is_due(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_FOLDERS", 2)
-    table.replace(frame(("a", 1), ("b", 1), (None, 1)))
-    table.upsert(frame(("a", 2), (None, 2)), "key")
-    table.upsert(frame(("a", None), ("c", 3)), "key", bookmarks={"batch": 2})
+@pytest.mark.parametrize("partition_by", ["n", "concat('a b/%#', n)"])
+def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(table, frame, partition_by):
+    table.replace(frame(("a", 1), ("neighbour", 1), ("b", 2), (None, 3)), partition_by)
+    table.upsert(frame(("a", 4), (None, 4)), "key")
+    table.upsert(frame(("a", None), ("c", 2)), "key", bookmarks={"batch": 2})
     table.upsert(frame(), "key")
-    assert (table.version().folders, len(table.version().pending)) == (table.version(1).folders, 1)
-    assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
-
-    monkeypatch.setattr(tables, "MIN_PENDING_BYTES", 0)
-    table.upsert(frame(), "key")
-    assert (table.version().pending, table.version().bookmarks) == ([], {"batch": 2})
-    assert rows_of(table.read()) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
+    assert rows_of(table.read()) == [(None, 4), ("a", None), ("b", 2), ("c", 2), ("neighbour", 1)]
+    assert set(table.version(1).folders) & set(table.version().folders) == {table.version(1).folders[1]}
+    assert set(table.version(1).folders) - set(table.unused_folders()) == {table.version(1).folders[1]}
+    assert table.version().bookmarks == {"batch": 2}
+
+
+def test_reading_after_an_upsert_is_one_pruned_scan(spark, table, tmp_path, as_if_large):
+    rows = spark.range(100).selectExpr("id", "id AS amount", "'wide' AS source")
+    rows.write.parquet(f"{tmp_path}/existing")
+    table.create(rows.schema, f"{tmp_path}/existing", "amount DIV 50")
+    table.upsert(spark.range(99, 102).selectExpr("id", "0 AS amount"), "id")
+    narrow = table.read().select("id", "amount")
+    assert [scan.columns for scan in scans_of(narrow)] == [["id", "amount"]]
+    assert rows_of(narrow.where("id > 97")) == [(98, 98), (99, 0), (100, 0), (101, 0)]
 
 
 def test_a_clone_follows_its_source_until_it_is_written_to(spark, warehouse, table, frame, tmp_path):
