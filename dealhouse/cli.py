@@ -10,8 +10,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from dealhouse.functions.dates import utc_now
-from dealhouse.loading.loader import load_files, load_strictly
+from dealhouse.loading.ledger import load_new_files
+from dealhouse.loading.loader import LoadRules, load_strictly
 from dealhouse.models.catalog import LAYERS, Catalog
+from dealhouse.operators.series import parse_day_range
 from dealhouse.plans import nightly
 from dealhouse.quality.checks import ChecksFailed, require_passed
 from dealhouse.session import create_session
@@ -80,13 +82,13 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> int:
-    """Load extracts into the raw tables."""
+    """Load the extracts that are new into the raw tables."""
     warehouse = _warehouse(options)
     files = read_extracts(warehouse.spark, options.extracts, options.since)
     if not options.strict:
-        load_files(warehouse, files)
+        load_new_files(warehouse, files, _load_rules(options))
         return 0
-    outcome = load_strictly(warehouse, files, options.set_aside)
+    outcome = load_strictly(warehouse, files, options.set_aside, _load_rules(options))
     _show(outcome.summary)
     if outcome.failure:
         log.error("the load stopped at %s", outcome.failure)
@@ -97,7 +99,7 @@ def _follow(options: argparse.Namespace) -> None:
     """Load one object's extracts as a stream, taking each file once."""
     warehouse = _warehouse(options)
     files = stream_extracts(warehouse.spark, options.extracts, options.files_per_batch)
-    ingest(warehouse, files, OBJECTS_BY_NAME[options.object], options.every).awaitTermination()
+    ingest(warehouse, files, OBJECTS_BY_NAME[options.object], options.every, _load_rules(options)).awaitTermination()
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -136,7 +138,8 @@ def _preview(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Write a raw table as JSON extracts."""
     crm_object = OBJECTS_BY_NAME[options.object]
-    write_extracts(_warehouse(options).raw(crm_object).read(), crm_object, options.folder)
+    rows = _warehouse(options).raw(crm_object).read()
+    write_extracts(rows, crm_object, options.folder, fractions=options.fractions)
 
 
 def _load_csv(options: argparse.Namespace) -> None:
@@ -156,8 +159,9 @@ def _clone(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query."""
     query = ready_made_queries()[options.name]
-    stores_tables = "warehouse_dir" in inspect.signature(query).parameters
-    result = query(create_session(), options.data, **({"warehouse_dir": options.warehouse} if stores_tables else {}))
+    given = {"warehouse_dir": options.warehouse, **dict(zip(("first", "last"), options.days or ()))}
+    taken = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
+    result = query(create_session(), options.data, **taken)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -174,6 +178,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(create_session(), options.warehouse)
 
 
+def _load_rules(options: argparse.Namespace) -> LoadRules:
+    return LoadRules(options.fractions, repeated_ids=not options.refuse_repeated_ids)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
@@ -187,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
         "object": {"choices": OBJECTS_BY_NAME, "metavar": "object", "help": "a CRM object, such as accounts"},
         "--as-of": {"type": date.fromisoformat, "default": utc_now().date(), "help": "count ages up to this day"},
         "--since": {"type": datetime.fromisoformat, "help": "skip the files delivered before this UTC time"},
+        "--fractions": {"action": "store_true", "help": "timestamps may have microseconds"},
+        "--refuse-repeated-ids": {"action": "store_true", "help": "reject a file that has an id twice"},
     }
 
     def command(name: str, run: Callable, *arguments: str) -> Callable:
@@ -201,11 +211,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh, "warehouse", "extracts", "--as-of", "--since")
 
-    add = command("load", _load, "warehouse", "extracts", "--since")
+    add = command("load", _load, "warehouse", "extracts", "--since", "--fractions", "--refuse-repeated-ids")
     add("--strict", action="store_true", help="stop at the first bad file instead of quarantining it")
     add("--set-aside", type=int, action="append", default=[], metavar="FILE_ID", help="with --strict: skip this file")
 
-    add = command("follow", _follow, "warehouse", "extracts", "object")
+    add = command("follow", _follow, "warehouse", "extracts", "object", "--fractions", "--refuse-repeated-ids")
     add("--every", help="keep running at this interval, such as '5 minutes', instead of stopping when caught up")
     add("--files-per-batch", type=int)
 
@@ -219,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("preview", _preview, "warehouse", "table")
     add("--limit", type=int, default=20)
 
-    command("export", _export, "warehouse", "object", "folder")
+    command("export", _export, "warehouse", "object", "folder", "--fractions")
 
     add = command("load-csv", _load_csv, "warehouse", "table", "file")
     add("--type", action="append", default=[], metavar="COLUMN=TYPE", help="declare a type instead of inferring it")
@@ -231,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=ready_made_queries(), metavar="name", help="one of those that the command 'queries' lists")
     add("data", help="a folder of Parquet tables; a warehouse's root also does for queries that read no extracts")
     add("--warehouse", help="where the query keeps the tables that it stores")
+    add("--days", type=parse_day_range, metavar="YYYYMMDD,YYYYMMDD", help="the range of a query that covers days")
     add("--output", help="write the whole result to this new Parquet folder instead of showing its first rows")
 
     command("queries", _queries)

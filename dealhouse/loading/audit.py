@@ -10,7 +10,7 @@ from dealhouse.sources.extracts import (
     inspect_files,
     readable_records,
     source_field,
-    with_source_json,
+    source_json,
 )
 from dealhouse.sources.objects import OBJECTS
 from dealhouse.sources.scratch import materialize
@@ -42,8 +42,7 @@ def quarantine(warehouse: Warehouse, verdicts: DataFrame) -> None:
 def source_records(files: DataFrame) -> DataFrame:
     """Every record of every readable file as it was delivered, valid or not."""
     return (
-        with_source_json(files)
-        .selectExpr(*FILE_COLUMNS, "raw_data", f"{_FIELD_NAMES} AS field_names")
+        files.selectExpr(*FILE_COLUMNS, f"{source_json()} AS raw_data", f"{_FIELD_NAMES} AS field_names")
         .selectExpr(*FILE_COLUMNS, "posexplode(arrays_zip(field_names, raw_data)) AS (record_position, record)")
         .selectExpr("*", "record.*")
         .select(
@@ -51,7 +50,7 @@ def source_records(files: DataFrame) -> DataFrame:
             "record_position",
             "object_name",
             "delivered_at",
-            *named(record_id=source_field("Id"), field_count="size(field_names)", record_json="to_json(raw_data)"),
+            *named(record_id=source_field("Id"), field_count="size(field_names)", record_json="raw_data"),
         )
     )
 

@@ -146,6 +146,31 @@ SELECT object_name,
 FROM (SELECT DISTINCT object_name FROM expected_fields) o
 """
 
+LOAD_NEW_DELIVERIES = f"""
+WITH {PARSED_EXTRACTS},
+handled AS (
+    SELECT *, CASE WHEN delivered_at < '2025-04-01' AND strftime(delivered_at, '%Y-%m') != '2025-02' THEN 1
+                   WHEN delivered_at < '2025-06-30' THEN 2 ELSE 3 END AS run_number
+    FROM verdicts
+),
+states AS (
+    SELECT a.object_name, record->>'Id' AS id, file_id, run_number, load_rank
+    FROM accepted a JOIN handled USING (file_id)
+    UNION ALL SELECT object_name, id, NULL, 0, 0 FROM ({_RAW_ROWS})
+),
+outcomes AS (
+    SELECT file_id, id, load_rank = max(load_rank) OVER so_far AS is_held,
+           min(run_number) OVER so_far < run_number AS was_known,
+           count(*) OVER (PARTITION BY file_id, id) > 1 AS is_repeated
+    FROM states WINDOW so_far AS (PARTITION BY object_name, id ORDER BY run_number)
+)
+SELECT file_id, object_name, run_number, status,
+       count(*) FILTER (is_held AND NOT was_known) AS inserted_rows,
+       count(*) FILTER (is_held AND was_known) AS updated_rows,
+       count(*) FILTER (NOT is_held) AS superseded_records, count(DISTINCT id) FILTER (is_repeated) AS repeated_ids
+FROM handled LEFT JOIN outcomes USING (file_id) GROUP BY ALL
+"""
+
 UPSERT_OPPORTUNITIES = f"{with_states(OPPORTUNITIES)} SELECT * EXCLUDE (load_rank) FROM opportunities_current"
 
 # The spelling of record_json is free, so it has to be compared as JSON, not as text.

@@ -2,10 +2,11 @@
 
 A record replaces the stored row of its id if it is later in load order: by delivery time, file and position in
 the file. Stored rows remember their place in that order. So loading a file twice, loading files out of order, or
-starting over after a stop all end in the same tables, and no separate record of progress has to be kept.
+starting over after a stop all end in the same tables.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
 from dealhouse.functions.dates import wall_time
-from dealhouse.loading.audit import VERDICT_COLUMNS, file_verdicts, quarantine
+from dealhouse.loading.audit import VERDICT_COLUMNS, quarantine
 from dealhouse.operators.frames import union_all
 from dealhouse.operators.skew import is_small
 from dealhouse.session import run_concurrently
@@ -22,11 +23,25 @@ from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, fil
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME, CrmObject
 from dealhouse.sources.parquet import write_parquet
-from dealhouse.sources.scratch import temporary_folder
+from dealhouse.sources.scratch import materialize, temporary_folder
 from dealhouse.sources.warehouse import Warehouse
 
 _NOT_LOADED = "not_loaded"
 
+# In a file's sorted ids, those that equal the one before them.
+_REPEATED_IDS = """transform(
+    array(sort_array(transform(records, record -> record.texts[0]))),
+    ids -> array_size(array_distinct(filter(ids, (id, place) -> id = get(ids, place - 1))))
+)[0]"""
+
+
+@dataclass(frozen=True)
+class LoadRules:
+    """What a load accepts beyond the usual rules: timestamps with ``fractions``, and files that repeat an id."""
+
+    fractions: bool = False
+    repeated_ids: bool = True
+
 
 @dataclass(frozen=True)
 class RejectedFile:
@@ -51,49 +66,75 @@ class StrictLoad:
     failure: RejectedFile | None
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject] | None = None) -> None:
-    """Upsert the records of the accepted files into the raw tables and quarantine the rejected files.
+@dataclass(frozen=True)
+class ParsedFiles:
+    """One of the ``verdicts`` for each file, and by object the ``records`` of those that were accepted."""
 
-    Files are parsed once for all objects. Each table then changes all at once, and one without records is not
-    touched. With ``only``, files of other objects are left alone.
-    """
-    spark, objects = warehouse.spark, only or OBJECTS
-    warehouse.create_raw_layer(objects=objects)
-    routed = _route(files_of(files, only) if only else files, objects)
+    verdicts: DataFrame
+    records: Mapping[str, DataFrame]
+    not_loaded: DataFrame | None
+
+    def store(self, warehouse: Warehouse) -> None:
+        """Upsert the records, each table all at once, and quarantine the rejected files."""
+
+        def store_one(destination: str) -> None:
+            if destination in self.records:
+                _upsert_records(warehouse, OBJECTS_BY_NAME[destination], self.records[destination])
+            elif self.not_loaded is not None:
+                quarantine(warehouse, self.not_loaded.selectExpr(*VERDICT_COLUMNS))
+
+        run_concurrently(warehouse.spark, store_one, [*self.records, _NOT_LOADED])
+
+
+@contextmanager
+def parsed_files(files: DataFrame, objects: Sequence[CrmObject], rules: LoadRules) -> Iterator[ParsedFiles]:
+    """Parse and validate the files once, for all objects, and keep the outcome for one ``with`` block."""
+    spark, routed = files.sparkSession, _route(files, objects, rules)
     if is_small(files):
         # Otherwise every task would write a tiny file for every destination.
         routed = routed.hint("rebalance", "destination")
-
     with temporary_folder(spark, "extracts") as folder:
-        staging = f"{folder}/routed"
+        staging, reader = f"{folder}/routed", spark.read.schema(routed.drop("destination").schema)
         write_parquet(routed, staging, partition_by="destination")
-        schema = routed.drop("destination").schema
+        parts = {
+            name.removeprefix("destination="): reader.parquet(f"{staging}/{name}")
+            for name in Files(spark, staging).names_in(staging)
+        }
+        not_loaded = parts.pop(_NOT_LOADED, None)
+        yield ParsedFiles(reader.parquet(staging).where("position IS NULL OR position = 0"), parts, not_loaded)
+
 
-        def store(partition: str) -> None:
-            staged = spark.read.schema(schema).parquet(f"{staging}/{partition}")
-            destination = partition.removeprefix("destination=")
-            if destination == _NOT_LOADED:
-                quarantine(warehouse, staged.drop("position", "texts", "raw_data"))
-            else:
-                _upsert_records(warehouse, OBJECTS_BY_NAME[destination], staged)
+def load_files(
+    warehouse: Warehouse, files: DataFrame, only: Sequence[CrmObject] | None = None, rules: LoadRules = LoadRules()
+) -> None:
+    """Upsert the records of the accepted files into the raw tables and quarantine the rejected files.
 
-        run_concurrently(spark, store, Files(spark, staging).names_in(staging))
+    A table without records is not touched. With ``only``, files of other objects are left alone.
+    """
+    warehouse.create_raw_layer(objects=only or OBJECTS)
+    with parsed_files(files_of(files, only) if only else files, only or OBJECTS, rules) as parsed:
+        parsed.store(warehouse)
 
 
-def load_strictly(warehouse: Warehouse, files: DataFrame, set_aside: Collection[int] = ()) -> StrictLoad:
+def load_strictly(
+    warehouse: Warehouse, files: DataFrame, set_aside: Collection[int] = (), rules: LoadRules = LoadRules()
+) -> StrictLoad:
     """Load files in delivery order up to the first rejected one, and nothing from there on, for any object.
 
     Files of unknown objects are ignored. To resume, run again once the file is repaired or with its id in
     ``set_aside``. Files delivered before it may be left out then, but do no harm.
     """
+    warehouse.create_raw_layer()
     files = files_of(files, OBJECTS).where(~F.col("file_id").isin(list(set_aside)))
-    verdicts = file_verdicts(files)
-    failure = _first_rejected(verdicts)
-    if failure:
-        files, verdicts = _before(files, failure), _before(verdicts, failure)
-    load_files(warehouse, files)
+    with parsed_files(files, OBJECTS, rules) as parsed:
+        failure = _first_rejected(parsed.verdicts)
+        if failure:
+            earlier = {name: _before(records, failure) for name, records in parsed.records.items()}
+            parsed = ParsedFiles(_before(parsed.verdicts, failure), earlier, None)
+        parsed.store(warehouse)
+        counts = named(files="count(*)", records="sum(record_count)", stored="0")
+        loaded = materialize(parsed.verdicts.groupBy("object_name").agg(*counts), "loaded")
 
-    loaded = verdicts.selectExpr("object_name", "1 AS files", "record_count AS records", "0 AS stored")
     sizes = (
         warehouse.raw(crm_object)
         .read()
@@ -135,12 +176,15 @@ def _upsert_records(warehouse: Warehouse, crm_object: CrmObject, records: DataFr
     table.upsert(rows, "id", ["load_order", "-load_number"])
 
 
-def _route(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
+def _route(files: DataFrame, objects: Sequence[CrmObject], rules: LoadRules) -> DataFrame:
     """One row per record of an accepted file, bound for its object, and one row for each other file."""
+    inspected = inspect_files(files, objects, keep_source=True, fractions=rules.fractions)
+    repeats = f"IF({IS_ACCEPTED}, bigint({_REPEATED_IDS}), 0)"
+    if not rules.repeated_ids:
+        inspected = inspected.withColumn("status", F.expr(f"IF({repeats} > 0, 'repeated_id', status)"))
     return (
-        inspect_files(files, objects, keep_source=True)
-        .selectExpr(*VERDICT_COLUMNS, f"IF({IS_ACCEPTED}, records, NULL) AS records")
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
+        inspected.selectExpr(*VERDICT_COLUMNS, f"{repeats} AS repeated_ids", "records")
+        .selectExpr("* EXCEPT (records)", f"posexplode_outer(IF({IS_ACCEPTED}, records, NULL)) AS (position, record)")
         .selectExpr(
             "* EXCEPT (record)", "record.*", f"IF({IS_ACCEPTED}, object_name, '{_NOT_LOADED}') AS destination"
         )

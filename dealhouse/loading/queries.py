@@ -5,13 +5,13 @@ Loads start from the raw tables of ``data_dir``, which they never change, and wr
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealhouse.loading import audit, loader
+from dealhouse.loading import audit, ledger, loader
 from dealhouse.sources.exports import write_extracts
-from dealhouse.sources.extracts import inspect_files, typed_rows, unpack_records
+from dealhouse.sources.extracts import IS_REJECTED, inspect_files, typed_rows, unpack_records
 from dealhouse.sources.jdbc import Database
 from dealhouse.sources.objects import LEADS, OPPORTUNITIES
 from dealhouse.sources.readers import read_deliveries, read_extracts, read_raw
@@ -20,6 +20,13 @@ from dealhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What each load of the reporting period could see. February's files turned up only after the first one.
+CATCH_UP_RUNS = (
+    "delivered_at < TIMESTAMP_NTZ '2025-04-01' AND trunc(delivered_at, 'month') != DATE '2025-02-01'",
+    "delivered_at < TIMESTAMP_NTZ '2025-06-30'",
+    "true",
+)
+
 
 def load_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the extracts of all objects, and tell for each stored row whether it was inserted, updated or kept."""
@@ -29,6 +36,20 @@ def load_extracts(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return loader.load_outcomes(before, loader.raw_row_origins(warehouse))
 
 
+def load_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    runs: Sequence[str] = CATCH_UP_RUNS,
+    rules: loader.LoadRules = loader.LoadRules(),
+) -> DataFrame:
+    """Load each delivery once, in ``runs`` that each see the files meeting a condition, and return the ledger."""
+    warehouse = Warehouse.open(spark, warehouse_dir).create_raw_layer(data_dir)
+    for is_visible in runs:
+        ledger.load_new_files(warehouse, read_deliveries(spark, data_dir).where(is_visible), rules)
+    return ledger.ledger_table(warehouse).read().drop("file_name", "delivered_at", "rejected_content")
+
+
 def load_until_failure(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, set_aside: Collection[int] = ()
 ) -> DataFrame:
@@ -65,11 +86,12 @@ def extract_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_extract_files(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export all leads as JSON extracts, and return what reading the files back gives."""
+    """Export all leads as JSON extracts, and return what reading them back gives. A rejected file is an error."""
     folder = export_dir or scratch_folder(spark, "export")
-    write_extracts(read_raw(spark, data_dir, LEADS), LEADS, folder)
-    files = inspect_files(read_extracts(spark, f"{folder}/{LEADS.name}"), [LEADS])
-    return typed_rows(unpack_records(files, of_files="records IS NOT NULL"), LEADS).selectExpr(*LEADS.columns)
+    write_extracts(read_raw(spark, data_dir, LEADS), LEADS, folder, fractions=True)
+    files = inspect_files(read_extracts(spark, f"{folder}/{LEADS.name}"), [LEADS], fractions=True)
+    is_sound = f"IF({IS_REJECTED}, raise_error(concat('the export ', file_name, ' is rejected: ', status)), true)"
+    return typed_rows(unpack_records(files, of_files=is_sound), LEADS).selectExpr(*LEADS.columns)
 
 
 def warehouse_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

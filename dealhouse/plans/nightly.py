@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dealhouse.functions.numbers import WEIGHTED_TOTAL
 from dealhouse.history.snapshots import Snapshot
-from dealhouse.loading.loader import load_files
+from dealhouse.loading.ledger import load_new_files
 from dealhouse.models.catalog import LAYERS, Catalog
 from dealhouse.operators.frames import union_all
 from dealhouse.quality.checks import run_checks
@@ -35,13 +35,15 @@ HISTORIES = {
 
 
 def refresh(warehouse: Warehouse, extract_source: str, as_of: date, since: datetime | None = None) -> DataFrame:
-    """Run the whole night, on all extracts or those delivered ``since`` some time, and return the check report.
+    """Run the whole night on the extracts that no earlier night has handled, and return the check report.
+
+    With ``since``, files delivered before that time are not even looked at.
 
     A step that raises stops the later ones. Every step can be repeated without effect, so after a stop simply run
     the job again. Failed checks are reported and leave the published marts in place.
     """
     log.info("loading extracts from %s", extract_source)
-    load_files(warehouse, read_extracts(warehouse.spark, extract_source, since))
+    load_new_files(warehouse, read_extracts(warehouse.spark, extract_source, since))
 
     log.info("building the models as of %s", as_of)
     tables = Catalog.of_warehouse(warehouse, as_of)

@@ -11,14 +11,17 @@ from dealhouse.sources.objects import TIMESTAMP, CrmObject, field_name
 _DOCUMENTS_PER_GROUP = 4
 
 
-def write_extracts(rows: DataFrame, crm_object: CrmObject, folder: str, page_size: int = 1000) -> None:
+def write_extracts(
+    rows: DataFrame, crm_object: CrmObject, folder: str, page_size: int = 1000, fractions: bool = False
+) -> None:
     """Write ``rows`` to the new folder ``<folder>/<object>``, one document of up to ``page_size`` records per file.
 
-    A row's document follows from its id, so a retried task writes the same documents.
+    A row's document follows from its id, so a retried task writes the same documents. Timestamps are cut to whole
+    seconds, as the CRM sends them; with ``fractions`` they keep their microseconds, and need a load that allows it.
     """
-    groups = max(1, ceil(rows.count() / (page_size * _DOCUMENTS_PER_GROUP)))
+    groups = ceil(rows.count() / (page_size * _DOCUMENTS_PER_GROUP))
     fields = ", ".join(
-        f"{_spelled(column, data_type)} AS {field_name(column)}" for column, data_type in crm_object.columns.items()
+        f"{_spelled(name, kind, fractions)} AS {field_name(name)}" for name, kind in crm_object.columns.items()
     )
     documents = (
         rows.selectExpr("id", f"pmod(xxhash64(id), {groups}) AS page_group", f"struct({fields}) AS record")
@@ -27,9 +30,15 @@ def write_extracts(rows: DataFrame, crm_object: CrmObject, folder: str, page_siz
         .agg(*named(records="collect_list(record)"))
         .selectExpr("array_size(records) AS totalSize", "true AS done", "records")
     )
+    if not groups:
+        # Spark would leave a file of no bytes, which is not a document.
+        documents = rows.sparkSession.sql("SELECT 0 AS totalSize, true AS done, CAST(array() AS array<int>) AS records")
     documents.write.options(maxRecordsPerFile=1, ignoreNullFields=False).json(f"{folder}/{crm_object.name}")
 
 
-def _spelled(column: str, data_type: str) -> str:
-    """Timestamps are ISO text that shows a fraction only if there is one. JSON spells the other types itself."""
-    return f"replace(string({column}), ' ', 'T')" if data_type == TIMESTAMP else column
+def _spelled(column: str, data_type: str, fractions: bool) -> str:
+    """Timestamps are ISO text, with six digits of a fraction only if there is one. JSON spells other types itself."""
+    if data_type != TIMESTAMP:
+        return column
+    text = f"replace(string({column}), ' ', 'T')"
+    return f"IF({fractions} AND contains({text}, '.'), rpad({text}, 26, '0'), substring_index({text}, '.', 1))"

@@ -3,9 +3,12 @@
 An extract is one document, ``{"totalSize": n, "done": true, "records": [...]}``, and one bad record spoils it.
 Each file is a row, and is parsed and validated inside that row, so none of this needs a shuffle and the same code
 serves batches and streams. ``totalSize`` and ``done`` are unreliable and ignored.
+
+Spark's JSON reader takes numbers through floating point. They are therefore put in quotes before it sees them, so
+that every value keeps the very text that was delivered.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,22 +34,29 @@ VALUE_PATTERNS = {
     DATE: _DAY,
     TIMESTAMP: _DAY + r"T\d\d:\d\d:\d\d",
 }
+PATTERNS_WITH_FRACTIONS = VALUE_PATTERNS | {TIMESTAMP: VALUE_PATTERNS[TIMESTAMP] + r"(\.\d{6})?"}
 
 # What can be wrong with a record. A file's status is the first of these that any of its records has.
 FAULTS = ("missing_id", "bad_value", "member_rule")
 
+# Everything up to the next number that is not inside a string, and that number.
+_UP_TO_A_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
 _LOOKS_NESTED = "(startswith(text, '{') OR startswith(text, '['))"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'damage')"""
 
 
-def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep_source: bool = False) -> DataFrame:
+def inspect_files(
+    files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep_source: bool = False, fractions: bool = False
+) -> DataFrame:
     """Parse and validate every file, adding ``status``, ``record_count``, ``bad_records`` and ``records``.
 
     The status is ``unknown_object``, ``unreadable``, ``empty``, one of :data:`FAULTS`, or ``accepted``. Each of the
     records has ``texts``, its values in column order, and ``raw_data``, its JSON, which may be null unless
-    ``keep_source`` is set.
+    ``keep_source`` is set. With ``fractions``, a timestamp may have six more digits for its microseconds.
     """
+    patterns = PATTERNS_WITH_FRACTIONS if fractions else VALUE_PATTERNS
 
     def per_object(sql: Callable[[CrmObject], str]) -> str:
         return f"CASE object_name {' '.join(f'WHEN {sql_texts([each.name])} THEN {sql(each)}' for each in objects)} END"
@@ -59,10 +69,11 @@ def inspect_files(files: DataFrame, objects: Sequence[CrmObject] = OBJECTS, keep
     # Only the source JSON can tell a nested object from a text that looks like one.
     needs_source = "true" if keep_source else f"exists(flatten(texts), text -> {_LOOKS_NESTED})"
     return (
-        with_source_json(files.selectExpr("*", f"{per_object(_record_texts)} AS texts"), needs_source)
+        files.selectExpr("*", f"{per_object(_record_texts)} AS texts")
+        .selectExpr("*", f"coalesce(IF({needs_source}, {source_json()}, NULL), array()) AS raw_data")
         # Zipping first matters: Spark would inline a column that a lambda uses, and parse the file for each record.
         .selectExpr(*files.columns, "arrays_zip(texts, raw_data) AS records")
-        .selectExpr("*", f"{per_object(_record_faults)} AS faults")
+        .selectExpr("*", f"{per_object(lambda each: _record_faults(each, patterns))} AS faults")
         .selectExpr(
             "* EXCEPT (faults)",
             f"{status} AS status",
@@ -106,17 +117,17 @@ def files_of(files: DataFrame, objects: Sequence[CrmObject]) -> DataFrame:
     return files.where(f"object_name IN ({sql_texts(crm_object.name for crm_object in objects)})")
 
 
-def with_source_json(files: DataFrame, wanted: str = "true") -> DataFrame:
-    """Add ``raw_data``: a ``wanted`` file's records as variants, with every field and exact numbers; else empty."""
-    # JSON allows a field to be repeated, the last value counting. For variants that is a session setting.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    records = "from_json(body, 'records array<variant>').records"
-    return files.selectExpr("*", f"coalesce(IF({wanted}, {records}, NULL), array()) AS raw_data")
+def source_json() -> str:
+    """SQL for the JSON text of each record of a readable ``body``, with every field, and numbers as delivered."""
+    # A body cannot hold its own digest, so that marks exactly the quotes which have to come off again.
+    records = f"from_json({_quote_numbers('body', 'mark')}, 'records array<string>').records"
+    unquoted = """regexp_replace(record, concat('"', mark, '([^"]*)"'), '$1')"""
+    return f"transform(array(left(md5(body), 20)), mark -> transform({records}, record -> {unquoted}))[0]"
 
 
 def source_field(field: str) -> Column:
     """The text of any field of ``raw_data``, also of one that no column knows."""
-    return F.expr(_unless_null_text(f"try_variant_get(raw_data, '$.{field}', 'string')"))
+    return F.expr(_unless_null_text(f"from_json({_quote_numbers('raw_data')}, '`{field}` string').`{field}`"))
 
 
 def readable_records(record_type: str) -> str:
@@ -124,43 +135,55 @@ def readable_records(record_type: str) -> str:
 
     A file is readable if it is one JSON object whose ``records`` is an array of objects, null or absent.
     """
-    # Spark stops parsing after the first value. With a field behind it, trailing text cannot go unnoticed.
-    wrapped = """concat('{"document":', body, ',"is_whole":true}')"""
+    # Spark stops parsing after the first value. No text behind it can both continue an object and end an array.
+    wrapped = f"""concat('{{"document":', {_quote_numbers("body")}, ',"is_whole":true}}')"""
     schema = f"document struct<records array<{record_type}>>, is_whole boolean, damage string"
     readable = """file.is_whole AND file.damage IS NULL AND file.document IS NOT NULL
+                  AND json_array_length(concat('[', body, ']')) = 1
                   AND exists(file.document.records, record -> record IS NULL) IS NOT TRUE"""
     return f"""transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})),
                          file -> IF({readable}, coalesce(file.document.records, array()), NULL))[0]"""
 
 
+def _quote_numbers(json: str, mark: str = "''") -> str:
+    return f"""regexp_replace({json}, r'{_UP_TO_A_NUMBER}', concat('$1"', {mark}, '$2"'))"""
+
+
 def _unless_null_text(text: str) -> str:
     return f"IF({text} IN ({sql_texts(NULL_TEXTS)}), NULL, {text})"
 
 
+def _record_type(crm_object: CrmObject) -> str:
+    return f"struct<{', '.join(f'{name} string' for name in crm_object.fields)}>"
+
+
+def _field_list(crm_object: CrmObject) -> str:
+    """A SQL lambda from a parsed record to its texts in column order."""
+    return f"parsed -> array({', '.join(f'parsed.{name}' for name in crm_object.fields)})"
+
+
 def _record_texts(crm_object: CrmObject) -> str:
-    # Read as text, a number passes through floating point. Read as a variant, money keeps every digit.
-    fields = ", ".join(f"{name} {'variant' if kind == MONEY else 'string'}" for name, kind in crm_object.fields.items())
-    texts = ", ".join(f"string(record.{name})" for name in crm_object.fields)
-    return f"transform({readable_records(f'struct<{fields}>')}, record -> array({texts}))"
+    return f"transform({readable_records(_record_type(crm_object))}, {_field_list(crm_object)})"
 
 
-def _record_faults(crm_object: CrmObject) -> str:
+def _record_faults(crm_object: CrmObject, patterns: Mapping[str, str]) -> str:
     """SQL for each record's first fault as an index into :data:`FAULTS`, null if it has none."""
     text = {column: f"record.texts[{index}]" for index, column in enumerate(crm_object.columns)}
-    misfits = [_misfit(text[column], kind) for column, kind in crm_object.columns.items() if kind != TEXT]
-    paths = sql_texts(f"$.{field}" for field in crm_object.fields)
-    is_nested = f"{_LOOKS_NESTED} AND schema_of_variant(variant_get(record.raw_data, path)) != 'STRING'"
-    nests = f"array_contains(zip_with(record.texts, array({paths}), (text, path) -> {is_nested}), true)"
+    misfits = [_misfit(text[name], kind, patterns[kind]) for name, kind in crm_object.columns.items() if kind != TEXT]
+    # Once no text starts with a bracket any more, a value that still does is an object or an array.
+    defused = r"""regexp_replace(record.raw_data, r'"[\[{]', '"_')"""
+    values = f"transform(array(from_json({defused}, '{_record_type(crm_object)}')), {_field_list(crm_object)})[0]"
+    nests = f"exists(record.texts, text -> {_LOOKS_NESTED}) AND exists({values}, text -> {_LOOKS_NESTED})"
     filled = [f"int({_unless_null_text(text[column])} IS NOT NULL)" for column in crm_object.exactly_one_of]
     conditions = {
         "missing_id": f"{_unless_null_text(text['id'])} IS NULL",
-        "bad_value": " OR ".join([*misfits, f"(record.raw_data IS NOT NULL AND {nests})"]),
+        "bad_value": " OR ".join([*misfits, f"({nests})"]),
         "member_rule": f"{' + '.join(filled)} != 1" if filled else "false",
     }
     branches = " ".join(f"WHEN {conditions[fault]} THEN {index}" for index, fault in enumerate(FAULTS))
     return f"transform(records, record -> CASE {branches} END)"
 
 
-def _misfit(text: str, data_type: str) -> str:
-    fits = rf"{text} RLIKE r'\A({VALUE_PATTERNS[data_type]})\z' AND try_cast({text} AS {data_type}) IS NOT NULL"
+def _misfit(text: str, data_type: str, pattern: str) -> str:
+    fits = rf"{text} RLIKE r'\A({pattern})\z' AND try_cast({text} AS {data_type}) IS NOT NULL"
     return f"({text} NOT IN ({sql_texts(NULL_TEXTS)}) AND NOT ({fits}))"

@@ -48,7 +48,7 @@ class CrmObject:
         ``load_number`` is the version of the table that brought the row, and ``raw_data`` its source JSON.
         """
         typed = ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())
-        return f"{typed}, loaded_at {TIMESTAMP}, load_order {LOAD_ORDER}, load_number int, raw_data variant"
+        return f"{typed}, loaded_at {TIMESTAMP}, load_order {LOAD_ORDER}, load_number int, raw_data string"
 
 
 USERS = CrmObject(

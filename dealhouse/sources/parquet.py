@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_OPTIONS = {
-    # Source JSON is kept for tracing, not for scanning, so splitting it into columns would only slow the write.
-    "spark.sql.variant.inferShreddingSchema": "false",
-    # Nothing reads a folder before its write has returned, so it needs no marker file.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+# Nothing reads a folder before its write has returned, so it needs no marker file.
+_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
 from dealhouse.functions.dates import wall_time
+from dealhouse.operators.frames import small_table
 from dealhouse.operators.skew import use_all_cores
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS_BY_NAME, CrmObject
@@ -43,18 +44,24 @@ def read_extracts(spark: SparkSession, source: str, since: datetime | None = Non
     if _is_table(source):
         files = spark.read.schema(EXTRACT_TABLE_SCHEMA).parquet(source)
         return use_all_cores(files.where(F.col("delivered_at") >= wall_time(since)) if since else files, "file_id")
+    # Spark's readers pass over a file of no bytes, but it is a failed delivery and needs a verdict.
+    listed = Files(spark, source).empty_files(source)
+    empty = [("", path, 1000 * modified) for path, modified in listed if path.endswith(".json")]
     texts = spark.read.text(source, **_WHOLE_JSON_FILES)
     if since:
         instant = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
         texts = texts.where(F.col("_metadata.file_modification_time") >= instant)
-    return _describe_files(texts)
+        empty = [file for file in empty if file[2] >= instant.timestamp() * 10**6]
+    found = _with_origin(texts)
+    return _describe_files(found.union(small_table(spark, empty, found.schema)) if empty else found)
 
 
 def stream_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_extracts` as a stream. A stream takes each path once, so every delivery needs a new name."""
     if _is_table(source):
         return stream_table(spark, source, EXTRACT_TABLE_SCHEMA, files_per_batch)
-    return _describe_files(spark.readStream.options(**_pace(files_per_batch)).text(source, **_WHOLE_JSON_FILES))
+    texts = spark.readStream.options(**_pace(files_per_batch)).text(source, **_WHOLE_JSON_FILES)
+    return _describe_files(_with_origin(texts))
 
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,16 +80,20 @@ def _pace(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
+def _with_origin(texts: DataFrame) -> DataFrame:
+    origin = named(path="_metadata.file_path", modified="unix_micros(_metadata.file_modification_time)")
+    return texts.select("value", *origin)
+
+
 def _describe_files(texts: DataFrame) -> DataFrame:
-    folder = F.expr("split_part(_metadata.file_path, '/', -2)")
-    stem = F.regexp_extract("_metadata.file_name", "^[A-Za-z_]*[A-Za-z]", 0)
-    modified = "unix_micros(_metadata.file_modification_time)"
+    folder = F.expr("split_part(path, '/', -2)")
+    stem = F.regexp_extract(F.expr("split_part(path, '/', -1)"), "^[A-Za-z_]*[A-Za-z]", 0)
     return texts.select(
         *named(
-            file_id="xxhash64(_metadata.file_path)",
-            file_name="_metadata.file_path",
+            file_id="xxhash64(path)",
+            file_name="path",
             object_name=F.when(folder.isin(*OBJECTS_BY_NAME), folder).otherwise(stem),
-            delivered_at=f"timestampadd(MICROSECOND, {modified}, TIMESTAMP_NTZ '1970-01-01 00:00:00')",
+            delivered_at="timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01 00:00:00')",
             body="value",
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealhouse.loading.loader import load_files
+from dealhouse.loading.loader import LoadRules, load_files
 from dealhouse.operators.skew import use_all_cores
 from dealhouse.sources.extracts import files_of
 from dealhouse.sources.objects import CrmObject
@@ -11,7 +11,13 @@ from dealhouse.sources.warehouse import Warehouse
 from dealhouse.streaming.sinks import start_stream
 
 
-def ingest(warehouse: Warehouse, files: DataFrame, crm_object: CrmObject, every: str | None = None) -> StreamingQuery:
+def ingest(
+    warehouse: Warehouse,
+    files: DataFrame,
+    crm_object: CrmObject,
+    every: str | None = None,
+    rules: LoadRules = LoadRules(),
+) -> StreamingQuery:
     """Upsert a stream of one object's extracts into its raw table, quarantining rejected files on the way.
 
     Each batch goes through the same loader as the nightly job, so batching, order and replays make no difference.
@@ -21,6 +27,6 @@ def ingest(warehouse: Warehouse, files: DataFrame, crm_object: CrmObject, every:
     return start_stream(
         files_of(files, [crm_object]),
         warehouse.raw(crm_object),
-        lambda batch, _: load_files(warehouse, use_all_cores(batch, "file_id"), only=[crm_object]),
+        lambda batch, _: load_files(warehouse, use_all_cores(batch, "file_id"), [crm_object], rules),
         every,
     )

@@ -5,17 +5,19 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
+from dealhouse.loading.queries import export_extract_files
 from dealhouse.operators.frames import small_table
 from dealhouse.sources.csv_files import load_csv, read_csv, write_csv
 from dealhouse.sources.exports import write_extracts
-from dealhouse.sources.extracts import accepted_rows
+from dealhouse.sources.extracts import accepted_rows, inspect_files
 from dealhouse.sources.jdbc import Database, IncompleteTransfer
 from dealhouse.sources.objects import OPPORTUNITIES
 from dealhouse.sources.readers import read_extracts
 from dealhouse.sources.warehouse import MARTS
 from tests.awkward_data import TEXTS
-from tests.support import raw_frame, rows_of
+from tests.support import raw_frame, rows_of, write_data_dir
 
 
 def test_csv_types_are_inferred_unless_declared(warehouse, tmp_path, pacific_time):
@@ -54,6 +56,20 @@ def test_an_export_is_bounded_documents_that_load_again(spark, tmp_path):
     assert rows_of(loaded, *OPPORTUNITIES.columns) == rows_of(deals, *OPPORTUNITIES.columns)
 
 
+@pytest.mark.parametrize(("fractions", "spelled"), [(False, "02:30:00"), (True, "02:30:00.250000")])
+def test_fractions_of_seconds_are_exported_and_loaded_on_request(spark, tmp_path, fractions, spelled):
+    deals = raw_frame(spark, OPPORTUNITIES, [{"id": "d", "created_date": datetime(2024, 3, 10, 2, 30, 0, 250_000)}])
+    write_extracts(deals, OPPORTUNITIES, str(tmp_path), fractions=fractions)
+    (file,) = inspect_files(read_extracts(spark, str(tmp_path)), fractions=fractions).collect()
+    assert file.status == "accepted" and f'"2024-03-10T{spelled}"' in file.body
+
+
+def test_reading_an_export_back_fails_on_a_rejected_file(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, {"leads": [{"id": "null"}]})
+    with pytest.raises(PySparkException, match="is rejected: missing_id"):
+        export_extract_files(spark, data_dir).collect()
+
+
 def test_writing_to_the_database_twice_leaves_each_row_once(spark):
     rows = small_table(spark, [("a", "x  ", 1), ("A", None, None)], "id string, text string, n int")
     database = Database.from_session(spark)

@@ -21,6 +21,15 @@ VERDICTS = [
     ("accounts", extract({"Id": "a"})[:-9], ("unreadable", None, None)),
     ("accounts", extract({"Id": "a"}) * 2, ("unreadable", None, None)),
     ("accounts", extract({"Id": "a"}) + "} trailing", ("unreadable", None, None)),
+    ("accounts", extract({"Id": "a"}) + ',"x":1', ("unreadable", None, None)),
+    ("accounts", extract({"Id": "a"}) + ',"document":' + extract({"Id": "evil"}), ("unreadable", None, None)),
+    ("accounts", extract({"Id": "a"}) + ',"is_whole":true}]', ("unreadable", None, None)),
+    ("accounts", extract({"Id": "a"}) + "]", ("unreadable", None, None)),
+    ("accounts", '{"records": [{"Id": 01}]}', ("unreadable", None, None)),
+    ("accounts", '{"records": [{"Id": "a", 7: "b"}]}', ("unreadable", None, None)),
+    ("accounts", '{"records": [{"Id": "a", "AnnualRevenue": 1e3}]}', ("bad_value", 1, 1)),
+    ("accounts", extract({"Id": "a", "CreatedDate": "2025-01-01T00:00:00.500000"}), ("bad_value", 1, 1)),
+    ("accounts", extract({"Id": "a", "Name": ["["], "Type": "{"}), ("bad_value", 1, 1)),
     ("accounts", f"[{extract({'Id': 'a'})}]", ("unreadable", None, None)),
     ("accounts", "{'records': []}", ("unreadable", None, None)),
     ("accounts", '{"records": [{"Id": "a", "Name": NaN}]}', ("unreadable", None, None)),
@@ -63,8 +72,16 @@ def test_values_become_typed_columns(spark):
     ]
 
 
+def test_numbers_keep_the_text_that_was_delivered(spark):
+    body = r"""{"records": [{"Id": 1.10, "Name": 12345678.90, "Type": "\\"}, {"Id": 1.1, "Name": "\" 5", "Type": -0}]}"""
+    files = files_frame(spark, [(1, "opportunities", NOON, body)])
+    expected = [("1.1", '" 5', "-0"), ("1.10", "12345678.90", "\\")]
+    assert rows_of(accepted_rows(files, OPPORTUNITIES), "id", "name", "type") == expected
+    assert rows_of(source_records(files), "record_id") == [("1.1",), ("1.10",)]
+
+
 def test_source_records_keep_everything_that_was_delivered(spark):
-    record = '{"Id": "", "A": "null", "B": null, "C": 0.12345678901234567890123, "D": {"e": [1]}, "A": "again"}'
+    record = '{"Id": "", "A": "null", "B": null, "C": 0.12345678901234567890123, "D": {"e": [1e999]}, "A": "again"}'
     (row,) = source_records(files_frame(spark, [(1, "anything", NOON, f'{{"records": [{record}]}}')])).collect()
     assert (row.record_id, row.field_count) == (None, 5)
     assert json.loads(row.record_json, parse_float=Decimal) == json.loads(record, parse_float=Decimal)
@@ -76,8 +93,9 @@ def test_a_file_is_parsed_once_whatever_is_filtered_afterwards(spark, awkward_ta
         rows.explain()
     plan = capsys.readouterr().out
     # The second call fetches the source JSON, and only for files in which some text looks like an object or array.
-    assert plan.count("from_json(") == 2
-    assert len(re.findall(r"if \(exists\(flatten\(texts.*?\) from_json\(", plan)) == 1
+    # The third looks at such a record alone.
+    assert plan.count("from_json(") == 3
+    assert len(re.findall(r"if \(exists\(flatten\(texts.*?\) transform\(.*?from_json\(", plan)) == 1
 
 
 def test_checking_bracketed_texts_does_not_parse_the_file_again_for_each_record(spark):

@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
+from dealhouse.loading import ledger, loader
 from dealhouse.loading.audit import quarantine_table
-from dealhouse.loading.loader import load_files, load_strictly
+from dealhouse.loading.loader import LoadRules, load_files, load_strictly
 from dealhouse.sources.objects import ACCOUNTS, USERS
 from dealhouse.sources.readers import read_extracts
 from tests.support import extract, files_frame, rows_of, write_delivery_file
@@ -32,8 +33,8 @@ def test_the_last_record_wins_and_bad_files_are_quarantined(spark, warehouse):
     load_files(warehouse, files_frame(spark, FILES))
 
     assert stored_accounts(warehouse) == LOADED
-    assert rows_of(warehouse.raw(ACCOUNTS).read().where("id = 'a'"), "to_json(raw_data)") == [
-        ('{"Id":"a","Industry":"","Name":"third"}',)
+    assert rows_of(warehouse.raw(ACCOUNTS).read().where("id = 'a'"), "raw_data") == [
+        ('{"Id":"a","Name":"third","Industry":""}',)
     ]
     assert rows_of(quarantine_table(warehouse).read(), "file_id", "status", "body") == [
         (2, "missing_id", FILES[3][3]),
@@ -95,3 +96,53 @@ def test_earlier_deliveries_can_be_skipped(spark, tmp_path):
     write_delivery_file(tmp_path / "files.parquet", FILES)
     recent = read_extracts(spark, str(tmp_path / "files.parquet"), since=TUESDAY)
     assert rows_of(recent, "file_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_file_of_no_bytes_is_quarantined_and_stops_a_strict_load(spark, warehouse, tmp_path):
+    inbox = tmp_path / "in box" / "accounts"
+    inbox.mkdir(parents=True)
+    for seconds, body in enumerate([extract({"Id": "a"}), "", extract({"Id": "b"})]):
+        (inbox / f"{seconds}.json").write_text(body)
+        os.utime(inbox / f"{seconds}.json", (seconds, seconds))
+    failure = load_strictly(warehouse, read_extracts(spark, str(inbox.parent))).failure
+    assert (failure.file_name.rpartition("/")[2], failure.status) == ("1.json", "unreadable")
+    assert rows_of(warehouse.raw(ACCOUNTS).read(), "id") == [("a",)]
+
+    load_files(warehouse, read_extracts(spark, str(inbox.parent)))
+    assert rows_of(quarantine_table(warehouse).read(), "file_id", "body") == [(failure.file_id, "")]
+    (inbox / "1.json").write_text(extract())
+    assert (failure.file_id,) in rows_of(read_extracts(spark, str(inbox.parent)), "file_id")
+
+
+def test_a_delivery_is_parsed_once_unless_it_is_repaired(spark, warehouse, monkeypatch):
+    parsed, inspect_files = [], loader.inspect_files
+
+    def inspect_and_tell(files, *arguments, **options):
+        parsed.append([file_id for (file_id,) in rows_of(files, "file_id")])
+        return inspect_files(files, *arguments, **options)
+
+    monkeypatch.setattr(loader, "inspect_files", inspect_and_tell)
+    repaired = [*FILES[:3], (2, "accounts", TUESDAY, extract({"Id": "mended"})), *FILES[4:]]
+    for visible in (FILES[1:], FILES, repaired, repaired):
+        entries = ledger.load_new_files(warehouse, files_frame(spark, visible))
+    assert parsed == [[1, 2, 3, 4, 8], [9], [2], []]
+    counts = ["inserted_rows", "updated_rows", "superseded_records", "repeated_ids"]
+    assert rows_of(entries, "file_id", "run_number", "status", *counts) == [
+        (1, 1, "accepted", 1, 0, 1, 1),
+        (2, 3, "accepted", 1, 0, 0, 0),
+        (3, 1, "empty", 0, 0, 0, 0),
+        (4, 1, "accepted", 1, 0, 0, 0),
+        (8, 1, "unknown_object", 0, 0, 0, 0),
+        (9, 2, "accepted", 1, 0, 1, 0),
+    ]
+    load_strictly(warehouse, files_frame(spark, FILES))
+    assert len(parsed) == 5
+
+
+def test_a_stop_before_the_ledger_is_written_changes_no_count(spark, warehouse, monkeypatch):
+    files, rules = files_frame(spark, [FILES[0], FILES[2]]), LoadRules(repeated_ids=False)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ledger, "_entries", lambda *_: 1 / 0)
+        ledger.load_new_files(warehouse, files, rules)
+    entries = ledger.load_new_files(warehouse, files, rules)
+    assert rows_of(entries, "run_number", "status", "inserted_rows") == [(1, "accepted", 2), (1, "repeated_id", 0)]
