@@ -1,36 +1,35 @@
 """Ready-made histories over the raw tables and delivered extracts in ``data_dir``.
 
 Stored histories go to the warehouse at ``warehouse_dir``, or to a trial warehouse without one. The snapshot jobs
-catch up on the reporting period: a first run on the raw table, then one run per quarter close.
+make one run for each of their ``stamps``: the first on the raw table, the last with all deliveries, and any between
+with those delivered before it. To carry a stored history on, call its job again with a later stamp.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.history import lookback
+from dealhouse.history.rules import ACCOUNT_TRACKED, CONTACT_CHECKS, FAR_FUTURE
 from dealhouse.history.snapshots import Snapshot
-from dealhouse.loading.states import current_rows, known_states
+from dealhouse.loading.states import PendingLoad, known_states
 from dealhouse.operators.frames import union_all
 from dealhouse.periods import AS_OF, FIRST_DAY, LAST_DAY, QUARTER_CLOSES
 from dealhouse.session import run_concurrently
 from dealhouse.sources.objects import ACCOUNTS, CONTACTS, OPPORTUNITIES
-from dealhouse.sources.readers import read_raw
-from dealhouse.sources.scratch import checkpoint
-from dealhouse.sources.tables import Table
 from dealhouse.sources.warehouse import HISTORY, MARTS, Warehouse
 
-# The end that open contact versions show, for tools that cannot filter on a null.
-FAR_FUTURE = datetime(2099, 12, 31)
 
-
-def snapshot_accounts_by_timestamp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def snapshot_accounts_by_timestamp(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stamps: Sequence[datetime] = QUARTER_CLOSES
+) -> DataFrame:
     """A history of accounts with a new version whenever the CRM's modification time advances."""
     names = {"name": "account_name", "industry": "industry", "type": "account_type", "owner_id": "owner_user_id"}
-    states = known_states(spark, data_dir, ACCOUNTS, *names, "last_modified_date").withColumnsRenamed(names)
+    columns = (f"{column} AS {name}" for column, name in names.items())
+    accounts = PendingLoad.of(spark, data_dir, ACCOUNTS, *columns, "last_modified_date")
     table = Warehouse.open(spark, warehouse_dir).table(HISTORY, "account_snapshots")
-    history = _catch_up(Snapshot("id", updated_at="last_modified_date"), table, checkpoint(states))
+    history = Snapshot("id", updated_at="last_modified_date").catch_up(table, accounts, stamps)
     return history.selectExpr("id AS account_id", "valid_from", "valid_to", "scd_id", *names.values())
 
 
@@ -38,24 +37,27 @@ def snapshot_contacts_by_check(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    check: Sequence[str] | str = ("account_id", "email", "title", "department"),
+    check: Sequence[str] | str = CONTACT_CHECKS,
+    stamps: Sequence[datetime] = QUARTER_CLOSES,
 ) -> DataFrame:
     """A history of contacts, which have no modification time, by comparing the ``check`` columns or ``"all"``."""
     columns = ["account_id", "email", "title", "department", "owner_id"]
-    states = checkpoint(known_states(spark, data_dir, CONTACTS, *columns))
+    contacts = PendingLoad.of(spark, data_dir, CONTACTS, *columns)
     table = Warehouse.open(spark, warehouse_dir).table(HISTORY, "contact_snapshots")
-    history = _catch_up(Snapshot("id", check=check, open_end=FAR_FUTURE), table, states)
+    history = Snapshot("id", check=check, open_end=FAR_FUTURE).catch_up(table, contacts, stamps)
     return history.selectExpr("id AS contact_id", "valid_from", "valid_to", *columns)
 
 
-def snapshot_hard_deletes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def snapshot_hard_deletes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stamps: Sequence[datetime] = QUARTER_CLOSES
+) -> DataFrame:
     """The customer roster over time, once with leavers just closed and once with a tombstone for each."""
-    states = checkpoint(known_states(spark, data_dir, ACCOUNTS, "type", "owner_id"))
+    accounts = PendingLoad.of(spark, data_dir, ACCOUNTS, "type", "owner_id")
     warehouse = Warehouse.open(spark, warehouse_dir)
 
     def roster(mode: str) -> DataFrame:
         snapshot = Snapshot("id", check=["owner_id"], hard_deletes=mode)
-        history = _catch_up(snapshot, warehouse.table(HISTORY, f"customers_{mode}"), states, "type = 'Customer'")
+        history = snapshot.catch_up(warehouse.table(HISTORY, f"customers_{mode}"), accounts, stamps, "type = 'Customer'")
         return history.selectExpr(
             f"'{mode}' AS mode", "id AS account_id", "valid_from", "valid_to", "owner_id", "is_tombstone AS is_deleted"
         )
@@ -67,13 +69,8 @@ def snapshot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the inserts, updates and deletes that the next snapshot of open deals would apply."""
     checked = ["stage_name", "amount", "close_date"]
     snapshot = Snapshot("id", check=checked, hard_deletes="invalidate")
-    before, after = (
-        deals.where("NOT is_closed").select("id", *checked)
-        for deals in (
-            read_raw(spark, data_dir, OPPORTUNITIES),
-            current_rows(known_states(spark, data_dir, OPPORTUNITIES, *checked, "is_closed")),
-        )
-    )
+    deals = PendingLoad.of(spark, data_dir, OPPORTUNITIES, *checked, "is_closed")
+    before, after = (rows.where("NOT is_closed").drop("is_closed") for rows in (deals.stored, deals.outcome()))
     history = snapshot.first_versions(before, QUARTER_CLOSES[0])
     return snapshot.changes(history, after, QUARTER_CLOSES[-1]).withColumnRenamed("id", "opportunity_id")
 
@@ -83,16 +80,15 @@ def account_history_backfill(spark: SparkSession, data_dir: str, warehouse_dir:
     states = known_states(
         spark, data_dir, ACCOUNTS, "industry", "type AS account_type", "billing_state", "last_modified_date"
     )
-    history = lookback.versions(states, ["industry", "account_type", "billing_state"])
+    history = lookback.versions(states, ACCOUNT_TRACKED)
     table = Warehouse.open(spark, warehouse_dir).table(HISTORY, "account_history")
     return table.replace(history.withColumnRenamed("id", "account_id"))
 
 
 def deals_with_account_at_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed deals with the industry and type their account had back then, not the ones it has today."""
-    deals = current_rows(
-        known_states(spark, data_dir, OPPORTUNITIES, "account_id", "close_date", "amount", "is_won", "is_closed")
-    )
+    columns = ["account_id", "close_date", "amount", "is_won", "is_closed"]
+    deals = PendingLoad.of(spark, data_dir, OPPORTUNITIES, *columns).outcome()
     accounts = known_states(spark, data_dir, ACCOUNTS, "industry", "type", "last_modified_date")
     return lookback.accounts_at_close(deals.where("is_closed"), accounts)
 
@@ -127,18 +123,3 @@ def stage_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals whose planned close keeps moving, which make a forecast unreliable."""
     return lookback.close_date_moves(known_states(spark, data_dir, OPPORTUNITIES, "close_date", "last_modified_date"))
-
-
-def _catch_up(snapshot: Snapshot, table: Table, states: DataFrame, scope: str = "true") -> DataFrame:
-    for now, source in _sources_by_run(states):
-        snapshot.take(table, source.where(scope), now)
-    return table.read()
-
-
-def _sources_by_run(states: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """The table as each run sees it: before any delivery, then with those up to the run, and last with all."""
-    first, *between, last = QUARTER_CLOSES
-    yield first, states.where("load_order IS NULL").drop("load_order")
-    for now in between:
-        yield now, current_rows(states, delivered_before=now)
-    yield last, current_rows(states)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.columns import Names, as_names, named
 from dealhouse.functions.dates import utc_now, wall_time
 from dealhouse.functions.hashing import row_checksum
+from dealhouse.loading.states import PendingLoad
 from dealhouse.operators.merging import require_unique_keys
 from dealhouse.sources.tables import Table
 
@@ -18,6 +19,10 @@ HARD_DELETES = ("ignore", "invalidate", "new_record")
 METADATA = ("valid_from", "valid_to", "scd_updated_at", "scd_id", "is_tombstone", "is_current")
 
 
+class StaleRun(ValueError):
+    """A run has changes to date by its own time, but that is not later than the last run's."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The rules of one history, whose rows have the source's columns and :data:`METADATA`.
@@ -46,16 +51,38 @@ class Snapshot:
         """Bring the stored history up to date with ``source``, creating it on the first run.
 
         Closed versions never change, so they lie in a partition that is only added to: a run rewrites just the
-        open versions. A run that is not later than the last one changes nothing. Raises ``KeyViolation`` for a
-        source with null or repeated keys.
+        open versions. Repeating a run changes nothing, because it finds no difference. Raises ``KeyViolation``
+        for a source with null or repeated keys, and :class:`StaleRun` rather than lose or misplace a change.
         """
         now = now or utc_now()
         require_unique_keys(source, self.keys)
-        progress = {"taken_at": now.isoformat()}
-        if not table.exists():
-            table.replace(self.first_versions(source, now), "is_current", progress)
-        elif now > datetime.fromisoformat(table.version().bookmarks["taken_at"]):
-            table.append(self.next_versions(table.read(), source, now), replacing="is_current", bookmarks=progress)
+        previous = last_taken(table)
+        if previous is None:
+            table.replace(self.first_versions(source, now), "is_current", {"taken_at": now.isoformat()})
+            return
+        if now <= previous:
+            changed = self._compare(table.read(), source, now).where("outcome != 'same'")
+            changes, undated = changed.selectExpr("count(*)", "count_if(NOT has_own_time)").first()
+            if undated:
+                raise StaleRun(f"{undated} changes for {table.path} need a run later than {previous}, not {now}")
+            if not changes:
+                return
+        progress = {"taken_at": max(now, previous).isoformat()}
+        table.append(self.next_versions(table.read(), source, now), replacing="is_current", bookmarks=progress)
+
+    def catch_up(self, table: Table, load: PendingLoad, stamps: Sequence[datetime], scope: str = "true") -> DataFrame:
+        """Take a snapshot of the rows in ``scope`` at each of the ``stamps``, and return the history.
+
+        The last run sees all deliveries and is always made. Of the others, which are made only once, the first sees
+        the stored rows alone and each later one also what was delivered before it.
+        """
+        previous = last_taken(table) or datetime.min
+        for now in stamps[:-1]:
+            if now > previous:
+                source = load.outcome(now) if table.exists() else load.stored
+                self.take(table, source.where(scope), now)
+        self.take(table, load.outcome().where(scope), stamps[-1])
+        return table.read()
 
     def first_versions(self, source: DataFrame, now: datetime) -> DataFrame:
         """The history after a first run: one open version per source row."""
@@ -113,7 +140,8 @@ class Snapshot:
         # A source time is used only where it moves the key forward, so that versions never overlap.
         moves_forward = F.expr(f"{starts_afresh} OR source_time > valid_from")
         changed_at = F.when(moves_forward, F.col("source_time")).otherwise(wall_time(now))
-        return pairs.select("*", *named(outcome=outcome, changed_at=changed_at))
+        has_own_time = moves_forward.eqNullSafe(True) & F.lit(bool(self.updated_at))
+        return pairs.select("*", *named(outcome=outcome, changed_at=changed_at, has_own_time=has_own_time))
 
     def _differs(self, stored: DataFrame, source: DataFrame) -> str:
         if not self.check:
@@ -143,6 +171,11 @@ class Snapshot:
         )
 
 
+def last_taken(table: Table) -> datetime | None:
+    """The time of the latest run on a stored history, if there has been one."""
+    return datetime.fromisoformat(table.version().bookmarks["taken_at"]) if table.exists() else None
+
+
 def _source_types(source: DataFrame) -> dict[str, str]:
     if taken := set(source.columns) & set(METADATA):
         raise ValueError(f"rename the source columns {sorted(taken)}, which the history needs for itself")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealhouse.functions.dates import wall_time
 from dealhouse.incremental import deal_facts
 from dealhouse.incremental.strategies import DeleteInsert, Merge, OverwritePartitions, apply_batch, merge_slices
-from dealhouse.loading.states import current_rows, delivered_rows, known_states
+from dealhouse.loading.states import PendingLoad, delivered_rows, last_records
 from dealhouse.operators.merging import classify_changes
 from dealhouse.periods import QUARTER_CLOSES
 from dealhouse.sources.objects import (
@@ -50,7 +50,7 @@ def merge_leads(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     origin = ["lead_source", "created_date"]
     delivered = delivered_rows(spark, data_dir, LEADS)
     batch = checkpoint(
-        current_rows(delivered.select("id", *progress, *origin, "last_modified_date", "loaded_at", "load_order"))
+        last_records(delivered.select("id", *progress, *origin, "last_modified_date", "loaded_at", "load_order"))
     )
     table = _starting_from_raw(batch, data_dir, warehouse_dir, "lead_progress", LEADS)
     return apply_batch(table, batch, Merge("id", exclude=origin))
@@ -66,7 +66,7 @@ def overwrite_activity_months(
     if not table.exists():
         table.replace(read_raw(spark, data_dir, TASKS).selectExpr("id", *columns), partition_by="activity_month")
     restated = f"activity_month >= DATE '{restated_from.replace(day=1)}'"
-    batch = current_rows(known_states(spark, data_dir, TASKS, *columns)).where(restated)
+    batch = PendingLoad.of(spark, data_dir, TASKS, *columns).outcome().where(restated)
     return apply_batch(table, batch, OverwritePartitions(restated))
 
 
@@ -102,7 +102,7 @@ def incremental_deal_facts(
 def changed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell new and really changed contacts from merely resent ones, so that later steps can skip the latter."""
     columns = ["account_id", "first_name", "last_name", "email", "phone", "title", "department", "owner_id"]
-    delivered = current_rows(delivered_rows(spark, data_dir, CONTACTS).select("id", "load_order", *columns))
+    delivered = last_records(delivered_rows(spark, data_dir, CONTACTS).select("id", "load_order", *columns))
     changes = classify_changes(read_raw(spark, data_dir, CONTACTS), delivered, "id", columns)
     return changes.withColumnRenamed("id", "contact_id")
 

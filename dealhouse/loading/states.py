@@ -1,5 +1,6 @@
 """An object's raw table seen together with the extracts that have not been loaded into it yet."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from dealhouse.operators.ordering import latest_per_key
 from dealhouse.sources.extracts import accepted_rows
 from dealhouse.sources.objects import CrmObject
 from dealhouse.sources.readers import read_deliveries, read_raw
+from dealhouse.sources.scratch import materialize
 
 
 def delivered_rows(spark: SparkSession, data_dir: str, crm_object: CrmObject) -> DataFrame:
@@ -23,12 +25,37 @@ def known_states(spark: SparkSession, data_dir: str, crm_object: CrmObject, *col
     return states.selectExpr("id", "load_order", *columns)
 
 
-def current_rows(states: DataFrame, delivered_before: datetime | None = None) -> DataFrame:
-    """Per id, the state that a load would leave in the table, optionally of the earlier deliveries only."""
-    if delivered_before:
-        delivered_at = F.col("load_order.delivered_at")
-        states = states.where(delivered_at.isNull() | (delivered_at < wall_time(delivered_before)))
-    return latest_per_key(states, "id", "load_order").drop("load_order")
+def last_records(delivered: DataFrame) -> DataFrame:
+    """Per id, the delivered record that is last in load order."""
+    return latest_per_key(delivered, "id", "load_order").drop("load_order")
+
+
+@dataclass(frozen=True)
+class PendingLoad:
+    """A raw table's ``stored`` rows, and in the same columns, with their ``load_order``, the ``delivered`` records."""
+
+    stored: DataFrame
+    delivered: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, crm_object: CrmObject, *columns: str) -> "PendingLoad":
+        """``id`` and ``columns`` of the object in ``data_dir``. Its extracts are parsed once, now."""
+        delivered = delivered_rows(spark, data_dir, crm_object).selectExpr("id", *columns, "load_order")
+        return cls(read_raw(spark, data_dir, crm_object).selectExpr("id", *columns), materialize(delivered, "records"))
+
+    def outcome(self, delivered_before: datetime | None = None) -> DataFrame:
+        """The rows that loading all records, or only the earlier deliveries, would leave in the table.
+
+        Only the records are sorted by id, and a filter on the result reaches the raw table's scan.
+        """
+        records = self.delivered
+        if delivered_before:
+            records = records.where(F.col("load_order.delivered_at") < wall_time(delivered_before))
+        return self.stored.join(records.select("id").distinct(), "id", "left_anti").unionByName(last_records(records))
+
+    def states(self) -> DataFrame:
+        """The same rows as :func:`known_states`."""
+        return self.delivered.unionByName(self.stored, allowMissingColumns=True)
 
 
 def dated_states(states: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from dealhouse.functions.numbers import WEIGHTED_TOTAL
+from dealhouse.history.rules import CONTACT_CHECKS
 from dealhouse.history.snapshots import Snapshot
 from dealhouse.loading.ledger import load_new_files
 from dealhouse.models.catalog import LAYERS, Catalog
@@ -30,7 +31,7 @@ CONTROL_COLUMNS = {
 # The histories that are kept of the warehouse's own models, by name: the model and the rules.
 HISTORIES = {
     "accounts": ("stg_accounts", Snapshot("account_id", updated_at="last_modified_date")),
-    "contacts": ("stg_contacts", Snapshot("contact_id", check=("account_id", "email", "title", "department"))),
+    "contacts": ("stg_contacts", Snapshot("contact_id", check=CONTACT_CHECKS)),
 }
 
 

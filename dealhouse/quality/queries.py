@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.functions.dates import period_start
-from dealhouse.loading.states import current_rows, known_states
+from dealhouse.loading.states import PendingLoad
 from dealhouse.models.catalog import Catalog
 from dealhouse.operators.frames import small_table, union_all
 from dealhouse.quality import monitoring, suite
@@ -153,7 +153,7 @@ def deal_size_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the delivered extracts would change in the deals' stage, amount, close date and outcome."""
     columns = ["stage_name", "amount", "close_date", "is_won"]
-    loaded = current_rows(known_states(spark, data_dir, OPPORTUNITIES, *columns))
+    loaded = PendingLoad.of(spark, data_dir, OPPORTUNITIES, *columns).outcome()
     stored = read_raw(spark, data_dir, OPPORTUNITIES)
     return monitoring.compare_tables(loaded, stored, ["id", *columns]).drop("extra_copies")
 

@@ -3,11 +3,12 @@ from datetime import datetime
 
 import pytest
 
-from dealhouse.history.snapshots import Snapshot
+from dealhouse.history import queries
+from dealhouse.history.snapshots import Snapshot, StaleRun
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.merging import KeyViolation
 from dealhouse.sources.warehouse import HISTORY
-from tests.support import rows_of
+from tests.support import extract, rows_of, write_data_dir
 
 JAN, FEB, MAR, APR, MAY = (datetime(2025, month, 1) for month in range(1, 6))
 
@@ -89,3 +90,30 @@ def test_null_and_repeated_keys_are_refused(table, source, keys):
     with pytest.raises(KeyViolation):
         Snapshot("id", check="all").take(table, source(*((key, "x", JAN) for key in keys)))
     assert not table.exists()
+
+
+def test_a_run_that_is_not_later_applies_dated_changes_and_refuses_others(table, source):
+    snapshot = Snapshot("id", updated_at="modified", hard_deletes="invalidate")
+    snapshot.take(table, source(("a", "x", JAN)), MAY)
+    snapshot.take(table, source(("a", "y", FEB), ("new", "z", JAN)), MAY)
+    with pytest.raises(StaleRun, match="1 changes"):
+        snapshot.take(table, source(("a", "y", FEB)), APR)
+    assert spans(table) == [("a", JAN, FEB, "x"), ("a", FEB, None, "y"), ("new", JAN, None, "z")]
+
+
+def test_a_stored_history_goes_on_with_later_deliveries(spark, warehouse, tmp_path):
+    stored = {"accounts": [{"id": "a", "last_modified_date": JAN}], "contacts": [{"id": "c"}]}
+    files = [
+        (1, "accounts", MAY, extract({"Id": "a", "LastModifiedDate": "2025-05-01T00:00:00"})),
+        (2, "contacts", MAY, extract({"Id": "c", "Title": "Buyer"})),
+    ]
+    before, after = write_data_dir(tmp_path / "before", stored), write_data_dir(tmp_path / "after", stored, files)
+    accounts = [queries.snapshot_accounts_by_timestamp(spark, folder, warehouse.root) for folder in (before, after)]
+    assert [history.count() for history in accounts] == [1, 2]
+
+    assert queries.snapshot_contacts_by_check(spark, before, warehouse.root).count() == 1
+    with pytest.raises(StaleRun):
+        queries.snapshot_contacts_by_check(spark, after, warehouse.root)
+    for month in (8, 8, 9):
+        contacts = queries.snapshot_contacts_by_check(spark, after, warehouse.root, stamps=[datetime(2025, month, 1)])
+        assert rows_of(contacts, "month(valid_from)", "title") == [(1, None), (8, "Buyer")]
