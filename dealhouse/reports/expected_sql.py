@@ -42,7 +42,7 @@ SELECT calendar.*, strftime(date_day, '%Y%m%d')::INT AS date_key, ((month + 10)
               IN ('Jan Mon 3', 'Feb Mon 3', 'Sep Mon 1', 'Oct Mon 2', 'Nov Thu 4')
            OR (strftime(date_day, '%b %a') = 'May Mon' AND month(date_day + 7) = 6) AS is_holiday,
        count(id) AS won_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS bookings
-FROM ({DIM_DATE}) calendar LEFT JOIN raw_opportunities ON close_date = date_day AND is_won
+FROM ({DIM_DATE}) calendar FULL JOIN (FROM raw_opportunities WHERE is_won) won ON close_date = date_day
 GROUP BY ALL
 """
 
@@ -57,8 +57,9 @@ WHERE NOT is_closed GROUP BY ROLLUP (billing_state, d.owner_id, stage_name)
 """
 
 WIN_RATE_BY_INDUSTRY_AND_SIZE = f"""
-SELECT industry, coalesce(['small', 'medium', 'large'][1 + (amount >= 10000)::INT + (amount >= 100000)::INT], 'unknown')
-           AS size_band,
+SELECT industry,
+       CASE WHEN amount IS NULL THEN 'unknown' WHEN amount < 10000 THEN 'small'
+            WHEN amount < 100000 THEN 'medium' ELSE 'large' END AS size_band,
        count(*) AS closed_deals, count(*) FILTER (is_won) AS won_deals,
        coalesce(sum(amount) FILTER (is_won), 0)::DECIMAL(25,2) AS won_revenue, {_WIN_RATE} AS win_rate_pct
 FROM raw_opportunities d LEFT JOIN raw_accounts a ON a.id = d.account_id

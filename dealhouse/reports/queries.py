@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealhouse.models.calendar import CALENDAR_END, CALENDAR_START
 from dealhouse.models.catalog import read_tables
 from dealhouse.periods import FIRST_DAY
 from dealhouse.reports import derived_fields, marketing, sales, team
@@ -24,9 +25,11 @@ def bookings_by_fiscal_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.fiscal_bookings(*read_tables(spark, data_dir, "stg_opportunities"))
 
 
-def bookings_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension with each day's won deals and revenue."""
-    return sales.daily_bookings(*read_tables(spark, data_dir, "stg_opportunities", "dim_date"))
+def bookings_calendar(
+    spark: SparkSession, data_dir: str, first: date = CALENDAR_START, last: date = CALENDAR_END
+) -> DataFrame:
+    """The date dimension with each day's won deals and revenue, and a row without a date for all other won deals."""
+    return sales.daily_bookings(*read_tables(spark, data_dir, "stg_opportunities"), first, last)
 
 
 def open_deals_by_stage_rep_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dealhouse.functions.arrays import append_to_array
 from dealhouse.functions.columns import named
 from dealhouse.functions.dates import days_between, fiscal_quarter, fiscal_year, period_start, year_quarter
 from dealhouse.functions.numbers import MONEY_TOTAL, WEIGHTED_TOTAL, percent, total, weighted_revenue
-from dealhouse.models.calendar import CALENDAR_END, CALENDAR_START, with_planning_columns
+from dealhouse.models.calendar import CALENDAR_END, CALENDAR_START, date_dimension, with_planning_columns
 from dealhouse.models.marts import list_prices
 from dealhouse.models.rules import IS_LOST, IS_OPEN, WON_AMOUNT
 from dealhouse.models.stored_functions import WEIGHTED_REVENUE
@@ -73,11 +73,15 @@ def fiscal_bookings(deals: DataFrame) -> DataFrame:
     )
 
 
-def daily_bookings(deals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every day of the date dimension with the deals won on it, to show weekday, holiday and period-end patterns."""
-    won = deals.where("is_won").groupBy(*named(date_day="close_date"))
-    won = won.agg(*named(won_deals="count(*)", bookings="sum(amount)"))
-    return zero_filled(with_planning_columns(calendar).join(won, "date_day", "left"), won.columns)
+def daily_bookings(deals: DataFrame, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
+    """Every day of the range with the deals won on it, to show weekday, holiday and period-end patterns.
+
+    Deals won on any other day or on none, if there are any, make one more row without a date.
+    """
+    calendar = with_planning_columns(date_dimension(deals.sparkSession, first, last))
+    day = f"IF(close_date BETWEEN DATE '{first}' AND DATE '{last}', close_date, NULL)"
+    won = deals.where("is_won").groupBy(*named(date_day=day)).agg(*named(won_deals="count(*)", bookings="sum(amount)"))
+    return zero_filled(calendar.join(won, "date_day", "full"), won.columns)
 
 
 def open_deal_rollup(deals: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -30,11 +30,15 @@ UNFINISHED_REACH = Decimal("0.5")
 CONTACT_SHARE = Decimal("0.7")
 
 _SLOTS_PER_BLOCK = 10_000
-_STRIDES = 256
 
 
-def draw_audiences(campaigns: DataFrame, contacts: DataFrame, leads: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per campaign, ``member_kind`` and ``slot``, with the campaign's ``quota`` and the ``person_id`` drawn."""
+def draw_audiences(
+    campaigns: DataFrame, contacts: DataFrame, leads: DataFrame, seed: int = DEFAULT_SEED, strides: int = 256
+) -> DataFrame:
+    """One row per campaign, ``member_kind`` and ``slot``, with the campaign's ``quota`` and the ``person_id`` drawn.
+
+    Each campaign steps through the shuffled people from a start of its own, by one of ``strides`` random step sizes.
+    """
     pools = [
         contacts.selectExpr("contact_id AS person_id"),
         leads.where("is_converted IS NOT TRUE").selectExpr("lead_id AS person_id"),
@@ -47,8 +51,8 @@ def draw_audiences(campaigns: DataFrame, contacts: DataFrame, leads: DataFrame,
     for_contacts = F.floor(F.col("quota") * CONTACT_SHARE).cast("bigint")
     return union_all(
         [
-            _fill_slots(quotas, for_contacts, contact_pool, contact_count, "contact", seed),
-            _fill_slots(quotas, F.col("quota") - for_contacts, lead_pool, lead_count, "lead", seed),
+            _fill_slots(quotas, for_contacts, contact_pool, contact_count, "contact", seed, strides),
+            _fill_slots(quotas, F.col("quota") - for_contacts, lead_pool, lead_count, "lead", seed, strides),
         ]
     )
 
@@ -61,13 +65,15 @@ def audience_size(reach_by_type: Mapping[str, Decimal] = REACH_BY_TYPE) -> Colum
     return F.floor(targeted * F.coalesce(*by_type, F.lit(OTHER_REACH))).cast("bigint")
 
 
-def _fill_slots(quotas: DataFrame, wanted: Column, pool: DataFrame, pool_size: int, kind: str, seed: int) -> DataFrame:
-    strides = F.expr(f"array({', '.join(map(str, _strides(pool_size, seed)))})")
+def _fill_slots(
+    quotas: DataFrame, wanted: Column, pool: DataFrame, pool_size: int, kind: str, seed: int, strides: int
+) -> DataFrame:
+    steps = F.expr(f"array({', '.join(map(str, _strides(pool_size, seed, strides)))})")
     walks = quotas.withColumns(
         {
             "slots": F.least(wanted, F.lit(pool_size)),
             "start": draw(pool_size, seed, f"{kind} start", "campaign_id"),
-            "stride": strides[draw(_STRIDES, seed, f"{kind} stride", "campaign_id")],
+            "stride": steps[draw(strides, seed, f"{kind} stride", "campaign_id")],
         }
     ).where("slots > 0")
     # Slots are dealt out in blocks over all tasks, so one vast campaign is not left to a single task.
@@ -80,9 +86,9 @@ def _fill_slots(quotas: DataFrame, wanted: Column, pool: DataFrame, pool_size: i
     return slots.join(pool, "pick").selectExpr("campaign_id", f"'{kind}' AS member_kind", "slot", "quota", "person_id")
 
 
-def _strides(pool_size: int, seed: int) -> list[int]:
+def _strides(pool_size: int, seed: int, count: int) -> list[int]:
     """Random steps that visit the whole pool before repeating, small enough that slot times step fits 63 bits."""
     size = max(pool_size, 1)
     generator = random.Random(seed)
     candidates = iter(lambda: generator.randint(1, min(size, 2**62 // size)), None)
-    return list(islice((step for step in candidates if gcd(step, size) == 1), _STRIDES))
+    return list(islice((step for step in candidates if gcd(step, size) == 1), count))

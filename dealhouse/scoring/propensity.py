@@ -1,59 +1,40 @@
 """How likely an outcome is: a logistic regression with a learned offset per entity, such as a rep or a person.
 
-The regression covers the features that have few values. Training rows are first counted per combination of those,
-so its passes run over a small table however large the input is. Entities are too many for a coefficient vector;
-their offsets come from one aggregate over the regression's residuals.
+Each value of a category first gets its lift: how far the log-odds of its rows lie from those of all rows. The
+regression then learns how much of each category's lift counts beside the other features. So every value has a weight,
+however many there are, and the regression has just one coefficient per feature. Training rows are counted per
+combination of features first. Offsets for entities come from one aggregate over the regression's residuals.
 
 A model is stored as a table that can be read like a scorecard: each row adds its ``weight`` to the log-odds.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import named, sql_texts
+from dealhouse.functions.columns import named
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.skew import lookup
-from dealhouse.sources.scratch import checkpoint
+from dealhouse.sources.scratch import checkpoint, materialize
 from dealhouse.sources.tables import Table
 
 # Weights are drawn towards zero as if each feature had been seen on this many more rows without any effect.
 PRIOR_ROWS = 30
 
-# Only the most frequent category values get a weight of their own; rarer ones count as typical.
-MAX_CATEGORY_VALUES = 200
-
+# A row's kind is intercept, magnitude, category or entity.
 _MODEL_SCHEMA = "kind string, feature string, value string, centre double, weight double"
 
 
-class Term(NamedTuple):
-    """One row of a model. ``kind`` is ``intercept``, ``category``, ``magnitude`` or ``entity``."""
-
-    kind: str
-    feature: str | None = None
-    value: str | None = None
-    centre: float | None = None
-    weight: float = 0.0
-
-    def input_sql(self) -> str:
-        """What the weight is multiplied by."""
-        if self.kind == "category":
-            return f"IF({self.feature} = {sql_texts([self.value])}, 1D, 0D)"
-        if self.kind == "magnitude":
-            return f"coalesce(_log_{self.feature} - {self.centre!r}D, 0D)"
-        return "1D"
-
-
 @dataclass(frozen=True)
 class Propensity:
     """What to learn: the boolean ``outcome`` of each row from ``categories``, ``magnitudes`` and its ``entity``.
 
     Magnitudes are numbers such as amounts and enter by their logarithm. A null or unseen value of any feature counts
-    as typical. No other column affects a score; ``key`` only identifies a row.
+    as typical. No other column affects a score; ``key`` only identifies a row. Logarithms are rounded to
+    ``log_decimals``, which lets alike rows be fitted as one, and fitting ends at steps below ``tolerance``.
     """
 
     key: str
@@ -61,63 +42,89 @@ class Propensity:
     categories: tuple[str, ...]
     magnitudes: tuple[str, ...] = ()
     entity: str | None = None
+    log_decimals: int = 1
+    tolerance: float = 1e-3
 
     def train(self, rows: DataFrame, model: Table) -> None:
         """Fit on ``rows``, whose outcomes are known, and replace the stored model."""
         rows = self._with_logarithms(rows)
-        terms = self._fit_regression(rows)
-        scorecard = small_table(rows.sparkSession, terms, _MODEL_SCHEMA)
+        scorecard = self._fit_regression(rows)
         if self.entity:
-            scorecard = scorecard.unionByName(self._entity_offsets(rows, terms), allowMissingColumns=True)
+            scorecard = scorecard.unionByName(self._entity_offsets(rows, scorecard), allowMissingColumns=True)
         model.replace(scorecard)
 
     def score(self, rows: DataFrame, model: Table, name: str) -> DataFrame:
         """Add the probability ``name`` from the stored model."""
         scorecard = model.read()
-        terms = [Term(*row) for row in scorecard.where("kind != 'entity'").collect()]
-        scored, log_odds = self._with_logarithms(rows), _log_odds_sql(terms)
+        scored, log_odds = self._with_log_odds(self._with_logarithms(rows), scorecard), "_log_odds"
         if self.entity:
             offsets = scorecard.where("kind = 'entity'").selectExpr(f"value AS {self.entity}", "weight AS _offset")
-            scored, log_odds = lookup(scored, offsets, self.entity, self.key), f"{log_odds} + coalesce(_offset, 0)"
+            scored, log_odds = lookup(scored, offsets, self.entity, self.key), "_log_odds + coalesce(_offset, 0)"
         # Rounding hides the last bits, which depend on the order in which tasks were summed.
         return scored.selectExpr(*rows.columns, f"round({_chance_sql(log_odds)}, 6) AS {name}")
 
     def _with_logarithms(self, rows: DataFrame) -> DataFrame:
-        logarithms = (f"round(log1p(IF({name} < 0, 0, {name})), 1) AS _log_{name}" for name in self.magnitudes)
-        return rows.selectExpr("*", *logarithms)
-
-    def _fit_regression(self, rows: DataFrame) -> list[Term]:
+        logarithm = "round(log1p(IF({0} < 0, 0, {0})), {1}) AS _log_{0}".format
+        return rows.selectExpr("*", *(logarithm(name, self.log_decimals) for name in self.magnitudes))
+
+    def _with_weights(self, rows: DataFrame, weights: DataFrame, identity: str) -> DataFrame:
+        """Add ``_weight_<category>`` from a table of ``feature``, ``value`` and ``weight``; 0 for other values."""
+        for name in self.categories:
+            own = weights.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"weight AS _weight_{name}")
+            rows = lookup(rows, own, name, identity)
+        return rows.fillna(0.0, [f"_weight_{name}" for name in self.categories])
+
+    def _with_log_odds(self, rows: DataFrame, scorecard: DataFrame) -> DataFrame:
+        """Add ``_log_odds``, the sum of all weights but the entity's."""
+        parts = [f"_weight_{name}" for name in self.categories]
+        for term in scorecard.where("kind IN ('intercept', 'magnitude')").collect():
+            factor = f"coalesce(_log_{term.feature} - {term.centre!r}D, 0D)" if term.feature else "1D"
+            parts.append(f"{term.weight!r}D * {factor}")
+        # Stored apart from the entities, these have a size of their own, by which Spark chooses the join.
+        weights = materialize(scorecard.where("kind = 'category'"), "weights")
+        return self._with_weights(rows, weights, self.key).withColumn("_log_odds", F.expr(" + ".join(sorted(parts))))
+
+    def _fit_regression(self, rows: DataFrame) -> DataFrame:
         logarithms = [f"_log_{name}" for name in self.magnitudes]
         features = [*self.categories, *logarithms]
         # One imagined row with even chances keeps the fit defined when there are no rows, or all are alike.
         imagined = rows.sparkSession.sql("SELECT 0.5D AS outcome")
         known = rows.selectExpr(*features, f"double({self.outcome}) AS outcome")
         examples = known.unionByName(imagined, allowMissingColumns=True)
-        cells = checkpoint(examples.groupBy(*features).agg(*named(rows="count(*)", label="avg(outcome)")))
-
-        means = (f"coalesce(sum({name} * rows) / sum(nvl2({name}, rows, NULL)), 0)" for name in logarithms)
-        row_count, *centres = cells.selectExpr("sum(rows)", *means).first()
-        terms = [
-            *(Term("category", feature, value) for feature, value in self._frequent_values(cells)),
-            *(Term("magnitude", name, centre=round(centre, 4)) for name, centre in zip(self.magnitudes, centres)),
-        ]
-        inputs = F.expr(f"CAST(array({', '.join(term.input_sql() for term in terms)}) AS array<double>)")
+        cells = examples.groupBy(*features).agg(*named(rows="count(*)", wins="sum(outcome)"))
+        cells = materialize(cells.withColumn("cell", F.xxhash64(*features)), "cells")
+
+        means = (f"round(coalesce(sum({name} * rows) / sum(nvl2({name}, rows, NULL)), 0), 4)" for name in logarithms)
+        row_count, rate, *centres = cells.selectExpr("sum(rows)", "sum(wins) / sum(rows)", *means).first()
+        lifts = materialize(self._lifts(cells, rate), "lifts")
+        inputs = F.array(
+            *(f"_weight_{name}" for name in self.categories),
+            *(F.zeroifnull(F.col(name) - centre) for name, centre in zip(logarithms, centres)),
+        )
+        points = named(features=array_to_vector(inputs), label="wins / rows")
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="rows", regParam=PRIOR_ROWS / row_count, tol=1e-3
-        ).fit(cells.select(array_to_vector(inputs).alias("features"), "label", "rows"))
-        weighted = (term._replace(weight=float(weight)) for term, weight in zip(terms, regression.coefficients))
-        return [Term("intercept", weight=regression.intercept), *weighted]
-
-    def _frequent_values(self, cells: DataFrame) -> list[tuple[str, str]]:
-        values = cells.unpivot("rows", list(self.categories), "feature", "value").where("value IS NOT NULL")
-        counted = values.groupBy("feature", "value").agg(*named(rows="sum(rows)"))
-        return counted.orderBy(F.desc("rows"), "feature", "value").limit(MAX_CATEGORY_VALUES).drop("rows").collect()
-
-    def _entity_offsets(self, rows: DataFrame, terms: list[Term]) -> DataFrame:
+            family="binomial", weightCol="rows", regParam=PRIOR_ROWS / row_count, tol=self.tolerance
+        ).fit(checkpoint(self._with_weights(cells, lifts, "cell").select(*points, "rows")))
+
+        slopes = dict(zip([*self.categories, *self.magnitudes], map(float, regression.coefficients)))
+        terms = [("magnitude", name, None, centre, slopes[name]) for name, centre in zip(self.magnitudes, centres)]
+        terms.append(("intercept", None, None, None, regression.intercept))
+        slope = F.create_map(*(F.lit(item) for pair in slopes.items() for item in pair))[F.col("feature")]
+        weights = lifts.withColumns({"kind": F.lit("category"), "weight": slope * F.col("weight")})
+        return small_table(rows.sparkSession, terms, _MODEL_SCHEMA).unionByName(weights, allowMissingColumns=True)
+
+    def _lifts(self, cells: DataFrame, rate: float) -> DataFrame:
+        """For each category's values, as ``weight``, the log of their odds over those of the overall ``rate``."""
+        pairs = ", ".join(f"'{name}', string({name})" for name in self.categories)
+        values = cells.selectExpr("rows", "wins", f"explode(CAST(map({pairs}) AS map<string,string>)) (feature, value)")
+        lift = f"ln((sum(wins) / {rate!r}D + {PRIOR_ROWS}) / (sum(rows - wins) / {1 - rate!r}D + {PRIOR_ROWS}))"
+        return values.where("value IS NOT NULL").groupBy("feature", "value").agg(*named(weight=lift))
+
+    def _entity_offsets(self, rows: DataFrame, scorecard: DataFrame) -> DataFrame:
         """One Newton step per entity, shrunk by how much entities are seen to differ beyond chance."""
         entities = (
-            rows.where(f"{self.entity} IS NOT NULL")
-            .selectExpr("*", f"{_chance_sql(_log_odds_sql(terms))} AS _chance")
+            self._with_log_odds(rows.where(f"{self.entity} IS NOT NULL"), scorecard)
+            .selectExpr("*", f"{_chance_sql('_log_odds')} AS _chance")
             .groupBy(*named(value=self.entity))
             .agg(*named(surprise=f"sum(double({self.outcome}) - _chance)", evidence="sum(_chance * (1 - _chance))"))
         )
@@ -130,15 +137,6 @@ class Propensity:
         )
 
 
-def _log_odds_sql(terms: list[Term]) -> str:
-    """The sum of the regression's terms, with one lookup per category instead of one test per value."""
-    parts = [f"{term.weight!r}D * {term.input_sql()}" for term in terms if term.kind != "category"]
-    for feature in {term.feature for term in terms if term.kind == "category"}:
-        weights = (f"{sql_texts([term.value])}, {term.weight!r}D" for term in terms if term.feature == feature)
-        parts.append(f"coalesce(map({', '.join(weights)})[{feature}], 0)")
-    return " + ".join(sorted(parts))
-
-
 def _chance_sql(log_odds: str) -> str:
     """The probability, kept just inside 0 and 1 so that every row carries some evidence."""
     return f"1 / (1 + exp(-greatest(-30, least(30, {log_odds}))))"

@@ -16,10 +16,19 @@ from dealhouse.sources.tables import Table
 _MODEL_SCHEMA = "segment int, centre array<double>, measures array<string>, means array<double>, scales array<double>"
 
 
-def fit_segments(rows: DataFrame, measures: Sequence[str], model: Table, count: int = 5, starts: int = 3) -> None:
+def fit_segments(
+    rows: DataFrame,
+    measures: Sequence[str],
+    model: Table,
+    count: int = 5,
+    starts: int = 3,
+    max_passes: int = 50,
+    tolerance: float = 0.01,
+) -> None:
     """Find up to ``count`` segments, and store one row for each with its centre and the scaling.
 
     K-means finds only a local optimum, so it is started several times side by side and the tightest result is kept.
+    A start ends when no centre moves further than ``tolerance``, or after ``max_passes``.
     """
     spark = rows.sparkSession
     means, scales = rows.selectExpr(
@@ -35,7 +44,7 @@ def fit_segments(rows: DataFrame, measures: Sequence[str], model: Table, count:
     if len(centres) > count:
         fits = run_concurrently(
             spark,
-            lambda seed: KMeans(k=count, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(points),
+            lambda seed: KMeans(k=count, seed=seed, weightCol="weight", maxIter=max_passes, tol=tolerance).fit(points),
             range(starts),
         )
         centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()

@@ -1,8 +1,11 @@
 """Learned scores on rows that were held out of training, and segments against their own geometry."""
 
+from pathlib import Path
+
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
 from dealhouse.operators.frames import small_table
 from dealhouse.scoring import queries
@@ -20,6 +23,12 @@ EXAMPLES = {
                                           FROM raw_campaign_members m
                                           LEFT JOIN raw_campaigns c ON c.id = campaign_id""",
 }
+# Per job: the table with its outcomes, their column, and which rows are too late to train on.
+LATER_OUTCOMES = {
+    queries.predict_deal_win: ("raw_opportunities", "is_won", "close_date >= '2024-07-01'"),
+    queries.predict_lead_conversion: ("raw_leads", "is_converted", "created_date >= '2024-01-01'"),
+    queries.predict_campaign_response: ("raw_campaign_members", "has_responded", "created_date >= '2024-07-01'"),
+}
 PROBLEM = Propensity("id", "outcome", categories=("colour",), magnitudes=("size",), entity="owner")
 SCHEMA = "id int, outcome boolean, colour string, size int, owner string"
 
@@ -51,10 +60,34 @@ def test_scores_beat_the_rate_of_the_best_single_feature(spark, job, scale):
 @pytest.mark.parametrize("job", [*EXAMPLES, queries.segment_accounts], ids=lambda job: job.__name__)
 def test_a_stored_model_scores_awkward_rows_on_its_own(spark, awkward_tables, warehouse, as_if_large, job):
     trained = rows_of(job(spark, awkward_tables, warehouse.root))
-    assert all(row[-1] is not None and 0 <= row[-1] <= 4 for row in trained)
+    assert all(0 <= row[-1] <= 1 if job in EXAMPLES else row[-1] in range(5) for row in trained)
     assert rows_of(job(spark, awkward_tables, warehouse.root, retrain=False)) == trained
 
 
+@pytest.mark.parametrize("job", LATER_OUTCOMES, ids=lambda job: job.__name__)
+def test_the_outcomes_of_scored_rows_do_not_affect_any_score(spark, tmp_path, job):
+    name, outcome, is_late = LATER_OUTCOMES[job]
+    for table in Path(sample_data("sf0.001")).glob("raw_*.parquet"):
+        if table.stem == name:
+            flipped = F.expr(f"IF({is_late}, NOT {outcome}, {outcome})")
+            spark.read.parquet(str(table)).withColumn(outcome, flipped).write.parquet(str(tmp_path / table.name))
+        else:
+            (tmp_path / table.name).symlink_to(table)
+    original, changed = (rows_of(job(spark, folder)) for folder in (sample_data("sf0.001"), str(tmp_path)))
+    assert original != changed
+    assert [(key, score) for key, _, score in original] == [(key, score) for key, _, score in changed]
+
+
+def test_each_of_a_thousand_values_gets_a_weight(spark, warehouse):
+    rows = spark.range(100_000).selectExpr(
+        "id", "id % 2 = 0 AS outcome", "string(id % 1000) AS colour", "1 AS size", "'all' AS owner"
+    )
+    model = warehouse.table(SCORING, "model")
+    PROBLEM.train(rows, model)
+    assert model.read().where("kind = 'category' AND weight != 0").count() == 1000
+    assert PROBLEM.score(rows, model, "score").where("abs(score - int(outcome)) > 0.05").isEmpty()
+
+
 def test_known_effects_are_recovered_from_many_rows(spark, warehouse):
     rows = spark.range(300_000).selectExpr(
         "id", "IF(id % 2 = 0, 'it\\'s', 'blue') AS colour", "1 AS size", "string(id % 101) AS owner"
