@@ -74,8 +74,8 @@ SELECT c.id AS contact_id, first_name, last_name, email, phone, title, departmen
        {percent("won_opportunities", "total_opportunities", "0")} AS win_rate,
        (DATE '2025-07-01' - c.created_date::DATE)::INT AS contact_age_days,
        (DATE '2025-07-01' - last_activity_date)::INT AS days_since_last_activity,
-       if(total_tasks > 9 AND total_opportunities > 2, 'High',
-          if(total_tasks > 4 AND total_opportunities > 0, 'Medium', 'Low')) AS engagement_level
+       CASE WHEN total_tasks >= 10 AND total_opportunities >= 3 THEN 'High'
+            WHEN total_tasks >= 5 AND total_opportunities >= 1 THEN 'Medium' ELSE 'Low' END AS engagement_level
 FROM raw_contacts c
 LEFT JOIN raw_accounts a ON a.id = c.account_id,
 LATERAL (
@@ -106,9 +106,8 @@ SELECT id AS campaign_id, name AS campaign_name, type AS campaign_type, status A
        {percent("expected_revenue - actual_cost", "actual_cost", "0")} AS expected_roi_percent,
        (end_date - start_date)::INT AS campaign_duration_days,
        (DATE '2025-07-01' - start_date)::INT AS days_since_start,
-       if(responded_members = 0, 'No Response',
-          if(response_rate < 10, 'Low', if(response_rate < 20, 'Medium', 'High')) || ' Performance')
-           AS performance_category
+       CASE WHEN responded_members = 0 THEN 'No Response' WHEN response_rate >= 20 THEN 'High Performance'
+            WHEN response_rate >= 10 THEN 'Medium Performance' ELSE 'Low Performance' END AS performance_category
 FROM raw_campaigns c,
 LATERAL (
     SELECT count(*) AS total_members, count(*) FILTER (has_responded) AS responded_members,

@@ -48,10 +48,10 @@ _CHECKS = [
         (table, column, "relationships", f"ANTI JOIN {parent} p ON p.id = t.{column} WHERE t.{column} IS NOT NULL")
         for table, column, parent in _PARENTS
     ),
-    ("dim_campaigns", "response_rate", "rate_range", "WHERE abs(response_rate - 50) > 50"),
+    ("dim_campaigns", "response_rate", "rate_range", "WHERE response_rate NOT BETWEEN 0 AND 100"),
     ("fct_opportunities", "account_id", "valid_account", "ANTI JOIN dim_accounts USING (account_id)"),
-    ("fct_opportunities", "amount", "negative_amount", "WHERE sign(amount) = -1"),
-    ("fct_opportunities", "amount", "won_amount", "WHERE is_won AND (amount > 0) IS NOT TRUE"),
+    ("fct_opportunities", "amount", "negative_amount", "WHERE amount < 0"),
+    ("fct_opportunities", "amount", "won_amount", "WHERE is_won AND (amount IS NULL OR amount <= 0)"),
 ]
 _FACT_SOURCES = ["raw_opportunities", "raw_tasks", "raw_campaign_members"]
 
@@ -103,10 +103,10 @@ GROUP BY ALL
 BUSINESS_RULE_VIOLATIONS = f"""
 SELECT 'valid_account' AS rule_name, d.id AS record_id, amount::DECIMAL(20,2) AS observed_value
 FROM raw_opportunities d ANTI JOIN raw_accounts a ON a.id = d.account_id
-UNION ALL SELECT 'negative_amount', id, amount FROM raw_opportunities WHERE sign(amount) = -1
-UNION ALL SELECT 'won_amount', id, amount FROM raw_opportunities WHERE is_won AND (amount > 0) IS NOT TRUE
+UNION ALL SELECT 'negative_amount', id, amount FROM raw_opportunities WHERE amount < 0
+UNION ALL SELECT 'won_amount', id, amount FROM raw_opportunities WHERE is_won AND (amount IS NULL OR amount <= 0)
 UNION ALL SELECT 'rate_range', campaign_id, response_rate
-          FROM ({models.DIM_CAMPAIGNS}) WHERE abs(response_rate - 50) > 50
+          FROM ({models.DIM_CAMPAIGNS}) WHERE response_rate NOT BETWEEN 0 AND 100
 """
 
 CHECK_THRESHOLDS = """
