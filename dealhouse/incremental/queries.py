@@ -65,9 +65,9 @@ def overwrite_activity_months(
     table = Warehouse.open(spark, warehouse_dir).table(MARTS, "activity_by_month")
     if not table.exists():
         table.replace(read_raw(spark, data_dir, TASKS).selectExpr("id", *columns), partition_by="activity_month")
-    restated = f"activity_month >= DATE '{restated_from.replace(day=1)}'"
-    batch = PendingLoad.of(spark, data_dir, TASKS, *columns).outcome().where(restated)
-    return apply_batch(table, batch, OverwritePartitions(restated))
+    first_day = f"DATE '{restated_from.replace(day=1)}'"
+    batch = PendingLoad.of(spark, data_dir, TASKS, *columns).outcome().where(f"activity_date >= {first_day}")
+    return apply_batch(table, batch, OverwritePartitions(f"activity_month >= {first_day}"))
 
 
 def microbatch_memberships(

@@ -69,6 +69,13 @@ MODELS = (
 )
 MODELS_BY_NAME = {model.name: model for model in MODELS}
 
+# The mart that has each intermediate model's rows and key. Built from the same tables, it can be checked in its place.
+MART_OF = {
+    "opportunities_enhanced": "fct_opportunities",
+    "contacts_enriched": "dim_contacts",
+    "campaign_performance": "dim_campaigns",
+}
+
 
 class Catalog(dict[str, DataFrame]):
     """DataFrames by table name. A name that ``stored`` has no rows for is derived, lazily, by its model."""
@@ -76,6 +83,7 @@ class Catalog(dict[str, DataFrame]):
     def __init__(self, spark: SparkSession, stored: Callable[[str], DataFrame | None], as_of: date = AS_OF) -> None:
         super().__init__()
         self.spark, self.as_of, self._stored = spark, as_of, stored
+        self._built: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, as_of: date = AS_OF) -> Catalog:
@@ -105,6 +113,10 @@ class Catalog(dict[str, DataFrame]):
         self[name] = MODELS_BY_NAME[name].build(self) if rows is None else rows
         return self[name]
 
+    def stand_ins(self) -> dict[str, str]:
+        """:data:`MART_OF` for the marts that this catalog derived or published, and that therefore cannot be stale."""
+        return {model: mart for model, mart in MART_OF.items() if mart in self._built or self._stored(mart) is None}
+
     def preview(self, name: str, limit: int = 100) -> DataFrame:
         """Any ``limit`` rows of a table or model. Nothing is written."""
         return self[name].limit(limit)
@@ -114,6 +126,7 @@ class Catalog(dict[str, DataFrame]):
         rows = model.build(self)
         if model.layer == MARTS:
             rows = warehouse.table(MARTS, model.name).replace(rows)
+        self._built.add(model.name)
         self[model.name] = warehouse.publish_view(model.name, rows)
         return self[model.name]
 

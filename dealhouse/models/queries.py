@@ -5,13 +5,14 @@ the warehouse at ``warehouse_dir``, or to a trial warehouse without one, and are
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealhouse.functions.numbers import percent
 from dealhouse.models import marts
 from dealhouse.models.catalog import MODELS_BY_NAME, Catalog, Model
 from dealhouse.models.intermediate import deal_metrics
 from dealhouse.models.surrogate_keys import publish_keyed_deals
-from dealhouse.operators.frames import zero_filled
+from dealhouse.operators.frames import small_table, zero_filled
 from dealhouse.sources.warehouse import MARTS, Warehouse
 
 
@@ -139,8 +140,11 @@ def custom_code_model(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def model_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """A few enhanced deals, to look at the model without building it."""
     tables = Catalog.open(spark, data_dir)
-    # The model has one row per deal, so choosing the deals first spares the joins all the others.
-    tables["stg_opportunities"] = tables.preview("stg_opportunities", limit)
+    # The model has one row per deal, so the deals are chosen first, and the other scans fetch only what those name.
+    deals = tables.preview("stg_opportunities", limit).collect()
+    tables["stg_opportunities"] = small_table(spark, deals, tables["stg_opportunities"].schema)
+    for name, key, link in ("stg_accounts", "account_id", "account_id"), ("stg_users", "user_id", "owner_user_id"):
+        tables[name] = tables[name].where(F.col(key).isin([deal[link] for deal in deals]))
     return tables["opportunities_enhanced"].select("opportunity_id", "stage_name", "amount", "account_name")
 
 

@@ -56,7 +56,7 @@ def refresh(warehouse: Warehouse, extract_source: str, as_of: date, since: datet
 
 def check(tables: Catalog, warehouse: Warehouse) -> DataFrame:
     """Run every declared check, and return the report, which is kept as the audit table ``check_report``."""
-    return warehouse.table(AUDIT, "check_report").replace(run_checks(CHECKS, tables))
+    return warehouse.table(AUDIT, "check_report").replace(run_checks(CHECKS, tables, tables.stand_ins()))
 
 
 def build(tables: Catalog, warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame:

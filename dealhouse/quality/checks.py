@@ -1,7 +1,7 @@
 """Data checks: each can list its offending rows, and any number of them can be counted in a single shuffle."""
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,18 +14,23 @@ from dealhouse.operators.skew import lookup
 
 Tables = Mapping[str, DataFrame]
 
+_LABELS = "domain int, slot int, table_name string, column_name string, check_name string"
+
 
 class ChecksFailed(RuntimeError):
     """At least one data check found offending rows."""
 
 
 class Probe(NamedTuple):
-    """What a check needs from a table, in SQL: the ``value`` of each row that meets ``condition``."""
+    """What checks need from a table, in SQL: how often each ``value`` occurs among the rows that meet ``condition``."""
 
     table: str
     value: str
     condition: str
-    is_parent: bool = False
+
+
+def _filled(table: str, column: str) -> Probe:
+    return Probe(table, column, f"{column} IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -39,13 +44,13 @@ class Check(ABC):
     def violations(self, tables: Tables, scope: str = "true") -> DataFrame:
         """What offends among the rows that meet ``scope``. The check passes if this is empty."""
 
-    @abstractmethod
     def probes(self) -> list[Probe]:
-        """The values from which :func:`run_checks` counts the violations."""
+        """The counts that :func:`run_checks` needs. Those of a later probe are matched by value with the first."""
+        return []
 
-    def failures_per_value(self) -> str:
-        """SQL for the violations behind one probed value, from its ``own_rows`` and ``parent_rows``."""
-        return "IF(parent_rows = 0, own_rows, 0)"
+    def failures_per_value(self, *counts: str) -> str:
+        """SQL for the violations behind one value, given SQL for its count in each of the :meth:`probes`."""
+        return "1"
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,6 @@ class RowRule(Check):
     def violations(self, tables: Tables, scope: str = "true") -> DataFrame:
         return tables[self.table].where(scope).where(self.offends)
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, "NULL", self.offends)]
-
 
 def not_null(table: str, column: str) -> RowRule:
     return RowRule(table, column, "not_null", f"{column} IS NULL")
@@ -76,10 +78,10 @@ class Unique(Check):
         return repeated_values(tables[self.table].where(scope), [self.column]).drop("column_name")
 
     def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, f"{self.column} IS NOT NULL")]
+        return [_filled(self.table, self.column)]
 
-    def failures_per_value(self) -> str:
-        return "IF(own_rows > 1, 1, 0)"
+    def failures_per_value(self, *counts: str) -> str:
+        return f"IF({counts[0]} > 1, 1, 0)"
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,6 @@ class AcceptedValues(Check):
     def probes(self) -> list[Probe]:
         return [Probe(self.table, self.column, self._is_stray)]
 
-    def failures_per_value(self) -> str:
-        return "1"
-
     @property
     def _is_stray(self) -> str:
         return f"{self.column} NOT IN ({sql_texts(self.values)})"
@@ -119,10 +118,11 @@ class Relationship(Check):
         return lookup(children, keys, self.column, children.columns[0], "left_anti").select(*children.columns)
 
     def probes(self) -> list[Probe]:
-        return [
-            Probe(self.table, self.column, self._needs_parent),
-            Probe(self.parent, self.parent_key, f"{self.parent_key} IS NOT NULL", is_parent=True),
-        ]
+        return [_filled(self.parent, self.parent_key), Probe(self.table, self.column, self._needs_parent)]
+
+    def failures_per_value(self, *counts: str) -> str:
+        parents, children = counts
+        return f"IF({parents} = 0, {children}, 0)"
 
     @property
     def _needs_parent(self) -> str:
@@ -141,41 +141,63 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
+def run_checks(checks: Sequence[Check], tables: Tables, stand_ins: Mapping[str, str] | None = None) -> DataFrame:
     """One row per check: ``table_name``, ``column_name``, ``check_name``, ``failures`` and ``passed``.
 
-    Each table is scanned once for all its probes, and one aggregate counts the rows behind every probed value.
-    A child meets its parent in that aggregate instead of in a join, so a hot key is just a large count.
+    Each table is read once, and one aggregate counts every probed value once for all the checks that need it. A child
+    meets its parent there instead of in a join, so a hot key is just a large count. Of the row rules, only the rows
+    that break one get that far. ``stand_ins`` names, for a table, another with the same rows that is read instead.
     """
+    domains, formulas = _plan_counts(checks)
     entries = defaultdict(list)
-    for number, check in enumerate(checks):
-        for probe in check.probes():
-            entries[probe.table].append(
-                f"named_struct('number', {number}, 'value', string({probe.value}), "
-                f"'applies', {probe.condition}, 'is_parent', {probe.is_parent})"
-            )
-    probed = union_all(tables[name].selectExpr(f"inline(array({', '.join(items)}))") for name, items in entries.items())
-
-    scores = " ".join(f"WHEN {number} THEN {check.failures_per_value()}" for number, check in enumerate(checks))
-    counted = (
-        probed.where("applies")
-        .groupBy("number", "value")
-        .agg(*named(own_rows="count_if(NOT is_parent)", parent_rows="count_if(is_parent)"))
-        .groupBy("number")
-        .agg(*named(failures=f"sum(CASE number {scores} END)"))
-    )
-    labels = small_table(
-        probed.sparkSession,
-        [(number, check.table, check.column, check.name) for number, check in enumerate(checks)],
-        "number int, table_name string, column_name string, check_name string",
-    )
-    return labels.join(counted, "number", "left").selectExpr(
-        "table_name",
-        "column_name",
-        "check_name",
-        "coalesce(failures, 0) AS failures",
-        "coalesce(failures, 0) = 0 AS passed",
+    for domain, probes in enumerate(domains):
+        for role, (table, value, condition) in enumerate(probes):
+            source = (stand_ins or {}).get(table, table)
+            entries[source].append(f"IF({condition}, {domain}, NULL), {role}, IF({condition}, string({value}), NULL)")
+    probed = union_all(
+        tables[name].selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (domain, role, value)")
+        for name, items in entries.items()
     )
+    counts = {f"count_{role}": f"count_if(role = {role})" for role in range(max(map(len, domains)))}
+    values = probed.where("domain IS NOT NULL").groupBy("domain", "value").agg(*named(**counts))
+
+    # The checks of one domain are summed side by side, each in a slot of its own.
+    labels, slots, used = [], defaultdict(list), Counter()
+    for check, (domain, formula) in zip(checks, formulas):
+        labels.append((domain, used[domain], check.table, check.column, check.name))
+        slots[used[domain]].append(f"WHEN {domain} THEN {formula}")
+        used[domain] += 1
+    sums = ", ".join(f"sum(CASE domain {' '.join(cases)} END)" for cases in slots.values())
+    totals = values.groupBy("domain").agg(*named(sums=f"array({sums})"))
+    report = small_table(probed.sparkSession, labels, _LABELS).join(totals, "domain", "left")
+    outcome = named(failures="coalesce(sums[slot], 0)", passed="coalesce(sums[slot], 0) = 0")
+    return report.select("table_name", "column_name", "check_name", *outcome)
+
+
+def _plan_counts(checks: Sequence[Check]) -> tuple[list[list[Probe]], list[tuple[int, str]]]:
+    """The distinct probes, in domains whose values are matched, and each check's domain and failures per value."""
+    rules = defaultdict(list)
+    for check in checks:
+        if isinstance(check, RowRule):
+            rules[check.table].append(check.offends)
+
+    domains, formulas = {}, []
+    for check in checks:
+        probes = check.probes() or [_broken_rules(check.table, rules[check.table])]
+        members = domains.setdefault(probes[0], [])
+        members += [probe for probe in dict.fromkeys(probes) if probe not in members]
+        if isinstance(check, RowRule):
+            formula = f"IF(substring(value, {rules[check.table].index(check.offends) + 1}, 1) = 'x', count_0, 0)"
+        else:
+            formula = check.failures_per_value(*(f"count_{members.index(probe)}" for probe in probes))
+        formulas.append((list(domains).index(probes[0]), formula))
+    return list(domains.values()), formulas
+
+
+def _broken_rules(table: str, rules: Sequence[str]) -> Probe:
+    """One probe for all row rules of a table. Its value has an x for each rule that the row breaks."""
+    marks = ", ".join(f"IF({rule}, 'x', '-')" for rule in rules)
+    return Probe(table, f"concat({marks})", " OR ".join(f"({rule})" for rule in rules))
 
 
 def require_passed(report: DataFrame) -> None:

@@ -15,7 +15,7 @@ from dealhouse.quality.model_contracts import ContractBroken, ModelContract
 from dealhouse.session import run_concurrently
 from dealhouse.sources.objects import OPPORTUNITIES, RAW_TABLES
 from dealhouse.sources.readers import read_raw
-from dealhouse.sources.scratch import checkpoint
+from dealhouse.sources.scratch import checkpoint, materialize
 from dealhouse.sources.warehouse import MARTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ DEAL_CONTRACTS = {
 
 def run_quality_checks(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Run all declared checks over the raw, intermediate and mart layers as one report."""
-    report = run_checks(suite.CHECKS, Catalog.open(spark, data_dir))
+    tables = Catalog.open(spark, data_dir)
+    report = run_checks(suite.CHECKS, tables, tables.stand_ins())
     if raise_on_failure:
         report = checkpoint(report)
         require_passed(report)
@@ -72,6 +73,8 @@ def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals and campaigns that break a business rule, with the amount or rate at fault."""
     tables = Catalog.open(spark, data_dir)
+    checked = tables["fct_opportunities"].select("opportunity_id", "account_id", "amount", "is_won")
+    tables["fct_opportunities"] = materialize(checked, "deals")
     shown = [(suite.DEAL_RULES, "opportunity_id", "amount"), (suite.CAMPAIGN_RULES, "campaign_id", "response_rate")]
     return union_all(
         rule.violations(tables).selectExpr(
