@@ -101,4 +101,4 @@ def warehouse_round_trip(spark: SparkSession, data_dir: str, database: Database
         "id", "account_id", "name", "stage_name", "amount", "probability", "close_date", "is_won", "created_date"
     )
     database.write(deals, "dealhouse_opportunities", key="id")
-    return database.read(spark, "dealhouse_opportunities")
+    return database.read(spark, "dealhouse_opportunities", key="id")

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.dealhouse.jdbc."
 
-# An extra column that spreads rows evenly over this many values, for reading the table back in parallel.
-_SLICE = "read_slice"
-_SLICES = 1024
+# Text keys get at least this length. Left to Spark they may become a large-object type, which cannot be compared.
+_KEY_LENGTH = 255
 
 # JDBC passes timestamps through the JVM's time zone, which loses an hour a year to daylight saving.
 # Unless that zone is UTC, each timestamp also travels as text, in a column with this suffix.
@@ -51,37 +55,80 @@ class Database:
         return cls("jdbc:derby:memory:dealhouse_trial;create=true")
 
     def write(self, rows: DataFrame, table: str, key: str, attempts: int = 3) -> None:
-        """Replace the database table with ``rows``.
+        """Replace the database table with ``rows``, all at once: they go to a staging table that then takes its name.
 
         Each task commits by itself, so one that is lost just after its commit inserts its rows again when retried.
-        The row count shows that, and the table is then written anew.
+        The row count shows that, and the staging table is then written anew.
         """
-        sliced = rows.selectExpr("*", f"int(pmod(xxhash64(`{key}`), {_SLICES})) AS {_SLICE}", *_timestamp_texts(rows))
-        writer = sliced.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        expected = rows.count()
-        for _ in range(attempts):
-            writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.options))
-            stored = self._row_count(rows.sparkSession, table)
-            if stored == expected:
-                return
-        raise IncompleteTransfer(f"{table} holds {stored} rows instead of {expected}")
-
-    def read(self, spark: SparkSession, table: str, split_by: tuple[str, object, object] | None = None) -> DataFrame:
-        """Read a table in parallel. For one that :meth:`write` did not make, ``split_by`` gives a number or date
-        column with its least and greatest value; rows outside that range are read too."""
-        column, lower, upper = split_by or (_SLICE, 0, _SLICES)
-        reader = spark.read.options(
-            partitionColumn=column,
-            lowerBound=str(lower),
-            upperBound=str(upper),
-            numPartitions=self.connections,
-            fetchsize=self.batch_size,
-            preferTimestampNTZ=True,
-        )
-        rows = reader.jdbc(self.url, table, properties=dict(self.options))
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        expected, key_bytes = rows.selectExpr("count(*)", f"max(octet_length(string(`{key}`)))").first()
+        writer = rows.selectExpr("*", *_timestamp_texts(rows)).write
+        writer = writer.options(batchsize=self.batch_size, numPartitions=self.connections)
+        if dict(rows.dtypes)[key] == "string":
+            writer = writer.options(createTableColumnTypes=f"`{key}` VARCHAR({max(key_bytes or 0, _KEY_LENGTH)})")
+        try:
+            for _ in range(attempts):
+                writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.options))
+                stored = self._row_count(spark, staging)
+                if stored == expected:
+                    return self._swap(spark, staging, table)
+            raise IncompleteTransfer(f"{table} would hold {stored} rows instead of {expected}")
+        finally:
+            with suppress(Py4JJavaError), self._transaction(spark) as statement:
+                statement.execute(f"DROP TABLE {staging}")
+
+    def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """Read a table over all connections, each taking an equal range of the ``key`` in the database's own order."""
+        reader = spark.read.options(fetchsize=self.batch_size, preferTimestampNTZ=True)
+        rows = reader.jdbc(self.url, table, predicates=self._ranges(spark, table, key), properties=dict(self.options))
         texts = {name: name + _AS_TEXT for name in _timestamp_columns(rows) if name + _AS_TEXT in rows.columns}
         exact = rows.withColumns({name: rows[text].cast("timestamp_ntz") for name, text in texts.items()})
-        return exact.drop(_SLICE, *texts.values())
+        return exact.drop(*texts.values())
+
+    def _ranges(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """Conditions of which every row meets exactly one."""
+        count, dialect = self._row_count(spark, table), self._dialect(spark)
+        key, bounds = dialect.quoteIdentifier(key), []
+        in_order = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}"
+        with self._transaction(spark) as statement:
+            for part in range(1, self.connections):
+                skipped = count * part // self.connections
+                found = statement.executeQuery(f"{in_order} OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY")
+                if found.next():
+                    bounds.append(dialect.compileValue(found.getObject(1)))
+        if not bounds:
+            return ["1 = 1"]
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds))
+        return [f"{key} < {bounds[0]} OR {key} IS NULL", *between, f"{key} >= {bounds[-1]}"]
+
+    def _swap(self, spark: SparkSession, staging: str, table: str) -> None:
+        has_own_syntax = self.url.startswith(("jdbc:derby", "jdbc:db2"))
+        renaming = "RENAME TABLE {} TO {}" if has_own_syntax else "ALTER TABLE {} RENAME TO {}"
+        steps = [renaming.format(staging, table.rpartition(".")[2])]
+        with suppress(Py4JJavaError), self._transaction(spark) as statement:
+            statement.execute(self._dialect(spark).getTableExistsQuery(table))
+            steps.insert(0, f"DROP TABLE {table}")
+        with self._transaction(spark) as statement:
+            for step in steps:
+                statement.execute(step)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends well. Spark's source cannot rename a table."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _row_count(self, spark: SparkSession, table: str) -> int:
         query = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"

@@ -75,8 +75,9 @@ def test_writing_to_the_database_twice_leaves_each_row_once(spark):
     database = Database.from_session(spark)
     for _ in range(2):
         database.write(rows, "things", key="id")
-    assert rows_of(database.read(spark, "things")) == rows_of(rows)
-    assert rows_of(database.read(spark, "things", split_by=("n", 10, 90))) == rows_of(rows)
+    assert rows_of(database.read(spark, "things", key="id")) == rows_of(rows)
+    assert rows_of(database.read(spark, "things", key="n")) == rows_of(rows)
+    assert spark.read.jdbc(database.url, "things").columns == rows.columns
 
 
 def test_every_hour_of_the_year_survives_a_jvm_with_daylight_saving(spark):
@@ -86,7 +87,7 @@ def test_every_hour_of_the_year_survives_a_jvm_with_daylight_saving(spark):
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
         database.write(hours, "hours", key="id")
-        assert rows_of(database.read(spark, "hours")) == rows_of(hours)
+        assert rows_of(database.read(spark, "hours", key="id")) == rows_of(hours)
     finally:
         zones.setDefault(own_zone)
 
@@ -97,7 +98,9 @@ def test_a_transfer_with_doubled_rows_is_repeated_then_given_up(spark, monkeypat
     database = Database.from_session(spark)
     database.write(spark.range(3), "things", key="id", attempts=2)
     with pytest.raises(IncompleteTransfer):
-        database.write(spark.range(3), "things", key="id", attempts=2)
+        database.write(spark.range(5), "things", key="id", attempts=2)
+    monkeypatch.undo()
+    assert rows_of(database.read(spark, "things", key="id")) == [(0,), (1,), (2,)]
 
 
 def test_a_cluster_needs_a_database_that_executors_can_reach(spark, monkeypatch):
