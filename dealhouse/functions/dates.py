@@ -30,6 +30,11 @@ def wall_time(moment: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def end_of_day(day: ColumnLike) -> Column:
+    """The last microsecond of a date."""
+    return as_column(day).cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")
+
+
 def days_between(start: ColumnLike, end: ColumnLike | date) -> Column:
     """Signed whole days from the day of ``start`` to the day of ``end``."""
     return F.datediff(F.lit(end) if isinstance(end, date) else as_column(end), as_column(start))

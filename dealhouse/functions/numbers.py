@@ -16,20 +16,20 @@ _OPERAND = "decimal(27,4)"
 
 def ratio(numerator: ColumnLike, denominator: ColumnLike, on_zero: int | None = None) -> Column:
     """Divide and round to two decimals, halves away from zero. A zero denominator gives ``on_zero``."""
-    return _rounded_quotient(as_column(numerator).cast(_OPERAND), denominator, on_zero)
+    return _rounded_quotient(as_column(numerator).cast(_OPERAND), denominator, on_zero, RATE)
 
 
-def percent(part: ColumnLike, whole: ColumnLike, on_zero: int | None = None) -> Column:
+def percent(part: ColumnLike, whole: ColumnLike, on_zero: int | None = None, data_type: str = RATE) -> Column:
     """``part`` as a percentage of ``whole``, rounded like :func:`ratio`."""
-    return _rounded_quotient(as_column(part).cast(_OPERAND) * 100, whole, on_zero)
+    return _rounded_quotient(as_column(part).cast(_OPERAND) * 100, whole, on_zero, data_type)
 
 
-def _rounded_quotient(dividend: Column, denominator: ColumnLike, on_zero: int | None) -> Column:
+def _rounded_quotient(dividend: Column, denominator: ColumnLike, on_zero: int | None, data_type: str) -> Column:
     divisor = as_column(denominator).cast(_OPERAND)
     # Decimal division rounds its own last digit, and rounding twice would turn 0.0049999996 into 0.01.
     # Taking the remainder off first leaves a quotient with exactly three decimals.
     thousandths = (dividend - dividend % (divisor * F.expr("0.001BD"))) / divisor
-    return F.when(divisor == 0, on_zero).otherwise(thousandths).cast(RATE)
+    return F.when(divisor == 0, on_zero).otherwise(thousandths).cast(data_type)
 
 
 def weighted_revenue(amount: ColumnLike = "amount", probability: ColumnLike = "probability") -> Column:

@@ -122,6 +122,26 @@ SELECT * EXCLUDE (earlier), (open_value - earlier)::DECIMAL(25,2) AS value_chang
 FROM weeks
 """
 
+OPEN_VALUE_WATERFALL = f"""
+{with_states(OPPORTUNITIES)},
+states AS (SELECT *, if(is_closed = false, coalesce(amount, 0), 0) AS value FROM opportunities_dated),
+weeks AS (SELECT DISTINCT id, date_trunc('week', last_modified_date)::DATE + 6 AS week_end FROM states),
+moves AS (
+    SELECT week_end, n.value - coalesce(b.value, 0) AS change,
+           CASE WHEN n.is_closed = false THEN
+                    CASE WHEN b.id IS NULL THEN 'added' WHEN b.is_closed IS NOT FALSE THEN 'reopened'
+                         WHEN change > 0 THEN 'increased' WHEN change < 0 THEN 'decreased' END
+                WHEN b.is_closed = false THEN
+                    CASE WHEN n.is_won THEN 'won' WHEN n.is_closed AND NOT n.is_won THEN 'lost' ELSE 'unknown' END
+           END AS movement
+    FROM weeks w
+    ASOF JOIN states n ON n.id = w.id AND (week_end + 1)::TIMESTAMP > n.last_modified_date
+    ASOF LEFT JOIN states b ON b.id = w.id AND (week_end - 6)::TIMESTAMP > b.last_modified_date
+)
+SELECT week_end, movement, count(*) AS deal_count, sum(change)::DECIMAL(25,2) AS value_change
+FROM moves WHERE movement IS NOT NULL GROUP BY ALL
+"""
+
 DEAL_STAGE_DURATIONS = f"""
 {with_states(OPPORTUNITIES)},
 entered AS (

@@ -7,11 +7,11 @@ takes its place by modification time, however late it was delivered; of equal ti
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
-from dealhouse.functions.dates import days_between
+from dealhouse.functions.dates import days_between, end_of_day
 from dealhouse.functions.numbers import MONEY_TOTAL, WEIGHTED_TOTAL, percent, total, weighted_revenue
 from dealhouse.loading.states import dated_states
 from dealhouse.operators.ordering import along_order, latest_per_key
@@ -117,6 +117,30 @@ def weekly_open_deals(deal_states: DataFrame, first: date, last: date) -> DataFr
     )
 
 
+def weekly_movements(deal_states: DataFrame) -> DataFrame:
+    """Per Sunday and kind of movement, the deals whose open value changed since the Sunday before, and by how much.
+
+    A deal can move only in a week in which it has a state, so each is compared with its last week that had one.
+    """
+    placed = deal_states.where(f"{_TIME} IS NOT NULL").selectExpr(
+        "*",
+        f"date_add(date({_TIME}), 6 - weekday({_TIME})) AS week_end",
+        "is_closed <=> false AS is_open",
+        "IF(NOT is_closed, coalesce(amount, 0), 0) AS value",
+    )
+    weeks = Window.partitionBy("id").orderBy("week_end")
+    compared = latest_per_key(placed, ["id", "week_end"], [_TIME, "load_order"]).withColumns(
+        {"was_open": F.lag("is_open").over(weeks), "change": F.col("value") - F.zeroifnull(F.lag("value").over(weeks))}
+    )
+    movement = """
+        CASE WHEN is_open THEN CASE WHEN was_open IS NULL THEN 'added' WHEN NOT was_open THEN 'reopened'
+                                    WHEN change > 0 THEN 'increased' WHEN change < 0 THEN 'decreased' END
+             WHEN was_open THEN CASE WHEN is_won THEN 'won' WHEN is_closed AND NOT is_won THEN 'lost' ELSE 'unknown' END
+        END"""
+    moves = compared.select("week_end", "change", *named(movement=movement)).where("movement IS NOT NULL")
+    return moves.groupBy("week_end", "movement").agg(*named(deal_count="count(*)", value_change=total("change")))
+
+
 def accounts_at_close(closed_deals: DataFrame, account_states: DataFrame) -> DataFrame:
     """Each deal with the industry and type that its account had at the end of its close date.
 
@@ -130,7 +154,7 @@ def accounts_at_close(closed_deals: DataFrame, account_states: DataFrame) -> Dat
         *named(moment="TIMESTAMP_NTZ '0001-01-01'", state="min(state)", is_backdated="true")
     )
     timeline = dated.withColumn("is_backdated", F.lit(False)).unionByName(earliest)
-    deals = closed_deals.withColumn("moment", _end_of_day("close_date"))
+    deals = closed_deals.withColumn("moment", end_of_day("close_date"))
     return as_of_join(deals, timeline, "account_id", "moment", "id").selectExpr(
         "id AS opportunity_id",
         "account_id",
@@ -144,10 +168,6 @@ def accounts_at_close(closed_deals: DataFrame, account_states: DataFrame) -> Dat
     )
 
 
-def _end_of_day(day: str) -> Column:
-    return F.expr(f"CAST({day} AS timestamp_ntz) + INTERVAL '23:59:59.999999' HOUR TO SECOND")
-
-
 def _held_on_days(states: DataFrame, first: date, last: date, step: int) -> DataFrame:
     """The states in force at the end of the days ``first``, ``first + step`` and so on up to ``last``.
 

@@ -110,6 +110,12 @@ def open_deals_weekly_trend(
     return lookback.weekly_open_deals(states, first, last)
 
 
+def open_value_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the open deal value changed each week: deals added, reopened, resized, won and lost."""
+    states = known_states(spark, data_dir, OPPORTUNITIES, "amount", "is_closed", "is_won", "last_modified_date")
+    return lookback.weekly_movements(states)
+
+
 def deal_stage_durations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How long each deal stayed in each stage, and where it went next."""
     return lookback.stage_stays(known_states(spark, data_dir, OPPORTUNITIES, "stage_name", "last_modified_date"), as_of)

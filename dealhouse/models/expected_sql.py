@@ -194,3 +194,17 @@ FROM (
     GROUP BY a.id, a.name, industry
 )
 """
+
+CONTACT_DEAL_INVOLVEMENT = f"""
+WITH links(contact_id, deal_id) AS (
+    SELECT who_id, what_id FROM raw_tasks
+    UNION SELECT converted_contact_id, converted_opportunity_id FROM raw_leads WHERE is_converted
+)
+SELECT c.id AS contact_id, count(d.id) AS total_opportunities, count(*) FILTER (is_won) AS won_opportunities,
+       count(*) FILTER (is_closed AND NOT is_won) AS lost_opportunities,
+       coalesce(sum(amount), 0)::DECIMAL(25,2) AS total_opportunity_value,
+       coalesce(sum(amount) FILTER (is_won), 0)::DECIMAL(25,2) AS won_opportunity_value,
+       max(close_date) AS most_recent_close_date, {percent("won_opportunities", "total_opportunities", "0")} AS win_rate
+FROM raw_contacts c LEFT JOIN links ON contact_id = c.id LEFT JOIN raw_opportunities d ON d.id = deal_id
+GROUP BY c.id
+"""

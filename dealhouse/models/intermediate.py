@@ -89,6 +89,22 @@ def deal_metrics(deals: DataFrame, key: str = "account_id") -> DataFrame:
     return deals.where(f"{key} IS NOT NULL").groupBy(key).agg(*metrics)
 
 
+def contact_deal_links(contacts: DataFrame, deals: DataFrame, tasks: DataFrame, leads: DataFrame) -> DataFrame:
+    """One row per existing contact and deal that a task or a converted lead names together."""
+    by_task = tasks.selectExpr("contact_id", "related_to_id AS opportunity_id")
+    by_lead = leads.where("is_converted").select("converted_contact_id", "converted_opportunity_id")
+    pairs = by_task.union(by_lead).dropna().distinct()
+    of_deals = lookup(pairs, deals.select("opportunity_id"), "opportunity_id", "contact_id", "left_semi")
+    return lookup(of_deals, contacts.select("contact_id"), "contact_id", "opportunity_id", "left_semi")
+
+
+def own_deal_metrics(contacts: DataFrame, deals: DataFrame, links: DataFrame) -> DataFrame:
+    """Every contact with the metrics of the deals that ``links`` ties to them. A deal counts in full for each."""
+    buying = deal_metrics(lookup(links, deals, "opportunity_id", "contact_id", "inner"), key="contact_id")
+    joined = zero_filled(contacts.select("contact_id").join(buying, "contact_id", "left"), buying.columns)
+    return joined.withColumn("win_rate", percent("won_opportunities", "total_opportunities", on_zero=0))
+
+
 def enrich_contacts(
     contacts: DataFrame, accounts: DataFrame, tasks: DataFrame, deals: DataFrame, as_of: date
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.numbers import percent
 from dealhouse.models import marts
-from dealhouse.models.catalog import MODELS_BY_NAME, Catalog, Model
-from dealhouse.models.intermediate import deal_metrics
+from dealhouse.models.catalog import MODELS_BY_NAME, Catalog, Model, read_tables
+from dealhouse.models.intermediate import contact_deal_links, deal_metrics, own_deal_metrics
 from dealhouse.models.surrogate_keys import publish_keyed_deals
 from dealhouse.operators.frames import small_table, zero_filled
 from dealhouse.sources.warehouse import MARTS, Warehouse
@@ -116,6 +116,14 @@ def fct_activities(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _mart(spark, data_dir, warehouse_dir, model)
 
 
+def contact_deal_involvement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish which contacts took part in which deals, and return each contact's own deal metrics."""
+    names = "stg_contacts", "stg_opportunities", "stg_tasks", "stg_leads"
+    contacts, deals, tasks, leads = read_tables(spark, data_dir, *names)
+    table = Warehouse.open(spark, warehouse_dir).table(MARTS, "contact_deal_links")
+    return own_deal_metrics(contacts, deals, table.replace(contact_deal_links(contacts, deals, tasks, leads)))
+
+
 def surrogate_keyed_deals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish accounts, users and deals on integer keys that stay the same from one run to the next."""
     tables, warehouse = Catalog.open(spark, data_dir), Warehouse.open(spark, warehouse_dir)

@@ -3,44 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import named
+from dealhouse.functions.columns import Names, as_names, named
 from dealhouse.functions.dates import date_key, days_between
 from dealhouse.operators.ordering import number_rows
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import join_null_safe, lookup
 from dealhouse.session import run_concurrently
-from dealhouse.sources.tables import Table
-from dealhouse.sources.warehouse import MARTS, Warehouse
+from dealhouse.sources.warehouse import KEY_MAPS, MARTS, Warehouse
 
 
-def assign_keys(rows: DataFrame, natural_key: str, key: str, known: DataFrame | None = None) -> DataFrame:
-    """Add the surrogate ``key``. Ids in ``known`` keep theirs; the others continue the sequence in id order.
+def assign_keys(warehouse: Warehouse, name: str, rows: DataFrame, identity: Names, key: str) -> DataFrame:
+    """Add the surrogate ``key`` of each row's ``identity``, from the stored key map of the table ``name``.
 
-    Keys are counted out, not hashed, because 64-bit hashes do collide among billions of rows.
+    The map only grows: new rows continue its sequence in the order of their identity, and a row that leaves and
+    returns gets its old key back. Keys are counted out, because 64-bit hashes do collide among billions of rows.
     """
-    if known is None:
-        return number_rows(rows, [natural_key], key)[0]
-    known = known.select(natural_key, key)
-    new = assign_keys(rows.join(known, natural_key, "left_anti"), natural_key, key)
-    continued = new.withColumn(key, F.col(key) + known.selectExpr(f"coalesce(max({key}), 0)").scalar())
-    return continued.unionByName(rows.join(known, natural_key))
-
-
-def publish_keyed(table: Table, rows: DataFrame, natural_key: str, key: str) -> DataFrame:
-    """Replace a table's rows, keeping the surrogate keys that it has already given out."""
-    return table.replace(assign_keys(rows, natural_key, key, table.read() if table.exists() else None))
+    key_map, identity = warehouse.table(KEY_MAPS, name), as_names(identity)
+    wanted = rows.select(*identity)
+    key_map.create(wanted.withColumn(key, F.lit(0).cast("bigint")).schema)
+    given = key_map.version().bookmarks.get("keys_given", 0)
+    new, count = number_rows(join_null_safe(wanted, key_map.read(), identity, "left_anti"), identity, key)
+    if count:
+        key_map.append(new.withColumn(key, F.col(key) + given), bookmarks={"keys_given": given + count})
+    return join_null_safe(rows, key_map.read(), identity, "inner")
 
 
 def publish_keyed_deals(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
     """Write keyed account and user dimensions, then the deal fact on their keys. Returns the fact table."""
+
+    def publish(name: str, rows: DataFrame, identity: str, key: str) -> DataFrame:
+        return warehouse.table(MARTS, name).replace(assign_keys(warehouse, name, rows, identity, key))
+
     dimensions = [
-        (warehouse.table(MARTS, "dim_accounts_keyed"), accounts, "account_id", "account_key"),
-        (warehouse.table(MARTS, "dim_users_keyed"), users, "user_id", "user_key"),
+        ("dim_accounts_keyed", accounts, "account_id", "account_key"),
+        ("dim_users_keyed", users, "user_id", "user_key"),
     ]
-    accounts, users = run_concurrently(warehouse.spark, lambda arguments: publish_keyed(*arguments), dimensions)
+    accounts, users = run_concurrently(warehouse.spark, lambda arguments: publish(*arguments), dimensions)
 
-    table = warehouse.table(MARTS, "fct_opportunities_keyed")
+    name = "fct_opportunities_keyed"
     facts = deals.select("opportunity_id", "account_id", "owner_user_id", "created_date", "close_date", "amount")
-    facts = assign_keys(facts, "opportunity_id", "opportunity_key", table.read() if table.exists() else None)
+    facts = assign_keys(warehouse, name, facts, "opportunity_id", "opportunity_key")
     facts = lookup(facts, accounts.select("account_id", "account_key"), "account_id", "opportunity_id")
     owners = users.selectExpr("user_id AS owner_user_id", "user_key AS owner_user_key")
     facts = lookup(facts, owners, "owner_user_id", "opportunity_id")
@@ -50,4 +51,4 @@ def publish_keyed_deals(warehouse: Warehouse, deals: DataFrame, accounts: DataFr
         days_to_close=days_between("created_date", "close_date"),
     )
     keys = ["opportunity_id", "opportunity_key", "account_key", "owner_user_key"]
-    return table.replace(facts.select(*keys, *dates, "amount"))
+    return warehouse.table(MARTS, name).replace(facts.select(*keys, *dates, "amount"))

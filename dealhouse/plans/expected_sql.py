@@ -1,5 +1,6 @@
 """What the end-to-end jobs return, stated independently in DuckDB SQL over the same tables."""
 
+from dealhouse.history import expected_sql as history
 from dealhouse.loading.expected_sql import with_states
 from dealhouse.quality.expected_sql import MODEL_TABLES, RUN_QUALITY_CHECKS
 from dealhouse.sources.objects import OBJECTS
@@ -38,3 +39,40 @@ FROM (
               FROM raw_campaign_members
 ) models(model_name, layer, row_count, control_total)
 """
+
+# Everything about the keyed star's rows but the keys themselves.
+KEYED_STAR_ROWS = f"""
+{with_states(*OBJECTS)},
+accounts AS (
+    SELECT id, valid_from FROM accounts_current LEFT JOIN ({history.ACCOUNT_HISTORY_BACKFILL}) ON account_id = id
+),
+contacts AS (SELECT contact_id AS id, valid_from FROM ({history.SNAPSHOT_CONTACTS_BY_CHECK})),
+facts AS (
+    SELECT 'fct_opportunity' AS table_name, id AS record_id, amount, close_date AS event_date,
+           created_date::DATE AS created_day, owner_id, account_id, NULL::VARCHAR AS who_id
+    FROM opportunities_current
+    UNION ALL
+    SELECT 'fct_activity', t.id, NULL, activity_date, NULL, t.owner_id, coalesce(a.id, d.account_id), who_id
+    FROM tasks_current t
+    LEFT JOIN accounts_current a ON a.id = what_id LEFT JOIN opportunities_current d ON d.id = what_id
+)
+SELECT 'dim_account' AS table_name, id AS record_id, valid_from FROM accounts
+UNION ALL SELECT 'dim_contact', id, valid_from FROM contacts
+UNION ALL SELECT 'dim_user', id, NULL FROM users_current
+UNION ALL BY NAME
+SELECT 'dim_product' AS table_name, id AS record_id,
+       (SELECT unit_price FROM pricebook_entries_current e
+        WHERE product2_id = p.id AND e.is_active AND unit_price IS NOT NULL
+        ORDER BY e.loaded_at DESC, e.id DESC LIMIT 1) AS amount
+FROM products_current p
+UNION ALL BY NAME
+SELECT table_name, record_id, amount, event_date, created_day, u.id AS owner_user_id, a.id AS account_id,
+       coalesce(max(a.valid_from) FILTER (a.valid_from::DATE <= event_date OR event_date IS NULL), min(a.valid_from))
+           AS account_valid_from,
+       c.id AS contact_id,
+       coalesce(max(c.valid_from) FILTER (c.valid_from::DATE <= event_date OR event_date IS NULL), min(c.valid_from))
+           AS contact_valid_from
+FROM facts LEFT JOIN users_current u ON u.id = owner_id
+LEFT JOIN accounts a ON a.id = account_id LEFT JOIN contacts c ON c.id = who_id
+GROUP BY ALL
+"""

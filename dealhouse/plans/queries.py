@@ -4,13 +4,15 @@ They write to the warehouse at ``warehouse_dir``, or to a trial warehouse withou
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.models.catalog import LAYERS, Catalog
-from dealhouse.periods import AS_OF
+from dealhouse.models.keyed_star import joined_rows, publish_star
+from dealhouse.periods import AS_OF, QUARTER_CLOSES
 from dealhouse.plans import nightly
+from dealhouse.plans.star_sources import read_star_sources
 from dealhouse.sources.readers import EXTRACT_TABLE, table_path
 from dealhouse.sources.warehouse import Warehouse
 
@@ -18,7 +20,7 @@ from dealhouse.sources.warehouse import Warehouse
 def daily_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Load the extracts, rebuild all models and run all checks. Returns one row per check."""
+    """Load the new extracts, rebuild all models and run all checks. Returns one row per check."""
     warehouse = Warehouse.open(spark, warehouse_dir).create_raw_layer(data_dir)
     return nightly.refresh(warehouse, table_path(data_dir, EXTRACT_TABLE), as_of)
 
@@ -32,3 +34,18 @@ def build_star_schema(
 ) -> DataFrame:
     """Rebuild and publish the models from the raw layer. Returns a row count and control total per model."""
     return nightly.build(Catalog.open(spark, data_dir, as_of), Warehouse.open(spark, warehouse_dir), layers)
+
+
+def build_keyed_star(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    stamps: Sequence[datetime] = QUARTER_CLOSES,
+) -> DataFrame:
+    """Publish the star on integer keys, and return each of its rows with what its keys join to.
+
+    ``stamps`` are the times of the contact snapshots; a later build with new deliveries needs a later one.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    return joined_rows(publish_star(warehouse, read_star_sources(warehouse, data_dir, as_of, stamps)))

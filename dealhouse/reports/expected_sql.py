@@ -46,6 +46,28 @@ FROM ({DIM_DATE}) calendar FULL JOIN (FROM raw_opportunities WHERE is_won) won O
 GROUP BY ALL
 """
 
+CUSTOMER_RETENTION_COHORTS = f"""
+WITH placed AS (
+    SELECT *, date_trunc('quarter', min(close_date) OVER (PARTITION BY account_id))::DATE AS cohort_quarter,
+           date_diff('quarter', cohort_quarter, close_date)::INT AS quarters_since
+    FROM raw_opportunities WHERE is_won AND account_id IS NOT NULL AND close_date IS NOT NULL
+), cohorts AS (
+    SELECT cohort_quarter, count(DISTINCT account_id) AS cohort_accounts,
+           coalesce(sum(amount) FILTER (quarters_since = 0), 0) AS first_revenue
+    FROM placed GROUP BY ALL
+), cells AS (
+    SELECT cohort_quarter, quarters_since, count(*) AS won_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS revenue,
+           count(DISTINCT account_id) AS active_accounts
+    FROM placed GROUP BY ALL
+)
+SELECT cells.*, cohort_accounts, {percent("active_accounts", "cohort_accounts")} AS account_retention_pct,
+       ({percent("revenue", "first_revenue")})::DECIMAL(29,2) AS revenue_retention_pct
+FROM cells JOIN cohorts USING (cohort_quarter)
+UNION ALL BY NAME
+SELECT count(*) AS won_deals, coalesce(sum(amount), 0)::DECIMAL(25,2) AS revenue
+FROM raw_opportunities WHERE is_won AND (account_id IS NULL OR close_date IS NULL) HAVING count(*) > 0
+"""
+
 OPEN_DEALS_BY_STAGE_REP_REGION = f"""
 SELECT CASE grouping(billing_state, d.owner_id, stage_name)
            WHEN 0 THEN 'stage' WHEN 1 THEN 'rep' WHEN 3 THEN 'region' ELSE 'total' END AS grain,

@@ -32,6 +32,11 @@ def bookings_calendar(
     return sales.daily_bookings(*read_tables(spark, data_dir, "stg_opportunities"), first, last)
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts buy again in the quarters after their first won deal, and how their revenue holds up."""
+    return sales.retention_cohorts(*read_tables(spark, data_dir, "stg_opportunities"))
+
+
 def open_deals_by_stage_rep_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open deal value by region, rep and stage, with subtotals and a grand total."""
     return sales.open_deal_rollup(*read_tables(spark, data_dir, "stg_opportunities", "stg_accounts"))

@@ -5,7 +5,7 @@ Where deals meet accounts they are aggregated per account first, so a huge accou
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.functions.arrays import append_to_array
@@ -84,6 +84,35 @@ def daily_bookings(deals: DataFrame, first: date = CALENDAR_START, last: date =
     return zero_filled(calendar.join(won, "date_day", "full"), won.columns)
 
 
+def retention_cohorts(deals: DataFrame) -> DataFrame:
+    """Won deals by the quarter of their account's first win and the quarters since, against that first quarter.
+
+    Won deals without an account or a date make one row that has only their number and revenue.
+    """
+    is_placed = "account_id IS NOT NULL AND close_date IS NOT NULL"
+    place = named(
+        account=f"IF({is_placed}, account_id, NULL)", won_in=f"IF({is_placed}, trunc(close_date, 'quarter'), NULL)"
+    )
+    quarters = (
+        deals.where("is_won")
+        .groupBy(*place)
+        .agg(*named(deals="count(*)", amount="sum(amount)"))
+        .selectExpr("*", "min(won_in) OVER (PARTITION BY account) AS cohort_quarter")
+        .groupBy("cohort_quarter", *named(quarters_since="int(months_between(won_in, cohort_quarter) / 3)"))
+        .agg(*named(won_deals="sum(deals)", revenue=total("amount"), active_accounts="nullif(count(account), 0)"))
+    )
+    cohort = Window.partitionBy("cohort_quarter").orderBy("quarters_since")
+    accounts = F.first("active_accounts").over(cohort)
+    revenue = F.first(F.expr("IF(quarters_since = 0, revenue, NULL)")).over(cohort)
+    return quarters.withColumns(
+        {
+            "cohort_accounts": accounts,
+            "account_retention_pct": percent("active_accounts", accounts),
+            "revenue_retention_pct": percent("revenue", revenue, data_type="decimal(29,2)"),
+        }
+    )
+
+
 def open_deal_rollup(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Open deals by region, rep and stage, with subtotals and a grand total told apart by ``grain``."""
     per_account = (

@@ -20,10 +20,8 @@ def group_people(contacts: DataFrame, leads: DataFrame, max_holders: int = MAX_H
 
     Records that share an email or a phone belong together, also through any chain of other records.
     """
-    people = contacts.selectExpr("struct(contact_id AS id, 'contact' AS type) AS node", "email", "phone").unionByName(
-        leads.selectExpr("struct(lead_id AS id, 'lead' AS type) AS node", "email", "phone")
-    )
-    members = materialize(connected_components(_links(people, max_holders)), "people")
+    people = as_people(contacts, leads, "email", "phone")
+    members = materialize(connect_people(personal_keys(people, max_holders)), "people")
     groups = members.groupBy("component").agg(*named(group_id="min(node.id)", group_size="count(*)"))
     return people.join(lookup(members, groups, "component", "node"), "node", "left").selectExpr(
         "node.type AS record_type",
@@ -33,15 +31,22 @@ def group_people(contacts: DataFrame, leads: DataFrame, max_holders: int = MAX_H
     )
 
 
-def _links(people: DataFrame, max_holders: int) -> DataFrame:
-    """Each holder of a shared key is linked to one of them, which connects them all without listing pairs."""
+def as_people(contacts: DataFrame, leads: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of all contacts and leads, each with its ``node``, a struct of its ``id`` and ``type``."""
+    of_contacts = contacts.selectExpr("struct(contact_id AS id, 'contact' AS type) AS node", *columns)
+    return of_contacts.unionByName(leads.selectExpr("struct(lead_id AS id, 'lead' AS type) AS node", *columns))
+
+
+def personal_keys(people: DataFrame, max_holders: int) -> DataFrame:
+    """One row for each email (``is_email``) or phone of a ``node`` that is no placeholder, with its least holder."""
     email, phone = ascii_lower("trim(email)"), digits_of("phone")
     # An email key has an @ and a phone key has only digits, so the two kinds never collide.
     keys = F.array(F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
     holdings = people.select("node", F.explode(keys).alias("key")).where("key IS NOT NULL")
-    hubs = (
-        holdings.groupBy("key")
-        .agg(*named(hub="min(node)", holders="count(*)"))
-        .where(f"holders BETWEEN 2 AND {max_holders}")
-    )
-    return lookup(holdings, hubs, "key", "node", "inner").select("node", "hub")
+    hubs = holdings.groupBy("key").agg(*named(hub="min(node)", holders="count(*)")).where(f"holders <= {max_holders}")
+    return lookup(holdings, hubs, "key", "node", "inner").select("node", "hub", *named(is_email="contains(key, '@')"))
+
+
+def connect_people(keys: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that shares a key. Linking holders to one of them needs no pairs."""
+    return connected_components(keys.select("node", "hub"))

@@ -25,10 +25,10 @@ SELECT *, greatest((allocated_amount * 100)::BIGINT // (unit_price * 100)::BIGIN
 FROM priced
 """
 
-DUPLICATE_PEOPLE = """
+_LINKED_PEOPLE = """
 WITH RECURSIVE people AS (
-    SELECT 'contact' AS kind, id, email, phone FROM raw_contacts
-    UNION ALL SELECT 'lead', id, email, phone FROM raw_leads
+    SELECT 'contact' AS kind, id, email, phone, first_name, last_name, title, loaded_at FROM raw_contacts
+    UNION ALL SELECT 'lead', id, email, phone, first_name, last_name, title, loaded_at FROM raw_leads
 ),
 keys AS MATERIALIZED (
     SELECT * FROM (
@@ -44,10 +44,41 @@ reached(kind, id, other_kind, other_id) AS (
     UNION
     SELECT r.kind, r.id, far.kind, far.id
     FROM reached r JOIN keys near ON near.kind = other_kind AND near.id = other_id JOIN keys far ON far.key = near.key
-)
+)"""
+
+DUPLICATE_PEOPLE = f"""
+{_LINKED_PEOPLE}
 SELECT kind AS record_type, id AS record_id, min(other_id) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
 """
 
+MERGE_DUPLICATE_PEOPLE = f"""
+{_LINKED_PEOPLE},
+ranked AS (SELECT *, row_number() OVER (ORDER BY kind, loaded_at DESC, id) AS place FROM people),
+records AS (
+    SELECT * FROM ranked JOIN (
+        SELECT r.kind, r.id, min(place) AS master
+        FROM reached r JOIN ranked o ON o.kind = other_kind AND o.id = other_id GROUP BY ALL
+    ) USING (kind, id)
+    LEFT JOIN (SELECT kind, id, true AS has_email FROM keys WHERE contains(key, '@')) USING (kind, id)
+    LEFT JOIN (SELECT kind, id, true AS has_phone FROM keys WHERE NOT contains(key, '@')) USING (kind, id)
+),
+tasks AS (SELECT master FROM raw_tasks JOIN records r ON r.kind = 'contact' AND r.id = who_id),
+members AS (
+    SELECT coalesce(c.master, l.master) AS master, campaign_id, has_responded FROM raw_campaign_members
+    LEFT JOIN records c ON c.kind = 'contact' AND c.id = contact_id
+    LEFT JOIN records l ON l.kind = 'lead' AND l.id = lead_id
+)
+SELECT arg_min(kind, place) AS master_type, arg_min(id, place) AS master_id, arg_min(first_name, place) AS first_name,
+       arg_min(last_name, place) AS last_name, arg_min(title, place) AS title,
+       arg_min(email, place) FILTER (has_email) AS email, arg_min(phone, place) FILTER (has_phone) AS phone,
+       count(*) FILTER (kind = 'contact') AS contact_count, count(*) FILTER (kind = 'lead') AS lead_count,
+       (SELECT count(*) FROM tasks t WHERE t.master = r.master) AS task_count,
+       (SELECT count(DISTINCT campaign_id) FROM members m WHERE m.master = r.master) AS campaign_count,
+       (SELECT count(DISTINCT campaign_id) FROM members m WHERE m.master = r.master AND has_responded)
+           AS responded_campaigns
+FROM records r GROUP BY master
+"""
+
 # The parts of the random draws that do not depend on chance.
 AUDIENCE_SLOTS = """
 WITH pools AS (

@@ -7,6 +7,8 @@ from dealhouse.salesops.allocation import allocate_amounts
 from dealhouse.salesops.assignment import DEFAULT_SEED, draw_activity_links, draw_owners
 from dealhouse.salesops.audiences import draw_audiences
 from dealhouse.salesops.duplicates import group_people
+from dealhouse.salesops.masters import merge_people
+from dealhouse.sources.warehouse import Warehouse
 
 
 def assign_owners(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -34,3 +36,9 @@ def allocate_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the contacts and leads that are the same person, by shared email or phone."""
     return group_people(*read_tables(spark, data_dir, "stg_contacts", "stg_leads"))
+
+
+def merge_duplicate_people(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish one master record per person, preferring contacts and recent values, with their tasks and campaigns."""
+    tables = read_tables(spark, data_dir, "stg_contacts", "stg_leads", "stg_tasks", "stg_campaign_members")
+    return merge_people(Warehouse.open(spark, warehouse_dir), *tables)

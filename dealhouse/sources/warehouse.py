@@ -15,7 +15,7 @@ from dealhouse.sources.scratch import scratch_folder
 from dealhouse.sources.tables import Table
 
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
-HISTORY, AUDIT, SCORING = "history", "audit", "scoring"
+HISTORY, AUDIT, SCORING, STAR, KEY_MAPS = "history", "audit", "scoring", "star", "key_maps"
 
 
 @dataclass(frozen=True)

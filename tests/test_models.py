@@ -11,7 +11,7 @@ from dealhouse.models.calendar import date_dimension
 from dealhouse.models.catalog import Catalog, Model
 from dealhouse.models.intermediate import member_metrics
 from dealhouse.models.stored_functions import SqlFunction
-from dealhouse.models.surrogate_keys import publish_keyed
+from dealhouse.models.surrogate_keys import assign_keys
 from dealhouse.operators.frames import small_table
 from dealhouse.reports import marketing, sales
 from dealhouse.sources.objects import RAW_TABLES
@@ -118,11 +118,14 @@ def test_an_unknown_name_is_reported(warehouse):
         Catalog.of_warehouse(warehouse)["dim_accounts"]
 
 
-def test_surrogate_keys_survive_a_rebuild(spark, warehouse):
-    table = warehouse.table(MARTS, "keyed")
-    publish_keyed(table, small_table(spark, [("m",), ("b",)], "id string"), "id", "key")
-    keyed = publish_keyed(table, small_table(spark, [("m",), ("a",), ("b",), ("B",)], "id string"), "id", "key")
-    assert rows_of(keyed, "key", "id") == [(1, "b"), (2, "m"), (3, "B"), (4, "a")]
+def test_a_surrogate_key_stays_with_its_id_even_while_that_is_away(spark, warehouse):
+    def keys_of(ids: str) -> list[tuple]:
+        return rows_of(assign_keys(warehouse, "keyed", small_table(spark, ids, "id string"), "id", "key"), "key", "id")
+
+    assert keys_of("mb") == [(1, "b"), (2, "m")]
+    assert keys_of("b") == [(1, "b")]
+    assert keys_of("abB") == [(1, "b"), (3, "B"), (4, "a")]
+    assert keys_of("m") == [(2, "m")]
 
 
 def test_defining_a_function_again_replaces_it(spark):
