@@ -5,12 +5,13 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
+import duckdb
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.operators.frames import small_table
-from tests.support import sample_data
+from tests.support import rows_of, sample_data
 
 Row = tuple[int | None, str | None]
 
@@ -64,6 +65,32 @@ def sample_texts(scale: str = "sf0.01") -> dict[int, str]:
     return {doc_id: text or "" for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist())}
 
 
+def near_copy_corpus() -> dict[int, str]:
+    """Two crowds of variants around the threshold, a chain whose ends are far apart, and shared boilerplate."""
+    base, chain = prose(1, 200), [prose(2, 150)]
+    for step in range(25):
+        chain.append(edited(chain[-1], step, 2))
+    texts = [
+        *(edited(base, number, number % 7) for number in range(80)),
+        *(edited(f"{base} {prose(3, 45)}", 100 + number, number % 4) for number in range(30)),
+        *chain,
+        *(f"{prose(4, 60)} {prose(500 + number, 1 + number)}" for number in range(40)),
+    ]
+    return dict(zip(random.Random(0).sample(range(1000), len(texts)), texts))
+
+
+def assert_matches_corpus_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql)
+        assert (actual.columns, rows_of(actual)) == (expected.columns, sorted(expected.fetchall()))
+
+
+def assert_runs_no_python(rows: DataFrame, capsys) -> None:
+    rows.explain()
+    assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
+
+
 def shingle_set(text: str | None, width: int = 5) -> set[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} if words else set()
