@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
-from dealhouse.llm.batches import GOLDEN, Texts, offsets_of, slices, text_udf
+from dealhouse.llm.batches import Texts, mix, offsets_of, slices, text_udf
 from dealhouse.llm.documents import UTF8
 
 UNDETERMINED = "und"
@@ -112,6 +112,7 @@ def _ngram_buckets(letters: np.ndarray) -> Iterator[np.ndarray]:
     """For each length, the bucket of the n-gram that ends at each position. Those without a letter are ignored."""
     padded = np.concatenate([np.zeros(LONGEST_NGRAM, np.uint64), letters])
     hashes = np.zeros(len(letters), np.uint64)
-    for back in range(LONGEST_NGRAM):
-        hashes = (hashes + padded[LONGEST_NGRAM - back : len(padded) - back]) * GOLDEN
-        yield np.where(hashes == 0, _IGNORED, (hashes >> (64 - BUCKET_BITS)).view(np.int64))
+    for back, factor in enumerate(mix(np.arange(1, LONGEST_NGRAM + 1, dtype=np.uint64)) | 1):
+        hashes += padded[LONGEST_NGRAM - back : len(padded) - back] * factor
+        # Adding the factor tells an n-gram that starts with a non-letter from the shorter one without it.
+        yield np.where(hashes == 0, _IGNORED, ((hashes + factor) >> (64 - BUCKET_BITS)).view(np.int64))
