@@ -1,10 +1,15 @@
-"""Removing lines or paragraphs that occurred earlier in the corpus."""
+"""Removing lines or paragraphs that occurred earlier in the corpus.
+
+Each unit of text is normalised and hashed. The digests are grouped across the corpus, after tasks have merged their
+own, and every occurrence but the earliest is cut out of its document.
+"""
 
 import hashlib
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,56 +22,95 @@ from dealhouse.operators.skew import lookup
 from dealhouse.sources.scratch import materialize
 
 # What ends a unit. The separator belongs to the unit before it, and goes when that goes.
-SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
+LINE, PARAGRAPH = re.compile(r"\n"), re.compile(r"\n\s*\n")
+_SENTENCE_END = re.compile(r"[.!?] +|[。！？]")
 
 _DOCUMENT = ["priority", *KEY]
 _UNITS = "doc_id bigint, priority double, rank bigint, text_hash bigint, start bigint, end bigint, digest binary"
+_SPAN_FIELDS = ("start", "end", "kept_doc_id", "kept_start")
 
 
-def remove_repeated_units(
-    documents: DataFrame, unit: str = "line", min_chars: int = 30, priority: ColumnLike = "0"
-) -> DataFrame:
-    """Keep only the earliest occurrence of each ``unit`` of text, a "line" or a "paragraph".
+@dataclass(frozen=True)
+class Units:
+    """How a text is cut into units: at each ``separator``, :data:`LINE` or :data:`PARAGRAPH`.
 
     Units are equal if they are after Unicode compatibility normalisation, case folding and collapsing white space.
-    Those that then have fewer than ``min_chars`` characters stay, since short lines recur without being copied.
-    Occurrences rank by the number ``priority`` (lowest first, null last), then by ``doc_id``, then by position.
+    Those that then have fewer than ``min_chars`` characters never count, since short lines recur without being copied.
+    A passage is often pasted into the middle of a long line. So unless ``passage_chars`` is None, each shortest run of
+    a unit's whole sentences with that many characters is a unit as well.
+    """
 
-    Each row gives ``doc_id``, the remaining ``text`` (empty for null), and ``removed``: for each unit that went, its
-    ``start`` and ``end`` in code points of the original text, and the ``kept_doc_id`` and ``kept_start`` of the
-    occurrence that stays. Rows of one document all get the same result.
+    separator: re.Pattern = LINE
+    min_chars: int = 30
+    passage_chars: int | None = 80
+
+    def of(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """Where each unit starts and ends, and its normalised form."""
+        for start, end in _cut_at(self.separator, text, 0, len(text)):
+            normalized = normalize_unit(text[start:end])
+            if normalized and len(normalized) >= self.min_chars:
+                yield start, end, normalized
+                if self.passage_chars and len(normalized) > self.passage_chars:
+                    passages = self._passages(text, start, start + len(text[start:end].rstrip()))
+                    yield from (passage for passage in passages if passage[2] != normalized)
+
+    def _passages(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+        bounds = list(_cut_at(_SENTENCE_END, text, start, end))
+        sentences = [normalize_unit(text[start:end]) for start, end in bounds]
+        first = chars = 0
+        for last, sentence in enumerate(sentences):
+            chars += len(sentence) + 1
+            while chars > self.passage_chars:
+                yield bounds[first][0], bounds[last][1], " ".join(sentences[first : last + 1])
+                chars -= len(sentences[first]) + 1
+                first += 1
+
+
+def remove_repeated_units(documents: DataFrame, units: Units = Units(), priority: ColumnLike = "0") -> DataFrame:
+    """Keep only the earliest occurrence of each of the ``units`` of text.
+
+    Occurrences rank by the number ``priority`` (lowest first, null last), then by ``doc_id``, then by position.
+    Each row gives ``doc_id``, the remaining ``text`` (empty for null), and ``removed``: for each stretch that went, its
+    ``start`` and ``end`` in code points of the original text, and the ``kept_doc_id`` and ``kept_start`` at which its
+    first unit stays. Rows of one document all get the same result.
     """
-    if unit not in SEPARATORS:
-        raise ValueError(f"a unit is one of {', '.join(SEPARATORS)}, not {unit!r}")
     ranked = documents.select(
         *named(doc_id="CAST(doc_id AS bigint)", priority=as_column(priority).cast("double")),
         *named(rank=RANK, text_hash=TEXT_HASH, utf8=UTF8),
     ).fillna({"priority": float("inf")})
 
     with workspace(documents.sparkSession, "units") as work:
-        units = work.store(ranked.mapInArrow(partial(_list_units, SEPARATORS[unit], min_chars), _UNITS))
+        found = work.store(ranked.mapInArrow(lambda batches: _digest_units(units, batches), _UNITS))
+        counts = found.groupBy("digest").count().where("count > 1").drop("count")
+        repeated = work.store(lookup(found, work.store(counts), "digest", [*KEY, "start"], "left_semi"))
         place = "struct(priority, rank, text_hash, start, doc_id)"
-        groups = units.groupBy("digest").agg(*named(kept=f"min({place})", times="count(*)"))
-        repeated = work.store(groups.where("times > 1"))
-        later = lookup(units, repeated, "digest", [*KEY, "start"], "inner").where(f"{place} != kept")
+        earliest = repeated.groupBy("digest").agg(*named(kept=f"min({place})"))
+        later = lookup(repeated, earliest, "digest", [*KEY, "start"]).where(f"{place} != kept")
         span = "struct(start, end, kept.doc_id AS kept_doc_id, kept.start AS kept_start)"
-        cuts = materialize(later.groupBy(*_DOCUMENT).agg(*named(spans=f"sort_array(collect_set({span}))")), "cuts")
+        cuts = materialize(later.groupBy(*_DOCUMENT).agg(*named(spans=f"collect_set({span})")), "cuts")
 
-    joined = ranked.join(cuts, _DOCUMENT, "left").select("doc_id", "utf8", *named(removed="coalesce(spans, array())"))
-    return joined.select("doc_id", text_udf(_remainders, "string")("utf8", "removed").alias("text"), "removed")
+    span_type = ", ".join(f"{name}: bigint" for name in _SPAN_FIELDS)
+    cut = text_udf(_cut_out, f"struct<text: string, removed: array<struct<{span_type}>>>")
+    joined = ranked.join(cuts, _DOCUMENT, "left")
+    return joined.select("doc_id", cut("utf8", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def normalize_unit(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _list_units(separator: re.Pattern, min_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_at(separator: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    inner = (match.end() for match in separator.finditer(text, start, end) if match.end() < end)
+    return pairwise([start, *inner, end])
+
+
+def _digest_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in slices(batch["utf8"]):
             found = [
-                (row, *unit)
+                (row, start, end, hashlib.sha256(normalized.encode()).digest()[:16])
                 for row, text in enumerate(texts.to_list())
-                for unit in _digest_units(text.decode(errors="replace"), separator, min_chars)
+                for start, end, normalized in units.of(text.decode(errors="replace"))
             ]
             if found:
                 row, start, end, digest = map(pa.array, zip(*found))
@@ -74,18 +118,21 @@ def _list_units(separator: re.Pattern, min_chars: int, batches: Iterable[pa.Reco
                 yield pa.record_batch({**keys, "start": start, "end": end, "digest": digest})
 
 
-def _digest_units(text: str, separator: re.Pattern, min_chars: int) -> Iterator[tuple[int, int, bytes]]:
-    bounds = [0, *(match.end() for match in separator.finditer(text)), len(text)]
-    for start, end in zip(bounds, bounds[1:]):
-        normalized = normalize_unit(text[start:end])
-        if normalized and len(normalized) >= min_chars:
-            yield start, end, hashlib.sha256(normalized.encode()).digest()[:16]
-
-
-def _remainders(texts: Texts, removed: pa.Array) -> pa.Array:
-    remainders = []
-    for data, spans in zip(texts.to_list(), removed.to_pylist()):
+def _cut_out(texts: Texts, spans: pa.Array) -> pa.Array:
+    remainders, removed = [], [_merge_overlaps(own or []) for own in spans.to_pylist()]
+    for data, own in zip(texts.to_list(), removed):
         text = data.decode(errors="replace")
-        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        starts, ends = [0, *(span["end"] for span in own)], [*(span["start"] for span in own), len(text)]
         remainders.append("".join(text[start:end] for start, end in zip(starts, ends)))
-    return pa.array(remainders, pa.string())
+    span_lists = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
+    return pa.StructArray.from_arrays([pa.array(remainders), pa.array(removed, span_lists)], ["text", "removed"])
+
+
+def _merge_overlaps(spans: list[dict]) -> list[dict]:
+    merged = []
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if merged and span["start"] < merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
+            merged.append(span)
+    return merged

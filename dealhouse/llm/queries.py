@@ -85,10 +85,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occurred earlier, and where those stood."""
-    removed_chars = "aggregate(removed, 0L, (total, line) -> total + line.end - line.start)"
+    """Each document without the lines, and passages within lines, that occurred earlier, and where those stood."""
+    removed_chars = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
     return remove_repeated_units(_spread_documents(spark, data_dir)).select(
-        "doc_id", *named(n_removed_lines="bigint(size(removed))", n_removed_chars=removed_chars), "removed", "text"
+        "doc_id", *named(n_removed_spans="bigint(size(removed))", n_removed_chars=removed_chars), "removed", "text"
     )
 
 

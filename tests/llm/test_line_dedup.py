@@ -1,14 +1,14 @@
 """Removing repeated lines and paragraphs. Texts that do not come from the sample tables are made up."""
 
-from dealhouse.llm.line_dedup import normalize_unit, remove_repeated_units
-from dealhouse.llm.queries import repeated_lines
+from dealhouse.llm.line_dedup import PARAGRAPH, Units, normalize_unit, remove_repeated_units
+from dealhouse.llm.queries import read_documents, repeated_lines
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, sample_texts
 from tests.support import rows_of, sample_data
 
 
 def test_later_lines_go_and_keep_their_original_offsets(spark):
     corpus = documents(spark, [(2, "𝔘ber\n  THE  ﬁrst line\r\nok\nown line\nown line"), (1, "ok\nThe first line")])
-    assert rows_of(remove_repeated_units(corpus, min_chars=5)) == [
+    assert rows_of(remove_repeated_units(corpus, Units(min_chars=5))) == [
         (1, "ok\nThe first line", []),
         (2, "𝔘ber\nok\nown line\n", [(5, 23, 1, 3), (35, 43, 2, 26)]),
     ]
@@ -17,18 +17,18 @@ def test_later_lines_go_and_keep_their_original_offsets(spark):
 def test_paragraphs_and_priorities(spark):
     rows = [(1, "one\ntwo\n \n\nthree", None), (2, "three\nfour\n\none two", 5)]
     corpus = documents(spark, rows, "doc_id bigint, text string, tier int")
-    found = remove_repeated_units(corpus, "paragraph", min_chars=1, priority="tier")
+    found = remove_repeated_units(corpus, Units(PARAGRAPH, min_chars=1), priority="tier")
     assert rows_of(found, "doc_id", "text") == [(1, "three"), (2, rows[1][1])]
 
 
 def test_a_line_in_every_document_stays_once(spark, as_if_large):
     corpus = spark.range(5000).selectExpr("id AS doc_id", r"concat('all rights reserved\n', id) AS text")
-    found = remove_repeated_units(corpus, min_chars=10)
+    found = remove_repeated_units(corpus, Units(min_chars=10))
     assert rows_of(found.where("text != string(doc_id)"), "doc_id") == [(0,)]
     assert found.count() == 5000
 
 
-def test_the_sample_matches_brute_force(spark):
+def test_whole_lines_of_the_sample_match_brute_force(spark):
     seen, expected = set(), []
     for doc_id, text in sorted(sample_texts().items()):
         kept = ""
@@ -36,7 +36,27 @@ def test_the_sample_matches_brute_force(spark):
             unit = normalize_unit(line)
             kept += "" if len(unit) >= 30 and unit in seen else line
             seen.add(unit)
-        expected.append((doc_id, len(text) - len(kept), kept))
+        expected.append((doc_id, kept))
+    found = remove_repeated_units(read_documents(spark, sample_data("sf0.01")), Units(passage_chars=None))
+    assert rows_of(found, "doc_id", "text") == expected
+
+
+def test_a_passage_inside_a_line_goes_and_a_short_sentence_stays(spark):
+    passage = "One two three. Four! Five six seven eight. "
+    corpus = documents(spark, [(1, f"First. {passage}Thanks."), (2, f"Thanks. Other. {passage.upper()}End.\nNext")])
+    assert rows_of(remove_repeated_units(corpus, Units(passage_chars=20)).where("doc_id = 2")) == [
+        (2, "Thanks. Other. End.\nNext", [(15, 15 + len(passage), 1, 7)])
+    ]
+
+
+def test_lines_and_passages_of_the_sample_match_brute_force(spark):
+    seen, expected = set(), []
+    for doc_id, text in sorted(sample_texts().items()):
+        removed = set()
+        for start, end, unit in Units().of(text):
+            removed.update(range(start, end) if unit in seen else ())
+            seen.add(unit)
+        expected.append((doc_id, len(removed), "".join(char for at, char in enumerate(text) if at not in removed)))
     assert rows_of(repeated_lines(spark, sample_data("sf0.01")), "doc_id", "n_removed_chars", "text") == expected
 
 
