@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import ColumnLike, as_column, named
 from dealhouse.llm.documents import whole_row, with_results
-from dealhouse.llm.workspace import workspace
+from dealhouse.llm.workspace import Workspace, workspace
 from dealhouse.operators.skew import lookup
 from dealhouse.sources.scratch import materialize
 
@@ -51,6 +51,23 @@ class Target:
         return F.coalesce(*chosen, F.lit(0.0))
 
 
+@dataclass(frozen=True)
+class _Margins:
+    """Sums over the cells with one value in a dimension: by a window in one task, or else by aggregate and join."""
+
+    work: Workspace
+    in_one_task: bool
+
+    def add(self, cells: DataFrame, dimension: int, amount: Column) -> DataFrame:
+        """Set each cell's ``margin`` to the sum of ``amount`` for its value."""
+        # An array of the one value makes a key in which null equals null.
+        cells = cells.drop("margin").withColumn("value", F.slice("cell", dimension + 1, 1))
+        if self.in_one_task:
+            return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy("value")))
+        cells = self.work.store(cells)
+        return lookup(cells, cells.groupBy("value").agg(F.sum(amount).alias("margin")), "value", "cell")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Draw ``share`` of the corpus's ``tokens`` to meet the ``targets``, each document at most ``max_copies`` times.
@@ -84,10 +101,10 @@ class Mixture:
         """The ``rate`` of each ``cell`` that has ``tokens``."""
         with workspace(cells.sparkSession, "mixing") as work:
             cells = work.store(cells.where("tokens > 0"))
-            in_one_task = cells.count() <= _CELLS_PER_TASK
-            state = self._with_goals(cells.coalesce(1) if in_one_task else cells)
+            margins = _Margins(work, in_one_task=cells.count() <= _CELLS_PER_TASK)
+            state = self._with_goals(cells, margins)
             for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
-                state = work.store(self._sweep(state.coalesce(1) if in_one_task else state))
+                state = work.store(self._sweep(state, margins))
                 if state.where(f"abs(rate - earlier_rate) > {self.tolerance} * (rate + {self.tolerance})").isEmpty():
                     break
             else:
@@ -103,26 +120,25 @@ class Mixture:
         rated = lookup(rows, rates, "cell", "luck").fillna({"rate": 0.0})
         return rated.withColumn("copies", F.expr("CAST(floor(rate) + IF(luck < rate - floor(rate), 1, 0) AS int)"))
 
-    def _with_goals(self, cells: DataFrame) -> DataFrame:
+    def _with_goals(self, cells: DataFrame, margins: _Margins) -> DataFrame:
         """Add the starting ``weight``, and as ``goal_<n>`` the tokens wanted for the cell's value in dimension n."""
         budget = self.share * cells.select(F.sum("tokens")).scalar()
-        goals = {"weight": F.lit(float(self.share))}
+        state = cells.withColumn("weight", F.lit(float(self.share)))
         for index, target in enumerate(self.targets):
-            value = F.col("cell")[index]
-            margins = cells.groupBy(value.alias("value")).agg(*named(tokens="sum(tokens)"))
-            total = margins.select(F.sum(target.weight(F.col("value"), F.col("tokens")))).scalar()
-            own = target.weight(value, F.sum("tokens").over(Window.partitionBy(value)))
-            goals[f"goal_{index}"] = F.coalesce(F.try_divide(budget * own, total), F.lit(0.0))
-        return cells.withColumns(goals)
-
-    def _sweep(self, state: DataFrame) -> DataFrame:
+            values = cells.groupBy(F.col("cell")[index].alias("value")).agg(*named(margin="sum(tokens)"))
+            total = values.select(F.sum(target.weight(F.col("value"), F.col("margin")))).scalar()
+            own = target.weight(F.col("cell")[index], F.col("margin"))
+            goal = F.coalesce(F.try_divide(budget * own, total), F.lit(0.0))
+            state = margins.add(state, index, F.col("tokens")).withColumn(f"goal_{index}", goal)
+        return state
+
+    def _sweep(self, state: DataFrame, margins: _Margins) -> DataFrame:
         """Scale the weights to each dimension in turn, several times. Adds the ``rate`` and its ``earlier_rate``."""
         rate = F.least("weight", F.lit(float(self.max_copies)))
         state = state.withColumn("earlier_rate", rate)
         for index in [*range(len(self.targets))] * _SWEEPS_PER_JOB:
-            drawn = F.sum(rate * F.col("tokens")).over(Window.partitionBy(F.col("cell")[index]))
-            scaled = F.coalesce(F.try_divide(F.col("weight") * F.col(f"goal_{index}"), drawn), F.lit(0.0))
-            state = state.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
+            scaled = f"least(coalesce(try_divide(weight * goal_{index}, margin), 0), {_MAX_WEIGHT})"
+            state = margins.add(state, index, rate * F.col("tokens")).withColumn("weight", F.expr(scaled))
         return state.withColumn("rate", rate)
 
 
