@@ -67,7 +67,8 @@ def jaccard_components(
         sets = work.store(rows.where("size > 0").groupBy("digest").agg(*merged))
 
         hopeful = _may_have_links(sets, percent).select("set_id", "size", "first.rank", "first.text_hash")
-        sources = texts.join(work.store(hopeful), KEY).dropDuplicates(KEY)
+        # A hash join lets the many texts that were put aside stream past unsorted, with one plan at every size.
+        sources = texts.join(work.store(hopeful).hint("shuffle_hash"), KEY).dropDuplicates(KEY)
         shingle = text_udf(partial(_shingle_lists, shingle_words), "array<bigint>")
         shingled = work.store(sources.select("set_id", "size", shingle("utf8").alias("tokens")))
         components = _link_sets(shared_tokens(shingled, percent, work), percent, block_shingles, work)
