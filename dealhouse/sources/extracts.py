@@ -126,8 +126,10 @@ def source_json() -> str:
 
 
 def source_field(field: str) -> Column:
-    """The text of any field of ``raw_data``, also of one that no column knows."""
-    return F.expr(_unless_null_text(f"from_json({_quote_numbers('raw_data')}, '`{field}` string').`{field}`"))
+    """The text of any field of ``raw_data``, also of one that no column knows. An object or array gives its JSON."""
+    sources = _quote_numbers("raw_data"), "raw_data"
+    exact, plain = (f"from_json({json}, '`{field}` string').`{field}`" for json in sources)
+    return F.expr(f"transform(array({exact}), text -> IF({_LOOKS_NESTED}, {plain}, {_unless_null_text('text')}))[0]")
 
 
 def readable_records(record_type: str) -> str:
