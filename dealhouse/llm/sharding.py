@@ -97,10 +97,11 @@ def _fitting_slots(slotted: DataFrame, shallowest: int, depth: int, max_bytes: i
     final = buckets.withColumn("parent_splits", parent_splits).where(
         f"(total <= {max_bytes} OR low = high) AND (parent_splits OR bucket = 1)"
     )
+    overflows = f"total > greatest({max_bytes}, largest)"
     return final.select(
         *named(slot="explode(sequence(shiftleft(bucket, free_bits), shiftleft(bucket + 1, free_bits) - 1))"),
         "bucket",
-        *named(rows_per_shard=f"IF(total > greatest({max_bytes}, largest), greatest({max_bytes} DIV largest, 1), NULL)"),
+        *named(rows_per_shard=f"IF({overflows}, greatest({max_bytes} DIV largest, 1), NULL)"),
     )
 
 

@@ -34,7 +34,7 @@ def test_only_ascii_white_space_is_normalised(spark):
 
 
 def test_later_batches_are_held_against_reopened_snapshots(spark, tmp_path, as_if_large, capsys):
-    batches = [[(50, "old"), (51, "other")], [(1, "old"), (3, "new"), (2, "new")], [(0, "old"), (4, "new"), (5, "last")]]
+    batches = [[(50, "old"), (51, "own")], [(1, "old"), (3, "new"), (2, "new")], [(0, "old"), (4, "new"), (5, "last")]]
     for number, rows in enumerate(batches):
         earlier = [Snapshot.open(spark, f"{tmp_path}/day {day}") for day in range(number)]
         snapshot = ingest(documents(spark, rows), f"{tmp_path}/day {number}", earlier)

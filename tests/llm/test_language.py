@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 from tests.support import rows_of, sample_data
 
 LABELLED = "doc_id bigint, text string, lang string"
-EXAMPLES = [(1, "The cat sat.", "en"), (2, "a hat", "en"), (3, "Die Katze saß", "de"), (4, "xyz", None), (5, None, "de")]
+EXAMPLES = [(1, "The cat.", "en"), (2, "a hat", "en"), (3, "Die Katze saß", "de"), (4, "xyz", None), (5, None, "de")]
 
 
 def ngrams(text: str) -> Counter:

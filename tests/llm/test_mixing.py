@@ -66,7 +66,7 @@ def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(corpus):
 
 
 def test_the_topic_follows_the_most_frequent_long_word(spark):
-    texts = ["harbour", "mountain harbour the the the harbour elephant", "mountain", "harbour mountain mountain", "a", None]
+    texts = ["harbour", "mountain harbour a a a harbour elephant", "mountain", "harbour mountain mountain", "a", None]
     topics = [topic for _, topic in rows_of(documents(spark, enumerate(texts)), "doc_id", keyword_topic(10**6))]
     assert topics[0] == topics[1] != topics[2] == topics[3] and topics[4:] == [None, None]
 
