@@ -57,7 +57,8 @@ def snapshot_hard_deletes(
 
     def roster(mode: str) -> DataFrame:
         snapshot = Snapshot("id", check=["owner_id"], hard_deletes=mode)
-        history = snapshot.catch_up(warehouse.table(HISTORY, f"customers_{mode}"), accounts, stamps, "type = 'Customer'")
+        table = warehouse.table(HISTORY, f"customers_{mode}")
+        history = snapshot.catch_up(table, accounts, stamps, "type = 'Customer'")
         return history.selectExpr(
             f"'{mode}' AS mode", "id AS account_id", "valid_from", "valid_to", "owner_id", "is_tombstone AS is_deleted"
         )

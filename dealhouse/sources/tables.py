@@ -147,7 +147,8 @@ class Table:
         """
         version = self._own_version()
         touched = self._partitions_holding(keys, condition, version)
-        added = self._write(conform(change(self._scan(version, sorted(touched))), version.columns), version.partition_by)
+        changed = change(self._scan(version, sorted(touched)))
+        added = self._write(conform(changed, version.columns), version.partition_by)
         kept = [folder for folder in version.folders if folder not in touched]
         self._commit(replace(version, folders=[*kept, *added]), bookmarks)
 

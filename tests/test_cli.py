@@ -73,7 +73,8 @@ def test_histories_follow_the_loads(spark, warehouse, tmp_path, capsys):
     cli.main(["unused", warehouse.root])
     raw = warehouse.raw(ACCOUNTS)
     listed = capsys.readouterr().out.splitlines()
-    assert [folder for folder in listed if folder.startswith(raw.path)] == [raw.version(2).folders[0].rpartition("/")[0]]
+    (first_month,) = raw.version(2).folders
+    assert [folder for folder in listed if folder.startswith(raw.path)] == [first_month.rpartition("/")[0]]
 
 
 def test_building_views_stores_nothing(spark, warehouse):

@@ -73,7 +73,8 @@ def test_values_become_typed_columns(spark):
 
 
 def test_numbers_keep_the_text_that_was_delivered(spark):
-    body = r"""{"records": [{"Id": 1.10, "Name": 12345678.90, "Type": "\\"}, {"Id": 1.1, "Name": "\" 5", "Type": -0}]}"""
+    body = r"""{"records": [{"Id": 1.10, "Name": 12345678.90, "Type": "\\"},
+                            {"Id": 1.1, "Name": "\" 5", "Type": -0}]}"""
     files = files_frame(spark, [(1, "opportunities", NOON, body)])
     expected = [("1.1", '" 5', "-0"), ("1.10", "12345678.90", "\\")]
     assert rows_of(accepted_rows(files, OPPORTUNITIES), "id", "name", "type") == expected

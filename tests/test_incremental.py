@@ -69,7 +69,9 @@ def test_merge(table, frame, strategy, expected):
 
 
 @pytest.mark.parametrize(
-    ("strategy", "untouched"), [(Merge("key"), 1), (DeleteInsert("key"), 1), (DeleteInsert("key", "n > 1"), 2)], ids=repr
+    ("strategy", "untouched"),
+    [(Merge("key"), 1), (DeleteInsert("key"), 1), (DeleteInsert("key", "n > 1"), 2)],
+    ids=repr,
 )
 def test_keyed_strategies_leave_other_partitions_alone(table, frame, strategy, untouched):
     apply_batch(table, frame((None, 7, "new"), ("a", 7, "new"), ("b", 7, "new")), strategy)
