@@ -110,10 +110,12 @@ def _split(texts: Texts) -> tuple[pa.Array, np.ndarray]:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> _Encoded:
+    """Many words go to the tokenizer as one text, and their ids are told apart by the tokens' offsets."""
     ids, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL].to_numpy(False)]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in some])
         ids.append(np.array(encoding.ids, ID_TYPE))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        counts.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_starts)))
     return np.concatenate(ids), offsets_of(np.concatenate(counts))
