@@ -28,13 +28,24 @@ def candidate_groups(shared: DataFrame, percent: int, work: Workspace) -> DataFr
     Two sets that link have a common token among their rarest few, their prefix. A set joins one group for each token
     of its prefix, named after the least set with that token in its prefix. Tokens that travel together thus make
     one group, and boilerplate, being frequent, makes none unless it is nearly all that a set has.
+
+    The smaller of two sets needs more of its tokens in common, so the shared token is in a yet shorter prefix. A
+    member ``is_close`` if that holds for it; two members of which neither is close need not be compared.
     """
-    needed = f"({percent} * size + 99) DIV 100"
-    prefix = f"slice(tokens, 1, CAST(size(tokens) - {needed} + 1 AS int))"
-    postings = shared.select("set_id", "size", *named(token=f"explode({prefix})"))
-    holders = postings.groupBy("token").agg(*named(group="min(set_id)", holders="count(*)"))
-    names = work.store(holders.where("holders > 1").drop("holders"))
-    return work.store(lookup(postings, names, "token", "set_id", "inner").select("group", "set_id", "size").distinct())
+
+    def prefix_length(numerator: int, denominator: int) -> str:
+        return f"CAST(size(tokens) - ({numerator} * size + {denominator - 1}) DIV {denominator} + 1 AS int)"
+
+    lengths = named(prefix=prefix_length(percent, 100), short_prefix=prefix_length(2 * percent, 100 + percent))
+    postings = (
+        shared.select("*", *lengths)
+        .selectExpr("set_id", "size", "short_prefix", "posexplode(slice(tokens, 1, prefix)) AS (place, token)")
+        .selectExpr("set_id", "size", "token", "place < short_prefix AS is_close")
+    )
+    holders = postings.groupBy("token").agg(*named(group="min(set_id)", holders="count(*)", any_close="max(is_close)"))
+    names = work.store(holders.where("holders > 1 AND any_close").select("token", "group"))
+    members = lookup(postings, names, "token", "set_id", "inner").groupBy("group", "set_id", "size")
+    return work.store(members.agg(*named(is_close="max(is_close)")))
 
 
 def unsettled_members(members: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:

@@ -5,7 +5,7 @@
 3. The rest go into small overlapping groups such that no link crosses all groups (see :mod:`.candidates`).
 4. In each group a signature tree finds and confirms the links (see :mod:`.signature_tree`).
 5. A group too large for one tree is first joined in overlapping blocks, which connects its near copies in linear
-   time. Whoever is then outside the group's main component meets every block, so no link is lost.
+   time. Whoever is then outside the group's main component meets every block that it could link with.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit digests.
 """
@@ -148,16 +148,20 @@ def _link_sets(shared: DataFrame, percent: int, block_shingles: int, work: Works
 
 
 def _pair_blocks(unsettled: DataFrame, load: str) -> DataFrame:
-    """One ``cell`` for each pair of a group's blocks, except for two blocks of its main component."""
-    counts = unsettled.groupBy("group").agg(
-        *named(
-            outer_blocks=f"ceil(sum({load}) FILTER (WHERE is_outsider))",
-            main_blocks=f"ceil(sum({load}) FILTER (WHERE NOT is_outsider))",
-        )
-    )
-    block = "IF(is_outsider, pmod(xxhash64(set_id), outer_blocks), outer_blocks + pmod(xxhash64(set_id), main_blocks))"
-    partner = "explode(sequence(0L, outer_blocks + IF(is_outsider, main_blocks, 0) - 1))"
-    paired = lookup(unsettled, counts, "group", "set_id").select("*", *named(block=block, partner=partner))
+    """One ``cell`` for each pair of a group's blocks that may hold a missing link.
+
+    A block's members are all of one kind, whose two bits tell whether they are outsiders and whether they are close.
+    A missing link needs an outsider and a close member, so the kinds of two blocks must have both bits between them.
+    """
+    members = unsettled.withColumn("kind", F.expr("2 * int(is_outsider) + int(is_close)"))
+    sizes = members.groupBy("group", "kind").agg(*named(blocks=f"ceil(sum({load}))"))
+    layouts = sizes.groupBy("group").agg(*named(blocks="map_from_entries(collect_list(struct(kind, blocks)))"))
+    partners = """flatten(transform(
+        filter(map_keys(blocks), other -> other | kind = 3),
+        other -> sequence(bigint(other), 4 * blocks[other] - 1, 4)
+    ))"""
+    pairing = named(block="4 * pmod(xxhash64(set_id), blocks[kind]) + kind", partner=f"explode({partners})")
+    paired = lookup(members, layouts, "group", "set_id").select("group", "set_id", "component", *pairing)
     return paired.select("group", "set_id", "component", *named(cell="xxhash64(sort_array(array(block, partner)))"))
 
 

@@ -143,15 +143,16 @@ def _match_sets(shared: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """
     partition = length_partition(F.col("size"), percent)
     members = candidate_groups(shared, percent, work).withColumn("part", F.explode(F.array(partition, partition + 1)))
-    members = members.select(*named(group="xxhash64(group, part)"), "set_id", "size")
+    members = members.select(*named(group="xxhash64(group, part)"), "set_id", "size", "is_close")
     components = members.select(*named(node="set_id", component="set_id")).limit(0)
     for turn in count():
         unsettled = unsettled_members(members, components, work)
         if unsettled.isEmpty():
             return components
         is_pivot = F.expr(f"is_outsider AND pmod(xxhash64(set_id, {turn}), outsiders) < {4 * 8**turn}")
-        pivots = unsettled.where(is_pivot).selectExpr("group", "struct(set_id, size, component) AS pivot")
-        met = lookup(unsettled, pivots, "group", "set_id", "inner").where("component != pivot.component")
+        pivots = unsettled.where(is_pivot).selectExpr("group", "struct(set_id, size, is_close, component) AS pivot")
+        met = lookup(unsettled, pivots, "group", "set_id", "inner")
+        met = met.where("component != pivot.component AND (is_close OR pivot.is_close)")
         pairs = met.where(_lengths_allow(F.col("size"), F.col("pivot.size"), percent)).select(
             *named(one="least(set_id, pivot.set_id)", other="greatest(set_id, pivot.set_id)")
         )
@@ -160,7 +161,7 @@ def _match_sets(shared: DataFrame, percent: int, work: Workspace) -> DataFrame:
             pairs = lookup(pairs, shared.toDF(side, f"{side}_size", f"{side}_tokens"), side, identity)
         matches = pairs.where(_is_match(*map(F.col, ["one_tokens", "one_size", "other_tokens", "other_size"]), percent))
         components = work.store(add_links(components, work.store(matches.select("one", "other"))))
-        members = unsettled.where(~is_pivot).select("group", "set_id", "size")
+        members = unsettled.where(~is_pivot).select(*members.columns)
 
 
 def _is_match(one: Column, one_size: Column, other: Column, other_size: Column, percent: int) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from dealhouse.llm import expected_sql, signature_tree
+from dealhouse.llm import expected_sql, jaccard_join, signature_tree
 from dealhouse.llm.batches import offsets_of
 from dealhouse.llm.jaccard_join import drop_near_copies, jaccard_components
 from dealhouse.llm.queries import near_copy_components
@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     jaccard_classes,
     near_copy_corpus,
     odd_documents,
+    prose,
     shingle_set,
 )
 from tests.support import rows_of, sample_data
@@ -59,6 +60,20 @@ def test_components_are_those_of_brute_force(spark, block_shingles):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_a_crowd_that_links_only_to_its_original_takes_linear_work(spark, monkeypatch):
+    dealt, join_cells = [], jaccard_join._join_cells
+
+    def count_and_join(rows, *others):
+        dealt.append(rows.count())
+        return join_cells(rows, *others)
+
+    monkeypatch.setattr(jaccard_join, "_join_cells", count_and_join)
+    rows = [(number, f"{prose(0, 104)} {prose(number, 20)}") for number in range(1, 600)]
+    found = jaccard_components(documents(spark, [*rows, (600, prose(0, 104))]), block_shingles=10_000)
+    assert rows_of(found.select("component_id").distinct()) == [(1,)]
+    assert sum(dealt) < 4 * len(rows)
+
+
 def test_the_threshold_short_texts_and_case(spark, as_if_large):
     eight = "a b c d e f g h"
     texts = [eight, f"{eight} i", eight[:-4], "X  y", "x\ny", "x y z", "É", "é", " ", " "]
