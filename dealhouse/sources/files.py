@@ -32,17 +32,17 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def empty_files(self, folder: str) -> Iterator[tuple[str, int]]:
-        """The URI and modification time, in milliseconds, of each visible file without content below ``folder``."""
-        for status in self._system.listStatus(self._path(folder)):
-            if status.isDirectory() or not status.getLen():
-                path = status.getPath()
-                if path.getName().startswith((".", "_")):
-                    continue
-                if status.isDirectory():
-                    yield from self.empty_files(path.toString())
-                else:
-                    yield self._path(path.toString()).toUri().toString(), status.getModificationTime()
+    def empty_files(self, pattern: str) -> Iterator[tuple[str, int]]:
+        """The URI and modification time, in milliseconds, of each visible file without content below ``pattern``."""
+        pending = list(self._system.globStatus(self._path(pattern)) or ())
+        while pending:
+            status = pending.pop()
+            path = status.getPath()
+            if status.isDirectory():
+                inner = (entry for entry in self._system.listStatus(path) if not entry.getLen() or entry.isDirectory())
+                pending += [entry for entry in inner if not entry.getPath().getName().startswith((".", "_"))]
+            elif not status.getLen():
+                yield self._path(path.toString()).toUri().toString(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
