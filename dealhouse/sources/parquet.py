@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 _OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` to a folder that does not exist yet."""
-    rows.write.options(**_OPTIONS).parquet(folder, partitionBy=partition_by)
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None, **options: str) -> None:
+    """Write ``rows`` to a folder that does not exist yet, with any further ``options`` of Spark's writer."""
+    rows.write.options(**_OPTIONS, **options).parquet(folder, partitionBy=partition_by)
