@@ -16,6 +16,7 @@ from dealhouse.functions.columns import named
 from dealhouse.functions.dates import wall_time
 from dealhouse.loading.loader import LoadRules, ParsedFiles, parsed_files
 from dealhouse.operators.frames import union_all
+from dealhouse.session import run_concurrently
 from dealhouse.sources.extracts import FILE_COLUMNS, IS_ACCEPTED, IS_REJECTED
 from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME
 from dealhouse.sources.scratch import materialize
@@ -76,13 +77,17 @@ def _new_files(files: DataFrame, ledger: DataFrame) -> DataFrame | None:
 
 def _entries(warehouse: Warehouse, parsed: ParsedFiles, versions: Mapping[str, int]) -> DataFrame:
     """The ledger rows of the parsed files, given the ``versions`` that the raw tables had before the run."""
-    written = [parsed.verdicts.selectExpr("file_id", "false AS existed").limit(0)]
-    for name in parsed.records:
-        table = warehouse.raw(OBJECTS_BY_NAME[name])
-        before = table.read(versions[name]).selectExpr("id", "true AS existed")
-        rows = table.read().where(f"load_number > {versions[name]}").join(before, "id", "left")
-        written.append(rows.select("load_order.file_id", "existed"))
-    counts = union_all(written).groupBy("file_id").agg(*named(rows="count(*)", updated="count(existed)"))
+
+    def sides(name: str) -> tuple[DataFrame, DataFrame]:
+        table, key = warehouse.raw(OBJECTS_BY_NAME[name]), [f"'{name}' AS object_name", "id"]
+        written = table.read().where(f"load_number > {versions[name]}").selectExpr(*key, "load_order.file_id")
+        return written, table.read(versions[name]).selectExpr(*key, "true AS existed")
+
+    # If no file had records, any one table gives the counts their columns.
+    names = list(parsed.records) or [OBJECTS[0].name]
+    written, before = map(union_all, zip(*run_concurrently(warehouse.spark, sides, names)))
+    rows = written.join(before, ["object_name", "id"], "left")
+    counts = rows.groupBy("file_id").agg(*named(rows="count(*)", updated="count(existed)"))
     return (
         parsed.verdicts.join(counts, "file_id", "left")
         .fillna(0, ["rows", "updated"])
