@@ -41,9 +41,8 @@ def _store(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     candidates = edges.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, candidate)")
-    return candidates.groupBy("node").agg(
-        *named(target=f"min_by(candidate, struct(xxhash64({seed}, candidate), candidate))")
-    )
+    target = named(target=f"min_by(candidate, struct(xxhash64({seed}, candidate), candidate))")
+    return materialize(candidates.groupBy("node").agg(*target), "components")
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
