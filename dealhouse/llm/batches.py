@@ -56,6 +56,13 @@ def slices(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
         own = offsets[first : last + 1]
         yield slice(first, last), Texts(data[own[0] : own[-1]], own - own[0])
         first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:

@@ -3,24 +3,39 @@
 import os
 import string
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dealhouse.functions.columns import named
-from dealhouse.llm.batches import IS_SPACE, Texts, binary_column, find_runs, offsets_of, owners, ranges, slices
+from dealhouse.llm.batches import (
+    IS_SPACE,
+    Texts,
+    as_texts,
+    binary_column,
+    find_runs,
+    offsets_of,
+    owners,
+    ranges,
+    release_memory,
+    slices,
+)
 from dealhouse.llm.documents import UTF8
 
 ID_TYPE = np.dtype("<u4")
 
+_SLICES_PER_DICTIONARY = 64
 _WORDS_PER_CALL = 256
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 
-# Ids of consecutive texts, end to end, and their offsets.
-_Encoded = tuple[np.ndarray, np.ndarray]
+# Some documents' ids with their texts, or with their token ids end to end and the offsets of those.
+_Slice = tuple[pa.Array, Texts]
+_Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,30 +50,29 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
     32-bit numbers). An empty text is one piece with only ``end_id``; a repeated row gives its pieces again.
     ``tokenizer_file`` is a file of the ``tokenizers`` library, and need only exist where the job is submitted.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = _encode_by_words if _ignores_spacing(tokenizer) else _encode_whole
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or _load(definition.value)
-            encode = _encode_by_words if _ignores_spacing(tokenizer) else _encode_whole
-            for rows, encoded in encode(tokenizer, batch["utf8"]):
-                yield _pieces(batch["doc_id"][rows], encoded, max_tokens, end_id)
+        # The ids are copied, since a view of them would keep the whole batch in memory.
+        parts = (
+            (pa.concat_arrays([batch["doc_id"][rows]]), texts)
+            for batch in batches
+            for rows, texts in slices(batch["utf8"])
+        )
+        for encoded in encode(shared.value, parts):
+            yield _pieces(encoded, max_tokens, end_id)
+        release_memory()
 
     texts = documents.select(*named(doc_id="CAST(doc_id AS bigint)", utf8=UTF8))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _pieces(doc_ids: pa.Array, encoded: _Encoded, max_tokens: int, end_id: int) -> pa.RecordBatch:
-    ids, offsets = encoded
+def _pieces(encoded: _Encoded, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    doc_ids, ids, offsets = encoded
     totals = np.diff(offsets) + 1
     counts = -(-totals // max_tokens)
     document, piece = owners(offsets_of(counts)), ranges(0, counts)
@@ -77,36 +91,43 @@ def _pieces(doc_ids: pa.Array, encoded: _Encoded, max_tokens: int, end_id: int)
 def _ignores_spacing(tokenizer: Tokenizer) -> bool:
     """Whether a text has the ids of its words in a row, as it does for tokenizers that drop white space."""
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = pa.array([f" It's 12.5,\ta  b;c:d\r\n\nwhy?! no...'s ́e{added}x \x0b\x0c".encode()])
-    (_, (by_words, _)), (_, (whole, _)) = *_encode_by_words(tokenizer, probe), *_encode_whole(tokenizer, probe)
-    return np.array_equal(by_words, whole)
+    probe = pa.array([f" It's 12.5,\ta  b;c:d\r\n\nwhy?! no...'s \u0301e{added}x \x0b\x0c".encode()])
+    ids = (next(encode(tokenizer, iter([(probe, as_texts(probe))])))[1] for encode in (_encode_by_words, _encode_whole))
+    return np.array_equal(*ids)
 
 
-def _encode_whole(tokenizer: Tokenizer, column: pa.Array) -> Iterator[tuple[slice, _Encoded]]:
-    for rows, texts in slices(column):
+def _encode_whole(tokenizer: Tokenizer, parts: Iterator[_Slice]) -> Iterator[_Encoded]:
+    for doc_ids, texts in parts:
         decoded = (text.decode(errors="replace") for text in texts.to_list())
         ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in decoded]
-        yield rows, (np.concatenate(ids), offsets_of([len(own) for own in ids]))
+        yield doc_ids, np.concatenate(ids), offsets_of([len(own) for own in ids])
+
+
+def _encode_by_words(tokenizer: Tokenizer, parts: Iterator[_Slice]) -> Iterator[_Encoded]:
+    """Encode each distinct word of many slices once, which is several times less work than encoding the texts."""
+    while split := [(doc_ids, *_split(texts)) for doc_ids, texts in islice(parts, _SLICES_PER_DICTIONARY)]:
+        vocabulary = _number_words(pa.concat_arrays([words.dictionary for _, words, _ in split]))
+        release_memory()
+        known_ids, known_offsets = _encode_words(tokenizer, vocabulary.dictionary)
+        numbers, known_counts = vocabulary.indices.to_numpy(), np.diff(known_offsets)
+        while split:
+            doc_ids, words, word_offsets = split.pop(0)
+            chosen, numbers = numbers[words.indices.to_numpy()], numbers[len(words.dictionary) :]
+            counts = known_counts[chosen]
+            yield doc_ids, known_ids[ranges(known_offsets[chosen], counts)], offsets_of(counts)[word_offsets]
 
 
-def _encode_by_words(tokenizer: Tokenizer, column: pa.Array) -> Iterator[tuple[slice, _Encoded]]:
-    """Encode each distinct word of the batch once, which is several times less work than encoding the texts."""
-    parts = [(rows, *_split(texts)) for rows, texts in slices(column)]
-    words = pa.concat_arrays([own for _, own, _ in parts]).dictionary_encode()
-    known_ids, known_offsets = _encode_words(tokenizer, words.dictionary)
-    indices, known_counts = words.indices.to_numpy(), np.diff(known_offsets)
-    for (rows, own, word_offsets), first in zip(parts, offsets_of([len(own) for _, own, _ in parts])):
-        chosen = indices[first : first + len(own)]
-        counts = known_counts[chosen]
-        yield rows, (known_ids[ranges(known_offsets[chosen], counts)], offsets_of(counts)[word_offsets])
+def _number_words(words: pa.Array) -> pa.DictionaryArray:
+    """The hash table is large and short-lived, so it comes from the pool that returns memory at once."""
+    return compute.dictionary_encode(words, memory_pool=pa.system_memory_pool())
 
 
-def _split(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words, with the punctuation behind them apart, and their offsets by text."""
     solid = ~IS_SPACE[texts.data]
     marks = np.flatnonzero(_IS_PUNCTUATION[texts.data])
     words = find_runs(solid, texts.offsets, marks[_IS_ALPHANUMERIC[texts.data[marks - 1]]])
-    return binary_column(texts.data[solid], offsets_of(words.ends - words.starts)), words.offsets
+    return _number_words(binary_column(texts.data[solid], offsets_of(words.ends - words.starts))), words.offsets
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> _Encoded:

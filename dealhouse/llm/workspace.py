@@ -11,8 +11,12 @@ from dealhouse.session import settings
 from dealhouse.sources.parquet import write_parquet
 from dealhouse.sources.scratch import temporary_folder
 
-# Each step ends in a written table, so nothing needs its shuffle files afterwards.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Each step ends in a written table, so nothing needs its shuffle files afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small slices, so larger batches would only take up memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
@@ -21,15 +25,15 @@ class Workspace:
 
     folder: str
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute ``rows`` once, now. The result can be read until the workspace closes."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        write_parquet(rows, path)
+        write_parquet(rows, path, **options)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A new :class:`Workspace` in ``spark.checkpoint.dir`` for one ``with`` block."""
-    with temporary_folder(spark, label) as folder, settings(spark, _RELEASE_SHUFFLE_FILES):
+    with temporary_folder(spark, label) as folder, settings(spark, _SETTINGS):
         yield Workspace(folder)

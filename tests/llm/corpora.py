@@ -46,7 +46,7 @@ ODD_ROWS: list[Row] = [
     (5, prose(55, 60)),
     (None, prose(4, 60)),
     (None, None),
-    (-7, "\x00 ☃ 𝔘   ..."),
+    (-7, "\x00 ☃ 𝔘 \u00a0 ..."),
     (2**62, LONG_TEXT),
 ]
 

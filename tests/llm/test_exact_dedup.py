@@ -28,7 +28,7 @@ def test_the_sample_matches_sql(spark):
 
 
 def test_only_ascii_white_space_is_normalised(spark):
-    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "a b ", "A b", "a b", None, "", " "]
+    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "a b ", "A b", "a\u00a0b", None, "", " "]
     found = find_exact_copies(documents(spark, enumerate(texts)), batches=3)
     assert [keep_id for _, keep_id in rows_of(found, "doc_id", "keep_id")] == [0, 0, 0, 3, 4, 5, 6, 6, 8]
 

@@ -19,7 +19,7 @@ from tests.support import sample_data
 TRICKY_TEXTS = [
     "It's ΟΔΟΣ. İ, don't!! e.g.;x 1,000.5?'s",
     "a<|endoftext|>b <|ENDOFTEXT|> c.<|startoftext|>",
-    "e ́x é. a b c\x1c\x85d\x0b\x0c　日本語。:",
+    "e \u0301x e\u0301. a\u00a0b\u2003c\x1c\x85d\x0b\x0c\u3000日本語。:",
     ".starts with a mark and ends in a letter",
 ]
 STOCKS = strategies.dictionaries(strategies.integers(1, 30), strategies.integers(0, 5), max_size=5)
