@@ -74,7 +74,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 100, crowded_
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "suffixes") as work:
         lone = work.store(_lone_runs(texts, min_bytes))
-        segments = work.store(_earliest_segments(_repetitive_segments(texts, lone, min_bytes)))
+        segments = work.store(_earliest_segments(_repetitive_segments(texts, lone, min_bytes)), compression="zstd")
         sizes = segments.groupBy("anchor").agg(*named(anchor_bytes="sum(length(segment))"))
         crowded = work.store(sizes.where(f"anchor_bytes > {crowded_bytes}"))
         dealt = _split_crowded(segments, crowded, min_bytes).repartition("anchor").sortWithinPartitions("anchor")
@@ -145,7 +145,7 @@ def _split_crowded(segments: DataFrame, crowded: DataFrame, min_bytes: int) -> D
 
 
 def _trigger_width(min_bytes: int) -> int:
-    return max(min_bytes // 4, HASHED_BYTES + 2)
+    return max(min_bytes // 5, HASHED_BYTES + 2)
 
 
 def _find_segments(texts: Texts, min_bytes: int) -> _Segments:
