@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import named
-from dealhouse.llm.batches import Texts, list_column, offsets_of, text_udf
+from dealhouse.llm.batches import Texts, list_column, offsets_of, release_memory, text_udf
 from dealhouse.llm.documents import UTF8
 from dealhouse.llm.factorization_machine import FactorizationMachine, SparseRows, Training, fit
 from dealhouse.llm.text_features import FEATURES, feature_rows
@@ -58,6 +59,14 @@ def train_quality_classifier(
     broadcast and only their features collected. Ids that are null or unknown, or whose labels are null or disagree,
     are passed over. Of several texts under one id the least is taken. With no examples every score is 0.5.
     """
+    machine = fit(*_collect_examples(documents, labels, metadata, max_examples), FEATURES, training)
+    release_memory()
+    return QualityClassifier(machine, tuple(metadata))
+
+
+def _collect_examples(
+    documents: DataFrame, labels: DataFrame, metadata: Sequence[str], max_examples: int
+) -> tuple[SparseRows, np.ndarray]:
     agreed = labels.groupBy("doc_id").agg(*named(label="min(quality)", other="max(quality)")).where("label = other")
     known = agreed.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -70,7 +79,7 @@ def train_quality_classifier(
     features, values = table["features"].combine_chunks(), table["values"].combine_chunks()
     offsets = offsets_of(features.value_lengths().to_numpy())
     rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
-    return QualityClassifier(fit(rows, table["label"].to_numpy(), FEATURES, training), tuple(metadata))
+    return rows, table["label"].to_numpy()
 
 
 def _metadata_hashes(columns: Sequence[str]) -> Column:
