@@ -7,6 +7,7 @@ own, and every occurrence but the earliest is cut out of its document.
 import hashlib
 import re
 import unicodedata
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -35,9 +36,10 @@ class Units:
     """How a text is cut into units: at each ``separator``, :data:`LINE` or :data:`PARAGRAPH`.
 
     Units are equal if they are after Unicode compatibility normalisation, case folding and collapsing white space.
-    Those that then have fewer than ``min_chars`` characters never count, since short lines recur without being copied.
-    A passage is often pasted into the middle of a long line. So unless ``passage_chars`` is None, each shortest run of
-    a unit's whole sentences with that many characters is a unit as well.
+    Those that then have fewer than ``min_chars`` characters never count alone, since short lines recur without being
+    copied. But a passage is often pasted into the middle of a line, or is a list of short lines. So unless
+    ``passage_chars`` is None, each shortest run of whole sentences with that many characters is a unit as well. A
+    separator ends a sentence, but not a run.
     """
 
     separator: re.Pattern = LINE
@@ -46,24 +48,30 @@ class Units:
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
         """Where each unit starts and ends, and its normalised form."""
+        # The sentences that no passage has started with yet: their forms, and their starts with those of their lines.
+        forms, starts, chars = deque(), deque(), 0
         for start, end in _cut_at(self.separator, text, 0, len(text)):
-            normalized = normalize_unit(text[start:end])
-            if normalized and len(normalized) >= self.min_chars:
-                yield start, end, normalized
-                if self.passage_chars and len(normalized) > self.passage_chars:
-                    passages = self._passages(text, start, start + len(text[start:end].rstrip()))
-                    yield from (passage for passage in passages if passage[2] != normalized)
-
-    def _passages(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
-        bounds = list(_cut_at(_SENTENCE_END, text, start, end))
-        sentences = [normalize_unit(text[start:end]) for start, end in bounds]
-        first = chars = 0
-        for last, sentence in enumerate(sentences):
-            chars += len(sentence) + 1
-            while chars > self.passage_chars:
-                yield bounds[first][0], bounds[last][1], " ".join(sentences[first : last + 1])
-                chars -= len(sentences[first]) + 1
-                first += 1
+            content_end = start + len(text[start:end].rstrip())
+            if content_end == start:
+                continue
+            sentences = []
+            for first, last in _cut_at(_SENTENCE_END, text, start, content_end):
+                sentences.append(form := normalize_unit(text[first:last]))
+                if not self.passage_chars:
+                    continue
+                forms.append(form)
+                starts.append((first, start))
+                chars += len(form) + 1
+                while chars > self.passage_chars:
+                    passage_start, line_start = starts.popleft()
+                    if passage_start > line_start or last < content_end:
+                        yield passage_start, last, " ".join(forms)
+                    elif line_start < start or chars <= self.min_chars:
+                        # Whole lines take their last separator with them. One that counts alone follows below.
+                        yield passage_start, end, " ".join(forms)
+                    chars -= len(forms.popleft()) + 1
+            if len(line := " ".join(sentences)) >= self.min_chars:
+                yield start, end, line
 
 
 def remove_repeated_units(documents: DataFrame, units: Units = Units(), priority: ColumnLike = "0") -> DataFrame:
@@ -100,8 +108,8 @@ def normalize_unit(unit: str) -> str:
 
 
 def _cut_at(separator: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    inner = (match.end() for match in separator.finditer(text, start, end) if match.end() < end)
-    return pairwise([start, *inner, end])
+    bounds = [start, *map(re.Match.end, separator.finditer(text, start, end))]
+    return pairwise(bounds if bounds[-1] == end else [*bounds, end])
 
 
 def _digest_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,15 @@
 """Removing repeated lines and paragraphs. Texts that do not come from the sample tables are made up."""
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from dealhouse.llm.line_dedup import PARAGRAPH, Units, normalize_unit, remove_repeated_units
 from dealhouse.llm.queries import read_documents, repeated_lines
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, sample_texts
 from tests.support import rows_of, sample_data
 
+SCRAPS = st.lists(st.sampled_from(["a", "Bb", ". ", "!", " ", "\n", "。"])).map("".join)
+
 
 def test_later_lines_go_and_keep_their_original_offsets(spark):
     corpus = documents(spark, [(2, "𝔘ber\n  THE  ﬁrst line\r\nok\nown line\nown line"), (1, "ok\nThe first line")])
@@ -49,6 +54,31 @@ def test_a_passage_inside_a_line_goes_and_a_short_sentence_stays(spark):
     ]
 
 
+def test_a_passage_of_short_lines_goes_and_one_short_line_stays(spark):
+    verse = "".join(f"short line {number}\n" for number in range(20))
+    corpus = documents(spark, [(1, f"One\n{verse}End"), (2, f"Two\n{verse}Stop"), (3, "short line 3\nshort line 4\n")])
+    assert rows_of(remove_repeated_units(corpus)) == [
+        (1, f"One\n{verse}End", []),
+        (2, "Two\nStop", [(4, 4 + len(verse), 1, 4)]),
+        (3, "short line 3\nshort line 4\n", []),
+    ]
+
+
+def test_a_passage_is_found_whichever_of_its_sentences_share_a_line(spark):
+    rows = [(1, "One two.\n\nThree four.\nFive six."), (2, "Own. One two. Three four.\nFive six.\nEnd")]
+    found = remove_repeated_units(documents(spark, rows), Units(passage_chars=20))
+    assert rows_of(found.where("doc_id = 2"), "text") == [("Own. \nEnd",)]
+
+
+@given(SCRAPS, st.integers(0, 9), st.integers(1, 9))
+def test_units_are_distinct_ranges_with_the_content_of_their_forms(text, min_chars, passage_chars):
+    units = list(Units(min_chars=min_chars, passage_chars=passage_chars).of(text))
+    assert len({(start, form) for start, _, form in units}) == len(units)
+    for start, end, form in units:
+        assert "".join(text[start:end].lower().split()) == form.replace(" ", "")
+        assert len(form) >= max(min(min_chars, passage_chars), 1)
+
+
 def test_lines_and_passages_of_the_sample_match_brute_force(spark):
     seen, expected = set(), []
     for doc_id, text in sorted(sample_texts().items()):
