@@ -79,9 +79,11 @@ def _entries(warehouse: Warehouse, parsed: ParsedFiles, versions: Mapping[str, i
     """The ledger rows of the parsed files, given the ``versions`` that the raw tables had before the run."""
 
     def sides(name: str) -> tuple[DataFrame, DataFrame]:
-        table, key = warehouse.raw(OBJECTS_BY_NAME[name]), [f"'{name}' AS object_name", "id"]
-        written = table.read().where(f"load_number > {versions[name]}").selectExpr(*key, "load_order.file_id")
-        return written, table.read(versions[name]).selectExpr(*key, "true AS existed")
+        # An updated row's partition was rewritten, so an id that none of the replaced partitions held is new.
+        replaced, added = warehouse.raw(OBJECTS_BY_NAME[name]).changes_since(versions[name])
+        key = [f"'{name}' AS object_name", "id"]
+        written = added.where(f"load_number > {versions[name]}").selectExpr(*key, "load_order.file_id")
+        return written, replaced.selectExpr(*key, "true AS existed")
 
     # If no file had records, any one table gives the counts their columns.
     names = list(parsed.records) or [OBJECTS[0].name]

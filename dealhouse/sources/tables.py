@@ -89,6 +89,17 @@ class Table:
         version = self.version(number)
         return Table(self.spark, version.view_of).read() if version.view_of else self._scan(version, version.folders)
 
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that have left the table since the numbered version, and of those that came.
+
+        Every changed row is among them, along with its unchanged neighbours. No other partition is read.
+        """
+        then, now = self.version(number), self.version()
+        if then.view_of or now.view_of:
+            return self.read(number), self.read()
+        gone, added = set(then.folders) - set(now.folders), set(now.folders) - set(then.folders)
+        return self._scan(then, sorted(gone)), self._scan(now, sorted(added))
+
     def create(
         self, schema: str | StructType, existing_files: str | None = None, partition_by: str | None = None
     ) -> None:

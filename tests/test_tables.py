@@ -140,3 +140,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_changes_since_a_version_leave_out_the_untouched_partitions(spark, warehouse):
+    table = warehouse.table("raw", "months")
+    table.replace(spark.sql("VALUES ('a', 1), ('b', 1), ('c', 2) AS rows(id, month)"), partition_by="month + 0")
+    table.upsert(spark.sql("VALUES ('a', 3), ('d', 3) AS rows(id, month)"), "id")
+    assert list(map(rows_of, table.changes_since(1))) == [[("a", 1), ("b", 1)], [("a", 3), ("b", 1), ("d", 3)]]
+    assert list(map(rows_of, table.changes_since(2))) == [[], []]
