@@ -21,11 +21,15 @@ def field_name(column: str) -> str:
 
 @dataclass(frozen=True)
 class CrmObject:
-    """One kind of CRM record. Its key is ``id``; of the columns in ``exactly_one_of`` just one may be filled."""
+    """One kind of CRM record. Its key is ``id``; of the columns in ``exactly_one_of`` just one may be filled.
+
+    ``partition_by`` is None for the short lists that do not grow with the business, such as users and products.
+    """
 
     name: str
     columns: Mapping[str, str]
     exactly_one_of: tuple[str, ...] = ()
+    partition_by: str | None = LOAD_MONTH
 
     @property
     def table_name(self) -> str:
@@ -64,6 +68,7 @@ USERS = CrmObject(
         "is_active": BOOLEAN,
         "created_date": TIMESTAMP,
     },
+    partition_by=None,
 )
 
 ACCOUNTS = CrmObject(
@@ -186,6 +191,7 @@ PRODUCTS = CrmObject(
         "is_active": BOOLEAN,
         "created_date": TIMESTAMP,
     },
+    partition_by=None,
 )
 
 PRICEBOOK_ENTRIES = CrmObject(
@@ -196,6 +202,7 @@ PRICEBOOK_ENTRIES = CrmObject(
         "unit_price": MONEY,
         "is_active": BOOLEAN,
     },
+    partition_by=None,
 )
 
 OPPORTUNITIES = CrmObject(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.session import run_concurrently
 from dealhouse.sources.files import Files
-from dealhouse.sources.objects import LOAD_MONTH, OBJECTS, CrmObject
+from dealhouse.sources.objects import OBJECTS, CrmObject
 from dealhouse.sources.readers import table_path
 from dealhouse.sources.scratch import scratch_folder
 from dealhouse.sources.tables import Table
@@ -52,7 +52,7 @@ class Warehouse:
         def create(crm_object: CrmObject) -> None:
             path = table_path(data_dir, crm_object.table_name) if data_dir else None
             found = path and Files(self.spark, path).exists(path)
-            self.raw(crm_object).create(crm_object.schema, path if found else None, LOAD_MONTH)
+            self.raw(crm_object).create(crm_object.schema, path if found else None, crm_object.partition_by)
 
         run_concurrently(self.spark, create, objects)
         return self
