@@ -20,7 +20,7 @@ from dealhouse.session import create_session
 from dealhouse.sources.csv_files import load_csv
 from dealhouse.sources.exports import write_extracts
 from dealhouse.sources.objects import OBJECTS_BY_NAME
-from dealhouse.sources.readers import read_extracts, stream_extracts
+from dealhouse.sources.readers import read_extracts
 from dealhouse.sources.tables import TableNotFound
 from dealhouse.sources.warehouse import MARTS, Warehouse
 from dealhouse.streaming.ingest import ingest
@@ -98,8 +98,8 @@ def _load(options: argparse.Namespace) -> int:
 def _follow(options: argparse.Namespace) -> None:
     """Load one object's extracts as a stream, taking each file once."""
     warehouse = _warehouse(options)
-    files = stream_extracts(warehouse.spark, options.extracts, options.files_per_batch)
-    ingest(warehouse, files, OBJECTS_BY_NAME[options.object], options.every, _load_rules(options)).awaitTermination()
+    crm_object, rules = OBJECTS_BY_NAME[options.object], _load_rules(options)
+    ingest(warehouse, options.extracts, crm_object, options.every, rules, options.files_per_batch).awaitTermination()
 
 
 def _build(options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Readers for raw tables and delivered extracts, as batches or streams, always with a declared schema."""
 
+import math
 import re
 from datetime import datetime, timezone
 
@@ -17,6 +18,7 @@ EXTRACT_TABLE = "extract_files"
 EXTRACT_TABLE_SCHEMA = "file_id bigint, file_name string, object_name string, delivered_at timestamp_ntz, body string"
 
 _WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_ORIGINS = "value string, path string, modified bigint"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,16 +46,18 @@ def read_extracts(spark: SparkSession, source: str, since: datetime | None = Non
     if _is_table(source):
         files = spark.read.schema(EXTRACT_TABLE_SCHEMA).parquet(source)
         return use_all_cores(files.where(F.col("delivered_at") >= wall_time(since)) if since else files, "file_id")
-    # Spark's readers pass over a file of no bytes, but it is a failed delivery and needs a verdict.
-    listed = Files(spark, source).empty_files(source)
-    empty = [("", path, 1000 * modified) for path, modified in listed if path.endswith(".json")]
     texts = spark.read.text(source, **_WHOLE_JSON_FILES)
     if since:
-        instant = since if since.tzinfo else since.replace(tzinfo=timezone.utc)
-        texts = texts.where(F.col("_metadata.file_modification_time") >= instant)
-        empty = [file for file in empty if file[2] >= instant.timestamp() * 10**6]
-    found = _with_origin(texts)
-    return _describe_files(found.union(small_table(spark, empty, found.schema)) if empty else found)
+        texts = texts.where(F.col("_metadata.file_modification_time") >= _instant(since))
+    return with_empty_files(_describe_files(_with_origin(texts)), source, since)
+
+
+def with_empty_files(files: DataFrame, source: str, since: datetime | None = None) -> DataFrame:
+    """Add the source's files of no bytes. Spark's readers pass over them, but a failed delivery needs a verdict."""
+    spark, earliest = files.sparkSession, _instant(since).timestamp() * 1000 if since else -math.inf
+    listed = () if _is_table(source) else Files(spark, source).empty_files(source)
+    empty = [("", path, 1000 * millis) for path, millis in listed if path.endswith(".json") and millis >= earliest]
+    return files.unionByName(_describe_files(small_table(spark, empty, _ORIGINS))) if empty else files
 
 
 def stream_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -76,6 +80,10 @@ def _is_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
+def _instant(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _pace(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 

@@ -7,26 +7,28 @@ from dealhouse.loading.loader import LoadRules, load_files
 from dealhouse.operators.skew import use_all_cores
 from dealhouse.sources.extracts import files_of
 from dealhouse.sources.objects import CrmObject
+from dealhouse.sources.readers import stream_extracts, with_empty_files
 from dealhouse.sources.warehouse import Warehouse
 from dealhouse.streaming.sinks import start_stream
 
 
 def ingest(
     warehouse: Warehouse,
-    files: DataFrame,
+    source: str,
     crm_object: CrmObject,
     every: str | None = None,
     rules: LoadRules = LoadRules(),
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Upsert a stream of one object's extracts into its raw table, quarantining rejected files on the way.
+    """Upsert one object's extracts into its raw table as they arrive at ``source``, quarantining rejected files.
 
     Each batch goes through the same loader as the nightly job, so batching, order and replays make no difference.
     A batch rewrites only the months in which its ids were last loaded.
     """
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_files(warehouse, with_empty_files(use_all_cores(batch, "file_id"), source), [crm_object], rules)
+
     warehouse.create_raw_layer(objects=[crm_object])
-    return start_stream(
-        files_of(files, [crm_object]),
-        warehouse.raw(crm_object),
-        lambda batch, _: load_files(warehouse, use_all_cores(batch, "file_id"), [crm_object], rules),
-        every,
-    )
+    files = files_of(stream_extracts(warehouse.spark, source, files_per_batch), [crm_object])
+    return start_stream(files, warehouse.raw(crm_object), load, every)

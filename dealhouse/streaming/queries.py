@@ -20,7 +20,7 @@ from dealhouse.streaming.sinks import keep_totals
 def stream_extract_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert arriving membership extracts into the raw table."""
     warehouse = Warehouse.open(spark, warehouse_dir).create_raw_layer(data_dir, [CAMPAIGN_MEMBERS])
-    ingest(warehouse, _arriving_files(spark, data_dir), CAMPAIGN_MEMBERS).awaitTermination()
+    ingest(warehouse, table_path(data_dir, EXTRACT_TABLE), CAMPAIGN_MEMBERS).awaitTermination()
     return warehouse.raw(CAMPAIGN_MEMBERS).read().selectExpr(*CAMPAIGN_MEMBERS.table_columns)
 
 

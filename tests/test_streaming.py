@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from dealhouse.loading.audit import quarantine_table
 from dealhouse.sources.objects import ACCOUNTS, OPPORTUNITIES, TASKS
-from dealhouse.sources.readers import stream_extracts
 from dealhouse.sources.tables import Table
 from dealhouse.streaming import queries
 from dealhouse.streaming.ingest import ingest
@@ -80,7 +79,7 @@ def test_extracts_may_arrive_in_any_order(spark, warehouse, tmp_path):
     overdue = extract({"Id": "a", "Name": "older"}, {"Id": "b"})
     write_delivery_file(source / "c.parquet", [(3, "accounts", EARLY, overdue)])
 
-    stream = ingest(warehouse, stream_extracts(spark, str(source), files_per_batch=1), ACCOUNTS)
+    stream = ingest(warehouse, str(source), ACCOUNTS, files_per_batch=1)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 3
     assert rows_of(warehouse.raw(ACCOUNTS).read(), "id", "name") == [("a", "newer"), ("b", None)]
@@ -92,7 +91,18 @@ def test_a_folder_of_json_files_is_taken_file_by_file(spark, warehouse, tmp_path
     inbox.mkdir()
     for number in (1, 2):
         (inbox / f"accounts-{number}.json").write_text(extract({"Id": "a", "Name": str(number)}))
-        stream = ingest(warehouse, stream_extracts(spark, str(inbox)), ACCOUNTS)
+        stream = ingest(warehouse, str(inbox), ACCOUNTS)
         stream.awaitTermination()
         assert stream.lastProgress.numInputRows == 1
     assert rows_of(warehouse.raw(ACCOUNTS).read(), "id", "name") == [("a", "2")]
+
+
+def test_a_file_of_no_bytes_is_quarantined_once(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "users.json").touch()
+    for number, body in enumerate(["", extract({"Id": "a"})]):
+        (inbox / f"accounts-{number}.json").write_text(body)
+        ingest(warehouse, str(inbox), ACCOUNTS).awaitTermination()
+        assert rows_of(quarantine_table(warehouse).read(), "object_name", "status") == [("accounts", "unreadable")]
+    assert rows_of(warehouse.raw(ACCOUNTS).read(), "id") == [("a",)]
