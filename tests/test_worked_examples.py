@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from dealhouse.history.queries import open_value_waterfall
-from dealhouse.models.queries import contact_deal_involvement
-from dealhouse.quality.queries import business_rule_violations
+from dealhouse.models.queries import contact_deal_involvement, fct_activities
+from dealhouse.quality.queries import business_rule_violations, duplicate_values
 from dealhouse.reports import queries as reports
 from dealhouse.salesops.queries import merge_duplicate_people
 from dealhouse.sources.warehouse import MARTS
@@ -116,3 +116,104 @@ def test_a_master_is_the_newest_contact_filled_from_the_others(spark, tables, wa
         ("contact", "b", "Kim", None, "Old", " Kim@example.com", "555 010 0000", 2, 1, 1, 1, 1)
     ]
     assert rows_of(warehouse.table(MARTS, "master_tasks").read(), "task_id", "master_id") == [("1", "b"), ("2", None)]
+
+
+def test_deals_outside_the_calendar_share_one_quarter(spark, tables):
+    deals = [deal("before", "1", "2021-12-31"), deal("first", "20", "2022-01-01"), deal("undated", None, won=False)]
+    deals += [deal("last", "300", "2026-12-31", won=False), deal("after", "4000", "2027-01-01")]
+    found = reports.deals_by_quarter(spark, tables(opportunities=deals))
+    assert rows_of(found, "year_quarter", "total_opportunities", "total_deal_value", "win_rate_pct") == [
+        (None, 3, 4001, Decimal("66.67")),
+        ("2022-1", 1, 20, 100),
+        ("2026-4", 1, 300, 0),
+    ]
+
+
+def test_size_bands_start_at_their_lower_bounds(spark, tables):
+    deals = [deal(str(amount), amount) for amount in ("-1", "9999.99", "10000", "100000", None)]
+    deals += [deal("lost", "99999.99", won=False), deal("orphan", "0", account="A")]
+    data_dir = tables(opportunities=deals, accounts=[{"id": "a", "industry": "Media"}])
+    assert rows_of(reports.win_rate_by_industry_and_size(spark, data_dir)) == [
+        (None, "small", 1, 1, 0, 100),
+        ("Media", "large", 1, 1, 100000, 100),
+        ("Media", "medium", 2, 1, 10000, 50),
+        ("Media", "small", 2, 2, Decimal("9998.99"), 100),
+        ("Media", "unknown", 1, 1, 0, 100),
+    ]
+
+
+def test_the_list_price_is_the_newest_active_one(spark, tables):
+    prices = [("old", 1, True, 1), ("Z", 2, True, 2), ("a", 3, True, 2), ("off", 4, False, 3), ("blank", None, True, 3)]
+    lines = [("won", 2), ("won", -1), ("lost", 5), ("unknown", 7)]
+    data_dir = tables(
+        products=[{"id": "p"}, {"id": "unsold"}],
+        opportunities=[deal("won", "1"), deal("lost", "1", won=False)],
+        pricebook_entries=[
+            dict(id=name, product2_id="p", unit_price=price, is_active=active, loaded_at=datetime(2024, 1, day))
+            for name, price, active, day in prices
+        ],
+        opportunity_line_items=[
+            dict(id=str(quantity), opportunity_id=of, product2_id="p", quantity=quantity, total_price=10 * quantity)
+            for of, quantity in lines
+        ],
+    )
+    found = reports.product_revenue(spark, data_dir).drop("product_name", "product_family")
+    assert rows_of(found) == [("p", 3, 4, 1, 1, 10), ("unsold", None, 0, 0, 0, 0)]
+
+
+def test_a_touch_at_the_moment_of_creation_gets_the_credit(spark, tables):
+    touches = [("early", 1, True), ("b", 2, True), ("Z", 2, True), ("A", 2, None), ("late", 3, True)]
+    data_dir = tables(
+        contacts=[{"id": "c", "account_id": "a"}],
+        opportunities=[{**deal("dated", "5"), "created_date": datetime(2024, 1, 2)}, deal("undated", None)],
+        campaign_members=[
+            dict(id=name, campaign_id=name, contact_id="c", has_responded=answer, created_date=datetime(2024, 1, day))
+            for name, day, answer in touches
+        ],
+    )
+    assert rows_of(reports.campaign_last_touch_revenue(spark, data_dir)) == [(None, 1, 1, 0), ("Z", 1, 1, 5)]
+
+
+def test_audiences_compare_ids_and_statuses_exactly(spark, tables):
+    members = [("a", True), ("a", True), ("b", True), ("c", None), (None, True)]
+    tasks = [("a", "Completed"), ("B", "Completed"), ("b", "completed"), (None, "Completed")]
+    data_dir = tables(
+        campaign_members=[dict(id=str(n), contact_id=who, has_responded=did) for n, (who, did) in enumerate(members)],
+        tasks=[dict(id=str(n), who_id=who, status=status) for n, (who, status) in enumerate(tasks)],
+    )
+    expected = [("B", "sales_only"), ("a", "both"), ("b", "marketing_only")]
+    assert rows_of(reports.audience_overlap(spark, data_dir)) == expected
+
+
+def test_a_task_without_a_known_owner_still_stretches_the_grid(spark, tables):
+    tasks = [
+        {"id": "1", "owner_id": "u", "activity_date": date(2023, 12, 31), "status": "Completed"},
+        {"id": "2", "owner_id": "U", "activity_date": date(2024, 2, 1)},
+        {"id": "3", "owner_id": "u"},
+    ]
+    assert rows_of(reports.rep_month_activity_grid(spark, tables(users=[{"id": "u"}], tasks=tasks))) == [
+        ("u", date(2023, 12, 1), 1, 1, 1),
+        ("u", date(2024, 1, 1), 2, 0, 0),
+        ("u", date(2024, 2, 1), 3, 0, 0),
+    ]
+
+
+def test_an_activity_prefers_an_account_and_cuts_minutes_toward_zero(spark, tables):
+    tasks = [("a", 119), ("d", -61), ("D", None)]
+    data_dir = tables(
+        accounts=[{"id": "a"}],
+        opportunities=[deal("a", "1", account="other"), deal("d", "1", account="gone")],
+        tasks=[{"id": what, "what_id": what, "call_duration_in_seconds": seconds} for what, seconds in tasks],
+    )
+    columns = ["activity_id", "related_type", "account_id", "opportunity_id", "duration_minutes"]
+    assert rows_of(fct_activities(spark, data_dir), *columns) == [
+        ("D", "none", None, None, None),
+        ("a", "account", "a", None, 1),
+        ("d", "opportunity", "gone", "d", -1),
+    ]
+
+
+def test_empty_texts_repeat_and_nulls_do_not(spark, tables):
+    contacts = [{"id": str(n), "email": email} for n, email in enumerate(["", "", None, None, "x", "X", "x "])]
+    found = duplicate_values(spark, tables(contacts=contacts, leads=[{"id": "1", "email": "x"}]))
+    assert rows_of(found) == [("raw_contacts", "email", "", 2)]
