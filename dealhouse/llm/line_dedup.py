@@ -1,24 +1,31 @@
-"""Removing lines or paragraphs that occurred earlier in the corpus.
+"""Removing lines, paragraphs and passages that occurred earlier in the corpus.
 
 Each unit of text is normalised and hashed. The digests are grouped across the corpus, after tasks have merged their
 own, and every occurrence but the earliest is cut out of its document.
+
+There is a window of words for nearly every word, so windows are grouped as whole segments first. Where all segments
+with one anchor are equal, they stand for their windows. The others are taken apart and grouped window by window. The
+result is that of grouping every window.
 """
 
 import hashlib
 import re
-import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import ColumnLike, as_column, named
 from dealhouse.llm.batches import Texts, slices, text_udf
 from dealhouse.llm.documents import KEY, RANK, TEXT_HASH, UTF8
-from dealhouse.llm.workspace import workspace
+from dealhouse.llm.word_windows import Stretches, find_segments, find_windows, fold
+from dealhouse.llm.workspace import Workspace, workspace
 from dealhouse.operators.skew import lookup
 from dealhouse.sources.scratch import materialize
 
@@ -26,8 +33,14 @@ from dealhouse.sources.scratch import materialize
 LINE, PARAGRAPH = re.compile(r"\n"), re.compile(r"\n\s*\n")
 _SENTENCE_END = re.compile(r"[.!?] +|[。！？]")
 
-_DOCUMENT = ["priority", *KEY]
-_UNITS = "doc_id bigint, priority double, rank bigint, text_hash bigint, start bigint, end bigint, digest binary"
+# Spark sorts fastest when the first column tells rows apart, and priorities are mostly equal.
+_DOCUMENT = [*KEY, "priority"]
+_OCCURRENCE = [*KEY, "start"]
+_CONTENT = ["anchor", "digest"]
+_UNITS = (
+    "doc_id bigint, rank bigint, text_hash bigint, priority double, "
+    "start bigint, end bigint, anchor bigint, digest bigint"
+)
 _SPAN_FIELDS = ("start", "end", "kept_doc_id", "kept_start")
 
 
@@ -39,15 +52,17 @@ class Units:
     Those that then have fewer than ``min_chars`` characters never count alone, since short lines recur without being
     copied. But a passage is often pasted into the middle of a line, or is a list of short lines. So unless
     ``passage_chars`` is None, each shortest run of whole sentences with that many characters is a unit as well. A
-    separator ends a sentence, but not a run.
+    separator ends a sentence, but not a run. So is then every window of ``passage_words`` words, split at white space,
+    which takes a long passage from its first word to its last even if it starts and ends within sentences.
     """
 
     separator: re.Pattern = LINE
     min_chars: int = 30
     passage_chars: int | None = 80
+    passage_words: int = 50
 
     def of(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Where each unit starts and ends, and its normalised form."""
+        """Where each line, paragraph or run of sentences starts and ends, and its normalised form."""
         # The sentences that no passage has started with yet: their forms, and their starts with those of their lines.
         forms, starts, chars = deque(), deque(), 0
         for start, end in _cut_at(self.separator, text, 0, len(text)):
@@ -82,20 +97,24 @@ def remove_repeated_units(documents: DataFrame, units: Units = Units(), priority
     ``start`` and ``end`` in code points of the original text, and the ``kept_doc_id`` and ``kept_start`` at which its
     first unit stays. Rows of one document all get the same result.
     """
+    if units.passage_words < 1:
+        raise ValueError("passage_words must be positive")
     ranked = documents.select(
         *named(doc_id="CAST(doc_id AS bigint)", priority=as_column(priority).cast("double")),
         *named(rank=RANK, text_hash=TEXT_HASH, utf8=UTF8),
     ).fillna({"priority": float("inf")})
 
     with workspace(documents.sparkSession, "units") as work:
-        found = work.store(ranked.mapInArrow(lambda batches: _digest_units(units, batches), _UNITS))
-        counts = found.groupBy("digest").count().where("count > 1").drop("count")
-        repeated = work.store(lookup(found, work.store(counts), "digest", [*KEY, "start"], "left_semi"))
+        shared = _with_shared_anchor(ranked.mapInArrow(partial(_digest_units, units), _UNITS), work)
+        varying = shared.where("varies").groupBy(*_DOCUMENT).agg(*named(anchors="collect_set(anchor)"))
+        windows = work.store(ranked.join(varying, _DOCUMENT).mapInArrow(partial(_digest_windows, units), _UNITS))
+        compared = shared.where("NOT varies").drop("varies").unionByName(windows)
         place = "struct(priority, rank, text_hash, start, doc_id)"
-        earliest = repeated.groupBy("digest").agg(*named(kept=f"min({place})"))
-        later = lookup(repeated, earliest, "digest", [*KEY, "start"]).where(f"{place} != kept")
-        span = "struct(start, end, kept.doc_id AS kept_doc_id, kept.start AS kept_start)"
-        cuts = materialize(later.groupBy(*_DOCUMENT).agg(*named(spans=f"collect_set({span})")), "cuts")
+        earliest = compared.groupBy(*_CONTENT).agg(*named(kept=f"min({place})", times="count(*)"))
+        repeated = work.store(earliest.where("times > 1").drop("times"))
+        later = lookup(compared, repeated, _CONTENT, _OCCURRENCE, "inner").where(f"{place} != kept")
+        spans = later.select(*_DOCUMENT, "start", "end", *named(kept_doc_id="kept.doc_id", kept_start="kept.start"))
+        cuts = materialize(_merge_overlaps(spans), "cuts")
 
     span_type = ", ".join(f"{name}: bigint" for name in _SPAN_FIELDS)
     cut = text_udf(_cut_out, f"struct<text: string, removed: array<struct<{span_type}>>>")
@@ -104,7 +123,7 @@ def remove_repeated_units(documents: DataFrame, units: Units = Units(), priority
 
 
 def normalize_unit(unit: str) -> str:
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+    return " ".join(fold(unit).split())
 
 
 def _cut_at(separator: re.Pattern, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -112,22 +131,49 @@ def _cut_at(separator: re.Pattern, text: str, start: int, end: int) -> Iterator[
     return pairwise(bounds if bounds[-1] == end else [*bounds, end])
 
 
+def _with_shared_anchor(found: DataFrame, work: Workspace) -> DataFrame:
+    """The rows whose anchor occurs more than once, and whether the content around it ``varies``."""
+    with workspace(found.sparkSession, "anchors") as counting:
+        found = counting.store(found)
+        anchors = found.groupBy("anchor").agg(*named(times="count(*)", varies="min(digest) != max(digest)"))
+        shared = counting.store(anchors.where("times > 1").drop("times"))
+        return work.store(lookup(found, shared, "anchor", _OCCURRENCE, "inner"))
+
+
 def _digest_units(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in _decoded_slices(batches):
+        found = [
+            (row, start, end, hashlib.sha256(normalized.encode()).digest()[:16])
+            for row, text in enumerate(texts)
+            for start, end, normalized in units.of(text)
+        ]
+        if found:
+            # These units are only ever equal as a whole, so half of their hash serves as the anchor.
+            *places, hashes = zip(*found)
+            halves = np.frombuffer(b"".join(hashes), "<i8")
+            yield _unit_rows(rows, Stretches(*map(np.array, places), halves[::2], halves[1::2]))
+        if units.passage_chars:
+            yield _unit_rows(rows, find_segments(texts, units.passage_words))
+
+
+def _digest_windows(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in _decoded_slices(batches):
+        yield _unit_rows(rows, find_windows(texts, units.passage_words, rows["anchors"].flatten().to_numpy()))
+
+
+def _decoded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     for batch in batches:
         for rows, texts in slices(batch["utf8"]):
-            found = [
-                (row, start, end, hashlib.sha256(normalized.encode()).digest()[:16])
-                for row, text in enumerate(texts.to_list())
-                for start, end, normalized in units.of(text.decode(errors="replace"))
-            ]
-            if found:
-                row, start, end, digest = map(pa.array, zip(*found))
-                keys = {name: batch[name][rows].take(row) for name in ("doc_id", *_DOCUMENT)}
-                yield pa.record_batch({**keys, "start": start, "end": end, "digest": digest})
+            yield batch[rows], [text.decode(errors="replace") for text in texts.to_list()]
+
+
+def _unit_rows(rows: pa.RecordBatch, found: Stretches) -> pa.RecordBatch:
+    keys = {name: rows[name].take(found.text) for name in ("doc_id", *_DOCUMENT)}
+    return pa.record_batch({**keys, **{name: getattr(found, name) for name in ("start", "end", *_CONTENT)}})
 
 
 def _cut_out(texts: Texts, spans: pa.Array) -> pa.Array:
-    remainders, removed = [], [_merge_overlaps(own or []) for own in spans.to_pylist()]
+    remainders, removed = [], [own or [] for own in spans.to_pylist()]
     for data, own in zip(texts.to_list(), removed):
         text = data.decode(errors="replace")
         starts, ends = [0, *(span["end"] for span in own)], [*(span["start"] for span in own), len(text)]
@@ -136,11 +182,13 @@ def _cut_out(texts: Texts, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(remainders), pa.array(removed, span_lists)], ["text", "removed"])
 
 
-def _merge_overlaps(spans: list[dict]) -> list[dict]:
-    merged = []
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if merged and span["start"] < merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
-    return merged
+def _merge_overlaps(spans: DataFrame) -> DataFrame:
+    """Each document's ``spans`` in order, with those that overlap joined onto the first of them."""
+    document = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end"), "kept_doc_id", "kept_start")
+    before = document.rowsBetween(Window.unboundedPreceding, -1)
+    whole = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = named(reached=F.max("end").over(before), last_end=F.max("end").over(whole))
+    firsts = spans.select("*", *reach).where("reached IS NULL OR start >= reached")
+    merged = firsts.withColumn("joined_end", F.coalesce(F.lead("reached").over(document), "last_end"))
+    span = "struct(start, joined_end AS end, kept_doc_id, kept_start)"
+    return merged.groupBy(*_DOCUMENT).agg(*named(spans=f"sort_array(collect_list({span}))"))

@@ -1,16 +1,37 @@
 """Removing repeated lines and paragraphs. Texts that do not come from the sample tables are made up."""
 
+import random
+import re
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from dealhouse.llm.line_dedup import PARAGRAPH, Units, normalize_unit, remove_repeated_units
 from dealhouse.llm.queries import read_documents, repeated_lines
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, sample_texts
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, sample_texts
 from tests.support import rows_of, sample_data
 
 SCRAPS = st.lists(st.sampled_from(["a", "Bb", ". ", "!", " ", "\n", "。"])).map("".join)
 
 
+def repeated_windows(texts: dict[int, str], width: int) -> dict[int, list[tuple[int, int, int, int]]]:
+    """Each text's stretches of windows that came before, and where their first one did, from a table of them all."""
+    firsts, stretches = {}, {doc_id: [] for doc_id in texts}
+    for doc_id, own in sorted(stretches.items()):
+        words = list(re.finditer(r"\S+", texts[doc_id]))
+        forms = [normalize_unit(word[0]) for word in words]
+        for at in range(len(words) - width + 1):
+            start, end = words[at].start(), words[at + width - 1].end()
+            first = firsts.setdefault(tuple(forms[at : at + width]), (doc_id, start))
+            if first == (doc_id, start):
+                continue
+            if own and start < own[-1][1]:
+                start, _, *first = own.pop()
+            own.append((start, end, *first))
+    return stretches
+
+
 def test_later_lines_go_and_keep_their_original_offsets(spark):
     corpus = documents(spark, [(2, "𝔘ber\n  THE  ﬁrst line\r\nok\nown line\nown line"), (1, "ok\nThe first line")])
     assert rows_of(remove_repeated_units(corpus, Units(min_chars=5))) == [
@@ -70,6 +91,30 @@ def test_a_passage_is_found_whichever_of_its_sentences_share_a_line(spark):
     assert rows_of(found.where("doc_id = 2"), "text") == [("Own. \nEnd",)]
 
 
+def test_a_long_passage_goes_whole_from_the_middle_of_a_sentence(spark):
+    passages = [prose(1, 51), f"{prose(2, 30)}. {prose(3, 30)}", f"{prose(4, 9)}. {prose(5, 40)}. {prose(6, 9)}"]
+    passages.append(short := prose(7, 49))
+    texts = {n: f"Before{n} {passage} after{n}." for n, passage in enumerate(passages * 3)}
+    found = remove_repeated_units(documents(spark, texts.items()))
+    assert dict(rows_of(found, "doc_id", "removed")) == repeated_windows(texts, 51)
+    remainders = [text for _, text in rows_of(found, "doc_id", "text")]
+    assert remainders[4:8] == ["Before4  after4.", "Before5  after5.", "Before6  after6.", f"Before7 {short} after7."]
+
+
+@pytest.mark.parametrize("width", [7, 50])
+def test_overlapping_and_periodic_passages_match_brute_force(spark, as_if_large, width):
+    generator, texts = random.Random(width), {}
+    source = f"{prose(1, 200)} 𝔘ber ﬁrst a¨b {'la ' * 70} {prose(2, 100)} {'do re mi ' * 30}".split()
+    for doc_id in generator.sample(range(1000), 60):
+        starts = generator.choices(range(len(source)), k=generator.randrange(4))
+        words = [word for start in starts for word in source[start : start + generator.randrange(130)]]
+        text = "".join(word + generator.choice([" ", "  ", "\n", "\u00a0", "\u3000"]) for word in words)
+        texts[doc_id] = text.upper() if doc_id % 3 else text
+    only_windows = Units(min_chars=10**6, passage_chars=10**6, passage_words=width)
+    found = remove_repeated_units(documents(spark, texts.items()), only_windows)
+    assert dict(rows_of(found, "doc_id", "removed")) == repeated_windows(texts, width)
+
+
 @given(SCRAPS, st.integers(0, 9), st.integers(1, 9))
 def test_units_are_distinct_ranges_with_the_content_of_their_forms(text, min_chars, passage_chars):
     units = list(Units(min_chars=min_chars, passage_chars=passage_chars).of(text))
@@ -80,9 +125,9 @@ def test_units_are_distinct_ranges_with_the_content_of_their_forms(text, min_cha
 
 
 def test_lines_and_passages_of_the_sample_match_brute_force(spark):
-    seen, expected = set(), []
+    seen, expected, windows = set(), [], repeated_windows(sample_texts(), 50)
     for doc_id, text in sorted(sample_texts().items()):
-        removed = set()
+        removed = {at for start, end, _, _ in windows[doc_id] for at in range(start, end)}
         for start, end, unit in Units().of(text):
             removed.update(range(start, end) if unit in seen else ())
             seen.add(unit)
