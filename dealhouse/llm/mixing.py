@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import ColumnLike, as_column, named
+from dealhouse.functions.columns import ColumnLike, all_of, as_column, named
 from dealhouse.llm.documents import whole_row, with_results
 from dealhouse.llm.workspace import Workspace, workspace
 from dealhouse.operators.skew import lookup
@@ -28,6 +28,8 @@ _CELLS_PER_TASK = 100_000
 _SWEEPS_PER_JOB = 5
 # A target that cannot be met would otherwise drive its weights beyond all bounds.
 _MAX_WEIGHT = 1e30
+# Missing more than this part of the wanted tokens is worth a warning.
+_SHORTFALL = 0.01
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class Mixture:
 
     A value with too few tokens for its target is taken whole, and the others make up for it as far as they can.
     Fitting ends once no rate moves by more than ``tolerance`` of itself, or with a warning after ``max_sweeps``.
+    There is a warning too if the rates then fall short of ``share``.
     """
 
     targets: tuple[Target, ...]
@@ -101,14 +104,18 @@ class Mixture:
         """The ``rate`` of each ``cell`` that has ``tokens``."""
         with workspace(cells.sparkSession, "mixing") as work:
             cells = work.store(cells.where("tokens > 0"))
-            margins = _Margins(work, in_one_task=cells.count() <= _CELLS_PER_TASK)
-            state = self._with_goals(cells, margins)
+            count, tokens = cells.selectExpr("count(*)", "double(coalesce(sum(tokens), 0))").first()
+            margins, budget = _Margins(work, in_one_task=count <= _CELLS_PER_TASK), self.share * tokens
+            state = self._with_goals(cells, margins, budget)
             for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
                 state = work.store(self._sweep(state, margins))
                 if state.where(f"abs(rate - earlier_rate) > {self.tolerance} * (rate + {self.tolerance})").isEmpty():
                     break
             else:
                 _log.warning("the rates still move after %d sweeps; the targets may conflict", self.max_sweeps)
+            expected = state.selectExpr("coalesce(sum(rate * tokens), 0)").first()[0]
+            if expected < (1 - _SHORTFALL) * budget:
+                _log.warning("the targets and max_copies allow only %.0f of the %.0f tokens wanted", expected, budget)
             return materialize(state.select("cell", "rate"), "rates")
 
     def _draw(self, documents: DataFrame) -> DataFrame:
@@ -120,15 +127,20 @@ class Mixture:
         rated = lookup(rows, rates, "cell", "luck").fillna({"rate": 0.0})
         return rated.withColumn("copies", F.expr("CAST(floor(rate) + IF(luck < rate - floor(rate), 1, 0) AS int)"))
 
-    def _with_goals(self, cells: DataFrame, margins: _Margins) -> DataFrame:
-        """Add the starting ``weight``, and as ``goal_<n>`` the tokens wanted for the cell's value in dimension n."""
-        budget = self.share * cells.select(F.sum("tokens")).scalar()
+    def _with_goals(self, cells: DataFrame, margins: _Margins, budget: float) -> DataFrame:
+        """Add the starting ``weight``, and as ``goal_<n>`` the tokens wanted for the cell's value in dimension n.
+
+        A dimension's goals add up to the ``budget`` if each counts only as far as its value can supply it.
+        """
+        weights = (target.weight(F.col("cell")[index], F.col("tokens")) for index, target in enumerate(self.targets))
+        wanted = all_of([F.lit(True), *(weight > 0 for weight in weights)])
+        supply = F.sum(F.when(wanted, F.col("tokens") * float(self.max_copies)).otherwise(0.0))
         state = cells.withColumn("weight", F.lit(float(self.share)))
         for index, target in enumerate(self.targets):
-            values = cells.groupBy(F.col("cell")[index].alias("value")).agg(*named(margin="sum(tokens)"))
-            total = values.select(F.sum(target.weight(F.col("value"), F.col("margin")))).scalar()
-            own = target.weight(F.col("cell")[index], F.col("margin"))
-            goal = F.coalesce(F.try_divide(budget * own, total), F.lit(0.0))
+            sums = cells.groupBy(F.col("cell")[index].alias("value")).agg(*named(margin="sum(tokens)", supply=supply))
+            values = sums.select("supply", target.weight(F.col("value"), F.col("margin")).alias("weight"))
+            level = _tokens_per_weight(values.where("supply > 0 AND weight > 0"), budget)
+            goal = level * target.weight(F.col("cell")[index], F.col("margin"))
             state = margins.add(state, index, F.col("tokens")).withColumn(f"goal_{index}", goal)
         return state
 
@@ -142,6 +154,21 @@ class Mixture:
         return state.withColumn("rate", rate)
 
 
+def _tokens_per_weight(values: DataFrame, budget: float) -> float:
+    """The level at which values that each give ``level * weight``, or all their ``supply``, fill the ``budget``.
+
+    Each pass takes the values that run out whole and spreads the rest over the others, until no further one runs out.
+    """
+    level = 0.0
+    while True:
+        runs_out = F.col("supply") <= level * F.col("weight")
+        sums = F.sum(F.when(runs_out, F.col("supply"))), F.sum(F.when(~runs_out, F.col("weight")))
+        taken, open_weight = values.agg(*sums).first()
+        if not open_weight or (raised := (budget - (taken or 0)) / open_weight) <= level:
+            return level
+        level = raised
+
+
 def keyword_topic(topics: int, min_bytes: int = 7) -> str:
     """SQL for a stand-in topic, from 0, where a corpus has no topic labels; null for a text without long words.
 

@@ -62,7 +62,17 @@ def test_rates_are_those_of_plain_raking(spark, monkeypatch, cells_per_task):
 def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(corpus):
     drawn = Mixture((Target("source", {"web": 1, "books": 1}),), 0.6).draw(corpus)
     rates = dict(drawn.select("source", "rate").distinct().collect())
-    assert rates == pytest.approx({"web": 0.5, "books": 1, None: 0}, abs=0.01)
+    assert rates == pytest.approx({"web": 2 / 3, "books": 1, None: 0}, abs=0.01)
+
+
+def test_what_scarce_values_lack_is_passed_on_until_none_has_more(spark, caplog):
+    rows = [(["a", "en"], 10), (["b", "en"], 200), (["b", "xx"], 190), (["c", "en"], 600)]
+    cells = documents(spark, rows, "cell array<string>, tokens bigint")
+    mixture = Mixture((Target("source", exponent=0), Target("lang", {"en": 1})), 0.5)
+    assert [rate for _, rate in rows_of(mixture.fit(cells))] == pytest.approx([1, 1, 0, 290 / 600], rel=2e-3)
+    assert "tokens wanted" not in caplog.text
+    assert [rate for _, rate in rows_of(replace(mixture, share=0.9).fit(cells))] == pytest.approx([1, 1, 0, 1])
+    assert "only 810 of the 900 tokens wanted" in caplog.text
 
 
 def test_the_topic_follows_the_most_frequent_long_word(spark):
@@ -80,6 +90,13 @@ def test_the_sample_is_balanced_without_python(spark, capsys):
     assert len(rows) == 1000 and shares(rows, "lang", "probability") == pytest.approx(expected, abs=0.005)
 
 
+def test_the_sample_gives_the_stated_share_of_its_words(spark):
+    draws = mixture_draws(spark, sample_data("sf0.1"))
+    totals = (f"sum({copies} * n_tokens) / sum(n_tokens)" for copies in ("probability", "int(selected)"))
+    expected, drawn = draws.selectExpr(*totals).first()
+    assert expected == pytest.approx(0.6, abs=0.002) and drawn == pytest.approx(0.6, abs=0.02)
+
+
 def test_odd_rows(spark, as_if_large):
     mixture, corpus = Mixture((Target("doc_id > 3"), Target("rate")), 1.0), odd_documents(spark)
     assert [row.rate for row in mixture.draw(corpus).collect()] == pytest.approx([1] * len(ODD_ROWS))
