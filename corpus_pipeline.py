@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealhouse.llm.exact_dedup import drop_exact_copies
 from dealhouse.llm.jaccard_join import drop_near_copies
+from dealhouse.llm.packing import assemble_sequences
 from dealhouse.llm.queries import BALANCED_MIXTURE, learn_quality, pack_documents, read_documents
 from dealhouse.llm.workspace import workspace
 from dealhouse.session import create_session
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 4,096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of at most 4,096 tokens."""
     return pack_documents(docs)
 
 
@@ -64,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the sequences, one row of token ids each")
     arguments = parser.parse_args()
-    run(create_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    assemble_sequences(run(create_session("corpus-pipeline"), arguments.tables)).write.parquet(arguments.output)

@@ -42,9 +42,8 @@ def learn_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece of each document with its place in a sequence, and a checksum in place of its ids."""
-    pieces = token_pieces(documents, tokenizer_path(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """Each piece of each document with its token ``ids``, their checksum, and its place in a sequence."""
+    return pack(_checksummed_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,8 @@ def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4,096 tokens, one row per piece."""
-    return pack_documents(_spread_documents(spark, data_dir))
+    """All documents packed into sequences of at most 4,096 tokens, one row per piece, with a checksum for its ids."""
+    return pack(_checksummed_pieces(_spread_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +108,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read_documents(spark, data_dir), SHARD_BYTES).select("doc_id", "shard", "depth", "n_bytes")
 
 
+def _checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    pieces = token_pieces(documents, tokenizer_path(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_documents(spark, data_dir), "doc_id")

@@ -1,10 +1,15 @@
 """The whole pipeline. Texts that do not come from the sample tables are made up."""
 
 import re
+import runpy
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dealhouse.llm.queries import read_documents
-from tests.llm.corpora import documents, jaccard_classes, odd_documents, shingle_set
+from dealhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, read_documents
+from dealhouse.llm.tokens import ID_TYPE, tokenizer_path
+from tests.llm.corpora import documents, jaccard_classes, odd_documents, sample_texts, shingle_set
 from tests.support import rows_of, sample_data
 
 
@@ -34,6 +39,22 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(packed)
 
 
+def test_the_command_line_writes_sequences_with_every_token_of_their_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", sample_data("sf0.001"), f"{tmp_path}/sequences"])
+    runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+    written = []
+    for row in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        ids = np.frombuffer(row.ids, ID_TYPE)
+        assert len(ids) <= SEQUENCE_TOKENS
+        written += zip(row.doc_ids, (piece.tolist() for piece in np.split(ids, row.offsets[1:])))
+
+    tokenizer, texts, expected = Tokenizer.from_file(tokenizer_path(TOKENIZER)), sample_texts("sf0.001"), []
+    for doc_id in {doc_id for doc_id, _ in written}:
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, END_OF_DOCUMENT]
+        expected += [(doc_id, ids[at : at + SEQUENCE_TOKENS]) for at in range(0, len(ids), SEQUENCE_TOKENS)]
+    assert sorted(written) == sorted(expected) != []
+
+
 def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path):
     data_dir = sample_data("sf0.001")
     sample = read_documents(spark, data_dir)
