@@ -12,11 +12,12 @@ from dealhouse.llm.line_dedup import remove_repeated_units
 from dealhouse.llm.mixing import Mixture, Target, keyword_topic
 from dealhouse.llm.packing import pack
 from dealhouse.llm.quality import QualityClassifier, train_quality_classifier
-from dealhouse.llm.sharding import assign_shards
+from dealhouse.llm.sharding import assign_shards, write_shards
 from dealhouse.llm.spot_signatures import spot_classes
 from dealhouse.llm.suffix_dedup import remove_repeated_strings
 from dealhouse.llm.tokens import token_pieces, tokenizer_path
 from dealhouse.operators.skew import use_all_cores
+from dealhouse.sources.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -104,8 +105,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard, with at most 16 MiB of text in a shard."""
-    return assign_shards(read_documents(spark, data_dir), SHARD_BYTES).select("doc_id", "shard", "depth", "n_bytes")
+    """Write shards of at most 16 MiB of text to the shared folder, and read back which one holds each document."""
+    assigned = assign_shards(read_documents(spark, data_dir), SHARD_BYTES)
+    folder = f"{scratch_folder(spark, 'shards')}/documents"
+    write_shards(assigned, folder)
+    return spark.read.schema(assigned.schema).parquet(folder).select("doc_id", "shard", "depth", "n_bytes")
 
 
 def _checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from dealhouse.llm.queries import document_shards, read_documents
+from dealhouse.llm.queries import SHARD_BYTES, document_shards, read_documents
 from dealhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents
 from tests.support import rows_of, sample_data
@@ -29,6 +29,16 @@ def test_exactly_the_oversized_buckets_split(spark):
     assert document_shards(spark, sample_data("sf0.01")).count() == len(rows)
 
 
+def test_the_job_reports_shards_that_hold_the_texts(spark):
+    corpus, reported = read_documents(spark, sample_data("sf0.1")), document_shards(spark, sample_data("sf0.1"))
+    assert rows_of(reported) == rows_of(assign_shards(corpus, SHARD_BYTES), *reported.columns)
+    files = [path for path in reported.inputFiles() if "/shard=" in path]
+    assert len(files) == reported.select("shard").distinct().count() > 1
+    written = spark.read.option("basePath", files[0].split("/shard=")[0]).parquet(*files)
+    assert rows_of(written, "doc_id", "shard") == rows_of(reported, "doc_id", "shard")
+    assert rows_of(written, "doc_id", "md5(text)") == rows_of(corpus, "doc_id", "md5(text)")
+
+
 def test_growth_only_refines_shards_and_files_hold_them(spark, tmp_path, as_if_large):
     corpus = spark.range(600).selectExpr("id AS doc_id", "'one text for all' AS text")
     before, after = assign_shards(corpus.where("doc_id < 400"), 1200), assign_shards(corpus, 1200)
