@@ -83,7 +83,9 @@ def _fill_slots(
         .selectExpr("*", f"explode(sequence(block, least(block + {_SLOTS_PER_BLOCK - 1}, slots))) AS slot")
         .selectExpr("campaign_id", "slot", "quota", f"try_mod(start + slot * stride, {pool_size}) + 1 AS pick")
     )
-    return slots.join(pool, "pick").selectExpr("campaign_id", f"'{kind}' AS member_kind", "slot", "quota", "person_id")
+    # Spark takes the slots to be as few as their campaigns, and without the hint would broadcast them all.
+    drawn = slots.join(pool.hint("merge"), "pick")
+    return drawn.selectExpr("campaign_id", f"'{kind}' AS member_kind", "slot", "quota", "person_id")
 
 
 def _strides(pool_size: int, seed: int, count: int) -> list[int]:

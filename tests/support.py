@@ -72,12 +72,22 @@ class Scan(NamedTuple):
     pushed_filters: str
 
 
-def scans_of(frame: DataFrame) -> list[Scan]:
-    """The Parquet scans in the frame's plan."""
+def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         frame.explain("formatted")
+    return plan.getvalue()
+
+
+def columns_into(step: str, frame: DataFrame) -> list[set[str]]:
+    """The input columns of each ``step`` in the frame's plan, such as ``Exchange`` or ``BroadcastExchange``."""
+    inputs = re.findall(rf"\(\d+\) {step}\nInput.*?: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def scans_of(frame: DataFrame) -> list[Scan]:
+    """The Parquet scans in the frame's plan."""
     scans = []
-    for block in re.findall(r"\(\d+\) Scan parquet.*?\n\n", plan.getvalue(), re.DOTALL):
+    for block in re.findall(r"\(\d+\) Scan parquet.*?\n\n", plan_of(frame), re.DOTALL):
         lines = dict(re.findall(r"^(\w+).*?: (.*)", block, re.MULTILINE))
         columns = re.findall(r"(\w+)#", lines["Output"])
         scans.append(Scan(lines["Location"], columns, lines.get("PushedFilters", "")))

@@ -13,7 +13,8 @@ from dealhouse.salesops import queries as salesops
 from dealhouse.salesops.assignment import draw_activity_links, draw_owners
 from dealhouse.salesops.audiences import draw_audiences
 from dealhouse.salesops.expected_sql import ACTIVITY_LINK_CHOICES, AUDIENCE_SLOTS
-from tests.support import assert_matches_sql, rows_of, run_sql
+from dealhouse.session import settings
+from tests.support import assert_matches_sql, columns_into, rows_of, run_sql
 
 
 def mapping(data_dir: str, sql: str) -> dict:
@@ -127,3 +128,14 @@ def test_one_vast_audience_spans_several_blocks(spark):
     drawn = draw_audiences(campaigns, contacts, small_table(spark, [], "lead_id string, is_converted boolean"))
     counts = rows_of(drawn, "count(*)", "count(DISTINCT person_id)", "count(DISTINCT slot)", "max(slot)")
     assert counts == [(25_200,) * 4]
+
+
+def test_the_slots_of_few_campaigns_are_never_broadcast(spark):
+    campaigns = spark.range(1).selectExpr(
+        "string(id) AS campaign_id", "'Email' AS campaign_type", "'Completed' AS campaign_status", "9000 AS number_sent"
+    )
+    people = spark.range(20_000).selectExpr("string(id) AS contact_id", "string(id) AS lead_id", "false is_converted")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        drawn = draw_audiences(campaigns, people, people)
+        assert len(drawn.collect()) == 9000
+        assert not any("slot" in columns for columns in columns_into("BroadcastExchange", drawn))
