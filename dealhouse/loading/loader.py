@@ -22,7 +22,7 @@ from dealhouse.session import run_concurrently
 from dealhouse.sources.extracts import FILE_ORDER, IS_ACCEPTED, IS_REJECTED, files_of, inspect_files, typed_rows
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS, OBJECTS_BY_NAME, CrmObject
-from dealhouse.sources.parquet import write_parquet
+from dealhouse.sources.parquet import COMPACT, write_parquet
 from dealhouse.sources.scratch import materialize, temporary_folder
 from dealhouse.sources.warehouse import Warehouse
 
@@ -95,7 +95,7 @@ def parsed_files(files: DataFrame, objects: Sequence[CrmObject], rules: LoadRule
         routed = routed.hint("rebalance", "destination")
     with temporary_folder(spark, "extracts") as folder:
         staging, reader = f"{folder}/routed", spark.read.schema(routed.drop("destination").schema)
-        write_parquet(routed, staging, partition_by="destination")
+        write_parquet(routed, staging, partition_by="destination", compression=COMPACT)
         parts = {
             name.removeprefix("destination="): reader.parquet(f"{staging}/{name}")
             for name in Files(spark, staging).names_in(staging)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.functions.columns import ColumnLike, Names, all_of, as_column, as_names, named
@@ -10,6 +10,14 @@ from dealhouse.functions.hashing import row_checksum
 from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.skew import join_null_safe, lookup
 
+# The partition that a stored row belongs in, and where it lies now. Rows that stay in this order compress best.
+PLACE = ("_partition", "_file", "_row_index")
+
+# The most that is broadcast to remove rows from one table.
+MAX_PLACE_BYTES = 2**25
+_BLOCK_ROWS = 4096
+_BYTES_PER_LIST = 128
+
 
 class KeyViolation(ValueError):
     """Rows that a key should identify have a null or repeated key."""
@@ -40,6 +48,34 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ())
     return untouched.unionByName(latest_per_key(rivals, keys, [*order, "_is_new"]).drop("_is_new"))
 
 
+def matched_rows(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ()) -> DataFrame:
+    """The target rows whose key is in the batch, and whether each ``_is_replaced`` in an :func:`upsert`."""
+    rank = f"struct({', '.join(as_names(order)) or 0})"
+    offers = batch.groupBy(*as_names(keys)).agg(*named(_offer=f"max({rank})"))
+    # Spark underrates a few columns of a wide batch, and would build all its keys into a broadcast.
+    matched = join_null_safe(target, offers.hint("merge"), keys, "inner")
+    return matched.withColumn("_is_replaced", F.expr(f"_offer >= {rank}")).drop("_offer")
+
+
+def without_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``rows`` whose :data:`PLACE` is not among the ``places``, still in their stored order.
+
+    Listed by block, a place takes two bytes, so the places go to the rows and no row is shuffled. Beyond
+    :data:`MAX_PLACE_BYTES`, one shuffle both matches the rows and groups them by partition.
+    """
+    block, offset = named(_block=f"_row_index DIV {_BLOCK_ROWS}"), f"smallint(_row_index % {_BLOCK_ROWS})"
+    lists = places.groupBy("_file", *block).agg(*named(_offsets=f"collect_list({offset})"))
+    list_bytes = f"{_BYTES_PER_LIST} + 2 * (octet_length(_file) + size(_offsets))"
+    if lists.selectExpr(f"coalesce(sum({list_bytes}), 0)").first()[0] <= MAX_PLACE_BYTES:
+        listed = rows.select("*", *block).join(F.broadcast(lists), ["_file", "_block"], "left")
+        return listed.where(f"array_contains(_offsets, {offset}) IS NOT TRUE").drop("_block", "_offsets")
+
+    both = rows.unionByName(places.selectExpr(*PLACE, "true AS _unwanted"), allowMissingColumns=True)
+    is_unwanted = F.max("_unwanted").over(Window.partitionBy(*PLACE))
+    marked = both.repartitionByRange(*PLACE).withColumn("_unwanted", is_unwanted)
+    return marked.where("_unwanted IS NULL").drop("_unwanted")
+
+
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Names, condition: ColumnLike = "true") -> DataFrame:
     """Delete the target rows that meet ``condition`` and whose key is in the batch, then insert the whole batch.
 

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame
 # Nothing reads a folder before its write has returned, so it needs no marker file.
 _OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The codec for bulky data, such as source JSON, which Spark's default leaves much larger.
+COMPACT = "zstd"
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None, **options: str) -> None:
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: str | None = None, compression: str | None = None, **options: str
+) -> None:
     """Write ``rows`` to a folder that does not exist yet, with any further ``options`` of Spark's writer."""
-    rows.write.options(**_OPTIONS, **options).parquet(folder, partitionBy=partition_by)
+    rows.write.options(**_OPTIONS, **options).parquet(folder, partitionBy=partition_by, compression=compression)

@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names, sql_names
+from dealhouse.functions.columns import ColumnLike, Names, as_column, as_names, named, sql_names
 from dealhouse.operators import merging
 from dealhouse.operators.frames import small_table
+from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.schemas import conform, reconcile_schemas
 from dealhouse.operators.skew import join_null_safe
 from dealhouse.sources.files import Files
 from dealhouse.sources.parquet import write_parquet
+from dealhouse.sources.scratch import materialized
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # What the folders are called when a table is partitioned by an expression.
@@ -67,10 +69,11 @@ class Version:
 
 
 class Table:
-    """The table stored under ``path``."""
+    """The table stored under ``path``, written with the session's Parquet codec unless a ``compression`` is given."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None) -> None:
         self.spark = spark
+        self.compression = compression
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
 
@@ -164,13 +167,31 @@ class Table:
         self._commit(replace(version, folders=[*kept, *added]), bookmarks)
 
     def upsert(self, batch: DataFrame, keys: Names, order: Names = (), bookmarks: Bookmarks | None = None) -> None:
-        """Replace or insert one row per key, rewriting the partitions that hold those keys. The batch is read twice.
+        """Replace or insert one row per key, rewriting the partitions that lose a row. The batch is read twice.
 
         With an ``order``, each key keeps its row with the greatest one. Without, the batch must not repeat a key.
+        In a partitioned table, keys and orders alone settle which rows stay, and those are copied as they lie.
         """
-        batch = conform(batch, self.version().columns)
-        change = partial(merging.upsert, batch=batch, keys=keys, order=order)
-        self.rewrite(batch.select(*as_names(keys)), change, bookmarks=bookmarks)
+        version = self._own_version()
+        batch, keys, order = conform(batch, version.columns), as_names(keys), as_names(order)
+        if not (version.partition_by and version.folders):
+            change = partial(merging.upsert, batch=batch, keys=keys, order=order)
+            return self.rewrite(batch.select(*keys), change, bookmarks=bookmarks)
+        if not order:
+            merging.require_unique_keys(batch, keys, allow_null=True)
+
+        matched = merging.matched_rows(self._placed(version, version.folders), batch, keys, order)
+        with materialized(matched.select(*keys, *merging.PLACE, "_is_replaced"), "matches") as matches:
+            replaced, standing = matches.where("_is_replaced"), matches.where("NOT _is_replaced").select(*keys)
+            if not standing.isEmpty():
+                batch = join_null_safe(batch, standing, keys, "left_anti")
+            rows = latest_per_key(batch, keys, order) if order else batch
+            if touched := self._partitions_of(replaced, version):
+                remaining = merging.without_places(self._placed(version, sorted(touched)), replaced)
+                rows = remaining.drop(*merging.PLACE).unionByName(rows)
+            added = self._write(rows, version.partition_by, rebalance=False)
+        kept = [folder for folder in version.folders if folder not in touched]
+        self._commit(replace(version, folders=[*kept, *added]), bookmarks)
 
     def mark(self, bookmarks: Bookmarks) -> None:
         """Record progress without changing any row."""
@@ -196,6 +217,16 @@ class Table:
             return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(*schema.names)
         return reader.parquet(*folders)
 
+    def _placed(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """The rows of a partitioned table's ``folders``, each with its :data:`merging.PLACE`."""
+        by = version.partition_by
+        place = named(
+            _partition=sql_names([by]) if by in version.columns.names else by,
+            _file="_metadata.file_path",
+            _row_index="_metadata.row_index",
+        )
+        return self._scan(version, folders).select("*", *place)
+
     def _own_version(self) -> Version:
         """The current version, after a view has been turned into a copy of what it shows."""
         version = self.version()
@@ -206,12 +237,15 @@ class Table:
         return self.version()
 
     def _partitions_holding(self, keys: DataFrame, condition: ColumnLike, version: Version) -> set[str]:
-        """Found by a semi join of the key columns. One file name per partition is collected."""
+        """Found by a semi join of the key columns."""
         if not version.folders:
             return set()
         stored = self._scan(version, version.folders).where(as_column(condition))
         placed = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        holders = join_null_safe(placed, keys.distinct(), keys.columns, "left_semi")
+        return self._partitions_of(join_null_safe(placed, keys.distinct(), keys.columns, "left_semi"), version)
+
+    def _partitions_of(self, holders: DataFrame, version: Version) -> set[str]:
+        """The partitions in which the ``_file`` of any row lies. One file name per partition is collected."""
         samples = holders.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).agg(F.min("_file")).collect()
         folders = {_without_scheme(folder): folder for folder in version.folders}
         files = (_without_scheme(unquote(file)) for _, file in samples)
@@ -226,15 +260,15 @@ class Table:
         partitions = small_table(self.spark, texts, f"_folder string, `{column}` string").withColumn(column, value)
         return [row["_folder"] for row in partitions.where(~as_column(condition).eqNullSafe(True)).collect()]
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> list[str]:
         # Named like a partition, so that one scan can read the partitions of many writes.
         folder = f"{self.path}/data/write=w{uuid.uuid4().hex}"
         if partition_by and partition_by not in rows.columns:
             rows, partition_by = rows.withColumn(_DERIVED_PARTITION, F.expr(partition_by)), _DERIVED_PARTITION
-        if partition_by and rows.schema[partition_by].dataType != BooleanType():
+        if rebalance and partition_by and rows.schema[partition_by].dataType != BooleanType():
             # Rebalancing gives a small partition one file and a large one many tasks. Two partitions don't need it.
             rows = rows.hint("rebalance", partition_by)
-        write_parquet(rows, folder, partition_by)
+        write_parquet(rows, folder, partition_by, self.compression)
         return self._partitions_in(folder) if partition_by else [folder]
 
     def _partitions_in(self, folder: str) -> list[str]:

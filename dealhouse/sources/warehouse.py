@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealhouse.session import run_concurrently
 from dealhouse.sources.files import Files
 from dealhouse.sources.objects import OBJECTS, CrmObject
+from dealhouse.sources.parquet import COMPACT
 from dealhouse.sources.readers import table_path
 from dealhouse.sources.scratch import scratch_folder
 from dealhouse.sources.tables import Table
@@ -32,7 +33,7 @@ class Warehouse:
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", COMPACT if layer in (RAW, MARTS) else None)
 
     def raw(self, crm_object: CrmObject) -> Table:
         return self.table(RAW, crm_object.table_name)

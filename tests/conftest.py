@@ -1,10 +1,15 @@
+from collections import defaultdict
+from pathlib import PurePosixPath
+from threading import Lock
+
 import pytest
 from pyspark.sql import SparkSession
 
 from dealhouse.session import create_session, settings
+from dealhouse.sources import tables
 from dealhouse.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
-from tests.support import sample_data
+from tests.support import columns_into, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +41,20 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> dict[str, list[set[str]]]:
+    """By table name, the columns of each shuffle in the writes to that table from now on."""
+    found, lock, write = defaultdict(list), Lock(), tables.write_parquet
+
+    def note_and_write(rows, folder, *arguments):
+        with lock:
+            found[PurePosixPath(folder).parents[1].name] += columns_into("Exchange", rows)
+        write(rows, folder, *arguments)
+
+    monkeypatch.setattr(tables, "write_parquet", note_and_write)
+    return found
+
+
 @pytest.fixture
 def pacific_time(spark):
     """A session zone with daylight saving, in which 2024-03-10 02:30 does not exist."""

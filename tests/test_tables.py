@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from dealhouse.operators import merging
 from dealhouse.operators.frames import small_table
 from dealhouse.sources import scratch, tables
 from dealhouse.sources.tables import Table, TableNotFound
@@ -148,3 +149,25 @@ def test_changes_since_a_version_leave_out_the_untouched_partitions(spark, wareh
     table.upsert(spark.sql("VALUES ('a', 3), ('d', 3) AS rows(id, month)"), "id")
     assert list(map(rows_of, table.changes_since(1))) == [[("a", 1), ("b", 1)], [("a", 3), ("b", 1), ("d", 3)]]
     assert list(map(rows_of, table.changes_since(2))) == [[], []]
+
+
+@pytest.mark.parametrize(("place_bytes", "row_shuffles"), [(2**20, 0), (0, 1)])
+def test_an_upsert_shuffles_stored_rows_only_if_it_replaces_very_many(
+    spark, table, as_if_large, shuffles, monkeypatch, place_bytes, row_shuffles
+):
+    monkeypatch.setattr(merging, "MAX_PLACE_BYTES", place_bytes, raising=False)
+    stored = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "nullif(id % 4, 0) AS time", "'old' AS note")
+    batch = spark.range(0, 42_000, 7).selectExpr(
+        "nullif(id % 21000, 0) AS key", "1 + id DIV 21000 AS time", "'new' AS note"
+    )
+    table.replace(stored, "key % 3")
+    shuffles.clear()
+    table.upsert(batch, "key", "time")
+    assert rows_of(table.read()) == rows_of(merging.upsert(stored, batch, "key", "time"))
+    assert sum("note" in columns for columns in shuffles["things"]) == row_shuffles
+
+
+def test_an_outdated_batch_rewrites_nothing(table, frame):
+    table.replace(frame(("a", 2), ("b", 2)), "n + 0")
+    table.upsert(frame(("a", 1)), "key", "n")
+    assert table.version().folders == table.version(1).folders
