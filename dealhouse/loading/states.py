@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.functions.dates import wall_time
-from dealhouse.operators.ordering import latest_per_key
+from dealhouse.operators.ordering import latest_per_key, top_per_key
 from dealhouse.sources.extracts import accepted_rows
 from dealhouse.sources.objects import CrmObject
 from dealhouse.sources.readers import read_deliveries, read_raw
@@ -26,8 +26,8 @@ def known_states(spark: SparkSession, data_dir: str, crm_object: CrmObject, *col
 
 
 def last_records(delivered: DataFrame) -> DataFrame:
-    """Per id, the delivered record that is last in load order."""
-    return latest_per_key(delivered, "id", "load_order").drop("load_order")
+    """Per id, the delivered record that is last in load order. Only the columns read from the result are shuffled."""
+    return top_per_key(delivered, "id", [F.desc("load_order")], 1).drop("load_order", "position")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """The star on integer keys, with type 2 accounts and contacts: every fact points to the dimension rows of its day."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from dealhouse.functions.columns import named
 from dealhouse.functions.dates import date_key, days_between, end_of_day
 from dealhouse.functions.numbers import weighted_revenue
 from dealhouse.models.calendar import CALENDAR_END, CALENDAR_START, date_dimension, with_planning_columns
-from dealhouse.models.marts import activity_facts, list_prices
+from dealhouse.models.marts import ACTIVITY_INPUTS, activity_facts, list_prices
 from dealhouse.models.surrogate_keys import assign_keys
 from dealhouse.operators.frames import union_all
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import join_null_safe, lookup
 from dealhouse.operators.timelines import as_of_join
 from dealhouse.quality.checks import Relationship, Unique, require_passed, run_checks
 from dealhouse.session import run_concurrently
@@ -30,6 +30,9 @@ KEYS = {
     "fct_activity": ("activity_key", ["activity_id"]),
 }
 
+# For each fact: the type 2 dimensions that it points to.
+_VERSIONED = {"fct_opportunity": ["dim_account"], "fct_activity": ["dim_account", "dim_contact"]}
+
 CHECKS = (
     *(Unique(table, key) for table, (key, _) in KEYS.items()),
     Unique("dim_date", "date_key"),
@@ -43,6 +46,8 @@ CHECKS = (
     Relationship("fct_activity", "activity_date_key", "dim_date", "date_key"),
 )
 
+_DEAL_MEASURES = ("stage_name", "amount", "probability", "is_closed", "is_won")
+
 
 @dataclass(frozen=True)
 class StarSources:
@@ -63,10 +68,12 @@ def publish_star(warehouse: Warehouse, sources: StarSources) -> dict[str, DataFr
 
     Raises ``ChecksFailed`` unless every non-null key of a stored fact joins exactly one stored dimension row.
     """
-    star = {}
+    star, sources = {}, _with_stored_facts(sources)
 
     def publish(name: str, rows: DataFrame) -> None:
-        if name in KEYS:
+        if name in _VERSIONED:
+            rows = _with_keys(warehouse, name, rows, star)
+        elif name in KEYS:
             key, identity = KEYS[name]
             rows = assign_keys(warehouse, name, rows, identity, key)
         star[name] = warehouse.table(STAR, name).replace(rows)
@@ -79,7 +86,7 @@ def publish_star(warehouse: Warehouse, sources: StarSources) -> dict[str, DataFr
         "dim_product": lambda: sources.products.join(prices, "product_id", "left"),
         "dim_date": lambda: _calendar(sources),
     }
-    facts = {"fct_opportunity": lambda: _deal_facts(sources, star), "fct_activity": lambda: _activities(sources, star)}
+    facts = {"fct_opportunity": lambda: _deal_facts(sources), "fct_activity": lambda: _activities(sources, star)}
     for builders in dimensions, facts:
         run_concurrently(warehouse.spark, lambda item: publish(item[0], item[1]()), builders.items())
     require_passed(run_checks(CHECKS, star))
@@ -103,9 +110,10 @@ def joined_rows(star: Mapping[str, DataFrame]) -> DataFrame:
     deals = follow(deals, "created_date_key", "dim_date", "date_day AS created_day")
     tasks = rows_of("fct_activity", "activity_date_key AS event_key", "contact_key", *shared)
     tasks = follow(tasks, "contact_key", "dim_contact", "contact_id", "valid_from AS contact_valid_from")
-    facts = follow(deals.unionByName(tasks, True), "event_key", "dim_date", "date_day AS event_date")
-    facts = follow(facts, "owner_user_key", "dim_user", "user_id AS owner_user_id")
-    rows = follow(facts, "account_key", "dim_account", "account_id", "valid_from AS account_valid_from")
+    facts = deals.unionByName(tasks, allowMissingColumns=True)
+    facts = follow(facts, "account_key", "dim_account", "account_id", "valid_from AS account_valid_from")
+    facts = follow(facts, "event_key", "dim_date", "date_day AS event_date")
+    rows = follow(facts, "owner_user_key", "dim_user", "user_id AS owner_user_id")
     for name in "dim_account", "dim_contact", "dim_user":
         rows = rows.unionByName(rows_of(name), allowMissingColumns=True)
     return rows.unionByName(rows_of("dim_product", "list_price AS amount"), allowMissingColumns=True).select(
@@ -114,6 +122,14 @@ def joined_rows(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _with_stored_facts(sources: StarSources) -> StarSources:
+    """Compute the deals and tasks once, since the calendar and the facts each read them."""
+    ids, days = ("opportunity_id", "account_id", "owner_user_id"), ("created_date", "close_date")
+    needed = sources.deals.select(*ids, *days, *_DEAL_MEASURES), sources.tasks.select(*ACTIVITY_INPUTS)
+    deals, tasks = run_concurrently(sources.deals.sparkSession, lambda rows: materialize(rows, "sources"), needed)
+    return replace(sources, deals=deals, tasks=tasks)
+
+
 def _calendar(sources: StarSources) -> DataFrame:
     """The usual calendar, widened to every day that a fact names."""
     of_deals = sources.deals.selectExpr("explode(array(date(created_date), close_date)) AS day")
@@ -122,7 +138,7 @@ def _calendar(sources: StarSources) -> DataFrame:
     return with_planning_columns(date_dimension(days.sparkSession, min(bounds), max(bounds)))
 
 
-def _deal_facts(sources: StarSources, star: Mapping[str, DataFrame]) -> DataFrame:
+def _deal_facts(sources: StarSources) -> DataFrame:
     deals = sources.deals.join(sources.last_stays.select("opportunity_id", "days_in_stage"), "opportunity_id", "left")
     derived = named(
         created_date_key=date_key("created_date"),
@@ -131,30 +147,35 @@ def _deal_facts(sources: StarSources, star: Mapping[str, DataFrame]) -> DataFram
         days_to_close=days_between("created_date", "close_date"),
         day="close_date",
     )
-    measures = ["stage_name", "amount", "probability", "is_closed", "is_won", "days_in_stage"]
-    deals = deals.select("opportunity_id", "account_id", "owner_user_id", *measures, *derived)
-    return _with_keys(deals, "opportunity_id", star, ["dim_account"])
+    return deals.select("opportunity_id", "account_id", "owner_user_id", *_DEAL_MEASURES, "days_in_stage", *derived)
 
 
 def _activities(sources: StarSources, star: Mapping[str, DataFrame]) -> DataFrame:
     resolved = activity_facts(sources.tasks, star["dim_account"], sources.deals)
     day = "make_date(activity_date_key DIV 10000, activity_date_key DIV 100 % 100, activity_date_key % 100)"
-    return _with_keys(resolved.withColumn("day", F.expr(day)), "activity_id", star, ["dim_account", "dim_contact"])
+    return resolved.withColumn("day", F.expr(day))
 
 
-def _with_keys(facts: DataFrame, identity: str, star: Mapping[str, DataFrame], versioned: list[str]) -> DataFrame:
-    """Replace the owner's id by their key, and each ``versioned`` id by the key of its version on the fact's ``day``.
+def _with_keys(warehouse: Warehouse, name: str, facts: DataFrame, star: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each fact's own key, and replace its ids by the keys of its owner and of the versions on its ``day``.
 
-    Versions are found once for each distinct id and day, so the facts themselves are never sorted in time.
+    Versions are found on ids and days alone. They and the fact's own key are then all joined on its id, so the facts
+    themselves are shuffled once and never sorted in time.
     """
-    facts = stored = materialize(facts.withColumn("day", F.expr("coalesce(day, DATE '9999-12-31')")), "facts")
-    for name in versioned:
-        key, (source_id, _) = KEYS[name]
+    own_key, (identity,) = KEYS[name]
+    stored = materialize(facts.withColumn("day", F.expr("coalesce(day, DATE '9999-12-31')")), "facts")
+    owners = star["dim_user"].selectExpr("user_id AS owner_user_id", "user_key AS owner_user_key")
+    replaced = ["day", "owner_user_id", *(KEYS[dimension][1][0] for dimension in _VERSIONED[name])]
+    owned = lookup(stored, owners, "owner_user_id", identity).drop(*replaced)
+    facts = assign_keys(warehouse, name, owned, identity, own_key)
+    for dimension in _VERSIONED[name]:
+        key, (source_id, _) = KEYS[dimension]
         # The earliest version is entered at the beginning of time, where it catches all earlier facts.
         starts = named(moment="IF(version_number = 1, TIMESTAMP_NTZ '0001-01-01', valid_from)")
-        days = stored.select(source_id, "day").dropna().distinct().withColumn("moment", end_of_day("day"))
-        found = as_of_join(days, star[name].select(source_id, *starts, key), source_id, "moment", "day")
-        facts = lookup(facts, materialize(found.drop("moment"), "versions"), [source_id, "day"], identity)
-    owners = star["dim_user"].selectExpr("user_id AS owner_user_id", "user_key AS owner_user_key")
-    source_ids = (KEYS[name][1][0] for name in versioned)
-    return lookup(facts, owners, "owner_user_id", identity).drop("day", "owner_user_id", *source_ids)
+        days = stored.select(identity, source_id, *named(moment=end_of_day("day"))).dropna(subset=[source_id])
+        versions = star[dimension].select(source_id, *starts, key)
+        found = as_of_join(days, versions, source_id, "moment", identity, are_stored=True)
+        # There is a row for nearly every fact, which is too many to broadcast however narrow they are.
+        facts = join_null_safe(facts, found.select(identity, key).hint("merge"), identity, "left")
+    version_keys = (KEYS[dimension][0] for dimension in _VERSIONED[name])
+    return facts.select(*stored.drop(*replaced).columns, *version_keys, "owner_user_key", own_key)

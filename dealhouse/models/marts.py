@@ -7,6 +7,12 @@ from dealhouse.functions.dates import date_key
 from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.skew import lookup
 
+# The columns of the staged tasks that activity facts are made from.
+ACTIVITY_INPUTS = (
+    *("task_id", "related_to_id", "contact_id", "owner_user_id", "activity_date"),
+    *("task_type", "subject", "task_status", "task_priority", "call_duration_in_seconds"),
+)
+
 
 def account_dimension(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr(

@@ -29,16 +29,21 @@ def collapse_runs(states: DataFrame, key: str, time: str, tracked: Sequence[str]
     )
 
 
-def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, identity: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, time: str, identity: str, are_stored: bool = False
+) -> DataFrame:
     """Give each event the other columns of its key's latest state at or before its time, else nulls.
 
     Both sides have the columns ``key`` and ``time``, and ``states`` has one row for each pair of them.
     ``identity`` tells events apart. The two sides are merged into one timeline along which the states are carried
-    forward, so no event is ever paired with more than one state.
+    forward, so no event is ever paired with more than one state. If both ``are_stored``, they are cheap to read
+    again, and the timeline is not written out.
     """
     attributes = [name for name in states.columns if name not in (key, time)]
     # A state has no identity, so it sorts ahead of the events that share its time.
     markers = states.dropna(subset=[key, time]).select(key, time, F.struct(*attributes).alias("_state"))
     timeline = events.withColumn("_event", F.struct(identity)).unionByName(markers, allowMissingColumns=True)
-    carried = along_order(materialize_if_large(timeline, "timeline"), key, [time, "_event"], "_state")
+    if not are_stored:
+        timeline = materialize_if_large(timeline, "timeline")
+    carried = along_order(timeline, key, [time, "_event"], "_state")
     return carried.where("_event IS NOT NULL").select(*events.columns, "previous.*")

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from dealhouse.plans.expected_sql import KEYED_STAR_ROWS
 from dealhouse.plans.queries import build_keyed_star
+from dealhouse.session import settings
 from dealhouse.sources.scratch import materialize
 from tests.support import assert_matches_sql, extract, rows_of, write_data_dir
 
@@ -26,3 +27,18 @@ def test_a_later_build_keeps_its_keys(spark, warehouse, tmp_path):
     later = rows_of(build_keyed_star(spark, write_data_dir(tmp_path / "later", stored, files), warehouse.root), *shown)
     assert first == [("b", 6, 1, None), ("d", None, 1, 6), ("undated", None, 2, None)]
     assert later == [("a", None, 3, None), ("b", 1, 4, None), first[0], ("d", None, 1, 1), first[2]]
+
+
+def test_facts_are_shuffled_once_to_get_all_their_keys(spark, tmp_path, shuffles):
+    people = [f"person {number}" for number in range(2000)]
+    stored = {
+        "users": [{"id": "u"}],
+        "accounts": [{"id": person} for person in people],
+        "contacts": [{"id": person} for person in people],
+        "tasks": [{"id": person, "who_id": person, "what_id": person, "owner_id": "u"} for person in people],
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        rows = build_keyed_star(spark, write_data_dir(tmp_path, stored)).where("table_name = 'fct_activity'")
+    found = rows_of(rows, "record_id", "account_id", "contact_id", "owner_user_id")
+    assert found == [(person, person, person, "u") for person in sorted(people)]
+    assert sum("subject" in columns for columns in shuffles["fct_activity"]) == 1
