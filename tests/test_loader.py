@@ -5,12 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from dealhouse.loading import ledger, loader
+from dealhouse.loading import ledger, loader, queries
 from dealhouse.loading.audit import quarantine_table
 from dealhouse.loading.loader import LoadRules, load_files, load_strictly
 from dealhouse.sources.objects import ACCOUNTS, USERS
 from dealhouse.sources.readers import read_extracts
-from tests.support import extract, files_frame, rows_of, write_delivery_file
+from tests.support import extract, files_frame, rows_of, write_data_dir, write_delivery_file
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 2, day, 2) for day in (3, 4, 5))
 
@@ -146,3 +146,21 @@ def test_a_stop_before_the_ledger_is_written_changes_no_count(spark, warehouse,
         ledger.load_new_files(warehouse, files, rules)
     entries = ledger.load_new_files(warehouse, files, rules)
     assert rows_of(entries, "run_number", "status", "inserted_rows") == [(1, "accepted", 2), (1, "repeated_id", 0)]
+
+
+@pytest.fixture
+def stored_and_delivered(tmp_path) -> str:
+    accounts = [{"id": "a", "name": "stored"}, {"id": "at rest", "name": "stored"}]
+    return write_data_dir(tmp_path / "data", {"accounts": accounts}, FILES)
+
+
+def assert_stored_accounts_stayed_in_place(shuffles) -> None:
+    """Delivered records travel packed in an aggregate, so only stored rows would show their columns."""
+    assert shuffles["raw_accounts"]
+    assert not any("industry" in columns for columns in shuffles["raw_accounts"])
+
+
+def test_a_load_shuffles_no_stored_row(spark, stored_and_delivered, as_if_large, shuffles):
+    outcomes = rows_of(queries.load_extracts(spark, stored_and_delivered), "id", "outcome")
+    assert outcomes == [("A", "inserted"), ("a", "updated"), ("at rest", "kept"), ("b", "inserted")]
+    assert_stored_accounts_stayed_in_place(shuffles)
