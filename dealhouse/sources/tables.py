@@ -182,10 +182,12 @@ class Table:
 
         matched = merging.matched_rows(self._placed(version, version.folders), batch, keys, order)
         with materialized(matched.select(*keys, *merging.PLACE, "_is_replaced"), "matches") as matches:
-            replaced, standing = matches.where("_is_replaced"), matches.where("NOT _is_replaced").select(*keys)
-            if not standing.isEmpty():
-                batch = join_null_safe(batch, standing, keys, "left_anti")
-            rows = latest_per_key(batch, keys, order) if order else batch
+            replaced, rows = matches.where("_is_replaced"), batch
+            if order:
+                # A stored row that stands enters as its key alone, and outranks the batch's rows of that key.
+                standing = matches.where("NOT _is_replaced").select(*keys, *named(_stands="true"))
+                rivals = batch.unionByName(standing, allowMissingColumns=True)
+                rows = latest_per_key(rivals, keys, ["_stands", *order]).where("_stands IS NULL").drop("_stands")
             if touched := self._partitions_of(replaced, version):
                 remaining = merging.without_places(self._placed(version, sorted(touched)), replaced)
                 rows = remaining.drop(*merging.PLACE).unionByName(rows)

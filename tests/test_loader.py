@@ -164,3 +164,10 @@ def test_a_load_shuffles_no_stored_row(spark, stored_and_delivered, as_if_large,
     outcomes = rows_of(queries.load_extracts(spark, stored_and_delivered), "id", "outcome")
     assert outcomes == [("A", "inserted"), ("a", "updated"), ("at rest", "kept"), ("b", "inserted")]
     assert_stored_accounts_stayed_in_place(shuffles)
+
+
+def test_a_late_file_shuffles_no_stored_row(spark, stored_and_delivered, as_if_large, shuffles):
+    entries = queries.load_new_deliveries(spark, stored_and_delivered, runs=["file_id = 1", "file_id IN (1, 9)"])
+    counts = rows_of(entries, "file_id", "inserted_rows", "updated_rows", "superseded_records")
+    assert counts == [(1, 0, 1, 1), (9, 1, 0, 1)]
+    assert_stored_accounts_stayed_in_place(shuffles)
