@@ -114,7 +114,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     pieces = token_pieces(documents, tokenizer_path(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
