@@ -171,3 +171,9 @@ def test_a_late_file_shuffles_no_stored_row(spark, stored_and_delivered, as_if_l
     counts = rows_of(entries, "file_id", "inserted_rows", "updated_rows", "superseded_records")
     assert counts == [(1, 0, 1, 1), (9, 1, 0, 1)]
     assert_stored_accounts_stayed_in_place(shuffles)
+
+
+def test_a_strict_load_shuffles_no_stored_row(spark, stored_and_delivered, as_if_large, shuffles):
+    summary = queries.load_until_failure(spark, stored_and_delivered)
+    assert rows_of(summary.where("files_loaded > 0")) == [("accounts", 2, 4, 3, 2)]
+    assert_stored_accounts_stayed_in_place(shuffles)
