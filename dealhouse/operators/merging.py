@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealhouse.functions.columns import ColumnLike, Names, all_of, as_column, as_names, named
+from dealhouse.functions.columns import ColumnLike, Names, all_of, as_column, as_names, named, sql_names
 from dealhouse.functions.hashing import row_checksum
 from dealhouse.operators.ordering import latest_per_key
-from dealhouse.operators.skew import join_null_safe, lookup
+from dealhouse.operators.skew import join_null_safe, lookup, split_for_sorting
 
 # The partition that a stored row belongs in, and where it lies now. Rows that stay in this order compress best.
 PLACE = ("_partition", "_file", "_row_index")
@@ -50,10 +50,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ())
 
 def matched_rows(target: DataFrame, batch: DataFrame, keys: Names, order: Names = ()) -> DataFrame:
     """The target rows whose key is in the batch, and whether each ``_is_replaced`` in an :func:`upsert`."""
-    rank = f"struct({', '.join(as_names(order)) or 0})"
-    offers = batch.groupBy(*as_names(keys)).agg(*named(_offer=f"max({rank})"))
+    keys, rank = as_names(keys), f"struct({', '.join(as_names(order)) or 0})"
+    offers = batch.groupBy(*keys).agg(*named(_offer=f"max({rank})"))
+    # Inside a struct, null equals null. A null-safe join would shuffle both sides a second time.
+    packed = [side.withColumn("_keys", F.expr(f"struct({sql_names(keys)})")).drop(*keys) for side in (target, offers)]
+    stored, offers = split_for_sorting(packed, "_keys")
     # Spark underrates a few columns of a wide batch, and would build all its keys into a broadcast.
-    matched = join_null_safe(target, offers.hint("merge"), keys, "inner")
+    matched = stored.join(offers.hint("merge"), "_keys").select("_keys.*", "*").drop("_keys")
     return matched.withColumn("_is_replaced", F.expr(f"_offer >= {rank}")).drop("_offer")
 
 

@@ -14,6 +14,12 @@ ROWS_PER_SIGHTING = 100
 MIN_SIGHTINGS = 10
 SPLITS_PER_TASK = 4
 
+# A sort holds rows uncompressed, at some ten times their size in a file. This much of a file fits any task's memory.
+FILE_BYTES_PER_SORT = 2**23
+_MAX_SORT_TASKS = 10_000
+# What the optimizer gives as the size of an input that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _LOOKUP_JOINS = ("left", "inner", "left_semi", "left_anti")
 
 
@@ -26,9 +32,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
     The optimizer alone takes a join to be as large as the product of its sides.
     """
-    inputs = _optimized_plan(rows).collectLeaves()
-    input_bytes = sum(_planned_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    return min(_planned_bytes(_optimized_plan(rows)), input_bytes)
+    return min(_planned_bytes(_optimized_plan(rows)), sum(_input_sizes(rows)))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -47,6 +51,18 @@ def use_all_cores(rows: DataFrame, key: str, bytes_per_core: int = 2**21) -> Dat
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * bytes_per_core else rows
 
 
+def split_for_sorting(sides: list[DataFrame], keys: Names) -> list[DataFrame]:
+    """Deal the ``sides`` of a join on ``keys`` over as many tasks as their files call for, so that no sort spills.
+
+    Spark would go by compressed shuffle bytes, and so give one task millions of narrow rows.
+    """
+    file_bytes = max(sum(size for size in _input_sizes(side) if size < _UNKNOWN_BYTES) for side in sides)
+    tasks = min(file_bytes // FILE_BYTES_PER_SORT, _MAX_SORT_TASKS)
+    if tasks <= min(sides[0].sparkSession.sparkContext.defaultParallelism, shuffle_tasks(sides[0])):
+        return sides
+    return [side.repartition(tasks, *as_names(keys)) for side in sides]
+
+
 def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
     """For a costly input of a step that reads small inputs once but large ones repeatedly, as to find hot keys."""
     return rows if is_small(rows) else materialize(rows, label)
@@ -104,6 +120,11 @@ def _optimized_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = _optimized_plan(rows).collectLeaves()
+    return [_planned_bytes(inputs.apply(index)) for index in range(inputs.size())]
+
+
 def _planned_bytes(plan: JavaObject) -> int:
     return int(plan.stats().sizeInBytes())
 

@@ -1,12 +1,13 @@
 """Creating a Spark session and running independent jobs on it side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,6 +50,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def with_own_settings(rows: DataFrame, values: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows under changed settings, for one block. Unlike :func:`settings`, this affects no other thread."""
+    spark, view = rows.sparkSession, f"dealhouse_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **values}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 12
 ) -> list[Result]:

@@ -2,15 +2,33 @@
 
 from pyspark.sql import DataFrame
 
+from dealhouse.session import with_own_settings
+
 # Nothing reads a folder before its write has returned, so it needs no marker file.
 _OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The codec for bulky data, such as source JSON, which Spark's default leaves much larger.
 COMPACT = "zstd"
 
+# The most files that one task of an unsorted write keeps open, and what each of them may hold in memory.
+MAX_OPEN_FILES = 40
+_SMALL_BUFFERS = {"parquet.block.size": str(2**23), "parquet.dictionary.page.size": str(2**17)}
+
 
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: str | None = None, compression: str | None = None, **options: str
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    compression: str | None = None,
+    unsorted: bool = False,
+    **options: str,
 ) -> None:
-    """Write ``rows`` to a folder that does not exist yet, with any further ``options`` of Spark's writer."""
+    """Write ``rows`` to a folder that does not exist yet, with any further ``options`` of Spark's writer.
+
+    Spark sorts each task's rows by partition, which spills about twice what a large task then writes. An ``unsorted``
+    write keeps a file open for each partition instead, and sorts only what follows after :data:`MAX_OPEN_FILES`.
+    """
+    if unsorted:
+        with with_own_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}) as same_rows:
+            return write_parquet(same_rows, folder, partition_by, compression, **_SMALL_BUFFERS | options)
     rows.write.options(**_OPTIONS, **options).parquet(folder, partitionBy=partition_by, compression=compression)

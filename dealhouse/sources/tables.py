@@ -28,7 +28,7 @@ from dealhouse.operators import merging
 from dealhouse.operators.frames import small_table
 from dealhouse.operators.ordering import latest_per_key
 from dealhouse.operators.schemas import conform, reconcile_schemas
-from dealhouse.operators.skew import join_null_safe
+from dealhouse.operators.skew import is_small, join_null_safe
 from dealhouse.sources.files import Files
 from dealhouse.sources.parquet import write_parquet
 from dealhouse.sources.scratch import materialized
@@ -270,7 +270,8 @@ class Table:
         if rebalance and partition_by and rows.schema[partition_by].dataType != BooleanType():
             # Rebalancing gives a small partition one file and a large one many tasks. Two partitions don't need it.
             rows = rows.hint("rebalance", partition_by)
-        write_parquet(rows, folder, partition_by, self.compression)
+        unsorted = not (rebalance or is_small(rows))
+        write_parquet(rows, folder, partition_by, self.compression, unsorted)
         return self._partitions_in(folder) if partition_by else [folder]
 
     def _partitions_in(self, folder: str) -> list[str]:

@@ -3,7 +3,7 @@ from pathlib import PurePosixPath
 from threading import Lock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from dealhouse.session import create_session, settings
 from dealhouse.sources import tables
@@ -55,6 +55,20 @@ def shuffles(monkeypatch) -> dict[str, list[set[str]]]:
     return found
 
 
+@pytest.fixture
+def write_sorts(monkeypatch) -> dict[str, set[bool]]:
+    """By partition column, whether Spark is left to sort the rows in each partitioned write from now on."""
+    found, write = defaultdict(set), DataFrameWriter.parquet
+
+    def note_and_write(writer, folder, **options):
+        if column := options.get("partitionBy"):
+            found[column].add(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0")
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return found
+
+
 @pytest.fixture
 def pacific_time(spark):
     """A session zone with daylight saving, in which 2024-03-10 02:30 does not exist."""

@@ -8,6 +8,7 @@ import pytest
 from dealhouse.loading import ledger, loader, queries
 from dealhouse.loading.audit import quarantine_table
 from dealhouse.loading.loader import LoadRules, load_files, load_strictly
+from dealhouse.operators import skew
 from dealhouse.sources.objects import ACCOUNTS, USERS
 from dealhouse.sources.readers import read_extracts
 from tests.support import extract, files_frame, rows_of, write_data_dir, write_delivery_file
@@ -177,3 +178,13 @@ def test_a_strict_load_shuffles_no_stored_row(spark, stored_and_delivered, as_if
     summary = queries.load_until_failure(spark, stored_and_delivered)
     assert rows_of(summary.where("files_loaded > 0")) == [("accounts", 2, 4, 3, 2)]
     assert_stored_accounts_stayed_in_place(shuffles)
+
+
+def test_a_large_load_sorts_no_write_and_splits_its_joins(
+    spark, stored_and_delivered, as_if_large, write_sorts, monkeypatch
+):
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_SORT", 400, raising=False)
+    outcomes = queries.load_extracts(spark, stored_and_delivered).select("id", "outcome")
+    assert rows_of(outcomes) == [("A", "inserted"), ("a", "updated"), ("at rest", "kept"), ("b", "inserted")]
+    assert write_sorts == {"destination": {False}, "partition_value": {False}}
+    assert outcomes.rdd.getNumPartitions() > 2 * skew.shuffle_tasks(outcomes)

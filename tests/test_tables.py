@@ -3,12 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from dealhouse.operators import merging
+from dealhouse.operators import merging, skew
 from dealhouse.operators.frames import small_table
 from dealhouse.sources import scratch, tables
 from dealhouse.sources.tables import Table, TableNotFound
 from dealhouse.sources.warehouse import MARTS, StoredQuery, Warehouse
-from tests.support import rows_of, scans_of
+from tests.support import columns_into, rows_of, scans_of
 
 
 @pytest.fixture
@@ -171,3 +171,27 @@ def test_an_outdated_batch_rewrites_nothing(table, frame):
     table.replace(frame(("a", 2), ("b", 2)), "n + 0")
     table.upsert(frame(("a", 1)), "key", "n")
     assert table.version().folders == table.version(1).folders
+
+
+def test_the_keys_of_a_large_table_are_matched_in_more_tasks(spark, table, monkeypatch):
+    stored = table.replace(spark.range(2_000).selectExpr("nullif(id, 0) AS key", "1 AS time", "'old' AS note"))
+    batch = spark.createDataFrame([(None, 2), (1, 0), (2, 0), (2, 1), (-1, 2)], "key bigint, time int")
+    monkeypatch.setattr(skew, "FILE_BYTES_PER_SORT", skew.estimated_bytes(stored) // 20, raising=False)
+    matched = merging.matched_rows(stored, batch, "key", "time")
+    assert sum("note" in columns for columns in columns_into("Exchange", matched)) == 1
+    assert matched.rdd.getNumPartitions() == 20
+    assert rows_of(matched, "key", "_is_replaced") == [(None, True), (1, False), (2, True)]
+
+
+def test_a_large_upsert_follows_the_session_and_leaves_it_alone(spark, table, as_if_large, pacific_time, write_sorts):
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", "timestamp_seconds(id % 50 * 86400) AS time")
+    table.replace(rows.where("id = 0"), "to_date(time)")
+    write_sorts.clear()
+    before = spark.conf.getAll
+    table.upsert(rows, "id")
+    assert write_sorts == {"partition_value": {False}}
+    assert rows_of(table.read()) == rows_of(rows)
+    days = sorted(folder.rpartition("=")[2] for folder in table.version().folders)
+    assert (days[0], len(days)) == ("1969-12-31", 50)
+    assert spark.conf.getAll == before
+    assert spark.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
