@@ -188,3 +188,9 @@ def test_a_large_load_sorts_no_write_and_splits_its_joins(
     assert rows_of(outcomes) == [("A", "inserted"), ("a", "updated"), ("at rest", "kept"), ("b", "inserted")]
     assert write_sorts == {"destination": {False}, "partition_value": {False}}
     assert outcomes.rdd.getNumPartitions() > 2 * skew.shuffle_tasks(outcomes)
+
+
+def test_a_large_strict_load_sorts_no_write(spark, stored_and_delivered, as_if_large, write_sorts):
+    summary = queries.load_until_failure(spark, stored_and_delivered)
+    assert rows_of(summary.where("files_loaded > 0")) == [("accounts", 2, 4, 3, 2)]
+    assert write_sorts == {"destination": {False}, "partition_value": {False}}
