@@ -6,6 +6,7 @@ other until they settle. Each document is then drawn at its cell's rate.
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ WORD_COUNT = f"size({_WORDS})"
 
 # Up to this many cells are fitted in one task, which spares the shuffles. More take the same steps across the cluster.
 _CELLS_PER_TASK = 100_000
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_CHECK = 5
 # A target that cannot be met would otherwise drive its weights beyond all bounds.
 _MAX_WEIGHT = 1e30
 # Missing more than this part of the wanted tokens is worth a warning.
@@ -53,23 +54,6 @@ class Target:
         return F.coalesce(*chosen, F.lit(0.0))
 
 
-@dataclass(frozen=True)
-class _Margins:
-    """Sums over the cells with one value in a dimension: by a window in one task, or else by aggregate and join."""
-
-    work: Workspace
-    in_one_task: bool
-
-    def add(self, cells: DataFrame, dimension: int, amount: Column) -> DataFrame:
-        """Set each cell's ``margin`` to the sum of ``amount`` for its value."""
-        # An array of the one value makes a key in which null equals null.
-        cells = cells.drop("margin").withColumn("value", F.slice("cell", dimension + 1, 1))
-        if self.in_one_task:
-            return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy("value")))
-        cells = self.work.store(cells)
-        return lookup(cells, cells.groupBy("value").agg(F.sum(amount).alias("margin")), "value", "cell")
-
-
 @dataclass(frozen=True)
 class Mixture:
     """Draw ``share`` of the corpus's ``tokens`` to meet the ``targets``, each document at most ``max_copies`` times.
@@ -105,13 +89,12 @@ class Mixture:
         with workspace(cells.sparkSession, "mixing") as work:
             cells = work.store(cells.where("tokens > 0"))
             count, tokens = cells.selectExpr("count(*)", "double(coalesce(sum(tokens), 0))").first()
-            margins, budget = _Margins(work, in_one_task=count <= _CELLS_PER_TASK), self.share * tokens
-            state = self._with_goals(cells, margins, budget)
-            for _ in range(0, self.max_sweeps, _SWEEPS_PER_JOB):
-                state = work.store(self._sweep(state, margins))
-                if state.where(f"abs(rate - earlier_rate) > {self.tolerance} * (rate + {self.tolerance})").isEmpty():
-                    break
+            budget = self.share * tokens
+            if count <= _CELLS_PER_TASK:
+                state = work.store(self._rake_in_one_task(cells.coalesce(1), budget))
             else:
+                state = self._rake_by_joins(cells, budget, work)
+            if not state.where(self._moves("rate")).isEmpty():
                 _log.warning("the rates still move after %d sweeps; the targets may conflict", self.max_sweeps)
             expected = state.selectExpr("coalesce(sum(rate * tokens), 0)").first()[0]
             if expected < (1 - _SHORTFALL) * budget:
@@ -127,31 +110,107 @@ class Mixture:
         rated = lookup(rows, rates, "cell", "luck").fillna({"rate": 0.0})
         return rated.withColumn("copies", F.expr("CAST(floor(rate) + IF(luck < rate - floor(rate), 1, 0) AS int)"))
 
-    def _with_goals(self, cells: DataFrame, margins: _Margins, budget: float) -> DataFrame:
-        """Add the starting ``weight``, and as ``goal_<n>`` the tokens wanted for the cell's value in dimension n.
+    def _goals(self, cells: DataFrame, budget: float) -> list[Column]:
+        """For each dimension, the tokens wanted for the value of a ``cell``, given that value's tokens as ``margin``.
 
         A dimension's goals add up to the ``budget`` if each counts only as far as its value can supply it.
         """
         weights = (target.weight(F.col("cell")[index], F.col("tokens")) for index, target in enumerate(self.targets))
         wanted = all_of([F.lit(True), *(weight > 0 for weight in weights)])
         supply = F.sum(F.when(wanted, F.col("tokens") * float(self.max_copies)).otherwise(0.0))
-        state = cells.withColumn("weight", F.lit(float(self.share)))
+        goals = []
         for index, target in enumerate(self.targets):
             sums = cells.groupBy(F.col("cell")[index].alias("value")).agg(*named(margin="sum(tokens)", supply=supply))
             values = sums.select("supply", target.weight(F.col("value"), F.col("margin")).alias("weight"))
             level = _tokens_per_weight(values.where("supply > 0 AND weight > 0"), budget)
-            goal = level * target.weight(F.col("cell")[index], F.col("margin"))
-            state = margins.add(state, index, F.col("tokens")).withColumn(f"goal_{index}", goal)
+            goals.append(level * target.weight(F.col("cell")[index], F.col("margin")))
+        return goals
+
+    def _rake_in_one_task(self, cells: DataFrame, budget: float) -> DataFrame:
+        """The cells with their last ``rate`` and the ``earlier_rate`` before it, by a loop over an array of weights.
+
+        The loop is one expression, so the plan that Spark compiles and keeps in memory does not grow with the sweeps.
+        """
+        margins = f"""transform(dimension.places, places -> aggregate(
+            places, 0D, (margin, place) -> margin + {self._rate("weights[place]")} * cells[place].tokens
+        ))"""
+        scaled = _scaled("weights[place]", "dimension.goals[value]", "margins[value]")
+        step = f"transform(array({margins}), margins -> transform(dimension.value_at, (value, place) -> {scaled}))[0]"
+        moves = f"zip_with(state.weight, state.earlier_rate, (now, earlier_rate) -> {self._moves(self._rate('now'))})"
+        checks = math.ceil(self.max_sweeps / _SWEEPS_PER_CHECK)
+        raked = f"""aggregate(
+            array_repeat(flatten(array_repeat(dimensions, {_SWEEPS_PER_CHECK})), {checks}),
+            named_struct(
+                'weight', array_repeat(double('{self.share}'), size(cells)),
+                'earlier_rate', CAST(array() AS array<double>)
+            ),
+            (state, steps) -> IF(
+                forall({moves}, moves -> moves IS FALSE),
+                state,
+                named_struct(
+                    'weight', aggregate(steps, state.weight, (weights, dimension) -> {step}),
+                    'earlier_rate', transform(state.weight, weight -> {self._rate("weight")})
+                )
+            )
+        )"""
+        return (
+            _as_arrays(cells, self._goals(cells, budget))
+            .selectExpr("cells", f"{raked} AS raked")
+            .selectExpr("inline(arrays_zip(cells, raked.weight, raked.earlier_rate)) AS (own, weight, earlier_rate)")
+            .selectExpr("own.*", f"{self._rate('weight')} AS rate", "earlier_rate")
+        )
+
+    def _rake_by_joins(self, cells: DataFrame, budget: float, work: Workspace) -> DataFrame:
+        """The steps of :meth:`_rake_in_one_task` for any number of cells, each by an aggregate and a join."""
+        state, rate = cells.withColumn("weight", F.lit(float(self.share))), F.expr(self._rate("weight"))
+        for index, goal in enumerate(self._goals(cells, budget)):
+            state = _with_margin(state, index, F.col("tokens"), work).withColumn(f"goal_{index}", goal)
+        for _ in range(0, self.max_sweeps, _SWEEPS_PER_CHECK):
+            state = state.withColumn("earlier_rate", rate)
+            for index in [*range(len(self.targets))] * _SWEEPS_PER_CHECK:
+                scaled = F.expr(_scaled("weight", f"goal_{index}", "margin"))
+                state = _with_margin(state, index, rate * F.col("tokens"), work).withColumn("weight", scaled)
+            state = work.store(state.withColumn("rate", rate))
+            if state.where(self._moves("rate")).isEmpty():
+                break
         return state
 
-    def _sweep(self, state: DataFrame, margins: _Margins) -> DataFrame:
-        """Scale the weights to each dimension in turn, several times. Adds the ``rate`` and its ``earlier_rate``."""
-        rate = F.least("weight", F.lit(float(self.max_copies)))
-        state = state.withColumn("earlier_rate", rate)
-        for index in [*range(len(self.targets))] * _SWEEPS_PER_JOB:
-            scaled = f"least(coalesce(try_divide(weight * goal_{index}, margin), 0), {_MAX_WEIGHT})"
-            state = margins.add(state, index, rate * F.col("tokens")).withColumn("weight", F.expr(scaled))
-        return state.withColumn("rate", rate)
+    def _rate(self, weight: str) -> str:
+        return f"least({weight}, double('{self.max_copies}'))"
+
+    def _moves(self, rate: str) -> str:
+        return f"abs({rate} - earlier_rate) > {self.tolerance} * ({rate} + {self.tolerance})"
+
+
+def _scaled(weight: str, goal: str, margin: str) -> str:
+    return f"least(coalesce(try_divide({weight} * {goal}, {margin}), 0), {_MAX_WEIGHT})"
+
+
+def _with_margin(cells: DataFrame, dimension: int, amount: Column, work: Workspace) -> DataFrame:
+    """Set each cell's ``margin`` to the sum of ``amount`` over the cells with its value in the ``dimension``."""
+    # An array of the one value makes a key in which null equals null.
+    cells = work.store(cells.drop("margin").withColumn("value", F.slice("cell", dimension + 1, 1)))
+    return lookup(cells, cells.groupBy("value").agg(F.sum(amount).alias("margin")), "value", "cell")
+
+
+def _as_arrays(cells: DataFrame, goals: list[Column]) -> DataFrame:
+    """One row with the sorted ``cells`` and the ``dimensions``.
+
+    A dimension lists for each of its values the ``goals`` and the ``places`` of its cells, and for each place the
+    number of the ``value_at`` it.
+    """
+    listed = cells.selectExpr("sort_array(collect_list(struct(cell, tokens))) AS cells")
+    members = listed.selectExpr("posexplode(cells) AS (place, own)").selectExpr(
+        "place", "own.*", f"posexplode(slice(own.cell, 1, {len(goals)})) AS (position, value)"
+    )
+    sums = named(cell="first(cell)", margin="sum(tokens)", places="sort_array(collect_list(place))")
+    goal = F.array(*goals).cast("array<double>")[F.col("position")]
+    values = members.groupBy("position", "value").agg(*sums).withColumn("goal", goal)
+    groups = values.groupBy("position").agg(*named(groups="sort_array(collect_list(struct(places, goal)))"))
+    pairs = "transform(groups.places, (places, at) -> transform(places, place -> struct(place, at AS value)))"
+    fields = f"position, groups.goal AS goals, groups.places AS places, sort_array(flatten({pairs})).value AS value_at"
+    both = listed.unionByName(groups.selectExpr(f"struct({fields}) AS dimension"), allowMissingColumns=True)
+    return both.coalesce(1).agg(*named(cells="first(cells, true)", dimensions="sort_array(collect_list(dimension))"))
 
 
 def _tokens_per_weight(values: DataFrame, budget: float) -> float:

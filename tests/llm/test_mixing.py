@@ -1,16 +1,17 @@
 """Mixing to target shares. Texts that do not come from the sample tables are made up."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from dealhouse.llm import mixing
+from dealhouse.llm import mixing, workspace
 from dealhouse.llm.mixing import Mixture, Target, keyword_topic
 from dealhouse.llm.queries import mixture_draws
 from tests.llm.corpora import ODD_ROWS, assert_runs_no_python, documents, odd_documents
-from tests.support import rows_of, sample_data
+from tests.support import plan_of, rows_of, sample_data
 
 SOURCES, LANGUAGES = {"web": 2, "books": 1, None: 1}, {"en": 3, "de": 1}
 
@@ -59,6 +60,34 @@ def test_rates_are_those_of_plain_raking(spark, monkeypatch, cells_per_task):
     assert [rate for _, rate in rates] == pytest.approx(raked[tokens > 0] / tokens[tokens > 0], rel=2e-3)
 
 
+def test_more_sweeps_take_no_more_planning(spark, monkeypatch, caplog):
+    steps, write = [], workspace.write_parquet
+
+    def note_and_write(rows, folder):
+        steps[-1] += re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+        write(rows, folder)
+
+    monkeypatch.setattr(workspace, "write_parquet", note_and_write)
+    rows = [(["a", "x"], 900), (["a", None], 20), (["b", "x"], 10), (["b", None], 100)]
+    cells = documents(spark, rows, "cell array<string>, tokens bigint")
+    for max_sweeps, settles in (5, False), (200, True):
+        steps.append([])
+        caplog.clear()
+        Mixture((Target("source", exponent=0), Target("lang", exponent=0)), 0.1, max_sweeps=max_sweeps).fit(cells)
+        assert ("still move" not in caplog.text) == settles
+    assert steps[0] and steps[0] == steps[1]
+    assert not re.search("Python|Pandas|Arrow", " ".join(steps[1]))
+
+
+def test_one_task_and_joins_give_the_same_rates(spark, monkeypatch):
+    rows = [(["a", "x"], 700), (["a", None], 30), ([None, "x"], 90), ([None, None], 5), (["b", "x"], 40)]
+    cells = documents(spark, [*rows, rows[1]], "cell array<string>, tokens bigint")
+    mixture = Mixture((Target("source", {"a": 2, None: 1}), Target("lang", exponent=0.3)), 0.7, 2, max_sweeps=5)
+    in_one_task = sorted(row.rate for row in mixture.fit(cells).collect())
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 1)
+    assert sorted(row.rate for row in mixture.fit(cells).collect()) == pytest.approx(in_one_task, rel=1e-12)
+
+
 def test_a_scarce_source_is_taken_whole_and_an_unlisted_one_not_at_all(corpus):
     drawn = Mixture((Target("source", {"web": 1, "books": 1}),), 0.6).draw(corpus)
     rates = dict(drawn.select("source", "rate").distinct().collect())
